@@ -1,0 +1,30 @@
+"""The graph of movies that the same people watch, on which shelves and recommendations rest."""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from matinee.operators.cooccurrence import top_partners
+from matinee.operators.skew import salted_join
+
+_WEIGHT_UNIT = 2.0**-24
+
+
+def summable(weight: Column) -> Column:
+    """``weight`` raised to a multiple of a power of two, so that sums do not depend on the order of rows."""
+    return F.ceil(weight / _WEIGHT_UNIT) * _WEIGHT_UNIT
+
+
+def affinities(watched: DataFrame, size: int, popularity_discount: float) -> DataFrame:
+    """Each movie's ``size`` closest values of ``other_movie_id``, with an ``affinity`` that adds up to 1.
+
+    ``watched`` is a stored table with one row per ``user_id`` and ``movie_id``. A user's say falls with the
+    square root of the number of their movies, so shared accounts count for little. A partner's score is
+    divided by its audience to the power of ``popularity_discount``, so hits are not close to everything.
+    """
+    movies = watched.groupBy("user_id").agg(F.count("*").alias("movies"))
+    viewers = watched.groupBy("movie_id").agg(F.count("*").alias("viewers"))
+    counted = salted_join(salted_join(watched, movies, ["user_id"]), viewers, ["movie_id"], like=watched)
+    weight = summable(F.pow("movies", -0.5) * F.pow("viewers", -popularity_discount))
+    partners = top_partners(watched, size, counted.select("user_id", "movie_id", weight.alias("weight")))
+    affinity = F.col("score") / F.sum("score").over(Window.partitionBy("movie_id"))
+    return partners.select("movie_id", "other_movie_id", summable(affinity).alias("affinity"))
