@@ -4,7 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.operators.cooccurrence import top_partners
-from matinee.operators.skew import salted_join
+from matinee.operators.skew import HotKeys, salted_join
+
+PARTNERS_PER_MOVIE = 20
+POPULARITY_DISCOUNT = 0.2
 
 _WEIGHT_UNIT = 2.0**-24
 
@@ -14,7 +17,9 @@ def summable(weight: Column) -> Column:
     return F.ceil(weight / _WEIGHT_UNIT) * _WEIGHT_UNIT
 
 
-def affinities(watched: DataFrame, size: int, popularity_discount: float) -> DataFrame:
+def affinities(
+    watched: DataFrame, size: int = PARTNERS_PER_MOVIE, popularity_discount: float = POPULARITY_DISCOUNT
+) -> DataFrame:
     """Each movie's ``size`` closest values of ``other_movie_id``, with an ``affinity`` that adds up to 1.
 
     ``watched`` is a stored table with one row per ``user_id`` and ``movie_id``. A user's say falls with the
@@ -23,7 +28,7 @@ def affinities(watched: DataFrame, size: int, popularity_discount: float) -> Dat
     """
     movies = watched.groupBy("user_id").agg(F.count("*").alias("movies"))
     viewers = watched.groupBy("movie_id").agg(F.count("*").alias("viewers"))
-    counted = salted_join(salted_join(watched, movies, ["user_id"]), viewers, ["movie_id"], like=watched)
+    counted = HotKeys(watched, ["movie_id"]).join(salted_join(watched, movies, ["user_id"]), viewers)
     weight = summable(F.pow("movies", -0.5) * F.pow("viewers", -popularity_discount))
     partners = top_partners(watched, size, counted.select("user_id", "movie_id", weight.alias("weight")))
     affinity = F.col("score") / F.sum("score").over(Window.partitionBy("movie_id"))

@@ -1 +1,83 @@
-def movie_communities(events): ...
+"""Shelves: communities in the graph of movies with shared viewers."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matinee.functions.measures import ratio
+from matinee.models.affinity import affinities, summable
+from matinee.operators.movies import audiences
+from matinee.operators.skew import HotKeys, salted_join
+from matinee.runtime import materialize
+
+MAX_PASSES = 12
+
+# The search ends when no more than this share of the movies would rather be elsewhere.
+_SETTLED_SHARE = 0.03
+# One movie in this many sits out each pass, so that two neighbours do not swap shelves for ever.
+_REST_EVERY = 5
+
+
+def movie_communities(events: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
+    """Every started movie with its shelf, which is named after its most watched movie.
+
+    Movies move to the neighbouring shelf that raises modularity most, as in the first phase of the Louvain
+    method (Blondel et al., 2008). ``cohesion`` is the share of a movie's ties that stay on its shelf.
+    """
+    watched = materialize(audiences(events))
+    movies = watched.groupBy("movie_id").agg(F.count("*").alias("viewers"))
+    ties = _ties(watched, movies)
+    hubs = HotKeys(ties, ["neighbour"])
+    all_weight = ties.agg(F.sum("weight")).first()[0] or 1.0
+
+    # Each movie begins on the shelf of its strongest tie.
+    strongest = F.max(F.struct("weight", "neighbour"))["neighbour"]
+    shelved = materialize(ties.groupBy("movie_id", "degree").agg(strongest.alias("shelf")))
+    for number in range(max_passes):
+        shelved = materialize(_move(ties, hubs, shelved, all_weight, number))
+        if (shelved.agg(F.avg(F.col("restless").cast("int"))).first()[0] or 0) <= _SETTLED_SHARE:
+            break
+
+    members = shelved.selectExpr("movie_id", "old_shelf AS shelf", "cohesion").join(movies, "movie_id")
+    shelves = members.groupBy("shelf").agg(
+        F.min(F.struct(-F.col("viewers"), "movie_id"))["movie_id"].alias("community_id"),
+        F.count("*").alias("community_size"),
+    )
+    named = HotKeys(shelved, ["shelf"]).join(members, shelves)
+    return named.select("movie_id", "community_id", "community_size", "viewers", "cohesion")
+
+
+def _ties(watched: DataFrame, movies: DataFrame) -> DataFrame:
+    """Ties in both directions, each with the ``degree`` of its movie, and a weightless one to the movie itself."""
+    edges = materialize(
+        affinities(watched)
+        .join(movies, "movie_id")
+        .withColumn("weight", summable(F.col("affinity") * F.sqrt("viewers")))
+        .selectExpr("stack(2, movie_id, other_movie_id, other_movie_id, movie_id) AS (movie_id, neighbour)", "weight")
+        .union(movies.selectExpr("movie_id", "movie_id", "0D"))
+    )
+    degrees = edges.groupBy("movie_id").agg(F.sum("weight").alias("degree"))
+    return materialize(salted_join(edges, degrees, ["movie_id"]))
+
+
+def _move(ties: DataFrame, hubs: HotKeys, shelved: DataFrame, all_weight: float, number: int) -> DataFrame:
+    """One pass: each movie's next ``shelf``, and its ``cohesion`` on the ``old_shelf``."""
+    volumes = shelved.groupBy("shelf").agg(F.sum("degree").alias("volume"))
+    neighbours = salted_join(shelved.selectExpr("movie_id AS neighbour", "shelf"), volumes, ["shelf"])
+
+    is_own, degree = F.col("is_own"), F.col("degree")
+    by_chance = degree * (F.col("volume") - F.when(is_own, degree).otherwise(0)) / all_weight
+    best = F.max(F.struct(F.col("weight") - by_chance, is_own, "shelf"))["shelf"]
+    rests = F.pmod(F.xxhash64("movie_id", F.lit(number)), F.lit(_REST_EVERY)) == 0
+    return (
+        hubs.join(ties, neighbours)
+        .groupBy("movie_id", "degree", "shelf", "volume")
+        .agg(F.sum("weight").alias("weight"), F.bool_or(F.col("movie_id") == F.col("neighbour")).alias("is_own"))
+        .groupBy("movie_id", "degree")
+        .agg(
+            best.alias("best_shelf"),
+            F.max(F.when(is_own, F.col("shelf"))).alias("old_shelf"),
+            ratio(F.max(F.when(is_own, F.col("weight"))), degree).alias("cohesion"),
+        )
+        .withColumn("shelf", F.when(rests, F.col("old_shelf")).otherwise(F.col("best_shelf")))
+        .withColumn("restless", F.col("best_shelf") != F.col("old_shelf"))
+    )

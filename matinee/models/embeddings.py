@@ -1 +1,66 @@
-def movie_embeddings(events): ...
+"""Movie vectors learned from the order in which users watch."""
+
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matinee.operators.graphs import movie_flows
+from matinee.operators.neighbours import nearest_neighbours
+from matinee.operators.skew import HotKeys, salted_join
+from matinee.operators.timelines import numbered_in_order
+from matinee.runtime import materialize, parallelism
+
+DIMENSIONS = 16
+
+_ITERATIONS = 8
+_CONFIDENCE = 20.0
+_REGULARIZATION = 1.0
+_MOVIES_PER_BLOCK = 5_000
+
+
+def movie_embeddings(events: DataFrame, size: int = 10, dimensions: int = DIMENSIONS) -> DataFrame:
+    """Each started movie's ``size`` nearest neighbours by cosine, in rows that also carry its ``vector``."""
+    vectors = movie_vectors(events, dimensions)
+    neighbours = nearest_neighbours(vectors, size)
+    return vectors.join(neighbours, "movie_id", "left").select("movie_id", "place", "neighbour_id", "similarity", "vector")
+
+
+def movie_vectors(events: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+    """A ``vector`` of length 1 for each started movie.
+
+    A movie's context is itself and the movies that users start directly before or after it. Factorizing
+    these counts gives movies with like contexts like vectors, as skip-gram models do; ALS is used because
+    it keeps the vectors spread over the executors.
+    """
+    flows = materialize(movie_flows(events))
+    movies = materialize(numbered_in_order(flows.select("target").distinct(), ["target"], "number"))
+    steps = HotKeys(flows, ["source"]).join(salted_join(flows, movies, ["target"]), movies.toDF("source", "before"))
+    contexts = (
+        steps.selectExpr("stack(2, number, before, before, number) AS (movie, context)", "weight")
+        .union(movies.selectExpr("number", "number", "1L"))
+        .groupBy("movie", "context")
+        .agg(F.log1p(F.sum("weight")).alias("rating"))
+    )
+    blocks = min(parallelism(events.sparkSession), 2 + movies.count() // _MOVIES_PER_BLOCK)
+    if movies.isEmpty():
+        return movies.selectExpr("target AS movie_id", "CAST(NULL AS array<double>) AS vector")
+    model = ALS(
+        userCol="movie",
+        itemCol="context",
+        rank=dimensions,
+        implicitPrefs=True,
+        alpha=_CONFIDENCE,
+        regParam=_REGULARIZATION,
+        maxIter=_ITERATIONS,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
+        seed=0,
+    ).fit(contexts)
+    return materialize(
+        model.userFactors.selectExpr("id AS number", "CAST(features AS array<double>) AS factors")
+        .withColumn("length", F.expr("sqrt(aggregate(factors, 0D, (total, x) -> total + x * x))"))
+        .join(movies, "number")
+        .selectExpr(
+            "target AS movie_id", f"transform(factors, x -> coalesce(try_divide(x, length), {dimensions**-0.5})) AS vector"
+        )
+    )

@@ -9,7 +9,7 @@ from matinee.functions.measures import is_type, total
 from matinee.functions.times import hour_of_day
 from matinee.models.logistic import fit_probability, logit
 from matinee.operators import calendar
-from matinee.operators.skew import salted_join
+from matinee.operators.skew import HotKeys
 from matinee.runtime import materialize
 from matinee.schemas import DEVICE_TYPES, FINISHED, STARTED, VIEWING
 
@@ -84,7 +84,7 @@ def predict_finish(events: DataFrame, cutoff: date) -> DataFrame:
         record = viewings.groupBy(key).agg(F.sum(tries).alias("tries"), F.sum(finishes).alias("finishes"))
         # A past viewing is left out of its own rate, or the model would learn to read its label there.
         rate = (F.col("finishes") - finishes + _PRIOR_VIEWINGS * usual_rate) / (F.col("tries") - tries + _PRIOR_VIEWINGS)
-        described = salted_join(described, record, [key], like=viewings)
+        described = HotKeys(viewings, [key]).join(described, record)
         described = described.withColumn(f"{key}_odds", logit(rate)).drop("tries", "finishes")
 
     daypart = F.floor(hour_of_day("start.event_time") / _HOURS_PER_DAYPART)

@@ -13,9 +13,6 @@ from matinee.operators.skew import salted_join
 from matinee.operators.timelines import numbered_in_order
 from matinee.runtime import materialize
 
-PARTNERS_PER_MOVIE = 20
-POPULARITY_DISCOUNT = 0.2
-
 # The most watched movie gets this score for everyone; it is less than any real affinity.
 _POPULARITY_BONUS = 2.0**-25
 
@@ -27,7 +24,7 @@ def recommend_movies(events: DataFrame, cutoff: date, size: int = 10) -> DataFra
     list of a user whose history yields too few.
     """
     watched = materialize(audiences(events.where(F.col("event_time") < calendar.midnight(cutoff))))
-    partners = affinities(watched, PARTNERS_PER_MOVIE, POPULARITY_DISCOUNT)
+    partners = affinities(watched)
     by_taste = salted_join(watched, partners, ["movie_id"]).selectExpr("user_id", "other_movie_id AS movie_id", "affinity")
     candidates = (
         by_taste.unionByName(_popular_candidates(watched, size), allowMissingColumns=True)

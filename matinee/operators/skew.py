@@ -53,11 +53,6 @@ class HotKeys:
         """The number of cuts in all hot keys."""
         return len(self._cuts)
 
-    @property
-    def ways(self) -> int:
-        """The number of slices of the largest key."""
-        return max(self._cuts_per_key.values(), default=0) + 1
-
     @property
     def has_hot_copies(self) -> bool:
         """Whether some row is repeated so often that no cut can divide its copies."""
@@ -71,6 +66,21 @@ class HotKeys:
         """The cut rows as one constant, sorted array. Each is a real row of the input."""
         return F.from_json(F.lit(json.dumps(self._cuts)), self._schema, _EXACT_JSON)
 
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``rows``, in which these keys are hot, to ``lookup``, which has few rows for each key.
+
+        The rows of a hot key are spread over several tasks and its lookup rows are copied to each of them.
+        ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        """
+        if not self:
+            return rows.join(lookup, self._keys, how)
+        is_hot, ways = self.is_hot(), max(self._cuts_per_key.values()) + 1
+        # The input partition is part of the salt so that identical rows are spread too.
+        spread = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(ways))
+        salted = rows.withColumn("_salt", F.when(is_hot, spread).otherwise(0))
+        copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
+        return salted.join(copied, [*self._keys, "_salt"], how).drop("_salt")
+
 
 def _evenly_spaced(rows: DataFrame, keys: Sequence[str]) -> list[dict]:
     spark = rows.sparkSession
@@ -88,24 +98,9 @@ def _evenly_spaced(rows: DataFrame, keys: Sequence[str]) -> list[dict]:
     return json.loads(sample.agg(F.to_json(picked, _EXACT_JSON)).first()[0])
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", like: DataFrame | None = None
-) -> DataFrame:
-    """Join ``rows``, whose keys may be hot, to ``lookup``, which has few rows for each key.
-
-    The rows of a hot key are spread over several tasks and its lookup rows are copied to each of them.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If ``rows`` is costly to compute, pass a
-    stored table with the same distribution of keys as ``like``, and that is sampled instead.
-    """
-    hot = HotKeys(rows if like is None else like, keys)
-    if not hot:
-        return rows.join(lookup, list(keys), how)
-    # The input partition is part of the salt so that identical rows are spread too.
-    spread = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(hot.ways))
-    salted = rows.withColumn("_salt", F.when(hot.is_hot(), spread).otherwise(0))
-    last_salt = F.when(hot.is_hot(), hot.ways - 1).otherwise(0)
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Find the hot keys of ``rows`` and join around them; see ``HotKeys.join``."""
+    return HotKeys(rows, keys).join(rows, lookup, how)
 
 
 def maybe_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
