@@ -5,7 +5,7 @@ each value's JSON type, so validation can tell them apart without leaving the JV
 """
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +29,18 @@ def with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
     )
 
 
-def members(value: Column, names: Iterable[str]) -> Column:
-    """The named members of a JSON object as a struct of variants; null if ``value`` is no object."""
-    return value.try_cast(f"struct<{', '.join(f'{name}: variant' for name in names)}>")
+def members(value: Column, texts: Sequence[str] = (), others: Sequence[str] = ()) -> Column:
+    """Some members of a JSON object as a struct; null if ``value`` is no object.
+
+    Those in ``texts`` are strings, and null unless they are JSON strings. The ``others`` stay variants.
+    """
+
+    def struct_with(text_type: str) -> str:
+        fields = [*(f"{name}: {text_type}" for name in texts), *(f"{name}: variant" for name in others)]
+        return f"struct<{', '.join(fields)}>"
+
+    # Any JSON value can be cast to a string, but only a JSON string to bytes.
+    return value.try_cast(struct_with("binary")).cast(struct_with("string"))
 
 
 def member_count(value: Column) -> Column:
@@ -49,11 +58,6 @@ def is_absent(value: Column) -> Column:
     return value.isNull() | F.is_variant_null(value)
 
 
-def as_string(value: Column) -> Column:
-    """The text of a JSON string; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
-
-
 def as_number(value: Column) -> Column:
     """A JSON number as a double; null for any other value."""
     return F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), value.try_cast("double"))
@@ -66,9 +70,8 @@ def as_integer(value: Column, sql_type: str) -> Column:
 
 def as_lenient_int(value: Column) -> Column:
     """A whole 32-bit number written as ``5``, ``5.0``, ``5e0`` or ``"5"``; null for anything else."""
-    text = value.try_cast("string")
+    number = value.try_cast("int")
     # A variant prints 5.0 as 5, so only numbers with an exponent need arithmetic.
-    whole = text.rlike(r"\A-?\d+\z") | (
-        (F.schema_of_variant(value) == "DOUBLE") & (value.try_cast("double") == value.try_cast("int"))
-    )
-    return F.when(whole, value.try_cast("int"))
+    has_only_digits = value.try_cast("string").rlike(r"\A-?\d+\z")
+    is_whole_double = (F.schema_of_variant(value) == "DOUBLE") & (value.try_cast("double") == number)
+    return F.when(has_only_digits | is_whole_double, number)

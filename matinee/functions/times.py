@@ -45,7 +45,8 @@ def parse_iso_time(text: Column) -> Column:
     has_offset = F.substring(text, -6, 1).isin("+", "-")
     zone = F.when(has_offset, F.substring(text, -6, 6)).otherwise("Z")
     instant = F.concat(F.substring(text, 1, 19), zone).try_cast("timestamp")
-    return F.when(F.unix_seconds(instant).between(*_CALENDAR_RANGE) & text.rlike(_ISO_TIME), instant)
+    in_calendar = text.between("0002", "9999") | F.unix_seconds(instant).between(*_CALENDAR_RANGE)
+    return F.when(text.rlike(_ISO_TIME) & in_calendar, instant)
 
 
 def format_iso_time(time: Column | str) -> Column:

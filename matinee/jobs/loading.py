@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matinee.operators import messages
 from matinee.operators.skew import maybe_matching
-from matinee.runtime import cached, together
+from matinee.runtime import cached, on_all_cores, together
 from matinee.sources.table import Batch
 from matinee.sources.warehouse import Warehouse
 
@@ -22,7 +22,7 @@ def stamped(events: DataFrame) -> DataFrame:
 
 def ingest(raw: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
     """Store one event for each good message and quarantine the others."""
-    with cached(messages.to_events(raw)) as decoded:
+    with cached(messages.to_events(on_all_cores(raw))) as decoded:
         together(
             warehouse.spark,
             lambda: warehouse.events.write(stamped(decoded.where("reason IS NULL")), batch),
@@ -43,7 +43,7 @@ def ingest_and_roll_up(raw: DataFrame, warehouse: Warehouse, batch: Batch) -> Da
 
 def screen_messages(raw: DataFrame, warehouse: Warehouse, batch: Batch) -> DataFrame:
     """Decode messages without storing their events, and quarantine those that do not decode."""
-    decoded = messages.decode(raw)
+    decoded = messages.decode(on_all_cores(raw))
     failed = decoded.where(F.col("outcome") != messages.OK).withColumnRenamed("outcome", "reason")
     warehouse.rejected_messages.write(failed, batch)
     return decoded

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators import messages, requests
-from matinee.runtime import cached, together
+from matinee.runtime import cached, on_all_cores, together
 from matinee.sources.log import MessageLog
 from matinee.sources.table import Batch
 from matinee.sources.warehouse import Warehouse
@@ -19,7 +19,7 @@ def publish(raw: DataFrame, warehouse: Warehouse, batch: Batch, log: MessageLog
     ``log`` defaults to the warehouse's own. Receipts are made from what the log has taken, so none can
     name an event that was lost. Running the same ``batch`` again completes whatever is missing.
     """
-    with cached(requests.with_elements(raw)) as judged:
+    with cached(requests.with_elements(on_all_cores(raw))) as judged:
 
         def send() -> None:
             events = requests.accepted_events(judged).withColumnRenamed("received_at", "appended_at")
@@ -51,7 +51,7 @@ def request_outcomes(warehouse: Warehouse) -> DataFrame:
 
 def screen_elements(raw: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
     """Judge every element alone: store the valid ones typed and quarantine the others with their text."""
-    with cached(requests.element_verdicts(requests.with_elements(raw))) as verdicts:
+    with cached(requests.element_verdicts(requests.with_elements(on_all_cores(raw)))) as verdicts:
         together(
             warehouse.spark,
             lambda: warehouse.valid_elements.write(verdicts.where("errors = ''"), batch),

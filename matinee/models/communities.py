@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.measures import ratio
-from matinee.models.affinity import affinities, summable
+from matinee.models.affinity import PARTNERS_PER_MOVIE, affinities, summable
 from matinee.operators.movies import audiences
-from matinee.operators.skew import HotKeys, salted_join
-from matinee.runtime import materialize
+from matinee.operators.skew import HotKeys, with_group_value
+from matinee.runtime import checkpoint, iteration_session, materialize
 
 MAX_PASSES = 12
 
 # The search ends when no more than this share of the movies would rather be elsewhere.
-_SETTLED_SHARE = 0.03
+_SETTLED_SHARE = 0.01
 # One movie in this many sits out each pass, so that two neighbours do not swap shelves for ever.
 _REST_EVERY = 5
 
@@ -25,44 +25,44 @@ def movie_communities(events: DataFrame, max_passes: int = MAX_PASSES) -> DataFr
     """
     watched = materialize(audiences(events))
     movies = watched.groupBy("movie_id").agg(F.count("*").alias("viewers"))
-    ties = _ties(watched, movies)
+    session = iteration_session(events.sparkSession, movies.count() * 2 * PARTNERS_PER_MOVIE)
+    ties = materialize(_ties(watched, movies), session)
     hubs = HotKeys(ties, ["neighbour"])
     all_weight = ties.agg(F.sum("weight")).first()[0] or 1.0
+    ties = checkpoint(with_group_value(ties, "movie_id", "degree", F.sum, F.col("weight"), "neighbour"))
 
     # Each movie begins on the shelf of its strongest tie.
     strongest = F.max(F.struct("weight", "neighbour"))["neighbour"]
-    shelved = materialize(ties.groupBy("movie_id", "degree").agg(strongest.alias("shelf")))
+    shelved = ties.groupBy("movie_id", "degree").agg(strongest.alias("shelf"))
     for number in range(max_passes):
         shelved = materialize(_move(ties, hubs, shelved, all_weight, number))
         if (shelved.agg(F.avg(F.col("restless").cast("int"))).first()[0] or 0) <= _SETTLED_SHARE:
             break
 
-    members = shelved.selectExpr("movie_id", "old_shelf AS shelf", "cohesion").join(movies, "movie_id")
-    shelves = members.groupBy("shelf").agg(
+    members = movies.join(shelved.selectExpr("movie_id", "old_shelf", "cohesion"), "movie_id")
+    shelves = members.groupBy("old_shelf").agg(
         F.min(F.struct(-F.col("viewers"), "movie_id"))["movie_id"].alias("community_id"),
         F.count("*").alias("community_size"),
     )
-    named = HotKeys(shelved, ["shelf"]).join(members, shelves)
+    named = HotKeys(shelved, ["old_shelf"]).join(members, shelves)
     return named.select("movie_id", "community_id", "community_size", "viewers", "cohesion")
 
 
 def _ties(watched: DataFrame, movies: DataFrame) -> DataFrame:
-    """Ties in both directions, each with the ``degree`` of its movie, and a weightless one to the movie itself."""
-    edges = materialize(
+    """Weighted ties in both directions, and a weightless one from each movie to itself."""
+    return (
         affinities(watched)
         .join(movies, "movie_id")
         .withColumn("weight", summable(F.col("affinity") * F.sqrt("viewers")))
         .selectExpr("stack(2, movie_id, other_movie_id, other_movie_id, movie_id) AS (movie_id, neighbour)", "weight")
         .union(movies.selectExpr("movie_id", "movie_id", "0D"))
     )
-    degrees = edges.groupBy("movie_id").agg(F.sum("weight").alias("degree"))
-    return materialize(salted_join(edges, degrees, ["movie_id"]))
 
 
 def _move(ties: DataFrame, hubs: HotKeys, shelved: DataFrame, all_weight: float, number: int) -> DataFrame:
     """One pass: each movie's next ``shelf``, and its ``cohesion`` on the ``old_shelf``."""
-    volumes = shelved.groupBy("shelf").agg(F.sum("degree").alias("volume"))
-    neighbours = salted_join(shelved.selectExpr("movie_id AS neighbour", "shelf"), volumes, ["shelf"])
+    with_volume = with_group_value(shelved, "shelf", "volume", F.sum, F.col("degree"), "movie_id")
+    neighbours = with_volume.selectExpr("movie_id AS neighbour", "shelf", "volume")
 
     is_own, degree = F.col("is_own"), F.col("degree")
     by_chance = degree * (F.col("volume") - F.when(is_own, degree).otherwise(0)) / all_weight

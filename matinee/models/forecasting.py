@@ -12,6 +12,7 @@ from matinee.operators.metrics import EventFacts
 from matinee.runtime import checkpoint
 
 HISTORY_WEEKS = 8
+_HISTORY_DAYS = HISTORY_WEEKS * WEEK_DAYS
 
 
 def forecast_movie_views(events: DataFrame, cutoff: date) -> DataFrame:
@@ -23,53 +24,55 @@ def forecast_movie_views(events: DataFrame, cutoff: date) -> DataFrame:
     the one that would have predicted the last week best.
     """
     views = EventFacts(events).movie_views().withColumn("day", F.datediff("event_date", F.lit(cutoff)))
-    first_day = -HISTORY_WEEKS * WEEK_DAYS
-    in_span = F.when(F.col("day").between(first_day, WEEK_DAYS - 1), F.struct("day", "views"))
+    day = F.col("day")
+    in_span = F.when(day.between(-_HISTORY_DAYS, WEEK_DAYS - 1), F.struct("day", "views"))
+    by_day = f"transform(sequence({-_HISTORY_DAYS}, {WEEK_DAYS - 1}), day -> zeroifnull(found[day])) AS by_day"
     movies = checkpoint(
         views.groupBy("movie_id")
-        .agg(F.min("day").alias("debut"), F.map_from_entries(F.collect_list(in_span)).alias("by_day"))
+        .agg(F.min(day).alias("debut"), F.map_from_entries(F.collect_list(in_span)).alias("found"))
         .where("debut < 0")
+        .selectExpr("movie_id", "debut", by_day)
+        .withColumn("by_week", F.transform(F.lit(list(range(1, _HISTORY_DAYS, WEEK_DAYS))), _week_from))
     )
     usual_views = _usual_views(movies)
     weight = _best_blend(movies.where(F.col("debut") < -WEEK_DAYS))
-    overall, steady = _shares(movies, end=0)
-
-    day = F.col("day")
-    return movies.withColumns(
-        {"share": overall + weight * (steady - overall), "day": F.explode(F.lit(list(range(WEEK_DAYS))))}
-    ).select(
-        "movie_id",
-        F.date_add(F.lit(cutoff), day).alias("forecast_date"),
-        _views_on(day).alias("actual_views"),
-        _views_on(day - WEEK_DAYS).alias("last_week_views"),
-        (F.col("share") * F.get(F.lit(usual_views), day)).alias("forecast_views"),
+    overall, steady = _shares(movies, HISTORY_WEEKS)
+    return (
+        movies.withColumn("share", (1 - weight) * overall + weight * steady)
+        .select("*", F.posexplode(F.lit(usual_views)).alias("day", "usual_views"))
+        .select(
+            "movie_id",
+            F.date_add(F.lit(cutoff), day).alias("forecast_date"),
+            F.get("by_day", day + _HISTORY_DAYS).alias("actual_views"),
+            F.get("by_day", day + _HISTORY_DAYS - WEEK_DAYS).alias("last_week_views"),
+            (F.col("share") * F.col("usual_views")).alias("forecast_views"),
+        )
     )
 
 
-def _views_on(day: Column) -> Column:
-    return F.coalesce(F.try_element_at("by_day", day), F.lit(0))
+def _array_sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
 
 
-def _views_in_week(first_day: Column) -> Column:
-    days = F.sequence(first_day, first_day + WEEK_DAYS - 1)
-    return F.aggregate(days, F.lit(0.0), lambda so_far, day: so_far + _views_on(day))
+def _week_from(position: Column) -> Column:
+    return _array_sum(F.slice("by_day", position, WEEK_DAYS))
 
 
 def _usual_views(movies: DataFrame) -> list[float]:
     """The median of all movies' views on each weekday since the history began, from the cutoff's weekday on."""
-    past = movies.select(F.explode("by_day").alias("day", "views")).where("day < 0")
+    past = movies.select(F.posexplode(F.slice("by_day", 1, _HISTORY_DAYS)).alias("day", "views")).where("views > 0")
     totals = dict(past.groupBy("day").sum("views").collect())
-    history = range(min(totals, default=0), 0)
+    history = {day: totals.get(day, 0) for day in range(min(totals, default=0), _HISTORY_DAYS)}
     return [
-        float(median([totals.get(day, 0) for day in history if day % WEEK_DAYS == weekday] or [*totals.values(), 0]))
+        float(median([views for day, views in history.items() if day % WEEK_DAYS == weekday] or history.values()))
         for weekday in range(WEEK_DAYS)
     ]
 
 
-def _shares(movies: DataFrame, end: int) -> tuple[Column, Column]:
-    """A movie's share of the views before day ``end``: of all weeks, and with everyone's best week left out."""
-    weeks = F.transform(F.lit(list(range(-HISTORY_WEEKS * WEEK_DAYS, end, WEEK_DAYS))), _views_in_week)
-    overall = F.aggregate(weeks, F.lit(0.0), lambda so_far, views: so_far + views)
+def _shares(movies: DataFrame, week_count: int) -> tuple[Column, Column]:
+    """A movie's share of the views in the first weeks: of them all, and with everyone's best one left out."""
+    weeks = F.slice("by_week", 1, week_count)
+    overall = _array_sum(weeks)
     steady = overall - F.array_max(weeks)
     all_overall, all_steady = movies.agg(F.sum(overall), F.sum(steady)).first()
     overall_share = ratio(overall, F.lit(all_overall or 0))
@@ -78,9 +81,7 @@ def _shares(movies: DataFrame, end: int) -> tuple[Column, Column]:
 
 def _best_blend(movies: DataFrame) -> float:
     """The least-squares weight, from 0 to 1, of the steady share in predicting the last week's shares."""
-    overall, steady = _shares(movies, end=-WEEK_DAYS)
-    terms = movies.select(
-        _views_in_week(F.lit(-WEEK_DAYS)).alias("actual"), overall.alias("overall"), (steady - overall).alias("shift")
-    )
-    weight = "try_divide(try_divide(sum(shift * actual), sum(actual)) - sum(shift * overall), sum(shift * shift))"
-    return min(1.0, max(0.0, terms.selectExpr(weight).first()[0] or 0.0))
+    overall, steady = _shares(movies, HISTORY_WEEKS - 1)
+    actual, shift = F.element_at("by_week", -1), steady - overall
+    weight = ratio(ratio(F.sum(shift * actual), F.sum(actual)) - F.sum(shift * overall), F.sum(shift * shift))
+    return min(1.0, max(0.0, movies.agg(weight).first()[0]))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from matinee.functions import measures
 from matinee.functions.measures import is_type, ratio
 from matinee.operators import activity, calendar
+from matinee.runtime import checkpoint
 from matinee.schemas import FINISHED, LIKED, SEARCHED, STARTED
 
 WEEK_DAYS = 7
@@ -43,11 +44,14 @@ def user_lifecycle(events: DataFrame) -> DataFrame:
             F.count_if(F.col("since") == WEEK_DAYS).alias("kept_users"),
             F.count_if(F.col("since") > WEEK_DAYS).alias("returned_users"),
         )
+        .transform(checkpoint)
+    )
+    week_before = counts.selectExpr(f"date_add(week_start, {WEEK_DAYS}) AS week_start", "active_users AS before")
+    return (
+        calendar.fill_gaps(counts, "week_start", WEEK_DAYS)
+        .join(week_before, "week_start", "left")
+        .select(*counts.columns, (F.zeroifnull("before") - F.col("kept_users")).alias("lapsed_users"))
     )
-    # One row per week.
-    active_before = F.lag("active_users", default=0).over(Window.partitionBy(F.lit(0)).orderBy("week_start"))
-    filled = calendar.fill_gaps(counts, "week_start", WEEK_DAYS)
-    return filled.withColumn("lapsed_users", active_before - F.col("kept_users"))
 
 
 def user_profiles(events: DataFrame) -> DataFrame:

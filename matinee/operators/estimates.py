@@ -1,6 +1,6 @@
 """Estimates from sketches. Only states of bounded size are shuffled, never user ids."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions import measures, sketches
@@ -58,16 +58,29 @@ def approx_retention(events: DataFrame, precision: int = sketches.SET_PRECISION)
 
 
 def approx_rolling_active_users(daily_states: DataFrame) -> DataFrame:
-    """Trailing weekly, trailing monthly and all-time users from one ``user_sketch`` per ``event_date``."""
-    # One row of at most 64 KB per date.
-    by_date = Window.partitionBy(F.lit(0)).orderBy("event_date")
-    spans = {"wau_estimate": 1 - WEEK_DAYS, "mau_estimate": 1 - MONTH_DAYS, "total_estimate": Window.unboundedPreceding}
+    """Trailing weekly, trailing monthly and all-time users from one ``user_sketch`` per ``event_date``.
+
+    A date merges the states of its last 30 days and those of the 30-day blocks that ended before it.
+    """
+    states = checkpoint(daily_states.select(F.unix_date("event_date").alias("day"), "user_sketch"))
+    last_day = F.lit(states.agg(F.max("day")).first()[0]).cast("int")
+    day = F.col("day")
+    recent = states.select(
+        F.posexplode(F.sequence(day, F.least(day + MONTH_DAYS - 1, last_day))).alias("age", "day"), "user_sketch"
+    )
+    earlier = (
+        states.groupBy((day - F.pmod(day, F.lit(MONTH_DAYS)) + MONTH_DAYS).alias("day"))
+        .agg(F.hll_union_agg("user_sketch").alias("user_sketch"))
+        .where(day <= last_day)
+        .withColumn("day", F.explode(F.sequence(day, last_day)))
+    )
+    spans = {"wau_estimate": f"age < {WEEK_DAYS}", "mau_estimate": f"age < {MONTH_DAYS}", "total_estimate": "true"}
     estimates = (
-        F.hll_sketch_estimate(F.hll_union_agg("user_sketch").over(by_date.rowsBetween(first, 0))).alias(name)
-        for name, first in spans.items()
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.expr(span), F.col("user_sketch")))).alias(name)
+        for name, span in spans.items()
     )
-    states = daily_states.select("event_date", "user_sketch")
-    return calendar.fill_gaps(states, "event_date").select("event_date", *estimates)
+    reaching = recent.unionByName(earlier, allowMissingColumns=True)
+    return reaching.groupBy(F.date_from_unix_date(day).alias("event_date")).agg(*estimates)
 
 
 def approx_audience_overlap(events: DataFrame, size: int = 10) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions import measures
-from matinee.functions.measures import is_type, total
-from matinee.operators.skew import salted_join
+from matinee.functions.measures import is_type
+from matinee.operators.skew import salted_join, with_group_value
 from matinee.operators.timelines import Timelines
-from matinee.runtime import checkpoint, materialize
+from matinee.runtime import cached, checkpoint, iteration_session, materialize
 from matinee.schemas import STARTED
 
 DAMPING = 0.85
@@ -32,81 +32,84 @@ def movie_flows(events: DataFrame) -> DataFrame:
     )
 
 
-def movie_flow_rank(events: DataFrame, tolerance: float = 1e-9, edges_per_piece: int = _EDGES_PER_PIECE) -> DataFrame:
-    """Each started movie's weighted PageRank in the graph of flows.
+def movie_flow_rank(events: DataFrame) -> DataFrame:
+    """Each started movie's incoming and outgoing weight and its PageRank ``score`` in the graph of flows."""
+    return page_rank(materialize(movie_flows(events))).withColumnRenamed("node", "movie_id")
 
-    It iterates until the scores, which add up to 1, change by less than ``tolerance`` in total. The edges
-    of a hub are kept in several pieces, each of which gets a copy of the hub's score.
+
+def page_rank(graph: DataFrame, tolerance: float = 1e-9, edges_per_piece: int = _EDGES_PER_PIECE) -> DataFrame:
+    """The weighted PageRank of each ``node``; the scores add up to 1.
+
+    ``graph`` is a stored table of ``source``, ``target`` and ``weight``, in which a row without a source only
+    names a node. The iteration ends when one step changes the scores by less than ``tolerance`` in total.
+    The edges are partitioned once. Those of a hub form several pieces, each with a copy of the hub's score.
     """
-    flows = materialize(movie_flows(events))
-    movies = checkpoint(
-        flows.selectExpr(
-            "stack(2, target, if(source IS NULL, 0L, weight), 0L, 0, source, 0L, weight, 1)"
-            " AS (movie_id, in_weight, out_weight, edges)"
-        )
-        .where("movie_id IS NOT NULL")
-        .groupBy("movie_id")
-        .agg(*measures.summed("in_weight", "out_weight"), F.ceil(F.sum("edges") / edges_per_piece).alias("pieces"))
+    session = iteration_session(graph.sparkSession, graph.count())
+    ends = graph.selectExpr(
+        "stack(2, target, if(source IS NULL, 0L, weight), 0L, 0, source, 0L, weight, 1)"
+        " AS (node, in_weight, out_weight, edges)"
     )
-    outgoing = flows.where("source IS NOT NULL").withColumnRenamed("source", "movie_id")
-    edges = materialize(
-        salted_join(outgoing, movies, ["movie_id"]).selectExpr(
-            "movie_id", "pmod(xxhash64(target), pieces) AS piece", "target", f"{DAMPING}D * weight / out_weight AS share"
-        )
+    pieces = F.greatest(F.ceil(F.sum("edges") / edges_per_piece), F.lit(1))
+    nodes = checkpoint(
+        ends.where("node IS NOT NULL")
+        .groupBy("node")
+        .agg(*measures.summed("in_weight", "out_weight"), pieces.alias("pieces"))
     )
+    count, dead_ends = nodes.agg(F.count("*"), F.count_if(F.col("out_weight") == 0)).first()
+    if not count:
+        return nodes.drop("pieces").withColumn("score", F.lit(0.0))
 
-    def step(scores: DataFrame, even_share: float) -> DataFrame:
-        received = (
-            scores.where("pieces > 0")
-            .selectExpr("movie_id", "score", "explode(sequence(0L, pieces - 1)) AS piece")
-            .join(edges, ["movie_id", "piece"])
-            .selectExpr("target AS movie_id", "score * share AS score", "0L AS pieces")
-        )
-        given = movies.select("movie_id", F.lit(even_share).alias("score"), "pieces")
-        return received.union(given).groupBy("movie_id").agg(*measures.summed("score", "pieces"))
-
-    count, dead_ends = movies.agg(F.count("*"), F.count_if(F.col("pieces") == 0)).first()
-    scores = movies.select("movie_id", F.lit(1 / max(count, 1)).alias("score"), "pieces")
-    mass, stranded, change = 1.0, dead_ends / max(count, 1), float(count > 0)
-    while change > tolerance:
-        before = scores = scores.withColumn("score", F.col("score") / mass)
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = step(scores, (1 - DAMPING + DAMPING * stranded / mass) / count)
-        scores = checkpoint(scores)
-        mass, stranded, change = (
-            scores.join(before.selectExpr("movie_id", "score AS before"), "movie_id")
-            .agg(
-                F.sum("score"),
-                total(F.when(F.col("pieces") == 0, F.col("score"))),
-                F.sum(F.abs(F.col("score") - F.col("before"))),
-            )
-            .first()
+    links = salted_join(graph.withColumnRenamed("source", "node"), nodes, ["node"]).selectExpr(
+        "node", "pmod(xxhash64(target), pieces) AS piece", "target", f"{DAMPING}D * weight / out_weight AS share"
+    )
+    # A node's loop carries no score. It brings the node's own facts into every step, which saves a join.
+    loops = nodes.selectExpr("node", "0L AS piece", "node AS target", "0D AS share", "pieces", "out_weight")
+    edges = materialize(links.unionByName(loops, allowMissingColumns=True), session)
+    scores = edges.where("pieces > 0").select("node", "pieces", F.lit(1 / count).alias("score"))
+    mass, stranded, change = 1.0, dead_ends / count, 1.0
+    with cached(edges.repartition("node", "piece")) as edges:
+        while change > tolerance:
+            scores = scores.withColumn("score", F.col("score") / mass)
+            for _ in range(_STEPS_PER_CHECKPOINT):
+                scores = _rank_step(edges, scores, even_share=(1 - DAMPING + DAMPING * stranded / mass) / count)
+            scores = checkpoint(scores)
+            mass, stranded, change = scores.selectExpr(
+                "sum(score)", "sum(if(out_weight = 0, score, 0))", "sum(abs(score - before)) + abs(sum(score) - 1)"
+            ).first()
+    return nodes.drop("pieces").join(scores.select("node", (F.col("score") / mass).alias("score")), "node")
+
+
+def _rank_step(edges: DataFrame, scores: DataFrame, even_share: float) -> DataFrame:
+    copies = scores.selectExpr("node", "score", "explode(sequence(0L, pieces - 1)) AS piece")
+    return (
+        edges.join(copies.hint("shuffle_hash"), ["node", "piece"])
+        .groupBy("target")
+        .agg(
+            F.expr("sum(score * share) AS score"),
+            F.expr("max(if(pieces > 0, score, NULL)) AS before"),
+            F.expr("max(pieces) AS pieces"),
+            F.expr("max(out_weight) AS out_weight"),
         )
-    return movies.join(scores.drop("pieces"), "movie_id").select(
-        "movie_id", "in_weight", "out_weight", (F.col("score") / mass).alias("score")
+        .selectExpr("target AS node", f"score + {even_share!r}D AS score", "before", "pieces", "out_weight")
     )
 
 
 def linked_accounts(events: DataFrame) -> DataFrame:
     """Every user with the smallest id and the size of the group that shared sessions tie them to."""
-    members = events.where("session_id != ''").select("session_id", "user_id")
+    members = materialize(events.select("session_id", "user_id").distinct())
     shared = (
-        members.groupBy("session_id")
-        .agg(F.min("user_id").alias("low"), F.max("user_id").alias("last_user"))
-        .where("low < last_user")
+        members.where("session_id != ''")
+        .groupBy("session_id")
+        .agg(F.min("user_id").alias("low"), F.count("*").alias("users"))
+        .where("users > 1")
     )
-    links = salted_join(members, shared.drop("last_user"), ["session_id"]).selectExpr("user_id AS high", "low")
+    links = salted_join(members, shared.drop("users"), ["session_id"]).selectExpr("user_id AS high", "low")
     stars = connected_components(links.where("high > low"))
-    groups = stars.groupBy("low").agg((F.count("*") + 1).alias("group_size"))
-    grouped = (
-        salted_join(stars, groups, ["low"])
-        .unionByName(groups.withColumn("high", F.col("low")))
-        .withColumnRenamed("high", "user_id")
-    )
+    grouped = stars.union(stars.selectExpr("low AS high", "low").distinct()).withColumnRenamed("high", "user_id")
     return (
-        events.select("user_id")
+        members.select("user_id")
         .distinct()
-        .join(grouped, "user_id", "left")
+        .join(with_group_value(grouped, "low", "group_size", F.sum, F.lit(1), "user_id"), "user_id", "left")
         .selectExpr("user_id", "coalesce(low, user_id) AS group_id", "coalesce(group_size, 1) AS group_size")
     )
 
@@ -119,21 +122,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     log n passes.
     """
     links = materialize(links.distinct())
+    session = iteration_session(links.sparkSession, links.count())
     while not _is_stars(links):
-        # Large star: a node's greater neighbours move to its least neighbour.
-        least = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-        links = materialize(
-            salted_join(links, least, ["low"], "left").selectExpr("high", "coalesce(least, low) AS low").distinct()
+        # Large star: a node's greater neighbours move to the least of the node and its neighbours.
+        ends = links.selectExpr("stack(2, high, low, low, high) AS (node, other)")
+        links = (
+            with_group_value(ends, "node", "least", F.min, F.least("node", "other"), "other")
+            .where("other > node")
+            .selectExpr("other AS high", "least AS low")
+            .distinct()
         )
         # Small star: a node and its smaller neighbours move to the least of them.
-        least = links.groupBy("high").agg(F.min("low").alias("least"))
-        links = materialize(
-            salted_join(links, least, ["high"]).selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
-        )
+        moved = with_group_value(links, "high", "least", F.min, F.col("low"), "low")
+        links = materialize(moved.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct(), session)
     return links
 
 
 def _is_stars(links: DataFrame) -> bool:
     """Whether every node with a link to a smaller one has no other link."""
     ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    return ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()
+    nodes = ends.groupBy("node").agg(F.bool_or("is_high").alias("is_high"), F.count("*").alias("links"))
+    return nodes.where("is_high AND links > 1").isEmpty()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.functions.measures import is_type
+from matinee.functions.measures import is_type, ratio
 from matinee.functions.times import seconds_between
 from matinee.operators.ranking import top_overall
 from matinee.operators.timelines import Timelines, with_next_match
@@ -94,9 +94,7 @@ def top_viewing_paths(events: DataFrame, size: int = 50, steps_per_piece: int =
             .groupBy("path")
             .agg(F.sum("viewings").alias("viewings"))
         )
-    return top_overall(paths, [F.desc("viewings"), "path"], size).select(
-        "place", "path", "viewings", (F.col("viewings") / F.lit(all_viewings)).alias("share")
-    )
+    return top_overall(paths, "viewings", "path", size).withColumn("share", ratio("viewings", F.lit(all_viewings or 0)))
 
 
 def _path_pieces(events: DataFrame, steps_per_piece: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators import calendar
-from matinee.operators.skew import salted_join
+from matinee.operators.skew import HotKeys, maybe_matching
 from matinee.schemas import EVENT
 
 
@@ -28,7 +28,8 @@ def by_ids(events: DataFrame, ids: DataFrame | Collection[str]) -> DataFrame:
     """
     events = events.select(*EVENT.names)
     if isinstance(ids, DataFrame):
-        return salted_join(events, ids.select("event_id").distinct(), ["event_id"], "left_semi")
+        key = ["event_id"]
+        return HotKeys(events, key).join(maybe_matching(events, ids, key), ids.select(key).distinct(), "left_semi")
     return events.where(F.col("event_id").isin(*ids))
 
 

@@ -28,23 +28,22 @@ def decode(messages: DataFrame) -> DataFrame:
 
     Only the JSON types are checked: an unlisted event type or a malformed time still decodes.
     """
-    found, fields = F.col("_found"), F.col("_fields")
+    found, progress = F.col("_found"), F.col("_progress")
     texts = {column: member for column, member in WIRE_NAMES.items() if column != "progress_seconds"}
-    typed = F.struct(
-        *(strict_json.as_string(found[member]).alias(column) for column, member in texts.items()),
-        strict_json.as_integer(found.progress_seconds, "int").alias("progress_seconds"),
-    )
-    complete = fields.progress_seconds.isNotNull() | strict_json.is_absent(found.progress_seconds)
-    for column in texts:
-        complete &= fields[column].isNotNull()
+    complete = progress.isNotNull() | strict_json.is_absent(found.progress_seconds)
+    for member in texts.values():
+        complete &= found[member].isNotNull()
     outcome = F.when(found.isNull(), NOT_OBJECT).when(complete, OK).otherwise(BAD_FIELD)
+    values = {column: found[member] for column, member in texts.items()} | {"progress_seconds": progress}
+    is_ok = F.col("outcome") == OK
     return (
         strict_json.with_parsed(messages, "message_value", "_found")
-        .withColumn("_found", strict_json.members(found, WIRE_EVENT.names))
+        .withColumn("_found", strict_json.members(found, list(texts.values()), ["progress_seconds"]))
+        .withColumn("_progress", strict_json.as_integer(found.progress_seconds, "int"))
         # A one-row generator keeps later filters above the parser; pushed down, each would parse again.
-        .withColumn("_fields", F.explode(F.array(typed)))
-        .withColumns({"outcome": outcome, "_fields": F.when(complete, fields)})
-        .select(*messages.columns, "outcome", "_fields.*")
+        .withColumn("outcome", F.explode(F.array(outcome)))
+        .withColumns({column: F.when(is_ok, value) for column, value in values.items()})
+        .drop("_found", "_progress")
     )
 
 

@@ -17,10 +17,15 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("place", place).where(F.col("place") <= size)
 
 
-def top_overall(rows: DataFrame, order: Sequence[Column | str], size: int) -> DataFrame:
-    """The first ``size`` of all rows, with their ``place`` from 1."""
-    leaders = rows.orderBy(*order).limit(size)
-    return leaders.withColumn("place", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*order)))
+def top_overall(rows: DataFrame, count: str, name: str, size: int) -> DataFrame:
+    """The ``size`` names with the greatest ``count``, with their ``place`` from 1; ties go to the smaller."""
+    leaders = rows.orderBy(F.desc(count), name).limit(size)
+    chart = F.sort_array(F.collect_list(F.struct(-F.col(count), name, count)))
+    return (
+        leaders.agg(chart.alias("chart"))
+        .select(F.posexplode("chart").alias("index", "leader"))
+        .select((F.col("index") + 1).alias("place"), f"leader.{name}", f"leader.{count}")
+    )
 
 
 def medians(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -36,11 +36,10 @@ def with_typed_values(records: DataFrame) -> DataFrame:
     name, value = F.col("metric_name"), F.col("_json")
 
     def chart_entry(item: Column) -> Column:
-        found = strict_json.members(item, ["movie_id", "views"])
-        movie_id, views = strict_json.as_string(found.movie_id), strict_json.as_integer(found.views, "long")
-        return _exactly(item, movie_id=movie_id, views=views)
+        found = strict_json.members(item, texts=["movie_id"], others=["views"])
+        return _exactly(item, movie_id=found.movie_id, views=strict_json.as_integer(found.views, "long"))
 
-    found = strict_json.members(value, RETENTION_SHARES)
+    found = strict_json.members(value, others=RETENTION_SHARES)
     shares = _exactly(value, **{day: strict_json.as_number(found[day]) for day in RETENTION_SHARES})
     return (
         strict_json.with_parsed(records, "metric_value", "_json")

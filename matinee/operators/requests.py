@@ -22,41 +22,37 @@ def with_elements(requests: DataFrame) -> DataFrame:
     """
     body = F.col("_json")
     values = F.when(body.isNotNull(), F.coalesce(strict_json.items(body), F.array(body)))
-    elements = F.transform(F.transform(F.transform(values, _members), _typed), _checked)
+    elements = F.transform(F.transform(values, _with_members), _checked)
     return strict_json.with_parsed(requests, "body", "_json").withColumn("elements", elements).drop("_json")
 
 
-def _members(value: Column) -> Column:
-    return F.struct(value.alias("value"), strict_json.members(value, REQUEST_FIELDS.names).alias("found"))
-
-
-def _typed(element: Column) -> Column:
-    found = element["found"]
-    texts = (name for name in REQUEST_FIELDS.names if name != "progress_seconds")
-    fields = F.struct(
-        *(strict_json.as_string(found[name]).alias(name) for name in texts),
-        strict_json.as_lenient_int(found.progress_seconds).alias("progress_seconds"),
-    )
-    return element.withField("fields", fields)
+def _with_members(value: Column) -> Column:
+    texts = [name for name in REQUEST_FIELDS.names if name != "progress_seconds"]
+    return F.struct(value.alias("value"), strict_json.members(value, texts, ["progress_seconds"]).alias("found"))
 
 
 def _checked(element: Column) -> Column:
-    found, fields = element["found"], element["fields"]
+    found = element["found"]
+    progress = strict_json.as_lenient_int(found.progress_seconds)
     rules = {
-        "user_id": fields.user_id.isNotNull(),
-        "movie_id": fields.movie_id.isNotNull(),
-        "event_type": fields.event_type.isin(*EVENT_TYPES),
-        "device_type": fields.device_type.isin(*DEVICE_TYPES),
-        "session_id": fields.session_id.isNotNull(),
-        "progress_seconds": fields.progress_seconds.isNotNull() | strict_json.is_absent(found.progress_seconds),
+        "user_id": found.user_id.isNotNull(),
+        "movie_id": found.movie_id.isNotNull(),
+        "event_type": found.event_type.isin(*EVENT_TYPES),
+        "device_type": found.device_type.isin(*DEVICE_TYPES),
+        "session_id": found.session_id.isNotNull(),
+        "progress_seconds": strict_json.is_absent(found.progress_seconds) | progress.isNotNull(),
     }
     broken = F.concat_ws(",", *(F.when(rule, None).otherwise(name) for name, rule in rules.items()))
-    errors = F.when(found.isNull(), NOT_AN_OBJECT).otherwise(broken)
-    return F.struct(
-        fields.alias("fields"),
-        errors.alias("errors"),
-        F.when(errors != "", F.to_json(element["value"])).alias("element_text"),
-    )
+
+    def verdict(errors: Column) -> Column:
+        return F.struct(
+            found.withField("progress_seconds", progress).alias("fields"),
+            errors.alias("errors"),
+            F.when(errors != "", F.to_json(element["value"])).alias("element_text"),
+        )
+
+    # Passing the errors through a one-member array evaluates the rules once.
+    return F.transform(F.array(F.when(found.isNull(), NOT_AN_OBJECT).otherwise(broken)), verdict)[0]
 
 
 def element_verdicts(judged: DataFrame) -> DataFrame:

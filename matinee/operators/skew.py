@@ -5,10 +5,10 @@ A sample decides only where rows are processed. Every row is processed, and resu
 
 import json
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -16,7 +16,7 @@ from matinee.runtime import parallelism
 
 # Session setting: no key is split into slices of fewer rows than this.
 MIN_SLICE_ROWS_SETTING = "matinee.skew.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 25_000
+_DEFAULT_MIN_SLICE_ROWS = 10_000
 
 _SLICES_PER_TASK = 4
 _MIN_SLICES = 8
@@ -103,6 +103,21 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return HotKeys(rows, keys).join(rows, lookup, how)
 
 
+def with_group_value(
+    rows: DataFrame, key: str, name: str, combine: Callable[[Column], Column], value: Column, spread_by: str
+) -> DataFrame:
+    """Add ``name``: the sum, minimum or maximum of ``value`` over all rows with the same ``key``.
+
+    Every key is salted by ``spread_by``, so nothing has to be sampled first. That suits the passes of an
+    iteration, in which the hot keys change.
+    """
+    salts = F.lit(_SLICES_PER_TASK * parallelism(rows.sparkSession))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    parts = salted.groupBy(key, "_salt").agg(combine(value).alias(name))
+    wholes = parts.withColumn(name, combine(F.col(name)).over(Window.partitionBy(key)))
+    return salted.join(wholes, [key, "_salt"]).drop("_salt")
+
+
 def maybe_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All ``rows`` whose key is in ``wanted`` and a few others, found without shuffling ``rows``.
 

@@ -9,6 +9,7 @@ from matinee.functions.measures import total
 from matinee.functions.times import utc_date
 from matinee.jobs import exports, loading, publishing
 from matinee.operators import lookups, messages, requests
+from matinee.runtime import on_all_cores
 from matinee.schemas import DATED_EVENT, QUEUED_EVENT
 from matinee.sources import avro, inputs
 from matinee.sources.table import Batch
@@ -25,7 +26,8 @@ def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or reject each request as a whole."""
-    return requests.request_verdicts(requests.with_elements(inputs.event_requests(spark, data_dir)))
+    raw = on_all_cores(inputs.event_requests(spark, data_dir))
+    return requests.request_verdicts(requests.with_elements(raw))
 
 
 def publish_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ROWS_PER_ITERATION_TASK = 50_000
+
 
 def session_builder(app_name: str = "matinee") -> SparkSession.Builder:
     """A builder with the recommended settings; the caller or ``spark-submit`` names the master."""
@@ -30,6 +32,32 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a scan or micro-batch that has fewer partitions than the cluster has cores.
+
+    Parsing costs far more than this shuffle, and a few files or log partitions would leave most cores idle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def iteration_session(spark: SparkSession, row_count: int) -> SparkSession:
+    """A session for many passes over about ``row_count`` rows.
+
+    Adaptive execution would plan again after every shuffle and hide the partitioning of a checkpoint. With
+    a fixed number of partitions a pass is one job, and what stays the same is shuffled only once.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if name.startswith("matinee.") or spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    partitions = min(parallelism(spark), 2 + row_count // _ROWS_PER_ITERATION_TASK)
+    session.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach, ``spark.checkpoint.dir``.
 
@@ -51,15 +79,15 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/matinee-{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back, by default into their own session.
 
     For large results that several later steps read: they survive the loss of an executor, and their
     readers get column pruning and true sizes to plan joins with.
     """
     path = work_folder(rows.sparkSession, "step")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

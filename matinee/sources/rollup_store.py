@@ -10,7 +10,7 @@ from matinee.operators import rollups
 from matinee.operators.metrics import Dates
 from matinee.operators.rollups import ALL_ROLLUPS, EVENT_COUNTS, MOVIE_VIEWS, USER_DAYS, Rollup
 from matinee.runtime import together
-from matinee.sources.table import Batch, Table, file_per_value, sorted_files
+from matinee.sources.table import Batch, Table, clustered_files, file_per_value
 
 
 class RollupStore:
@@ -24,7 +24,7 @@ class RollupStore:
                 f"{path}/{rollup.name}",
                 rollup.schema,
                 partition_by="event_date",
-                layout=sorted_files("event_date", *rollup.keys) if rollup.keys else file_per_value("event_date"),
+                layout=clustered_files("event_date", *rollup.keys) if rollup.keys else file_per_value("event_date"),
                 merge=rollup.merge,
             )
             for rollup in kept

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from matinee.jobs.loading import stamped
 from matinee.operators import calendar, messages
 from matinee.operators.skew import maybe_matching
-from matinee.runtime import cached, together
+from matinee.runtime import cached, on_all_cores, together
 from matinee.schemas import DATED_EVENT, LOG_PLACE
 from matinee.sources.table import Batch, Table
 from matinee.sources.warehouse import Warehouse
@@ -24,7 +24,7 @@ def ingest_once(
     """Keep the earliest good copy of each event in ``warehouse.unique_events``."""
 
     def handle(raw: DataFrame, batch: Batch) -> None:
-        with cached(messages.to_events(raw)) as decoded:
+        with cached(messages.to_events(on_all_cores(raw))) as decoded:
             together(
                 warehouse.spark,
                 lambda: _store_earliest(decoded.where("reason IS NULL"), warehouse.unique_events, batch),

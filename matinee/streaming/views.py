@@ -18,7 +18,7 @@ from matinee.operators.skew import maybe_matching
 from matinee.operators.timelines import with_next_match
 from matinee.runtime import cached, together
 from matinee.schemas import FINISHED, PLAYBACK, STARTED, VIEWING
-from matinee.sources.table import Batch, latest_wins, sorted_files
+from matinee.sources.table import Batch, clustered_files, latest_wins
 from matinee.sources.warehouse import Warehouse
 from matinee.streaming.runner import DEFAULT_INTERVAL_SECONDS, Interval, each_batch, upsert_updates
 
@@ -114,7 +114,7 @@ class TrendingMovies(LiveView):
             "views/quarter_hour_views",
             "event_date date, quarter timestamp, movie_id string, views long",
             partition_by="event_date",
-            layout=sorted_files("event_date", "quarter"),
+            layout=clustered_files("event_date", "quarter"),
             merge=lambda rows: rows.groupBy("event_date", "quarter", "movie_id").agg(*measures.summed("views")),
         )
         self._charts = warehouse.table(
@@ -162,7 +162,7 @@ class UserVisits(LiveView):
             "views/user_visits",
             "user_id string, first_time timestamp, last_time timestamp, event_count long, starts long, end_date date",
             partition_by="end_date",
-            layout=sorted_files("end_date", "user_id"),
+            layout=clustered_files("end_date", "user_id"),
             # A row without a count marks a visit that has become part of another.
             merge=lambda rows: latest(rows).where("event_count IS NOT NULL"),
         )
@@ -195,7 +195,7 @@ class StartFinishMatches(LiveView):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        by_date = {"partition_by": "event_date", "layout": sorted_files("event_date", *VIEWING)}
+        by_date = {"partition_by": "event_date", "layout": clustered_files("event_date", *VIEWING)}
         self._finishes = warehouse.table(
             "views/finishes", f"{_VIEWING_COLUMNS}, event_time timestamp, event_date date", **by_date
         )
@@ -209,7 +209,9 @@ class StartFinishMatches(LiveView):
         )
 
     def start(self, events: DataFrame, interval_seconds: Interval = DEFAULT_INTERVAL_SECONDS) -> StreamingQuery:
-        narrow = events.select(*VIEWING, "event_type", "event_time", "event_date")
+        # Other events only move the clock, so their ids are not carried along.
+        ids = (F.when(is_type(STARTED, FINISHED), F.col(name)).alias(name) for name in VIEWING)
+        narrow = events.select(*ids, "event_type", "event_time", "event_date")
         return each_batch(narrow, self._checkpoint, self._update, interval_seconds)
 
     def read(self) -> DataFrame:
@@ -262,7 +264,7 @@ class ResumePositions(LiveView):
             "views/resume_positions",
             "user_id string, movie_id string, latest struct<time: timestamp, rank: int>, "
             "position struct<time: timestamp, rank: int, seconds: int>",
-            layout=sorted_files("user_id", "movie_id"),
+            layout=clustered_files("user_id", "movie_id"),
             merge=self._newest,
         )
 
