@@ -15,7 +15,7 @@ def process_requests(raw: DataFrame, warehouse: Warehouse, batch: Batch) -> aggr
     stopped anywhere can simply be started again.
     """
     publishing.publish(raw, warehouse, batch)
-    stored = loading.ingest_and_roll_up(warehouse.log.read_last_batch(batch.writer), warehouse, batch)
-    dates = calendar.dates_of(stored)
+    loading.ingest(warehouse.log.read_last_batch(batch.writer), warehouse, batch)
+    dates = calendar.dates_of(loading.roll_up(warehouse, batch))
     span = calendar.date_range(dates[0], dates[-1]) if dates else []
     return aggregation.refresh_dates(warehouse.rollups, warehouse.metrics.write, span)

@@ -30,12 +30,11 @@ def ingest(raw: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
         )
 
 
-def ingest_and_roll_up(raw: DataFrame, warehouse: Warehouse, batch: Batch) -> DataFrame:
-    """``ingest``, then add the batch to the rollups; returns its stored events.
+def roll_up(warehouse: Warehouse, batch: Batch) -> DataFrame:
+    """Add a batch that the event store has just taken to the rollups, and return its events.
 
-    The rollups are computed from what the store has taken, so the two cannot disagree after a restart.
+    The rollups are computed from the stored rows, so the two cannot disagree after a restart.
     """
-    ingest(raw, warehouse, batch)
     stored = warehouse.events.read_last_batch(batch.writer)
     warehouse.rollups.add(stored, batch)
     return stored

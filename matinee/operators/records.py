@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions import strict_json
+from matinee.functions.measures import chart_text
 from matinee.schemas import METRIC_KEY
 
 # The names under which the metrics are served. The first three hold one number each.
@@ -77,6 +78,12 @@ def from_records(records: DataFrame) -> DataFrame:
     )
 
 
+def dashboard(records: DataFrame, processed: DataFrame) -> DataFrame:
+    """``from_records`` with the chart as text and each date's event count, from a table of date and count."""
+    values = from_records(records).withColumn(TOP_MOVIES, chart_text(TOP_MOVIES))
+    return processed.toDF("metric_date", "processed").join(values, "metric_date", "right")
+
+
 def with_headline(records: DataFrame) -> DataFrame:
     """Add the one number that sums up a record: itself, a chart's views, or day-1 retention."""
     views = F.aggregate("chart", F.lit(0.0), lambda so_far, entry: so_far + entry.views)

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.operators import audits
-from matinee.sources.inputs import event_messages, movie_events, publish_receipts
+from matinee.operators import audits, traffic
+from matinee.runtime import on_all_cores
+from matinee.sources.inputs import event_messages, event_requests, metric_writes, movie_events, publish_receipts
 
 
 def receipt_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +40,23 @@ def playback_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_start_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours with far fewer or more starts than usual, such as outages and surges."""
     return audits.hourly_start_anomalies(movie_events(spark, data_dir))
+
+
+def request_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why requests are rejected each day, and how many valid events that costs."""
+    return traffic.request_rejections(on_all_cores(event_requests(spark, data_dir)))
+
+
+def log_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose messages are not all keyed by their id in one log partition."""
+    return traffic.log_key_audit(on_all_cores(event_messages(spark, data_dir)))
+
+
+def log_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly the log's partitions are loaded each hour, and by whom."""
+    return traffic.log_partition_load(event_messages(spark, data_dir))
+
+
+def stale_metric_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics that the pending writes would leave with an older value than one that they replace."""
+    return traffic.stale_metric_writes(metric_writes(spark, data_dir))

@@ -1,6 +1,7 @@
 """The audits in DuckDB SQL."""
 
 from matinee.plans.daily_sql import EVENTS
+from matinee.plans.ingestion_sql import CHECKED_MESSAGES, ELEMENTS
 
 RECEIPT_RECONCILIATION = """
 SELECT event_id, receipt_rows, count(ingested_at) AS stored_rows,
@@ -83,3 +84,36 @@ FROM (
       ON hour(past.hour_start) = hour(now.hour_start)
      AND date_diff('day', past.hour_start, now.hour_start) BETWEEN 1 AND 7
     GROUP BY ALL)"""
+
+REQUEST_REJECTIONS = f"""
+SELECT request_date, fault, count(*) AS requests, CAST(sum(invalid) AS bigint) AS invalid_elements,
+       CAST(sum(valid) AS bigint) AS valid_elements_lost
+FROM (
+    SELECT request_id, CAST(received_at AS date) AS request_date,
+           arg_min(errors, element_index) FILTER (errors != '') AS fault,
+           count(*) FILTER (errors NOT IN ('', 'body')) AS invalid, count(*) FILTER (errors = '') AS valid
+    FROM {ELEMENTS} GROUP BY ALL)
+WHERE fault IS NOT NULL GROUP BY ALL"""
+
+LOG_KEY_AUDIT = f"""
+SELECT user_id, count(*) AS messages, count(*) - count(message_key) AS unkeyed,
+       count(*) FILTER (message_key != user_id) AS miskeyed, count(DISTINCT log_partition) AS partitions
+FROM {CHECKED_MESSAGES} WHERE outcome = 'ok' GROUP BY user_id HAVING unkeyed + miskeyed > 0 OR partitions > 1"""
+
+LOG_PARTITION_LOAD = """
+SELECT hour_start, log_partition, count(*) AS messages,
+       CAST(coalesce(sum(strlen(message_value)), 0) AS bigint) AS value_bytes,
+       first(message_key ORDER BY key_messages DESC, message_key) AS busiest_key,
+       max(key_messages) AS busiest_key_messages, count(*) / sum(count(*)) OVER (PARTITION BY hour_start) AS share
+FROM (
+    SELECT *, date_trunc('hour', appended_at) AS hour_start,
+           count(message_key) OVER (PARTITION BY hour_start, log_partition, message_key) AS key_messages
+    FROM event_messages)
+GROUP BY hour_start, log_partition"""
+
+STALE_METRIC_WRITES = """
+SELECT metric_date, metric_name, count(*) AS writes, max(write_id) AS winning_write_id,
+       last(computed_at ORDER BY write_id) AS winning_computed_at,
+       last(write_id ORDER BY computed_at, write_id) AS freshest_write_id, max(computed_at) AS freshest_computed_at
+FROM metric_writes GROUP BY metric_date, metric_name
+HAVING last(metric_value ORDER BY write_id) != last(metric_value ORDER BY computed_at, write_id)"""

@@ -56,7 +56,7 @@ ACCEPTED_ELEMENTS = f"""(
 SELECT *, CAST(received_at AS date) AS event_date
 FROM {ELEMENTS} QUALIFY bool_and(errors = '') OVER (PARTITION BY request_id))"""
 
-_DECODED = f"""(
+CHECKED_MESSAGES = f"""(
 WITH docs AS (
     SELECT *, CASE WHEN json_valid(message_value) THEN CAST(message_value AS json) END AS doc
     FROM event_messages),
@@ -74,7 +74,7 @@ DECODED_MESSAGES = f"""
 SELECT log_partition, log_offset, outcome,
        if(outcome = 'ok', COLUMNS(['event_id', 'user_id', 'movie_id', 'event_type']), NULL) AS "\\0",
        if(outcome = 'ok', COLUMNS(['time_text', 'device_type', 'session_id', 'progress_seconds']), NULL) AS "\\0"
-FROM {_DECODED}"""
+FROM {CHECKED_MESSAGES}"""
 
 _ISO_TIME = (
     r"(\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)(?:\.\d{1,9})?"
@@ -92,7 +92,7 @@ def _normalized(events: str) -> str:
 
 NORMALIZED_EVENTS = f"SELECT * FROM {_normalized('queued_events')}"
 
-GOOD_MESSAGES = f"(SELECT * FROM {_normalized(_DECODED)} WHERE outcome = 'ok' AND event_time IS NOT NULL)"
+GOOD_MESSAGES = f"(SELECT * FROM {_normalized(CHECKED_MESSAGES)} WHERE outcome = 'ok' AND event_time IS NOT NULL)"
 
 AVRO_EVENTS = f"SELECT * FROM queued_events WHERE event_type IN {_EVENT_TYPES} AND device_type IN {_DEVICE_TYPES}"
 

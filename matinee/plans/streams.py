@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.jobs.publishing import request_outcomes
 from matinee.operators import rollups
-from matinee.plans.serving import served_metrics
 from matinee.schemas import DATED_EVENT
 from matinee.sources.inputs import event_messages, event_requests, movie_events
 from matinee.sources.rollup_store import RollupStore
@@ -39,7 +38,7 @@ def stream_log_to_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole consumer side on the stream of messages and return the serving table."""
     warehouse = Warehouse.scratch(spark)
     services.consume(event_messages(spark, data_dir, stream=True), warehouse, UNTIL_CAUGHT_UP).awaitTermination()
-    return served_metrics(warehouse)
+    return warehouse.dashboard()
 
 
 def stream_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +55,7 @@ def stream_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     events = movie_events(spark, data_dir, stream=True)
     services.refresh_metrics(events, warehouse, UNTIL_CAUGHT_UP).awaitTermination()
-    return served_metrics(warehouse).drop("processed")
+    return warehouse.dashboard().drop("processed")
 
 
 def _caught_up(spark: SparkSession, data_dir: str, kind: type[views.LiveView]) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matinee import schemas
+from matinee.operators import records
 from matinee.runtime import work_folder
 from matinee.sources.log import FileLog
 from matinee.sources.rollup_store import RollupStore
@@ -99,5 +101,10 @@ class Warehouse:
         """Quarantine: wire events that could not be stored or exported."""
         return self.table("quarantine/events", schemas.REJECTED_EVENT)
 
+    def dashboard(self) -> DataFrame:
+        """The serving table as one row per date, with each date's event count from the rollups."""
+        served = records.dashboard(self.metrics.read(), self.rollups.processed())
+        return served.fillna(0, "processed").withColumn("dau", F.col("dau").cast("long"))
+
     def _event_table(self, name: str, schema: StructType) -> Table:
         return self.table(name, schema, partition_by="event_date", layout=sorted_files("event_date", *EVENT_ORDER))

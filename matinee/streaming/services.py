@@ -73,7 +73,8 @@ def consume(
     """The whole consumer side: each batch goes to the event store, the rollups and the serving table in turn."""
 
     def handle(raw: DataFrame, batch: Batch) -> None:
-        _refresh(loading.ingest_and_roll_up(raw, warehouse, batch), warehouse)
+        loading.ingest(raw, warehouse, batch)
+        _refresh(loading.roll_up(warehouse, batch), warehouse)
 
     return each_batch(messages, warehouse.checkpoint("consume"), handle, interval_seconds)
 
