@@ -29,7 +29,8 @@ def viewer_segments(events: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     traits = [f"event_type = '{name}'" for name in EVENT_TYPES] + [f"device_type = '{name}'" for name in DEVICE_TYPES]
     shares = F.expr(f"array({', '.join(f'count_if({trait}) / count(*)' for trait in traits)})")
     users = materialize(events.groupBy("user_id").agg(F.count("*").alias("event_count"), shares.alias("shares")))
-    if users.isEmpty():
+    # k-means needs two different points.
+    if not users.agg(F.min("shares") < F.max("shares")).first()[0]:
         assigned = users.withColumn("segment", F.lit(0))
     else:
         points = users.withColumn("features", array_to_vector(F.col("shares")))

@@ -6,11 +6,11 @@ export or none of it.
 
 import logging
 import re
-import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -92,7 +92,7 @@ class MetricsDatabase:
                 return self._upsert_once(records)
             except Exception as error:
                 logger.warning("Writing to table %s failed; next attempt in %s s: %s", self.table, wait, error)
-                time.sleep(wait)
+                sleep(wait)
         return self._upsert_once(records)
 
     def read(self) -> DataFrame:
