@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.functions.measures import is_type, ratio
+from matinee.functions.measures import is_type, ratio, total
 from matinee.functions.times import seconds_between
 from matinee.operators.ranking import top_overall
 from matinee.operators.timelines import Timelines, with_next_match
@@ -73,17 +73,11 @@ def top_viewing_paths(events: DataFrame, size: int = 50, steps_per_piece: int =
     )
     tally = checkpoint(viewings.groupBy("length", "path").agg(F.count("*").alias("viewings")))
     is_whole = F.col("path").isNotNull()
-    all_viewings, has_split_paths = tally.agg(F.sum("viewings"), F.bool_or(~is_whole)).first()
+    all_viewings, has_split_paths = tally.agg(total("viewings"), F.bool_or(~is_whole)).first()
     paths = tally.where(is_whole).select("path", "viewings")
 
-    if has_split_paths:
-        leaders = paths.orderBy(F.desc("viewings")).select("viewings").take(size)
-        contending_lengths = (
-            tally.groupBy("length")
-            .agg(F.sum("viewings").alias("at_most"))
-            .where(F.col("at_most") >= (leaders[-1].viewings if len(leaders) == size else 0))
-        )
-        contenders = viewings.where(~is_whole).join(contending_lengths, "length", "left_semi")
+    if has_split_paths and not (lengths := _contending_lengths(tally, size)).isEmpty():
+        contenders = viewings.where(~is_whole).join(lengths, "length", "left_semi")
         in_order = F.sort_array(F.collect_list(F.struct("slice", "piece", "text")))["text"]
         paths = (
             pieces.join(contenders, list(VIEWING), "left_semi")
@@ -94,7 +88,15 @@ def top_viewing_paths(events: DataFrame, size: int = 50, steps_per_piece: int =
             .groupBy("path")
             .agg(F.sum("viewings").alias("viewings"))
         )
-    return top_overall(paths, "viewings", "path", size).withColumn("share", ratio("viewings", F.lit(all_viewings or 0)))
+    return top_overall(paths, "viewings", "path", size).withColumn("share", ratio("viewings", F.lit(all_viewings)))
+
+
+def _contending_lengths(tally: DataFrame, size: int) -> DataFrame:
+    """The lengths of unassembled paths that at least as many viewings have as the last whole path on the list."""
+    leaders = tally.where("path IS NOT NULL").orderBy(F.desc("viewings")).select("viewings").take(size)
+    bar = leaders[-1].viewings if len(leaders) == size else 0
+    lengths = tally.groupBy("length").agg(F.sum("viewings").alias("at_most"), F.bool_or(F.isnull("path")).alias("open"))
+    return lengths.where(F.col("open") & (F.col("at_most") >= bar))
 
 
 def _path_pieces(events: DataFrame, steps_per_piece: int) -> DataFrame:

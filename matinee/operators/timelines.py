@@ -33,12 +33,13 @@ class Timelines:
             rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
         else:
             rows = rows.withColumn("copies", F.lit(1).cast("long"))
-        previous = F.lag(F.struct(*order)).over(self.window)
+        rows = rows.withColumn("slice", F.lit(0))
+        # Lagging a struct would build it before the shuffle and so send every column twice.
+        lagged = F.struct(*(F.lag(name).over(self.window).alias(name) for name in order))
+        previous = F.when(F.lag("copies").over(self.window).isNotNull(), lagged)
         if self._hot:
-            rows = rows.withColumn("slice", self._slice_number())
+            rows = self._with_slice(rows)
             previous = F.coalesce(previous, self._end_of_previous_slice())
-        else:
-            rows = rows.withColumn("slice", F.lit(0))
         self.rows = rows.withColumn("previous", previous)
 
     def is_repeat(self) -> Column:
@@ -91,15 +92,17 @@ class Timelines:
             .drop("_chunk", "_copy")
         )
 
-    def _slice_number(self) -> Column:
-        """How many cuts come before a hot row, by binary search; 0 for other rows."""
-        cuts, row = self._hot.cuts(), F.struct(*self._keys, *self._order)
-        strides = F.lit([2**bit for bit in reversed(range(self._hot.cut_count.bit_length()))])
-
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, passed + stride - 1) < row, passed + stride).otherwise(passed)
-
-        return F.when(self._hot.is_hot(), F.aggregate(strides, F.lit(0), advance)).otherwise(0)
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Count the cuts that come before each hot row, by binary search.
+
+        Each step is a projection of its own, which Spark compiles; a loop over an array is interpreted.
+        """
+        cuts, row, passed = self._hot.cuts(), F.struct(*self._keys, *self._order), F.col("slice")
+        rows = rows.withColumn("_is_hot", self._hot.is_hot())
+        for bit in reversed(range(self._hot.cut_count.bit_length())):
+            is_beyond = F.col("_is_hot") & (F.get(cuts, passed + (2**bit - 1)) < row)
+            rows = rows.withColumn("slice", passed + F.when(is_beyond, 2**bit).otherwise(0))
+        return rows.drop("_is_hot")
 
     def _end_of_previous_slice(self) -> Column:
         cut = F.get(self._hot.cuts(), F.col("slice") - 1)

@@ -10,7 +10,8 @@ from matinee.operators import rollups
 from matinee.operators.metrics import Dates
 from matinee.operators.rollups import ALL_ROLLUPS, EVENT_COUNTS, MOVIE_VIEWS, USER_DAYS, Rollup
 from matinee.runtime import together
-from matinee.sources.table import Batch, Table, clustered_files, file_per_value
+from matinee.sources.layouts import clustered_files, file_per_value
+from matinee.sources.table import Batch, Table
 
 
 class RollupStore:

@@ -9,9 +9,10 @@ from pyspark.sql.types import StructType
 from matinee import schemas
 from matinee.operators import records
 from matinee.runtime import work_folder
+from matinee.sources.layouts import sorted_files
 from matinee.sources.log import FileLog
 from matinee.sources.rollup_store import RollupStore
-from matinee.sources.table import Table, latest_wins, sorted_files
+from matinee.sources.table import Table, latest_wins
 
 # Within a date, events are stored in this order, so one user's events lie together.
 EVENT_ORDER = ("user_id", "event_time")

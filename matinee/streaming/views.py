@@ -18,7 +18,8 @@ from matinee.operators.skew import maybe_matching
 from matinee.operators.timelines import with_next_match
 from matinee.runtime import cached, together
 from matinee.schemas import FINISHED, PLAYBACK, STARTED, VIEWING
-from matinee.sources.table import Batch, clustered_files, latest_wins
+from matinee.sources.layouts import clustered_files
+from matinee.sources.table import Batch, latest_wins
 from matinee.sources.warehouse import Warehouse
 from matinee.streaming.runner import DEFAULT_INTERVAL_SECONDS, Interval, each_batch, upsert_updates
 
