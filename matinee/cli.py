@@ -83,12 +83,12 @@ class Commands:
 
     def aggregate(self) -> None:
         """Recompute the metrics of one date from the rollups."""
-        _report(aggregation.aggregate_date(self._warehouse.rollups, self._warehouse.metrics.write, self._options.date))
+        _report(aggregation.aggregate_date(self._warehouse.facts, self._warehouse.metrics.write, self._options.date))
 
     def backfill(self) -> None:
         """Recompute the metrics of a range of dates from the rollups."""
         first, last = self._options.first, self._options.last
-        _report(aggregation.backfill(self._warehouse.rollups, self._warehouse.metrics.write, first, last))
+        _report(aggregation.backfill(self._warehouse.facts, self._warehouse.metrics.write, first, last))
 
     def refresh(self) -> None:
         """On a timer, recompute the metrics that newly stored events affect."""
@@ -105,7 +105,7 @@ class Commands:
         """Recompute all dates from the rollups and upsert them into a relational table."""
         login = {key: os.environ[variable] for key, variable in _LOGIN_VARIABLES.items() if variable in os.environ}
         database = MetricsDatabase(self._spark, self._options.url, self._options.table, login)
-        _report(exports.export_metrics(self._warehouse.rollups, database))
+        _report(exports.export_metrics(self._warehouse.facts, database))
 
     def export_avro(self) -> None:
         """Write the stored events to Avro files."""
@@ -115,7 +115,7 @@ class Commands:
 
     def compact(self) -> None:
         """Merge the small writes of the main tables, and list the folders that are no longer needed."""
-        for table in (self._warehouse.events, *self._warehouse.rollups.tables.values(), self._warehouse.metrics):
+        for table in (self._warehouse.events, *self._warehouse.facts.tables, self._warehouse.metrics):
             table.compact()
             for folder in table.retired_folders():
                 print(folder)

@@ -18,4 +18,4 @@ def process_requests(raw: DataFrame, warehouse: Warehouse, batch: Batch) -> aggr
     loading.ingest(warehouse.log.read_last_batch(batch.writer), warehouse, batch)
     dates = calendar.dates_of(loading.roll_up(warehouse, batch))
     span = calendar.date_range(dates[0], dates[-1]) if dates else []
-    return aggregation.refresh_dates(warehouse.rollups, warehouse.metrics.write, span)
+    return aggregation.refresh_dates(warehouse.facts, warehouse.metrics.write, span)

@@ -36,7 +36,7 @@ def roll_up(warehouse: Warehouse, batch: Batch) -> DataFrame:
     The rollups are computed from the stored rows, so the two cannot disagree after a restart.
     """
     stored = warehouse.events.read_last_batch(batch.writer)
-    warehouse.rollups.add(stored, batch)
+    warehouse.facts.add(stored, batch)
     return stored
 
 

@@ -34,7 +34,8 @@ def viewer_segments(events: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         assigned = users.withColumn("segment", F.lit(0))
     else:
         points = users.withColumn("features", array_to_vector(F.col("shares")))
-        assigned = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=1e-3, seed=0).fit(points).transform(points)
+        model = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=1e-3, seed=0).fit(points)
+        assigned = model.transform(points)
 
     centres = assigned.groupBy("segment").agg(
         F.array(*(F.avg(F.get("shares", index)) for index in range(len(traits)))).alias("centre")

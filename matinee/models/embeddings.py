@@ -21,8 +21,8 @@ _MOVIES_PER_BLOCK = 5_000
 def movie_embeddings(events: DataFrame, size: int = 10, dimensions: int = DIMENSIONS) -> DataFrame:
     """Each started movie's ``size`` nearest neighbours by cosine, in rows that also carry its ``vector``."""
     vectors = movie_vectors(events, dimensions)
-    neighbours = nearest_neighbours(vectors, size)
-    return vectors.join(neighbours, "movie_id", "left").select("movie_id", "place", "neighbour_id", "similarity", "vector")
+    neighbours = vectors.join(nearest_neighbours(vectors, size), "movie_id", "left")
+    return neighbours.select("movie_id", "place", "neighbour_id", "similarity", "vector")
 
 
 def movie_vectors(events: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
@@ -34,6 +34,10 @@ def movie_vectors(events: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     """
     flows = materialize(movie_flows(events))
     movies = materialize(numbered_in_order(flows.select("target").distinct(), ["target"], "number"))
+    count = movies.count()
+    if not count:
+        return movies.selectExpr("target AS movie_id", "CAST(NULL AS array<double>) AS vector")
+
     steps = HotKeys(flows, ["source"]).join(salted_join(flows, movies, ["target"]), movies.toDF("source", "before"))
     contexts = (
         steps.selectExpr("stack(2, number, before, before, number) AS (movie, context)", "weight")
@@ -41,9 +45,7 @@ def movie_vectors(events: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
         .groupBy("movie", "context")
         .agg(F.log1p(F.sum("weight")).alias("rating"))
     )
-    blocks = min(parallelism(events.sparkSession), 2 + movies.count() // _MOVIES_PER_BLOCK)
-    if movies.isEmpty():
-        return movies.selectExpr("target AS movie_id", "CAST(NULL AS array<double>) AS vector")
+    blocks = min(parallelism(events.sparkSession), 2 + count // _MOVIES_PER_BLOCK)
     model = ALS(
         userCol="movie",
         itemCol="context",
@@ -56,11 +58,10 @@ def movie_vectors(events: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
         numItemBlocks=blocks,
         seed=0,
     ).fit(contexts)
+    unit = f"transform(factors, x -> coalesce(try_divide(x, length), {dimensions**-0.5}))"
     return materialize(
         model.userFactors.selectExpr("id AS number", "CAST(features AS array<double>) AS factors")
         .withColumn("length", F.expr("sqrt(aggregate(factors, 0D, (total, x) -> total + x * x))"))
         .join(movies, "number")
-        .selectExpr(
-            "target AS movie_id", f"transform(factors, x -> coalesce(try_divide(x, length), {dimensions**-0.5})) AS vector"
-        )
+        .selectExpr("target AS movie_id", f"{unit} AS vector")
     )

@@ -83,7 +83,8 @@ def predict_finish(events: DataFrame, cutoff: date) -> DataFrame:
     for key in ("user_id", "movie_id"):
         record = viewings.groupBy(key).agg(F.sum(tries).alias("tries"), F.sum(finishes).alias("finishes"))
         # A past viewing is left out of its own rate, or the model would learn to read its label there.
-        rate = (F.col("finishes") - finishes + _PRIOR_VIEWINGS * usual_rate) / (F.col("tries") - tries + _PRIOR_VIEWINGS)
+        other_tries, other_finishes = F.col("tries") - tries, F.col("finishes") - finishes
+        rate = (other_finishes + _PRIOR_VIEWINGS * usual_rate) / (other_tries + _PRIOR_VIEWINGS)
         described = HotKeys(viewings, [key]).join(described, record)
         described = described.withColumn(f"{key}_odds", logit(rate)).drop("tries", "finishes")
 

@@ -25,9 +25,10 @@ def recommend_movies(events: DataFrame, cutoff: date, size: int = 10) -> DataFra
     """
     watched = materialize(audiences(events.where(F.col("event_time") < calendar.midnight(cutoff))))
     partners = affinities(watched)
-    by_taste = salted_join(watched, partners, ["movie_id"]).selectExpr("user_id", "other_movie_id AS movie_id", "affinity")
     candidates = (
-        by_taste.unionByName(_popular_candidates(watched, size), allowMissingColumns=True)
+        salted_join(watched, partners, ["movie_id"])
+        .selectExpr("user_id", "other_movie_id AS movie_id", "affinity")
+        .unionByName(_popular_candidates(watched, size), allowMissingColumns=True)
         .unionByName(watched.withColumn("seen", F.lit(True)), allowMissingColumns=True)
         .groupBy("user_id", "movie_id")
         .agg(F.sum("affinity").alias("taste"), F.min("rank").alias("rank"), F.count("seen").alias("seen"))

@@ -8,6 +8,7 @@ only that movie's leaders. A movie with too many users for one tile is split by
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +17,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.ranking import top_per_group
-from matinee.operators.skew import HotKeys
-from matinee.runtime import parallelism
+from matinee.operators.skew import salted_join, spread_join
+from matinee.runtime import parallelism, together
 
 # A user's list is kept in stripes of the catalogue, so no list is much longer than this.
 MOVIES_PER_STRIPE = 250_000
 
-_LIST_ENTRIES_PER_TILE = 10_000_000
+# About this many list entries reach one tile, which takes a few hundred megabytes.
+ENTRIES_PER_TILE = 10_000_000
+
+_MAX_SPREAD_USERS = 1_000
+
+
+@dataclass(frozen=True)
+class _Grid:
+    blocks: int
+    stripes: int
+    viewers_per_block: int
+    has_split_movies: bool
+    # Hashes of the users whose lists go to so many blocks that several tasks should copy them.
+    heavy_users: list[int]
 
 
 def top_partners(
-    watched: DataFrame, size: int, weighted: DataFrame | None = None, movies_per_stripe: int = MOVIES_PER_STRIPE
+    watched: DataFrame,
+    size: int,
+    weighted: DataFrame | None = None,
+    movies_per_stripe: int = MOVIES_PER_STRIPE,
+    entries_per_tile: int = ENTRIES_PER_TILE,
 ) -> DataFrame:
     """For each ``movie_id`` the first ``size`` values of ``other_movie_id`` by ``score``, with their ``place``.
 
@@ -36,68 +54,91 @@ def top_partners(
     """
     if weighted is None:
         weighted = watched.withColumn("weight", F.lit(1.0))
-    blocks, stripes = _grid(watched, movies_per_stripe)
-    movie_hash = F.xxhash64("movie_id")
-    # Negative tiles hold the hot movies, each for a share of the users.
-    tile = F.pmod(movie_hash, F.lit(blocks))
-    if hot := HotKeys(watched, ["movie_id"]):
-        tile = F.when(hot.is_hot(), -1 - F.pmod(F.xxhash64("user_id"), F.lit(blocks))).otherwise(tile)
-
-    targets = watched.groupBy("user_id", tile.alias("tile")).agg(F.collect_list("movie_id").alias("targets"))
-    lists = weighted.groupBy("user_id", F.pmod(movie_hash, F.lit(stripes)).alias("stripe")).agg(
+    grid = _measure(watched, movies_per_stripe, entries_per_tile)
+    lists = weighted.groupBy("user_id", F.pmod(F.hash("movie_id"), F.lit(grid.stripes)).alias("stripe")).agg(
         F.collect_list(F.struct("movie_id", "weight")).alias("entries")
     )
+    targets, keys = _targets(watched, grid), ["user_id", "stripe"]
+    if grid.heavy_users:
+        is_heavy = F.xxhash64("user_id").isin(grid.heavy_users)
+        addressed = spread_join(targets, lists, keys, is_heavy, ways=math.isqrt(grid.blocks))
+    else:
+        addressed = targets.join(lists, keys)
+
     scores = (
-        targets.withColumn("stripe", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(stripes - 1))))
-        .join(lists, ["user_id", "stripe"])
-        .drop("user_id")
-        .repartition(blocks * stripes, "tile", "stripe")
-        .groupBy("tile", "stripe")
+        addressed.drop("user_id")
+        .repartition(parallelism(watched.sparkSession), "block", "stripe")
+        .groupBy("block", "stripe")
         .applyInArrow(_tile_scorer(size), "movie_id string, other_movie_id string, score double")
     )
-    if hot:
+    if grid.has_split_movies:
         scores = scores.groupBy("movie_id", "other_movie_id").agg(F.sum("score").alias("score"))
     return top_per_group(scores, ["movie_id"], [F.desc("score"), "other_movie_id"], size)
 
 
-def _grid(watched: DataFrame, movies_per_stripe: int) -> tuple[int, int]:
-    """How many blocks and stripes keep a tile within memory."""
-    entries, movies = watched.agg(F.count("*"), F.approx_count_distinct("movie_id")).first()
+def _measure(watched: DataFrame, movies_per_stripe: int, entries_per_tile: int) -> _Grid:
+    """Choose a grid whose tiles fit in memory. A list of n movies goes to at most n blocks."""
+    spark = watched.sparkSession
+    loads = watched.groupBy("user_id").agg(F.pow(F.count("*"), 2).alias("load"))
+    audiences = watched.groupBy("movie_id").count()
+    (all_load, top_load), (movies, rows, top_audience) = together(
+        spark,
+        loads.selectExpr("zeroifnull(sum(load))", "zeroifnull(max(load))").first,
+        audiences.selectExpr("count(*)", "zeroifnull(sum(count))", "zeroifnull(max(count))").first,
+    )
     stripes = max(1, math.ceil(movies / movies_per_stripe))
-    blocks = parallelism(watched.sparkSession)
-    if entries > stripes * _LIST_ENTRIES_PER_TILE:
-        # A list of n movies goes to at most n blocks.
-        shipped = watched.groupBy("user_id").count().agg(F.sum(F.pow("count", 2))).first()[0]
-        blocks = max(blocks, min(movies, math.ceil(shipped / stripes / _LIST_ENTRIES_PER_TILE)))
-    return blocks, stripes
+    blocks = max(2 * parallelism(spark), math.ceil(all_load / stripes / entries_per_tile))
+    viewers_per_block = max(1, math.ceil(rows / blocks))
+
+    heavy_users = []
+    if min(top_load, math.sqrt(top_load) * blocks) > entries_per_tile:
+        heaviest = loads.where(F.col("load") > entries_per_tile).orderBy(F.desc("load"))
+        heavy_users = [row[0] for row in heaviest.select(F.xxhash64("user_id")).take(_MAX_SPREAD_USERS)]
+    return _Grid(blocks, stripes, viewers_per_block, top_audience > viewers_per_block, heavy_users)
+
+
+def _targets(watched: DataFrame, grid: _Grid) -> DataFrame:
+    """For each user, block and stripe, the user's movies that the block scores and into how many ``parts``
+    their users are split."""
+    if grid.has_split_movies:
+        parts = watched.groupBy("movie_id").agg(F.ceil(F.count("*") / grid.viewers_per_block).alias("parts"))
+        watched = salted_join(watched, parts, ["movie_id"])
+    else:
+        watched = watched.withColumn("parts", F.lit(1))
+    block = F.expr(f"pmod(shiftright(xxhash64(movie_id), 1) + pmod(xxhash64(user_id), parts), {grid.blocks})")
+    return (
+        watched.groupBy("user_id", block.alias("block"))
+        .agg(F.collect_list(F.struct("movie_id", "parts")).alias("targets"))
+        .withColumn("stripe", F.explode(F.sequence(F.lit(0), F.lit(grid.stripes - 1))))
+    )
 
 
 def _tile_scorer(size: int) -> Callable[[pa.Table], pa.Table]:
     """The work on one tile, as a closure so that executors need no copy of this package."""
 
     def score_tile(tile: pa.Table) -> pa.Table:
-        entries = pc.list_flatten(tile["entries"])
-        listed, targets = pc.struct_field(entries, "movie_id"), pc.list_flatten(tile["targets"])
+        listed, weights = pc.list_flatten(tile["entries"]).flatten()
+        targets, parts = pc.list_flatten(tile["targets"]).flatten()
+        # Codes follow the order of the ids, so the smaller code wins a tie.
         names = pa.chunked_array(listed.chunks + targets.chunks).unique().sort()
         codes, target_codes = pc.index_in(listed, names).to_numpy(), pc.index_in(targets, names).to_numpy()
-        weights = pc.struct_field(entries, "weight").to_numpy()
-        lengths = pc.list_value_length(tile["entries"]).to_numpy()
+        weights, lengths = weights.to_numpy(), pc.list_value_length(tile["entries"]).to_numpy()
         ends = np.cumsum(lengths)
-        has_all_users = tile["tile"][0].as_py() >= 0
 
         by_movie = np.argsort(target_codes, kind="stable")
         movies, firsts = np.unique(target_codes[by_movie], return_index=True)
-        users_by_movie = np.split(pc.list_parent_indices(tile["targets"]).to_numpy()[by_movie], firsts[1:])
+        audiences = np.split(pc.list_parent_indices(tile["targets"]).to_numpy()[by_movie], firsts[1:])
         partners, scores = [], []
-        for movie, users in zip(movies, users_by_movie, strict=True):
+        for movie, users, is_whole in zip(movies, audiences, parts.to_numpy()[by_movie[firsts]] == 1, strict=True):
             gathered = np.cumsum(lengths[users])
             spots = np.arange(gathered[-1]) + np.repeat(ends[users] - gathered, lengths[users])
             sums = np.bincount(codes[spots], weights[spots], minlength=len(names))
             sums[movie] = 0
-            found = np.flatnonzero(sums)
-            if has_all_users and len(found) > size:
+            found = np.flatnonzero(sums > 0)
+            if is_whole and len(found) > size:
                 bar = np.partition(sums[found], -size)[-size]
-                found = np.concatenate([found[sums[found] > bar], found[sums[found] == bar]])[:size].copy()
+                ahead, level = np.flatnonzero(sums > bar), np.flatnonzero(sums == bar)
+                found = np.concatenate([ahead, level[: size - len(ahead)]])
             partners.append(found)
             scores.append(sums[found])
         return pa.table(

@@ -122,15 +122,13 @@ def approx_heavy_users(events: DataFrame, share: float = HEAVY_SHARE) -> DataFra
     threshold = share - _COUNT_ERROR
     if threshold <= _COUNT_ERROR:
         raise ValueError(f"A share of {share} is too close to the error of the sketch.")
+    at_most = int(1 / (threshold - _COUNT_ERROR))
     # The tasks' sketches are merged in 256 groups first, so that no task receives them all.
     return (
         events.groupBy(F.pmod(F.spark_partition_id(), F.lit(256)))
         .agg(F.expr(f"approx_top_k_accumulate(user_id, {_TRACKED_USERS}) AS state"), F.count("*").alias("rows"))
         .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(state, {_TRACKED_USERS}) AS state"), F.sum("rows").alias("total_events"))
-        .selectExpr(
-            f"inline(approx_top_k_estimate(state, {int(1 / (threshold - _COUNT_ERROR))})) AS (user_id, events_estimate)",
-            "total_events",
-        )
+        .selectExpr(f"inline(approx_top_k_estimate(state, {at_most})) AS (user_id, events_estimate)", "total_events")
         .where(F.col("events_estimate") >= F.col("total_events") * threshold)
     )

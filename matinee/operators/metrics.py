@@ -32,8 +32,8 @@ class DailyFacts(Protocol):
     def movie_views(self, dates: Dates = None) -> DataFrame:
         """``views`` per ``event_date`` and ``movie_id``."""
 
-    def user_days(self, dates: Dates = None) -> DataFrame:
-        """``event_date``, ``user_id`` and ``started``, possibly with several rows for a user and date."""
+    def audience(self, dates: Dates = None) -> DataFrame:
+        """``AUDIENCE_COUNTS`` per ``event_date``."""
 
 
 @dataclass(frozen=True)
@@ -49,8 +49,11 @@ class EventFacts:
         starts = self._on(dates).where(is_type(STARTED))
         return starts.groupBy("event_date", "movie_id").agg(F.count("*").alias("views"))
 
-    def user_days(self, dates: Dates = None) -> DataFrame:
-        return retention.user_days(self._on(dates))
+    def audience(self, dates: Dates = None) -> DataFrame:
+        if dates is None:
+            return retention.daily_audience(retention.user_days(self.events))
+        days = retention.user_days(self._on(calendar.shifted(dates, (0, *RETENTION_DAYS))))
+        return retention.daily_audience(days).where(calendar.is_one_of("event_date", dates))
 
     def _on(self, dates: Dates) -> DataFrame:
         return self.events if dates is None else calendar.on_dates(self.events, dates)
@@ -79,9 +82,7 @@ def top_movies(views: DataFrame, keys: Sequence[str] = ("event_date",), size: in
     return leaders.select(*keys, "place", "movie_id", "views")
 
 
-def summarize(
-    keys: Sequence[str], totals: DataFrame, views: DataFrame, *others: DataFrame
-) -> DataFrame:
+def summarize(keys: Sequence[str], totals: DataFrame, views: DataFrame, *others: DataFrame) -> DataFrame:
     """One row per group with its ``TOTALS``, its ``top_movies`` and the numbers in ``others``.
 
     Every input is reduced to at most a chart's rows per group, so one aggregation of their union takes the
@@ -104,14 +105,10 @@ def daily_metrics(facts: DailyFacts, dates: Dates = None, retention_only: Collec
     """
     totals = facts.totals(dates)
     if dates is None:
-        audience = retention.daily_audience(facts.user_days())
-        required = calendar.spine(totals, "event_date")
+        audience, required = facts.audience(), calendar.spine(totals, "event_date")
     else:
-        cohort_dates = {*dates, *retention_only}
-        days = facts.user_days(calendar.shifted(cohort_dates, (0, *RETENTION_DAYS)))
-        audience = retention.daily_audience(days).where(calendar.is_one_of("event_date", cohort_dates))
+        audience = facts.audience({*dates, *retention_only})
         required = calendar.date_rows(totals.sparkSession, dates, "event_date")
-    audience = audience.select("event_date", "dau", "d1", "d7")
     return summarize(["event_date"], totals, facts.movie_views(dates), audience, required).select(
         F.col("event_date").alias("metric_date"),
         "processed",
@@ -119,8 +116,7 @@ def daily_metrics(facts: DailyFacts, dates: Dates = None, retention_only: Collec
         measures.avg_watch_time(),
         measures.view_conversion(),
         "top_movies",
-        "d1",
-        "d7",
+        *retention.retention_shares(),
     )
 
 

@@ -20,7 +20,7 @@ from matinee.runtime import materialize, parallelism
 VECTORS_PER_CELL = 2_000
 
 # Bounds the pivots, and with them the cell outlines, that are broadcast.
-_MAX_PIVOTS = 8_192
+_MAX_PIVOTS = 4_096
 # Slack, in radians, for floating-point error in the triangle inequality.
 _ANGLE_SLACK = 1e-6
 
@@ -41,8 +41,8 @@ def nearest_neighbours(vectors: DataFrame, size: int, vectors_per_cell: int = VE
         "cell long, visitor_ids array<string>, visitors array<double>",
     )
     found = (
-        visitors.join(spread_cells, "cell")
-        .repartition(parallelism(spark), "cell")
+        visitors.repartition(parallelism(spark), "cell")
+        .join(spread_cells, "cell")
         .mapInPandas(_scorer(size), "movie_id string, neighbour_id string, similarity double")
     )
     return top_per_group(found, ["movie_id"], [F.desc("similarity"), "neighbour_id"], size)
@@ -93,7 +93,8 @@ def _router(outlines: Broadcast, size: int) -> Callable[[Frames], Frames]:
                 in_reach = np.arccos((pivots @ own.T).clip(-1, 1)) - radii[:, None] <= bars + _ANGLE_SLACK
                 for cell, going in zip(outlines.value.cell, in_reach, strict=True):
                     if going.any():
-                        yield pd.DataFrame({"cell": cell, "visitor_ids": [ids[going]], "visitors": [own[going].ravel()]})
+                        party = {"cell": cell, "visitor_ids": ids[going], "visitors": own[going].ravel()}
+                        yield pd.DataFrame([party])
 
     return route
 

@@ -14,6 +14,7 @@ from matinee.operators import activity
 from matinee.schemas import STARTED
 
 RETENTION_DAYS = (1, 7)
+AUDIENCE_COUNTS = ("dau", "cohort_size", *(f"retained_d{days}" for days in RETENTION_DAYS))
 
 
 def user_days(events: DataFrame) -> DataFrame:
@@ -22,27 +23,52 @@ def user_days(events: DataFrame) -> DataFrame:
 
 
 def daily_audience(days: DataFrame, offsets: Sequence[int] = RETENTION_DAYS) -> DataFrame:
-    """Exact ``dau``, ``cohort_size``, and ``retained_d<n>`` and its share ``d<n>`` for each offset.
+    """Exact ``dau``, ``cohort_size`` and, for each offset, ``retained_d<n>`` of each date with a user.
 
-    ``days`` is shaped like ``user_days`` and may repeat rows. There is one row per date with a user.
+    ``days`` is shaped like ``user_days`` and may repeat rows.
     """
     return (
         activity.outlooks(days, max(offsets), active=F.lit(True), started=F.col("started"))
         .where(activity.on_days("active", 0))
         .groupBy("event_date")
-        .agg(
-            F.count("*").alias("dau"),
-            F.count_if(activity.on_days("started", 0)).alias("cohort_size"),
-            *(F.count_if(activity.on_days("started", 0, n)).alias(f"retained_d{n}") for n in offsets),
-        )
-        .withColumns({f"d{n}": ratio(f"retained_d{n}", "cohort_size") for n in offsets})
+        .agg(*(F.count_if(test).alias(name) for name, test in _memberships("active", "started", offsets).items()))
     )
 
 
+def audience_gains(new_days: DataFrame, known_days: DataFrame) -> DataFrame:
+    """By how much ``new_days`` raise the counts of ``daily_audience`` over ``known_days`` alone.
+
+    Of the known rows it needs only those of the same users, from a week before a new row to a week after.
+    """
+    days = new_days.withColumn("known", F.lit(False)).unionByName(known_days.withColumn("known", F.lit(True)))
+    started, known = F.col("started"), F.col("known")
+    flags = {"active": F.lit(True), "started": started, "was_active": known, "had_started": started & known}
+    now = _memberships("active", "started", RETENTION_DAYS)
+    before = _memberships("was_active", "had_started", RETENTION_DAYS)
+    return (
+        activity.outlooks(days, max(RETENTION_DAYS), **flags)
+        .where(activity.on_days("active", 0))
+        .groupBy("event_date")
+        .agg(*(F.count_if(now[name] & ~before[name]).alias(name) for name in AUDIENCE_COUNTS))
+        .where(F.greatest(*AUDIENCE_COUNTS) > 0)
+    )
+
+
+def _memberships(active: str, started: str, offsets: Sequence[int]) -> dict[str, Column]:
+    """For each audience count, whether a user with these two masks is in it."""
+    retained = {f"retained_d{days}": activity.on_days(started, 0, days) for days in offsets}
+    return {"dau": activity.on_days(active, 0), "cohort_size": activity.on_days(started, 0)} | retained
+
+
+def retention_shares(offsets: Sequence[int] = RETENTION_DAYS) -> list[Column]:
+    """``d<n>`` for each offset, from the counts of ``daily_audience``."""
+    return [ratio(f"retained_d{days}", "cohort_size").alias(f"d{days}") for days in offsets]
+
+
 def retention(events: DataFrame, offsets: Sequence[int] = RETENTION_DAYS) -> DataFrame:
     """Each date's cohort size with the number and share of its users retained after each offset."""
-    audience = daily_audience(user_days(events), offsets)
-    return audience.drop("dau").withColumnRenamed("event_date", "cohort_date")
+    audience = daily_audience(user_days(events), offsets).drop("dau").withColumnRenamed("event_date", "cohort_date")
+    return audience.select("*", *retention_shares(offsets))
 
 
 def viewer_cohort(events: DataFrame) -> DataFrame:

@@ -31,13 +31,14 @@ class Rollup:
     """States per ``event_date`` and text ``keys`` over the events that it ``covers``.
 
     A row also has ``block``, the latest ingestion period in it, and ``state_count``, the number of
-    partial states that were merged into it.
+    partial states that were merged into it. ``is_large`` says that a date's keys grow with the data.
     """
 
     name: str
     keys: tuple[str, ...]
     states: tuple[State, ...]
     covers: Callable[[], Column] = lambda: F.lit(True)
+    is_large: bool = False
 
     @property
     def schema(self) -> str:
@@ -75,16 +76,12 @@ WATCH_TIME = Rollup(
     (State("watch_sum", "long", lambda: F.sum("progress_seconds")), _row_count("watch_count")),
     covers=measures.has_watch_time,
 )
-MOVIE_VIEWS = Rollup("movie_views", ("movie_id",), (_row_count("views"),), covers=lambda: is_type(STARTED))
+MOVIE_VIEWS = Rollup(
+    "movie_views", ("movie_id",), (_row_count("views"),), covers=lambda: is_type(STARTED), is_large=True
+)
 EVENT_COUNTS = Rollup("event_counts", ("event_type",), (_row_count("event_count"),))
 DAILY_ROLLUPS = (USERS, WATCH_TIME, MOVIE_VIEWS, EVENT_COUNTS)
 
-# Retention and exact active users need to know who was there, which no state of fixed size can tell.
-USER_DAYS = Rollup(
-    "user_days", ("user_id",), (State("started", "boolean", lambda: F.bool_or(is_type(STARTED)), F.bool_or),)
-)
-ALL_ROLLUPS = (*DAILY_ROLLUPS, USER_DAYS)
-
 ReadStates = Callable[[Rollup], DataFrame]
 
 

@@ -67,19 +67,10 @@ class HotKeys:
         return F.from_json(F.lit(json.dumps(self._cuts)), self._schema, _EXACT_JSON)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``rows``, in which these keys are hot, to ``lookup``, which has few rows for each key.
-
-        The rows of a hot key are spread over several tasks and its lookup rows are copied to each of them.
-        ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-        """
+        """Join ``rows``, in which these keys are hot, to ``lookup``; see ``spread_join``."""
         if not self:
             return rows.join(lookup, self._keys, how)
-        is_hot, ways = self.is_hot(), max(self._cuts_per_key.values()) + 1
-        # The input partition is part of the salt so that identical rows are spread too.
-        spread = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(ways))
-        salted = rows.withColumn("_salt", F.when(is_hot, spread).otherwise(0))
-        copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
-        return salted.join(copied, [*self._keys, "_salt"], how).drop("_salt")
+        return spread_join(rows, lookup, self._keys, self.is_hot(), max(self._cuts_per_key.values()) + 1, how)
 
 
 def _evenly_spaced(rows: DataFrame, keys: Sequence[str]) -> list[dict]:
@@ -98,8 +89,23 @@ def _evenly_spaced(rows: DataFrame, keys: Sequence[str]) -> list[dict]:
     return json.loads(sample.agg(F.to_json(picked, _EXACT_JSON)).first()[0])
 
 
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], is_hot: Column, ways: int, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to ``lookup``, which has few rows for each key.
+
+    The rows of a key that ``is_hot`` are spread over ``ways`` tasks, and its lookup rows are copied to each.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    """
+    # The input partition is part of the salt so that identical rows are spread too.
+    spread = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(ways))
+    salted = rows.withColumn("_salt", F.when(is_hot, spread).otherwise(0))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Find the hot keys of ``rows`` and join around them; see ``HotKeys.join``."""
+    """Find the hot keys of ``rows`` and join around them; see ``spread_join``."""
     return HotKeys(rows, keys).join(rows, lookup, how)
 
 

@@ -21,7 +21,7 @@ def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     publishing.screen_elements(inputs.event_requests(spark, data_dir), warehouse, Batch("requests"))
     both = warehouse.valid_elements.read().unionByName(warehouse.invalid_elements.read(), allowMissingColumns=True)
-    return both.selectExpr("request_id", "element_index", "errors IS NULL AS is_valid", "coalesce(errors, '') AS errors")
+    return both.fillna("", "errors").selectExpr("request_id", "element_index", "errors = '' AS is_valid", "errors")
 
 
 def validate_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def stream_log_to_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the four daily rollups on the stream of events and return them merged."""
     warehouse = Warehouse.scratch(spark)
-    store = RollupStore(spark, warehouse.path("rollups"), rollups.DAILY_ROLLUPS)
+    store = RollupStore(spark, warehouse.path("rollups"))
     events = movie_events(spark, data_dir, stream=True)
     services.roll_up(events, store, warehouse.checkpoint("roll_up"), UNTIL_CAUGHT_UP).awaitTermination()
     return rollups.overview(store.merged).drop("state_count")

@@ -1,4 +1,4 @@
-"""Stored rollups: one table of mergeable states per rollup, laid out by date."""
+"""Stored rollups: tables of mergeable states, laid out by date."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -6,60 +6,116 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.operators import rollups
+from matinee.functions.measures import summed
+from matinee.operators import calendar, retention, rollups
 from matinee.operators.metrics import Dates
-from matinee.operators.rollups import ALL_ROLLUPS, EVENT_COUNTS, MOVIE_VIEWS, USER_DAYS, Rollup
-from matinee.runtime import together
+from matinee.operators.retention import AUDIENCE_COUNTS, RETENTION_DAYS
+from matinee.operators.rollups import DAILY_ROLLUPS, EVENT_COUNTS, MOVIE_VIEWS, Rollup
+from matinee.operators.skew import maybe_matching
+from matinee.runtime import cached, together
 from matinee.sources.layouts import clustered_files, file_per_value
 from matinee.sources.table import Batch, Table
 
 
 class RollupStore:
-    """The tables of some rollups. With all of them it offers the ``DailyFacts`` that the metrics need."""
+    """One table for each of some rollups."""
 
-    def __init__(self, spark: SparkSession, path: str, kept: Sequence[Rollup] = ALL_ROLLUPS):
+    def __init__(self, spark: SparkSession, path: str, kept: Sequence[Rollup] = DAILY_ROLLUPS):
         self._spark = spark
-        self.tables = {
+        self._tables = {
             rollup: Table(
                 spark,
                 f"{path}/{rollup.name}",
                 rollup.schema,
                 partition_by="event_date",
-                layout=clustered_files("event_date", *rollup.keys) if rollup.keys else file_per_value("event_date"),
+                layout=clustered_files("event_date", *rollup.keys) if rollup.is_large else file_per_value("event_date"),
                 merge=rollup.merge,
             )
             for rollup in kept
         }
 
+    @property
+    def tables(self) -> list[Table]:
+        """The tables, for maintenance."""
+        return list(self._tables.values())
+
     def add(self, events: DataFrame, batch: Batch, block: Column | None = None) -> None:
         """Store the partial states of ``events``, one set per ``block``. No earlier event is read."""
 
         def add_to(rollup: Rollup) -> None:
-            self.tables[rollup].write(rollup.partial(events, block), batch, merged=block is None)
+            self._tables[rollup].write(rollup.partial(events, block), batch, merged=block is None)
 
-        together(self._spark, *(partial(add_to, rollup) for rollup in self.tables))
+        together(self._spark, *(partial(add_to, rollup) for rollup in self._tables))
 
     def compact(self) -> None:
         """Replace the partial states with one state per key. No answer changes."""
-        together(self._spark, *(table.compact for table in self.tables.values()))
+        together(self._spark, *(table.compact for table in self.tables))
 
     def partials(self, rollup: Rollup, dates: Dates = None) -> DataFrame:
         """A rollup's states as they are stored."""
-        return self.tables[rollup].read_unmerged(dates)
+        return self._tables[rollup].read_unmerged(dates)
 
     def merged(self, rollup: Rollup, dates: Dates = None) -> DataFrame:
         """A rollup with one state per key."""
-        return self.tables[rollup].read(dates)
+        return self._tables[rollup].read(dates)
+
+
+class StoredFacts:
+    """``DailyFacts`` that are kept up to date batch by batch, so computing metrics reads no events or users.
+
+    Besides the four rollups it keeps exact audience counts. Distinct users do not add up, so it remembers
+    who was active on which date and stores by how much each batch raises the counts.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self.rollups = RollupStore(spark, path)
+        self._user_days = Table(
+            spark,
+            f"{path}/user_days",
+            "event_date date, user_id string, started boolean",
+            partition_by="event_date",
+            layout=clustered_files("event_date", "user_id"),
+            merge=_once_per_user_and_date,
+        )
+        self._audience = Table(
+            spark,
+            f"{path}/audience",
+            ", ".join(["event_date date", *(f"{name} long" for name in AUDIENCE_COUNTS)]),
+            merge=lambda gains: gains.groupBy("event_date").agg(*summed(*AUDIENCE_COUNTS)),
+        )
+
+    @property
+    def tables(self) -> list[Table]:
+        """The tables, for maintenance."""
+        return [*self.rollups.tables, self._user_days, self._audience]
+
+    def add(self, events: DataFrame, batch: Batch) -> None:
+        """Take in a batch of events. One that failed midway must be run again before the next."""
+        together(self._spark, lambda: self.rollups.add(events, batch), lambda: self._add_audience(events, batch))
 
     def processed(self) -> DataFrame:
         """The number of events of each date."""
-        return self.partials(EVENT_COUNTS).groupBy("event_date").agg(F.sum("event_count").alias("processed"))
+        return self.rollups.partials(EVENT_COUNTS).groupBy("event_date").agg(F.sum("event_count").alias("processed"))
 
     def totals(self, dates: Dates = None) -> DataFrame:
-        return rollups.totals(partial(self.partials, dates=dates))
+        return rollups.totals(partial(self.rollups.partials, dates=dates))
 
     def movie_views(self, dates: Dates = None) -> DataFrame:
-        return self.merged(MOVIE_VIEWS, dates).select("event_date", "movie_id", "views")
+        return self.rollups.merged(MOVIE_VIEWS, dates).select("event_date", "movie_id", "views")
+
+    def audience(self, dates: Dates = None) -> DataFrame:
+        counts = self._audience.read()
+        return counts if dates is None else counts.where(calendar.is_one_of("event_date", dates))
+
+    def _add_audience(self, events: DataFrame, batch: Batch) -> None:
+        with cached(_once_per_user_and_date(retention.user_days(events))) as days:
+            offsets = (0, *RETENTION_DAYS, *(-offset for offset in RETENTION_DAYS))
+            nearby = self._user_days.read_unmerged(calendar.shifted(calendar.dates_of(days), offsets))
+            # The gains go first: once its user days are stored, a batch has nothing new to add.
+            self._audience.write(retention.audience_gains(days, maybe_matching(nearby, days, ["user_id"])), batch)
+            self._user_days.write(days, batch)
+
 
-    def user_days(self, dates: Dates = None) -> DataFrame:
-        return self.partials(USER_DAYS, dates).select("event_date", "user_id", "started")
+def _once_per_user_and_date(days: DataFrame) -> DataFrame:
+    return days.groupBy("event_date", "user_id").agg(F.bool_or("started").alias("started"))

@@ -11,7 +11,7 @@ from matinee.operators import records
 from matinee.runtime import work_folder
 from matinee.sources.layouts import sorted_files
 from matinee.sources.log import FileLog
-from matinee.sources.rollup_store import RollupStore
+from matinee.sources.rollup_store import StoredFacts
 from matinee.sources.table import Table, latest_wins
 
 # Within a date, events are stored in this order, so one user's events lie together.
@@ -73,9 +73,9 @@ class Warehouse:
         return self._event_table("unique_events", schemas.PLACED_EVENT)
 
     @cached_property
-    def rollups(self) -> RollupStore:
-        """The mergeable daily states of the event store."""
-        return RollupStore(self.spark, self.path("rollups"))
+    def facts(self) -> StoredFacts:
+        """The rollups of the event store, from which the metrics are computed."""
+        return StoredFacts(self.spark, self.path("rollups"))
 
     @cached_property
     def metrics(self) -> Table:
@@ -104,7 +104,7 @@ class Warehouse:
 
     def dashboard(self) -> DataFrame:
         """The serving table as one row per date, with each date's event count from the rollups."""
-        served = records.dashboard(self.metrics.read(), self.rollups.processed())
+        served = records.dashboard(self.metrics.read(), self.facts.processed())
         return served.fillna(0, "processed").withColumn("dau", F.col("dau").cast("long"))
 
     def _event_table(self, name: str, schema: StructType) -> Table:

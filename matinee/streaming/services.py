@@ -61,7 +61,7 @@ def refresh_metrics(
 
     def handle(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
-            warehouse.rollups.add(rows, batch)
+            warehouse.facts.add(rows, batch)
             _refresh(rows, warehouse)
 
     return each_batch(events.select(*_ROLLUP_INPUT), warehouse.checkpoint("refresh_metrics"), handle, interval_seconds)
@@ -81,4 +81,4 @@ def consume(
 
 def _refresh(new_events: DataFrame, warehouse: Warehouse) -> None:
     """Metrics are a function of the rollups, so doing this twice changes only ``computed_at``."""
-    aggregation.refresh_dates(warehouse.rollups, warehouse.metrics.write, calendar.dates_of(new_events))
+    aggregation.refresh_dates(warehouse.facts, warehouse.metrics.write, calendar.dates_of(new_events))

@@ -76,16 +76,17 @@ def _random_event(chance: random.Random) -> dict:
 
 
 def _events(chance: random.Random, count: int) -> list[dict]:
-    """Random events, one viewing with a quarter of the rows, and one row copied as often."""
+    """Random events, one viewing with a quarter of the rows, and as many copies of one id."""
     events = [_random_event(chance) for _ in range(count)]
     hot_viewing = {"user_id": "guest", "session_id": "kiosk", "movie_id": "a"}
     events += [_random_event(chance) | hot_viewing for _ in range(count // 2)]
     for original in chance.sample(events, count // 8):
         later = original["event_time"] + timedelta(seconds=chance.choice([0, 30, 60, 61]))
-        changes = [{}, {"progress_seconds": None}, {"event_time": later}, {"event_id": f"r{later}", "event_time": later}]
-        events.append(original | chance.choice(changes))
+        resent = {"event_id": f"r{later}", "event_time": later}
+        events.append(original | chance.choice([{}, {"progress_seconds": None}, {"event_time": later}, resent]))
     for event_type in (STARTED, PAUSED, SEARCHED, FINISHED):
-        events += [event("guest", "2025-03-27T10:00:00", event_type, event_id="copied", progress_seconds=7)] * (count // 8)
+        copied = event("guest", "2025-03-27T10:00:00", event_type, event_id="copied", progress_seconds=7)
+        events += [copied] * (count // 8)
     chance.shuffle(events)
     return events
 

@@ -69,7 +69,8 @@ def test_unsafe_names_and_unknown_databases_are_refused(spark, url, table):
 
 def test_kafka_records_keep_a_key_in_order_of_sending(spark):
     messages = [(request, index, "u", f"{request}.{index}") for request in (2, 10, 1) for index in (1, 0)]
-    sent = log.to_kafka_records(frame(spark, messages, "request_id long, element_index int, message_key string, message_value string"))
+    schema = "request_id long, element_index int, message_key string, message_value string"
+    sent = log.to_kafka_records(frame(spark, messages, schema))
     assert sent.columns == ["key", "value"]
     assert [row.value for row in sent.collect()] == ["1.0", "1.1", "2.0", "2.1", "10.0", "10.1"]
 

@@ -22,7 +22,8 @@ def data(request, spark, odd_dir):
     else:
         events = spark.range(1_000_100).selectExpr(
             "date_add(DATE '2025-03-01', if(id >= 1000000, 7, array(0, 1, 8)[CAST(id % 3 AS int)])) AS event_date",
-            "CASE WHEN id % 190 = 0 THEN '' WHEN id % 260 = 1 THEN 'nearly heavy' ELSE string(pmod(hash(id), 900000)) END AS user_id",
+            "CASE WHEN id % 190 = 0 THEN '' WHEN id % 260 = 1 THEN 'nearly heavy'"
+            " ELSE string(pmod(hash(id), 900000)) END AS user_id",
             "string(floor(log2(1 + pmod(hash(id, 1), 5000)))) AS movie_id",
             f"if(id % 10 = 9, '{FINISHED}', '{STARTED}') AS event_type",
             "hash(id, 2) AS progress_seconds",

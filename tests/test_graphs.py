@@ -31,12 +31,14 @@ def test_flow_rank_solves_the_page_rank_equations(slicing_spark, odd_dir):
     events = [row for row in odd_data.tables()["movie_events"] if row["event_type"] == STARTED]
     starts = sorted({(row["user_id"], row["event_time"], row["event_id"], row["movie_id"]) for row in events})
     edges = Counter((a[3], b[3]) for a, b in pairwise(starts) if a[0] == b[0] and a[3] != b[3])
-    assert_page_rank(rows_of(behaviour.movie_flow_rank(slicing_spark, odd_dir)), sorted({row[3] for row in starts}), edges)
+    found = rows_of(behaviour.movie_flow_rank(slicing_spark, odd_dir))
+    assert_page_rank(found, sorted({row[3] for row in starts}), edges)
 
 
 def test_page_rank_with_a_split_hub_dead_ends_and_a_lone_node(spark):
     leaves = [f"leaf{number}" for number in range(9)]
-    edges = {("hub", leaf): weight for weight, leaf in enumerate(leaves, 1)} | {("leaf0", "hub"): 2, ("leaf1", "leaf2"): 1}
+    edges = {("hub", leaf): weight for weight, leaf in enumerate(leaves, 1)}
+    edges |= {("leaf0", "hub"): 2, ("leaf1", "leaf2"): 1}
     nodes = ["alone", "hub", *leaves]
     rows = [(*edge, weight) for edge, weight in edges.items()] + [(None, node, 1) for node in nodes]
     ranks = graphs.page_rank(frame(spark, rows, "source string, target string, weight long"), edges_per_piece=2)
@@ -55,14 +57,16 @@ def test_components_follow_chains_of_any_length(spark):
 
 def test_partners_are_exact_with_stripes_a_hot_movie_and_a_user_who_saw_everything(slicing_spark):
     chance, movies = random.Random(7), [*odd_data.ODD_IDS, *(f"m{number}" for number in range(40))]
-    lists = {f"u{number}": {"a", *chance.sample(movies, 2)} for number in range(200)} | {"guest": set(movies), "solo": {"z"}}
+    lists = {f"u{number}": {"a", *chance.sample(movies, 2)} for number in range(200)}
+    lists |= {"guest": set(movies), "solo": {"z"}}
     shared = Counter(pair for watched in lists.values() for pair in permutations(watched, 2))
     expected = []
     for movie in sorted(movies):
         ranked = sorted((-count, other) for (first, other), count in shared.items() if first == movie)
         expected += [(movie, place, other, -count) for place, (count, other) in enumerate(ranked[:5], 1)]
     rows = [(user, movie) for user, watched in lists.items() for movie in watched]
-    found = top_partners(frame(slicing_spark, rows, "user_id string, movie_id string"), 5, movies_per_stripe=20)
+    watched = frame(slicing_spark, rows, "user_id string, movie_id string")
+    found = top_partners(watched, 5, movies_per_stripe=20, entries_per_tile=80)
     assert rows_of(found.select("movie_id", "place", "other_movie_id", "score")) == expected
 
 
@@ -80,7 +84,8 @@ def test_nearest_neighbours_are_exact(slicing_spark):
     rows = [(f"{number:03}", point.tolist()) for number, point in enumerate(points)]
     vectors = frame(slicing_spark, rows, "movie_id string, vector array<double>")
 
-    found = rows_of(nearest_neighbours(vectors, 4, vectors_per_cell=16).select("movie_id", "place", "neighbour_id", "similarity"))
+    neighbours = nearest_neighbours(vectors, 4, vectors_per_cell=16)
+    found = rows_of(neighbours.select("movie_id", "place", "neighbour_id", "similarity"))
 
     cosines = points @ points.T
     np.fill_diagonal(cosines, -np.inf)

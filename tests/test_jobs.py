@@ -6,7 +6,6 @@ from datetime import UTC, date, datetime, timedelta
 from itertools import islice
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from matinee import schemas
@@ -24,7 +23,7 @@ BATCH = Batch("test")
 
 def test_published_events_are_found_under_the_ids_of_their_receipts(spark, warehouse):
     single = element(user_id="ann", progress_seconds=0)
-    pair = [element(user_id="bo", progress_seconds=0), element(user_id="bo", event_type=schemas.FINISHED, progress_seconds=3_600)]
+    pair = [element(progress_seconds=0), element(event_type=schemas.FINISHED, progress_seconds=3_600)]
     bodies = [single, pair, element(event_type="INVALID_TYPE")]
     raw = frame(spark, [(n, at("2025-03-01"), json.dumps(body)) for n, body in enumerate(bodies)], schemas.REQUEST)
 
@@ -58,7 +57,8 @@ def test_the_published_log_holds_the_accepted_elements(spark, odd_dir):
     published = ingestion.publish_requests(spark, odd_dir).toArrow()
     sql = f"""
         SELECT request_id, element_index, user_id AS message_key, user_id, movie_id, event_type,
-               strftime(received_at, '%Y-%m-%dT%H:%M:%S.%f+00:00') AS time_text, device_type, session_id, progress_seconds
+               strftime(received_at, '%Y-%m-%dT%H:%M:%S.%f+00:00') AS time_text,
+               device_type, session_id, progress_seconds
         FROM {ingestion_sql.ACCEPTED_ELEMENTS}"""
     assert_same(published.drop_columns("event_id"), run_sql(sql, odd_dir))
     assert len(published["event_id"].unique()) == published.num_rows

@@ -48,7 +48,8 @@ def test_a_date_without_events_still_has_five_records(facts):
 
 
 def test_records_hold_the_report_as_json(spark, odd_dir):
-    served = {(day, name): (json.loads(value), headline) for day, name, value, headline in daily.metrics_long(spark, odd_dir).collect()}
+    rows = daily.metrics_long(spark, odd_dir).collect()
+    served = {(day, name): (json.loads(value), headline) for day, name, value, headline in rows}
     expected = run_sql(daily_sql.DAILY_METRICS, odd_dir).to_pylist()
     assert len(served) == 5 * len(expected)
     for row in expected:
@@ -65,12 +66,12 @@ def test_any_split_into_batches_gives_the_same_metrics_before_and_after_compacti
     events = inputs.movie_events(spark, odd_dir)
     expected = run_sql(daily_sql.DAILY_METRICS, odd_dir)
     for number in (2, 0, 1):
-        warehouse.rollups.add(events.where(F.pmod(F.hash("event_id"), F.lit(3)) == number), Batch(f"part {number}"))
+        warehouse.facts.add(events.where(F.pmod(F.hash("event_id"), F.lit(3)) == number), Batch(f"part {number}"))
         if number == 0:
-            warehouse.rollups.compact()
-    assert_same(report(warehouse.rollups), expected)
-    warehouse.rollups.compact()
-    assert_same(report(warehouse.rollups), expected)
+            warehouse.facts.rollups.compact()
+    assert_same(report(warehouse.facts), expected)
+    warehouse.facts.rollups.compact()
+    assert_same(report(warehouse.facts), expected)
 
 
 @pytest.mark.parametrize("offsets", [(1, 7), (3, 30), (62,)])

@@ -55,8 +55,9 @@ def area_under_curve(outcomes, scores):
 
 
 def test_recommendations_are_unseen_and_beat_popularity(spark, sample_dir, starts):
-    seen, later = (part.groupby("user_id").movie_id.agg(set) for part in (starts[starts.day < 0], starts[starts.day >= 0]))
-    audience = starts[starts.day < 0].groupby("movie_id").user_id.nunique()
+    past, future = starts[starts.day < 0], starts[starts.day >= 0]
+    seen, later = (part.groupby("user_id").movie_id.agg(set) for part in (past, future))
+    audience = past.groupby("movie_id").user_id.nunique()
     popular = sorted(audience.index, key=lambda movie: (-audience[movie], movie))
     lists = learning.recommend_movies(spark, sample_dir).toPandas().sort_values("place").groupby("user_id")
 
@@ -104,8 +105,9 @@ def test_finish_predictions_beat_the_finish_rate_of_the_movie(spark, sample_dir,
     assert list(found.finished) == list(found.index.isin(finishes.set_index(viewing).index))
 
     begun, ended = (rows[rows.day < 0].movie_id.value_counts() for rows in (starts, finishes))
-    baseline = found.movie_id.map(ended.reindex(begun.index, fill_value=0) / begun).fillna(ended.sum() / begun.sum())
-    assert area_under_curve(found.finished, found.finish_probability) >= area_under_curve(found.finished, baseline) + 0.1
+    movie_rate = found.movie_id.map(ended.reindex(begun.index, fill_value=0) / begun).fillna(ended.sum() / begun.sum())
+    baseline = area_under_curve(found.finished, movie_rate)
+    assert area_under_curve(found.finished, found.finish_probability) >= baseline + 0.1
     assert found.finish_probability.mean() == pytest.approx(found.finished.mean(), abs=0.1)
 
 
@@ -119,8 +121,8 @@ def test_the_forecast_beats_repeating_last_week(spark, sample_dir, starts):
     ]
     assert sorted(found.drop(columns="forecast_views").itertuples(index=False)) == expected
     assert (found.forecast_views >= 0).all()
-    error, naive_error = (((found[name] - found.actual_views) ** 2).sum() for name in ("forecast_views", "last_week_views"))
-    assert error <= 0.8 * naive_error
+    errors = (found[["forecast_views", "last_week_views"]].sub(found.actual_views, axis="index") ** 2).sum()
+    assert errors.forecast_views <= 0.8 * errors.last_week_views
 
 
 @pytest.mark.parametrize(
@@ -135,8 +137,9 @@ def test_the_forecast_beats_repeating_last_week(spark, sample_dir, starts):
 def test_events_from_the_cutoff_on_do_not_change_a_prediction(slicing_spark, odd_dir, model, outcome):
     cutoff, events = date(2025, 3, 31), inputs.movie_events(slicing_spark, odd_dir)
     is_past = F.col("event_time") < calendar.midnight(cutoff)
-    new_starts = events.where(~is_past & (F.col("event_type") == STARTED))
-    other_future = events.where(is_past).union(new_starts if model is predictions.predict_finish else new_starts.limit(0))
+    # A finish can be predicted only for a viewing whose start is there.
+    is_needed = (F.col("event_type") == STARTED) & F.lit(model is predictions.predict_finish)
+    other_future = events.where(is_past | is_needed)
 
     first, second = (rows_of(model(rows, cutoff).drop(*outcome)) for rows in (events, other_future))
     assert first and [row[:-1] for row in first] == [row[:-1] for row in second]

@@ -38,18 +38,22 @@ def case(request, spark, slicing_spark):
     return rows, Timelines(frame(session, rows, SCHEMA), ["key"], ["time", "tag"])
 
 
+def with_steps(rows):
+    """Each row with the order columns of the one before it and its number within its key."""
+    for line in by_key(rows):
+        for index, row in enumerate(line):
+            yield *row, line[index - 1][1:] if index else None, index + 1
+
+
 def test_steps_and_predecessors_match_a_plain_sort(case):
     rows, timelines = case
-    expected = [
-        (*row, line[index - 1][1:] if index else None, index + 1) for line in by_key(rows) for index, row in enumerate(line)
-    ]
-    assert Counter(map(tuple, timelines.numbered().collect())) == Counter(expected)
+    assert Counter(map(tuple, timelines.numbered().collect())) == Counter(with_steps(rows))
 
 
 def test_distinct_rows_follow_the_previous_distinct_row(case):
     rows, timelines = case
-    expected = [(*row, line[index - 1][1:] if index else None) for line in by_key(set(rows)) for index, row in enumerate(line)]
-    assert Counter(map(tuple, timelines.distinct().drop("copies", "slice").collect())) == Counter(expected)
+    found = timelines.distinct().drop("copies", "slice").collect()
+    assert Counter(map(tuple, found)) == Counter(row[:-1] for row in with_steps(set(rows)))
 
 
 def test_running_totals_carry_over_slices(case):

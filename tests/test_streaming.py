@@ -61,7 +61,7 @@ def test_publishing_survives_restarts(spark, odd_dir, tmp_path):
 
 def test_the_consumer_survives_a_stop_between_any_two_writes(spark, odd_dir, tmp_path):
     feed = Feed(spark, tmp_path, "event_messages")
-    feed.play_odd_rows(services.consume, ["/events", "/user_days", "/metrics"])
+    feed.play_odd_rows(services.consume, ["/events", "/audience", "/user_days", "/metrics"])
     stored, rejected = feed.warehouse.events.read(), feed.warehouse.rejected_messages.read()
     assert_same(stored.drop("ingested_at"), run_sql(streams_sql.INGESTED_EVENTS, odd_dir))
     assert stored.count() + rejected.count() == inputs.event_messages(spark, odd_dir).count()
@@ -78,7 +78,7 @@ def test_the_earliest_copy_wins_even_if_it_arrives_last(spark, odd_dir, tmp_path
 def test_rollups_and_metrics_count_a_replayed_batch_once(spark, odd_dir, tmp_path):
     feed = Feed(spark, tmp_path, "movie_events")
     feed.play_odd_rows(services.refresh_metrics, ["/watch_time"])
-    merged = rollups.overview(feed.warehouse.rollups.merged).drop("state_count")
+    merged = rollups.overview(feed.warehouse.facts.rollups.merged).drop("state_count")
     assert_same(merged, run_sql(streams_sql.MERGED_STATES, odd_dir), {"users_estimate": 0.02})
     assert_same(feed.warehouse.dashboard().drop("processed"), run_sql(streams_sql.METRICS_OF_EVENT_DATES, odd_dir))
 

@@ -48,7 +48,8 @@ def test_errors_name_every_faulty_field(spark):
         json.dumps(valid): "element",
         f"[[{valid}]]": "element",
         "null": "element",
-        **dict.fromkeys([f"{valid}]", f"{valid},{valid}", f'{valid},"x"]', f"[{valid},]", with_progress("NaN")], "body"),
+        with_progress("NaN"): "body",
+        **dict.fromkeys([f"{valid}]", f"{valid},{valid}", f'{valid},"x"]', f"[{valid},]"], "body"),
     }
     verdicts = requests.element_verdicts(judge(spark, expected)).collect()
     assert dict(zip(expected, (row.errors for row in verdicts), strict=True)) == expected
@@ -88,7 +89,7 @@ def test_randomly_damaged_bodies_get_the_verdicts_of_a_plain_validator(spark):
             spot = len(body) - int(chance.random() ** 3 * len(body))
             body = body[:spot] + chance.choice(["", *'[]{},:"\\\'-+.e09 \n\0/']) + body[spot + chance.randrange(2) :]
         bodies.append(body)
-    expected = [(n, index, errors) for n, body in enumerate(bodies) for index, errors in enumerate(_errors_by_hand(body))]
+    expected = [(n, *verdict) for n, body in enumerate(bodies) for verdict in enumerate(_errors_by_hand(body))]
     verdicts = requests.element_verdicts(judge(spark, bodies))
     assert rows_of(verdicts.select("request_id", "element_index", "errors")) == expected
 
