@@ -1,13 +1,12 @@
 """Movie vectors learned from the order in which users watch."""
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.operators.graphs import movie_flows
 from matinee.operators.neighbours import nearest_neighbours
 from matinee.operators.skew import HotKeys, salted_join
-from matinee.operators.timelines import numbered_in_order
 from matinee.runtime import materialize, parallelism
 
 DIMENSIONS = 16
@@ -16,6 +15,7 @@ _ITERATIONS = 8
 _CONFIDENCE = 20.0
 _REGULARIZATION = 1.0
 _MOVIES_PER_BLOCK = 5_000
+_ID_BUCKETS = 1_024
 
 
 def movie_embeddings(events: DataFrame, size: int = 10, dimensions: int = DIMENSIONS) -> DataFrame:
@@ -33,7 +33,10 @@ def movie_vectors(events: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     it keeps the vectors spread over the executors.
     """
     flows = materialize(movie_flows(events))
-    movies = materialize(numbered_in_order(flows.select("target").distinct(), ["target"], "number"))
+    # ALS needs small whole numbers as ids; each hash bucket hands out its own.
+    bucket = F.pmod(F.xxhash64("target"), F.lit(_ID_BUCKETS))
+    number = F.row_number().over(Window.partitionBy(bucket).orderBy("target")) * _ID_BUCKETS + bucket
+    movies = materialize(flows.select("target").distinct().withColumn("number", number))
     count = movies.count()
     if not count:
         return movies.selectExpr("target AS movie_id", "CAST(NULL AS array<double>) AS vector")

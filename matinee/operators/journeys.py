@@ -28,7 +28,7 @@ def journey_transitions(events: DataFrame) -> DataFrame:
     return (
         Timelines(events.select("user_id", *order), ["user_id"], order)
         .distinct()
-        .where("previous IS NOT NULL")
+        .where("NOT is_first")
         .groupBy(F.col("previous.event_type").alias("from_type"), F.col("event_type").alias("to_type"))
         .agg(
             F.count("*").alias("transitions"),

@@ -19,9 +19,9 @@ _COPIES_PER_CHUNK = 50_000
 class Timelines:
     """The rows of each key in ascending ``order``, nulls first.
 
-    ``rows`` holds the input with three more columns: ``previous``, a struct of the ``order`` columns of the
-    row before (null for a key's first row); ``copies``, the number of identical input rows that it stands
-    for; and ``slice``, which rises along a timeline. ``window`` orders the rows of one slice.
+    ``rows`` holds the input with four more columns: ``is_first``; ``previous``, a struct of the ``order``
+    columns of the row before, all null for a first row; ``copies``, the number of identical input rows that
+    it stands for; and ``slice``, which rises along a timeline. ``window`` orders the rows of one slice.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
@@ -34,17 +34,19 @@ class Timelines:
         else:
             rows = rows.withColumn("copies", F.lit(1).cast("long"))
         rows = rows.withColumn("slice", F.lit(0))
-        # Lagging a struct would build it before the shuffle and so send every column twice.
-        lagged = F.struct(*(F.lag(name).over(self.window).alias(name) for name in order))
-        previous = F.when(F.lag("copies").over(self.window).isNotNull(), lagged)
+        is_first = F.lag("copies").over(self.window).isNull()
+        previous = {name: F.lag(name).over(self.window) for name in order}
         if self._hot:
             rows = self._with_slice(rows)
-            previous = F.coalesce(previous, self._end_of_previous_slice())
-        self.rows = rows.withColumn("previous", previous)
+            cut = F.get(self._hot.cuts(), "_cut_before")
+            previous = {name: F.when(is_first, cut[name]).otherwise(lagged) for name, lagged in previous.items()}
+            is_first &= F.isnull("_cut_before")
+        fields = (value.alias(name) for name, value in previous.items())
+        self.rows = rows.withColumns({"is_first": is_first, "previous": F.struct(*fields)}).drop("_cut_before")
 
     def is_repeat(self) -> Column:
         """Whether a row equals the one before it in key and order."""
-        return F.struct(*self._order).eqNullSafe(F.col("previous"))
+        return F.expr(" AND ".join(["NOT is_first", *(f"{name} <=> previous.{name}" for name in self._order)]))
 
     def distinct(self) -> DataFrame:
         """``rows`` with one row for each distinct key and order."""
@@ -77,7 +79,7 @@ class Timelines:
         counted = self.running("step", F.col("copies"))
         if self._hot.has_hot_copies:
             counted = self._unfold_copies(counted)
-        return counted.drop("copies", "slice")
+        return counted.drop("is_first", "copies", "slice")
 
     def _unfold_copies(self, counted: DataFrame) -> DataFrame:
         """Repeat each row ``copies`` times, dealing chunks of a large group to different tasks."""
@@ -93,24 +95,19 @@ class Timelines:
         )
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Count the cuts that come before each hot row, by binary search.
+        """Set ``slice`` to the number of cuts before a hot row, and ``_cut_before`` to the last one in its key.
 
-        Each step is a projection of its own, which Spark compiles; a loop over an array is interpreted.
+        Each step of the binary search is a projection of its own, which Spark compiles; a loop over an array
+        would be interpreted.
         """
         cuts, row, passed = self._hot.cuts(), F.struct(*self._keys, *self._order), F.col("slice")
         rows = rows.withColumn("_is_hot", self._hot.is_hot())
         for bit in reversed(range(self._hot.cut_count.bit_length())):
             is_beyond = F.col("_is_hot") & (F.get(cuts, passed + (2**bit - 1)) < row)
             rows = rows.withColumn("slice", passed + F.when(is_beyond, 2**bit).otherwise(0))
-        return rows.drop("_is_hot")
-
-    def _end_of_previous_slice(self) -> Column:
-        cut = F.get(self._hot.cuts(), F.col("slice") - 1)
-
-        def part(columns: list[str]) -> Column:
-            return F.struct(*(cut[name].alias(name) for name in columns))
-
-        return F.when(cut.isNotNull() & (part(self._keys) == F.struct(*self._keys)), part(self._order))
+        cut_key = F.struct(*(F.get(cuts, passed - 1)[name].alias(name) for name in self._keys))
+        in_key = (passed > 0) & (cut_key == F.struct(*self._keys))
+        return rows.withColumn("_cut_before", F.when(in_key, passed - 1)).drop("_is_hot")
 
 
 def _combine_two(combine: Callable[[Column], Column], first: Column, second: Column) -> Column:

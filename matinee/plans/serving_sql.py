@@ -68,8 +68,8 @@ AFTER_REFRESH = f"""
 WITH corrected AS (
     SELECT metric_date, d1 AS new_d1, d7 AS new_d7 FROM ({DAILY_METRICS})
     WHERE processed > 0 AND (metric_date + 1 IN {_CHANGED} OR metric_date + 7 IN {_CHANGED}))
-SELECT served.* REPLACE (coalesce(new_d1, d1) AS d1, coalesce(new_d7, d7) AS d7)
-FROM ({_after_recomputing(f"metric_date IN {_CHANGED}")}) served LEFT JOIN corrected USING (metric_date)"""
+SELECT * EXCLUDE (new_d1, new_d7) REPLACE (coalesce(new_d1, d1) AS d1, coalesce(new_d7, d7) AS d7)
+FROM ({_after_recomputing(f"metric_date IN {_CHANGED}")}) FULL JOIN corrected USING (metric_date)"""
 
 AFTER_WRITES = """
 SELECT metric_date, metric_name, metric_value, computed_at

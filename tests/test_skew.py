@@ -42,7 +42,7 @@ def with_steps(rows):
     """Each row with the order columns of the one before it and its number within its key."""
     for line in by_key(rows):
         for index, row in enumerate(line):
-            yield *row, line[index - 1][1:] if index else None, index + 1
+            yield *row, line[index - 1][1:] if index else (None, None), index + 1
 
 
 def test_steps_and_predecessors_match_a_plain_sort(case):
@@ -52,7 +52,7 @@ def test_steps_and_predecessors_match_a_plain_sort(case):
 
 def test_distinct_rows_follow_the_previous_distinct_row(case):
     rows, timelines = case
-    found = timelines.distinct().drop("copies", "slice").collect()
+    found = timelines.distinct().drop("is_first", "copies", "slice").collect()
     assert Counter(map(tuple, found)) == Counter(row[:-1] for row in with_steps(set(rows)))
 
 
