@@ -145,7 +145,9 @@ class Commands:
 
     def _log(self) -> MessageLog:
         options = self._options
-        return KafkaLog(self._spark, options.kafka, options.topic) if options.kafka else self._warehouse.log
+        if options.kafka:
+            return KafkaLog(self._spark, options.kafka, options.topic, options.avro_schema_id)
+        return self._warehouse.log
 
     def _interval(self) -> Interval:
         return UNTIL_CAUGHT_UP if self._options.once else self._options.every
@@ -174,6 +176,7 @@ def _batch_options(parser: ArgumentParser) -> None:
 def _log_options(parser: ArgumentParser) -> None:
     parser.add_argument("--kafka", metavar="SERVERS", help="use a Kafka topic instead of the warehouse's log")
     parser.add_argument("--topic", default=DEFAULT_TOPIC, help="the Kafka topic (default: %(default)s)")
+    parser.add_argument("--avro-schema-id", type=int, help="the topic holds Avro under this registered schema id")
 
 
 def _timer_options(parser: ArgumentParser) -> None:

@@ -7,6 +7,7 @@ from matinee.functions import measures
 from matinee.functions.measures import is_type
 from matinee.functions.times import HOUR, period_number, seconds_between, utc_date
 from matinee.operators import calendar
+from matinee.operators.skew import HotKeys
 from matinee.operators.timelines import Timelines
 from matinee.runtime import checkpoint, materialize
 from matinee.schemas import EVENT, FINISHED, PAUSED, PLAYBACK, REQUEST_FIELDS, RESUMED, STARTED, VIEWING
@@ -40,7 +41,9 @@ def receipt_reconciliation(receipts: DataFrame, events: DataFrame) -> DataFrame:
 def duplicate_event_ids(events: DataFrame) -> DataFrame:
     """Ids stored more than once. One variant is a plain redelivery; more are conflicting copies."""
     return (
-        events.groupBy(*EVENT.names)
+        HotKeys(events, ["event_id"])
+        .gather(events)
+        .groupBy(*EVENT.names)
         .agg(F.count("*").alias("copies"), F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last"))
         .groupBy("event_id")
         .agg(
@@ -55,11 +58,13 @@ def duplicate_event_ids(events: DataFrame) -> DataFrame:
 
 def resent_events(events: DataFrame, within_seconds: int = RESEND_SECONDS) -> DataFrame:
     """Events that repeat the content of one just before them under a new id: requests sent twice."""
-    content = REQUEST_FIELDS.names
-    sends = materialize(events.groupBy(*content, "event_id").agg(F.min("event_time").alias("event_time")))
+    content, order = REQUEST_FIELDS.names, ["event_time", "event_id"]
+    hot = HotKeys(events, content)
+    sends = hot.gather(events).groupBy(*content, "event_id").agg(F.min("event_time").alias("event_time"))
+    # Hot keys must be cut at real sends, so those are stored and sampled in their turn.
+    timelines = Timelines(materialize(sends), content, order) if hot else Timelines(sends, content, order, hot)
     return (
-        Timelines(sends, content, ["event_time", "event_id"])
-        .rows.withColumn("gap_seconds", seconds_between("previous.event_time", "event_time"))
+        timelines.rows.withColumn("gap_seconds", seconds_between("previous.event_time", "event_time"))
         .where(F.col("gap_seconds") <= within_seconds)
         .selectExpr(
             "event_id", "previous.event_id AS previous_event_id", "user_id", "event_type", "event_time", "gap_seconds"

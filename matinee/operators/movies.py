@@ -10,7 +10,7 @@ from matinee.operators.cooccurrence import top_partners
 from matinee.operators.ranking import medians
 from matinee.operators.skew import salted_join
 from matinee.runtime import checkpoint, materialize
-from matinee.schemas import FINISHED, LIKED, STARTED
+from matinee.schemas import LIKED, STARTED
 
 
 def audiences(events: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def movie_scorecard(events: DataFrame) -> DataFrame:
             F.count_if("liked").alias("likers"),
         )
     )
-    watch_times = events.where(is_type(FINISHED)).groupBy("movie_id", "progress_seconds").count()
+    watch_times = checkpoint(events.where(measures.has_watch_time()).groupBy("movie_id", "progress_seconds").count())
     return scores.join(medians(watch_times, ["movie_id"], "progress_seconds"), "movie_id", "left").select(
         "movie_id",
         F.col("starts").alias("views"),

@@ -32,7 +32,7 @@ def medians(histogram: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The exact ``median`` of each group from the ``count`` of each of its whole-number values.
 
     The counts of blocks of 65,536 values show which blocks hold the two middle ranks. Only those blocks
-    are then walked value by value.
+    are then walked value by value, so ``histogram`` is read twice.
     """
     count, before, size = F.col("count"), F.col("_before"), F.col("_size")
     holds_middle = (before < F.floor(size / 2) + 1) & (before + count >= F.floor((size + 1) / 2))

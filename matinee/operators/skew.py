@@ -10,7 +10,7 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, IntegralType, StringType
 
 from matinee.runtime import parallelism
 
@@ -24,8 +24,10 @@ _MIN_SLICES = 8
 _MAX_SLICES = 8_192
 _SAMPLES_PER_SLICE = 20
 
-# 64-bit words in a Bloom filter: 1% false positives at ten million keys.
+# A Bloom filter has at most this many 64-bit words. It gives 2% false positives at ten million keys and
+# about 40% at the limit.
 _BLOOM_WORDS = 2**21
+MAX_BLOOM_KEYS = 60_000_000
 
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -66,6 +68,10 @@ class HotKeys:
         """The cut rows as one constant, sorted array. Each is a real row of the input."""
         return F.from_json(F.lit(json.dumps(self._cuts)), self._schema, _EXACT_JSON)
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle ``rows`` by key if none is hot, so that later steps by key or by finer groups need no shuffle."""
+        return rows if self else rows.repartition(*self._keys)
+
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows``, in which these keys are hot, to ``lookup``; see ``spread_join``."""
         if not self:
@@ -97,8 +103,10 @@ def spread_join(
     The rows of a key that ``is_hot`` are spread over ``ways`` tasks, and its lookup rows are copied to each.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    # The input partition is part of the salt so that identical rows are spread too.
-    spread = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(ways))
+    # A task that runs again must give a row the same salt, which float sums and collected lists would not.
+    # The input partition is part of it so that identical rows are spread too.
+    stable = [column.name for column in rows.schema if isinstance(column.dataType, StringType | IntegralType)]
+    spread = F.pmod(F.hash(*stable, F.spark_partition_id()), F.lit(ways))
     salted = rows.withColumn("_salt", F.when(is_hot, spread).otherwise(0))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
@@ -124,12 +132,16 @@ def with_group_value(
     return salted.join(wholes, [key, "_salt"]).drop("_salt")
 
 
-def maybe_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All ``rows`` whose key is in ``wanted`` and a few others, found without shuffling ``rows``.
+def maybe_matching(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_keys: int = MAX_BLOOM_KEYS
+) -> DataFrame:
+    """All ``rows`` whose key is in ``wanted`` and some others, found without shuffling ``rows``.
 
-    Use it before joining a large stored table to one batch. The keys go into a Bloom filter of fixed size;
-    if there are too many for it, more rows pass and the exact join that follows does the work.
+    Use it before joining a large stored table to one batch. The keys are broadcast as a Bloom filter of
+    bounded size. Beyond ``max_keys`` nothing is broadcast, and the exact join that follows does all the work.
     """
+    if wanted.count() > max_keys:
+        return rows
     digest = f"xxhash64({', '.join(keys)})"
     word = F.expr(f"{digest} & {_BLOOM_WORDS - 1}")
     bits = F.expr(" | ".join(f"shiftleft(1L, shiftright({digest}, {shift}) & 63)" for shift in (32, 40, 48)))

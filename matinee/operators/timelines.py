@@ -22,11 +22,13 @@ class Timelines:
     ``rows`` holds the input with four more columns: ``is_first``; ``previous``, a struct of the ``order``
     columns of the row before, all null for a first row; ``copies``, the number of identical input rows that
     it stands for; and ``slice``, which rises along a timeline. ``window`` orders the rows of one slice.
+
+    The input is counted and sampled first, unless the caller already knows its ``hot`` keys.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None):
         self._keys, self._order = list(keys), list(order)
-        self._hot = HotKeys(rows, keys, order)
+        self._hot = HotKeys(rows, keys, order) if hot is None else hot
         self.window = Window.partitionBy(*keys, "slice").orderBy(*order)
 
         if self._hot.has_hot_copies:

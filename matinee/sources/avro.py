@@ -1,15 +1,17 @@
-"""Wire events as Avro files."""
+"""Wire events as Avro files and Avro messages."""
 
 import json
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.avro.functions import from_avro, to_avro
 
 from matinee.schemas import DEVICE_TYPES, EVENT_TYPES, QUEUED_EVENT, WIRE_EVENT
 
 _ENUMS = {"event_type": ("EventType", EVENT_TYPES), "device_type": ("DeviceType", DEVICE_TYPES)}
 _OPTIONAL = "progress_seconds"
+_HEADER_BYTES = 5
 
 
 def _field(name: str) -> dict:
@@ -45,10 +47,27 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
     return reader.load(path).toDF(*QUEUED_EVENT.names)
 
 
-def _format(spark: SparkSession) -> str:
-    """Spark ships the Avro file format, but only the ``spark-avro`` package registers its short name."""
+def message_from_json(text: Column, schema_id: int) -> Column:
+    """A JSON message as Avro, behind a zero byte and the 4-byte id that a schema registry gave the schema."""
+    header = bytes(1) + schema_id.to_bytes(_HEADER_BYTES - 1)
+    return F.concat(F.lit(header), to_avro(F.from_json(text, WIRE_EVENT), EVENT_SCHEMA))
+
+
+def message_to_json(message: Column) -> Column:
+    """The reverse of ``message_from_json``. Other bytes become hexadecimal text, which is then quarantined."""
+    record = from_avro(F.substr(message, F.lit(_HEADER_BYTES + 1)), EVENT_SCHEMA, {"mode": "PERMISSIVE"})
+    return F.when(record.event_id.isNotNull(), F.to_json(record)).otherwise(F.hex(message))
+
+
+def has_package(spark: SparkSession) -> bool:
+    """Whether the ``spark-avro`` package is installed. Messages need it; files do not."""
     try:
         spark.read.format("avro").schema(WIRE_EVENT).load([])
     except AnalysisException:
-        return "org.apache.spark.sql.avro.AvroFileFormat"
-    return "avro"
+        return False
+    return True
+
+
+def _format(spark: SparkSession) -> str:
+    """Spark ships the Avro file format, but only the package registers its short name."""
+    return "avro" if has_package(spark) else "org.apache.spark.sql.avro.AvroFileFormat"

@@ -9,9 +9,11 @@ from pyspark.sql.types import StructType
 
 from matinee.operators.timelines import Timelines
 from matinee.schemas import MESSAGE, PUBLISHED_MESSAGE
+from matinee.sources import avro
 from matinee.sources.inputs import stream_parquet
 from matinee.sources.table import Batch, Table
 
+# The shape of the event log unless a deployment says otherwise.
 DEFAULT_PARTITIONS = 3
 DEFAULT_TOPIC = "movie-events"
 
@@ -76,40 +78,41 @@ class KafkaLog:
     """A log in a Kafka topic; needs the ``spark-sql-kafka`` package.
 
     Spark delivers to Kafka at least once. A repeated message has the same event id, so a deduplicating
-    consumer stores it once. ``options`` go to the connector, for instance for authentication.
+    consumer stores it once. With an ``avro_schema_id`` the topic holds Avro instead of JSON. ``options`` go
+    to the connector, for instance for authentication.
     """
 
     spark: SparkSession
     bootstrap_servers: str
     topic: str = DEFAULT_TOPIC
+    avro_schema_id: int | None = None
     options: dict[str, str] = field(default_factory=dict, repr=False)
 
     def append(self, messages: DataFrame, batch: Batch) -> DataFrame:
         delivery = {"topic": self.topic, "kafka.acks": "all", "kafka.enable.idempotence": "true"}
-        to_kafka_records(messages).write.format("kafka").options(**delivery | self._connection()).save()
+        records = to_kafka_records(messages, self.avro_schema_id)
+        records.write.format("kafka").options(**delivery | self._connection()).save()
         return messages
 
     def stream(self) -> DataFrame:
         subscription = {"subscribe": self.topic, "startingOffsets": "earliest"}
         reader = self.spark.readStream.format("kafka").options(**subscription | self._connection())
-        return from_kafka_records(reader.load())
+        return from_kafka_records(reader.load(), is_avro=self.avro_schema_id is not None)
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers} | self.options
 
 
-def to_kafka_records(messages: DataFrame) -> DataFrame:
+def to_kafka_records(messages: DataFrame, avro_schema_id: int | None = None) -> DataFrame:
     """Messages as Kafka's ``key`` and ``value``. A broker keeps a key in order only if one task sends it."""
+    value = F.col("message_value")
+    if avro_schema_id is not None:
+        value = avro.message_from_json(value, avro_schema_id)
     ordered = messages.repartition("message_key").sortWithinPartitions(*_SEND_ORDER)
-    return ordered.selectExpr("message_key AS key", "message_value AS value")
+    return ordered.select(F.col("message_key").alias("key"), value.alias("value"))
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
+def from_kafka_records(records: DataFrame, is_avro: bool = False) -> DataFrame:
     """Rows of the Kafka source as ``MESSAGE`` rows."""
-    return records.selectExpr(
-        "offset AS log_offset",
-        "partition AS log_partition",
-        "timestamp AS appended_at",
-        "CAST(key AS string) AS message_key",
-        "CAST(value AS string) AS message_value",
-    )
+    value = avro.message_to_json(F.col("value")) if is_avro else F.col("value").cast("string")
+    return records.select("offset", "partition", "timestamp", F.col("key").cast("string"), value).toDF(*MESSAGE.names)

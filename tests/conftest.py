@@ -12,7 +12,7 @@ from tests import odd_data, support
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     """A session whose time zone has daylight saving time and a half-hour offset, which must not matter."""
     session = (
         session_builder("matinee-tests")
@@ -23,7 +23,6 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -4,13 +4,14 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from matinee import schemas
 from matinee.jobs import exports
 from matinee.sources import avro, database, inputs, log
 from matinee.sources.database import MetricsDatabase
 from matinee.sources.table import Batch
-from tests.support import at, frame, rows_of
+from tests.support import at, frame, rows_of, wire_text
 
 DAY, NEXT_DAY = date(2025, 3, 1), date(2025, 3, 2)
 # On this night the session's clocks skip an hour.
@@ -80,3 +81,13 @@ def test_kafka_records_become_log_messages(spark):
     received = log.from_kafka_records(frame(spark, [(None, "é".encode(), "t", 2, 7, LATE)], schema))
     assert received.schema == schemas.MESSAGE
     assert rows_of(received) == [(7, 2, LATE, None, "é")]
+
+
+def test_avro_messages_come_back_as_the_json_that_was_sent(spark):
+    if not avro.has_package(spark):
+        pytest.skip("needs the spark-avro package")
+    sent = wire_text(progress_seconds=5)
+    message = avro.message_from_json(F.lit(sent), schema_id=258)
+    encoded, received = spark.range(1).select(message, avro.message_to_json(message)).first()
+    assert encoded.startswith(bytes([0, 0, 0, 1, 2]))
+    assert json.loads(received) == json.loads(sent)

@@ -12,8 +12,9 @@ from matinee.models import accounts, communities, embeddings, forecasting, predi
 from matinee.operators import calendar
 from matinee.plans import learning
 from matinee.plans.learning import CUTOFF
-from matinee.schemas import DEVICE_TYPES, EVENT_TYPES, FINISHED, STARTED
+from matinee.schemas import DEVICE_TYPES, EVENT_TYPES, FINISHED, PAUSED, STARTED
 from matinee.sources import inputs
+from tests import odd_data
 from tests.support import at, event, event_frame, rows_of
 
 
@@ -176,6 +177,40 @@ def test_shared_and_machine_accounts_stand_out(spark, data_root):
     assert found.is_unusual.mean() < 0.02
 
 
+def test_planted_accounts_are_flagged_for_the_right_trait(spark):
+    chance, first_evening = random.Random(10), at("2025-03-01T18:00:00")
+    people = [
+        event(user, first_evening + timedelta(days=day, minutes=chance.randrange(180)), session_id=f"{user} {day}")
+        for user in odd_data.USERS
+        for day in chance.sample(range(10), chance.randint(1, 5))
+        for _ in range(chance.randint(1, 8))
+    ]
+    machine = [event("machine", first_evening + timedelta(minutes=minute), "") for minute in range(0, 3_000, 2)]
+    shared = [event("shared", first_evening, PAUSED, session_id=str(number)) for number in range(25)]
+    found = accounts.unusual_accounts(event_frame(spark, people + machine + shared)).where("is_unusual")
+    assert rows_of(found.select("user_id", "main_trait")) == [
+        ("machine", "events_per_day"),
+        ("shared", "peak_hourly_sessions"),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("model", "column", "number"),
+    [
+        (accounts.viewer_segments, "user_id", "squared_distance"),
+        (accounts.unusual_accounts, "user_id", "score"),
+        (communities.movie_communities, "movie_id", "cohesion"),
+        (embeddings.movie_embeddings, "movie_id", "similarity"),
+    ],
+)
+def test_odd_rows_and_split_keys_leave_nobody_out(slicing_spark, odd_dir, model, column, number):
+    found = model(inputs.movie_events(slicing_spark, odd_dir)).toPandas()
+    events = [row for row in odd_data.tables()["movie_events"] if column == "user_id" or row["event_type"] == STARTED]
+    assert set(found[column]) == {row[column] for row in events}
+    assert found[column].value_counts().nunique() == 1
+    assert np.isfinite(found[number]).all()
+
+
 def test_shelves_recover_the_genres(genre_events):
     found = communities.movie_communities(genre_events).toPandas()
     assert list(found.movie_id.str[0]) == list(found.community_id.str[0])

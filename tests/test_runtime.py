@@ -16,7 +16,7 @@ def session_without_shared_folder(master):
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
     (file, *_) = runtime.materialize(spark.range(1)).inputFiles()
-    assert spark.conf.get("spark.checkpoint.dir") in file
+    assert spark.conf.get("spark.checkpoint.dir", runtime.shared_folder(spark)).removeprefix("file:") in file
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])

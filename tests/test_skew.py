@@ -107,6 +107,11 @@ def test_the_bloom_filter_keeps_every_match_and_little_else(spark):
     assert len(kept) < 20_100
 
 
+def test_too_many_keys_are_not_broadcast(spark):
+    rows = spark.range(100)
+    assert maybe_matching(rows, spark.range(11), ["id"], max_keys=10) is rows
+
+
 def test_medians_are_exact_across_blocks(spark):
     chance = random.Random(4)
     choices = [-(2**31), -65_537, -1, 0, 5, 65_535, 65_536, 2**31 - 1]

@@ -154,6 +154,13 @@ def test_times_at_the_ends_of_the_calendar_do_not_stop_the_consumer(spark, tmp_p
     assert rows_of(feed.warehouse.dashboard().select("metric_date", "dau")) == [(date.min, 1), (date.max, 1)]
 
 
+def test_the_last_of_repeated_members_counts_in_a_stream_too(spark, tmp_path):
+    feed = Feed(spark.newSession(), tmp_path, "event_messages")
+    feed.deliver([(0, 0, at("2025-03-01"), "u", wire_text(user_id="last").replace("{", '{"user_id": "first", '))])
+    feed.catch_up(dedup.ingest_once)
+    assert rows_of(feed.warehouse.unique_events.read().select("user_id")) == [("last",)]
+
+
 def test_a_running_consumer_follows_the_publisher(spark, odd_dir, warehouse):
     raw = inputs.event_requests(spark, odd_dir)
     consumer = services.ingest(warehouse.log.stream(), warehouse, interval_seconds=0.2)
