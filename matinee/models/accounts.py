@@ -58,10 +58,13 @@ def unusual_accounts(events: DataFrame, threshold: float = UNUSUAL_SCORE) -> Dat
     traits = [name for name in users.columns if name not in ("user_id", "event_count")]
     quartiles = users.agg(*(F.percentile_approx(F.log1p(name), [0.25, 0.5, 0.75]) for name in traits)).first()
 
+    # One busy evening is no habit, so a daily mean counts in full only when it rests on many days.
+    evidence = F.col("active_days") / (F.col("active_days") + 1)
     excesses = {}
     for name, (low, middle, high) in zip(traits, (found or (0, 0, 0) for found in quartiles), strict=True):
         spread = max((high - low) / _NORMAL_IQR, _MIN_SPREAD)
-        excesses[name] = F.greatest((F.log1p(name) - middle) / spread, F.lit(0.0))
+        excess = F.greatest((F.log1p(name) - middle) / spread, F.lit(0.0))
+        excesses[name] = excess * evidence if name.endswith("_per_day") else excess
     score = F.sqrt(sum(excess * excess for excess in excesses.values()))
     ranked = (F.struct(excess.alias("excess"), F.lit(name).alias("trait")) for name, excess in excesses.items())
     return users.withColumns(

@@ -13,7 +13,7 @@ DIMENSIONS = 16
 
 _ITERATIONS = 8
 _CONFIDENCE = 20.0
-_REGULARIZATION = 1.0
+_REGULARIZATION = 3.0
 _MOVIES_PER_BLOCK = 5_000
 _ID_BUCKETS = 1_024
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, IntegralType, StringType
 from matinee.runtime import parallelism
 
 # Session setting: no key is split into slices of fewer rows than this.
-MIN_SLICE_ROWS_SETTING = "matinee.skew.minSliceRows"
+MIN_SLICE_ROWS_SETTING = "spark.matinee.skew.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 10_000
 
 _SLICES_PER_TASK = 4

@@ -49,7 +49,7 @@ def iteration_session(spark: SparkSession, row_count: int) -> SparkSession:
     """
     session = spark.newSession()
     for name, value in spark.conf.getAll.items():
-        if name.startswith("matinee.") or spark.conf.isModifiable(name):
+        if name.startswith("spark.matinee.") or spark.conf.isModifiable(name):
             session.conf.set(name, value)
     partitions = min(parallelism(spark), 2 + row_count // _ROWS_PER_ITERATION_TASK)
     session.conf.set("spark.sql.shuffle.partitions", str(partitions))

@@ -15,6 +15,9 @@ UNTIL_CAUGHT_UP = None
 
 Interval = float | None
 
+# Every partition of a state store writes a file in every batch, even if it holds no key.
+_MAX_STATE_PARTITIONS = 16
+
 
 def each_batch(
     stream: DataFrame,
@@ -40,7 +43,7 @@ def each_batch(
 
 
 def upsert_updates(aggregate: DataFrame, table: Table, checkpoint: str, interval_seconds: Interval) -> StreamingQuery:
-    """Start a stateful aggregation and upsert the groups that each batch changes into ``table``."""
+    """Start a stateful aggregation with few groups and upsert those that each batch changes into ``table``."""
 
     def handle(changed: DataFrame, batch: Batch) -> None:
         with cached(changed):
@@ -48,4 +51,11 @@ def upsert_updates(aggregate: DataFrame, table: Table, checkpoint: str, interval
             changed.count()
             table.write(changed, batch)
 
-    return each_batch(aggregate, checkpoint, handle, interval_seconds, output_mode="update")
+    # A stream copies the settings when it starts, so the session gets its own value back right away.
+    settings, name = aggregate.sparkSession.conf, "spark.sql.shuffle.partitions"
+    partitions = int(settings.get(name))
+    settings.set(name, min(partitions, _MAX_STATE_PARTITIONS))
+    try:
+        return each_batch(aggregate, checkpoint, handle, interval_seconds, output_mode="update")
+    finally:
+        settings.set(name, partitions)

@@ -5,6 +5,7 @@ from unittest.mock import MagicMock
 import pytest
 
 from matinee import runtime
+from matinee.operators.skew import MIN_SLICE_ROWS_SETTING
 
 
 def session_without_shared_folder(master):
@@ -30,4 +31,4 @@ def test_an_iteration_leaves_the_callers_settings_alone(slicing_spark):
     session = runtime.iteration_session(slicing_spark, row_count=10**9)
     assert slicing_spark.conf.getAll == before
     assert int(session.conf.get("spark.sql.shuffle.partitions")) == runtime.parallelism(slicing_spark)
-    assert session.conf.get("matinee.skew.minSliceRows") == "3"
+    assert session.conf.get(MIN_SLICE_ROWS_SETTING) == "3"
