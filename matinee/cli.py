@@ -114,9 +114,11 @@ class Commands:
         exports.export_avro(events, output, self._warehouse.rejected_events, Batch(f"export/{output}"))
 
     def compact(self) -> None:
-        """Merge the small writes of the main tables, and list the folders that are no longer needed."""
+        """Merge the event store's small appends, and list the folders that are no longer needed."""
+        self._warehouse.events.compact()
+        if self._options.rollups:
+            self._warehouse.facts.rollups.compact()
         for table in (self._warehouse.events, *self._warehouse.facts.tables, self._warehouse.metrics):
-            table.compact()
             for folder in table.retired_folders():
                 print(folder)
 
@@ -230,7 +232,8 @@ def _parser() -> ArgumentParser:
     export_metrics.add_argument("url", help=f"JDBC address; the login is in {' and '.join(_LOGIN_VARIABLES.values())}")
     export_metrics.add_argument("--table", default="metrics")
     command(Commands.export_avro, _warehouse_options).add_argument("output", help="new folder to write")
-    command(Commands.compact, _warehouse_options)
+    compact = command(Commands.compact, _warehouse_options)
+    compact.add_argument("--rollups", action="store_true", help="the rollups too; nothing may be writing them")
 
     events = command(Commands.events, _warehouse_options, _result_options)
     events.add_argument("--id", nargs="+")

@@ -69,8 +69,8 @@ class FileLog:
         # A file stream wants the folder columns last, in the order of the folders.
         in_files = [column for column in MESSAGE if column.name != "log_partition"]
         schema = StructType(in_files).add("version", "long").add(MESSAGE["log_partition"])
-        self._table.create()
-        return stream_parquet(self._table.spark, self._table.path, schema).select(*MESSAGE.names)
+        self._table.folder.make()
+        return stream_parquet(self._table.spark, self._table.folder.path, schema).select(*MESSAGE.names)
 
 
 @dataclass(frozen=True)

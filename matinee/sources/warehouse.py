@@ -14,8 +14,8 @@ from matinee.sources.log import FileLog
 from matinee.sources.rollup_store import StoredFacts
 from matinee.sources.table import Table, latest_wins
 
-# Within a date, events are stored in this order, so one user's events lie together.
-EVENT_ORDER = ("user_id", "event_time")
+# Events are stored in this order, so one user's events of a date lie together.
+EVENT_ORDER = ("event_date", "user_id", "event_time")
 
 
 class Warehouse:
@@ -108,4 +108,4 @@ class Warehouse:
         return served.fillna(0, "processed").withColumn("dau", F.col("dau").cast("long"))
 
     def _event_table(self, name: str, schema: StructType) -> Table:
-        return self.table(name, schema, partition_by="event_date", layout=sorted_files("event_date", *EVENT_ORDER))
+        return self.table(name, schema, partition_by="event_date", layout=sorted_files(*EVENT_ORDER))

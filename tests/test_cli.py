@@ -37,7 +37,7 @@ def test_loading_aggregating_exporting_and_compacting(matinee, spark, odd_dir, w
     matinee("export-avro", tmp_path / "avro")
     counts = rows_of(warehouse.events.read().groupBy("event_date").count())
     matinee("append", tmp_path / "avro", "--avro", "--only-new")
-    assert "events/version=1/event_date=2025-03-27" in matinee("compact")
+    assert "events/version=1/event_date=2025-03-27" in matinee("compact", "--rollups")
 
     expected = [{"date": str(day), "processed": count} for day, count in counts]
     assert json.loads(matinee("aggregate", "--date", "2025-02-01"))["dates"] == expected[:1]
