@@ -33,12 +33,12 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out a scan or micro-batch that has fewer partitions than the cluster has cores.
+    """Deal out a scan or micro-batch that has no more partitions than the cluster has cores.
 
-    Parsing costs far more than this shuffle, and a few files or log partitions would leave most cores idle.
+    Parsing costs far more than this shuffle, and a few row groups or log partitions would leave cores idle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
 
 
 def iteration_session(spark: SparkSession, row_count: int) -> SparkSession:

@@ -10,6 +10,7 @@ import pytest
 
 from matinee import schemas
 from matinee.operators import messages, requests
+from tests.odd_data import ODD_IDS
 from tests.support import ABSENT, at, element, frame, plan_of, rows_of, wire_text
 
 NOW = at("2025-03-03T09:05:00")
@@ -80,20 +81,49 @@ def _errors_by_hand(body):
     return [errors(item) for item in (value if isinstance(value, list) else [value])]
 
 
+def damaged(text, chance):
+    """``text`` with up to two characters inserted, replaced or removed, mostly near its end."""
+    for _ in range(chance.randrange(3)):
+        spot = len(text) - int(chance.random() ** 3 * len(text))
+        text = text[:spot] + chance.choice(["", *'[]{},:"\\\'-+.e09 \n\0/é']) + text[spot + chance.randrange(2) :]
+    return text
+
+
 def test_randomly_damaged_bodies_get_the_verdicts_of_a_plain_validator(spark):
     chance, bodies = random.Random(1), []
     for _ in range(5_000):
         items = [element(progress_seconds=chance.choice([12, "34", 5.0, None])) for _ in range(chance.randrange(3))]
-        body = json.dumps(items[0] if len(items) == 1 else items)
-        for _ in range(chance.randrange(3)):
-            spot = len(body) - int(chance.random() ** 3 * len(body))
-            body = body[:spot] + chance.choice(["", *'[]{},:"\\\'-+.e09 \n\0/']) + body[spot + chance.randrange(2) :]
-        bodies.append(body)
+        bodies.append(damaged(json.dumps(items[0] if len(items) == 1 else items), chance))
     expected = [(n, *verdict) for n, body in enumerate(bodies) for verdict in enumerate(_errors_by_hand(body))]
     verdicts = requests.element_verdicts(judge(spark, bodies))
     assert rows_of(verdicts.select("request_id", "element_index", "errors")) == expected
 
 
+def _decoded_by_hand(text):
+    try:
+        value = json.loads(text)
+    except ValueError:
+        value = None
+    if not isinstance(value, dict):
+        return "not_object", *[None] * 8
+    *texts, progress = [value.get(name) for name in schemas.WIRE_EVENT.names]
+    is_int32 = type(progress) is int and -(2**31) <= progress < 2**31
+    if all(isinstance(field, str) for field in texts) and (progress is None or is_int32):
+        # Half a surrogate pair has no UTF-8 form and becomes a question mark.
+        return "ok", *(field.encode(errors="replace").decode() for field in texts), progress
+    return "bad_field", *[None] * 8
+
+
+def test_randomly_damaged_messages_decode_as_by_a_plain_parser(spark):
+    chance, numbers = random.Random(1), [0, -7, 999_999_999, 2**31 - 1, None]
+    texts = [
+        damaged(wire_text(user_id=chance.choice(ODD_IDS), progress_seconds=chance.choice(numbers)), chance)
+        for _ in range(5_000)
+    ]
+    decoded = messages.decode(frame(spark, list(enumerate(texts)), "number int, message_value string"))
+    assert rows_of(decoded.drop("message_value")) == [(n, *_decoded_by_hand(text)) for n, text in enumerate(texts)]
+
+
 def test_one_bad_element_rejects_its_whole_request(spark):
     bodies = [json.dumps([element(), element(device_type="WATCH")]), "[]", "{", json.dumps([element()] * 2)]
     judged = judge(spark, bodies)
