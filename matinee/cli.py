@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from matinee import schemas
 from matinee.functions.times import format_iso_time
-from matinee.jobs import aggregation, end_to_end, exports, loading, publishing
+from matinee.jobs import aggregation, end_to_end, exports, loading, publishing, repair
 from matinee.jobs.aggregation import REFRESH_INTERVAL_SECONDS, RunSummary
 from matinee.operators import lookups, messages
 from matinee.plans.catalogue import named_queries
@@ -97,6 +97,10 @@ class Commands:
         for run in islice(runs, 1 if options.once else None):
             _report(run)
 
+    def repair(self) -> None:
+        """Rebuild the rollups and metrics of the dates on which they disagree with the event store."""
+        _report(repair.repair(self._warehouse, self._options.dates))
+
     def upsert(self) -> None:
         """Apply pending metric writes to the serving table."""
         aggregation.apply_writes(self._input(schemas.METRIC_WRITE), self._warehouse.metrics.write)
@@ -226,6 +230,8 @@ def _parser() -> ArgumentParser:
     refresh = command(Commands.refresh, _warehouse_options, _timer_options)
     refresh.add_argument("--since", type=date.fromisoformat, default=date.min, help="where the first run begins")
     refresh.set_defaults(every=REFRESH_INTERVAL_SECONDS)
+    repair_dates = command(Commands.repair, _warehouse_options)
+    repair_dates.add_argument("--dates", nargs="+", type=date.fromisoformat, help="the dates to check (default: all)")
     command(Commands.upsert, _warehouse_options).add_argument("input", help="file or folder to read")
 
     export_metrics = command(Commands.export_metrics, _warehouse_options)

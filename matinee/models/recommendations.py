@@ -9,7 +9,7 @@ from matinee.models.affinity import affinities
 from matinee.operators import calendar
 from matinee.operators.movies import audiences
 from matinee.operators.ranking import top_per_group
-from matinee.operators.skew import salted_join
+from matinee.operators.skew import HotKeys, salted_join
 from matinee.operators.timelines import numbered_in_order
 from matinee.runtime import materialize
 
@@ -30,6 +30,7 @@ def recommend_movies(events: DataFrame, cutoff: date, size: int = 10) -> DataFra
         .selectExpr("user_id", "other_movie_id AS movie_id", "affinity")
         .unionByName(_popular_candidates(watched, size), allowMissingColumns=True)
         .unionByName(watched.withColumn("seen", F.lit(True)), allowMissingColumns=True)
+        .transform(HotKeys(watched, ["user_id"]).gather)
         .groupBy("user_id", "movie_id")
         .agg(F.sum("affinity").alias("taste"), F.min("rank").alias("rank"), F.count("seen").alias("seen"))
         .where("seen = 0")

@@ -101,6 +101,7 @@ def retention_matrix(events: DataFrame) -> DataFrame:
     """
     width = activity.block_days(0)
     masks = activity.day_masks(events.where(is_type(STARTED)), 0, started=F.lit(True))
+    # A user has one mask for every 63 days.
     own_and_later = (
         Window.partitionBy("user_id").orderBy("first_day").rowsBetween(Window.currentRow, Window.unboundedFollowing)
     )

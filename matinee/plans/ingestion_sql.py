@@ -56,6 +56,11 @@ ACCEPTED_ELEMENTS = f"""(
 SELECT *, CAST(received_at AS date) AS event_date
 FROM {ELEMENTS} QUALIFY bool_and(errors = '') OVER (PARTITION BY request_id))"""
 
+PUBLISHED_EVENTS_WITHOUT_IDS = f"""
+SELECT request_id, element_index, user_id AS message_key, user_id, movie_id, event_type,
+       strftime(received_at, '%Y-%m-%dT%H:%M:%S.%f+00:00') AS time_text, device_type, session_id, progress_seconds
+FROM {ACCEPTED_ELEMENTS}"""
+
 CHECKED_MESSAGES = f"""(
 WITH docs AS (
     SELECT *, CASE WHEN json_valid(message_value) THEN CAST(message_value AS json) END AS doc
@@ -107,6 +112,11 @@ QUALIFY row_number() OVER (
     PARTITION BY event_id
     ORDER BY event_time, user_id, movie_id, event_type, device_type, session_id, progress_seconds NULLS FIRST) = 1"""
 
+STORE_CONTENTS = """
+SELECT CAST(event_time AS date) AS event_date, count(*) AS row_count, count(DISTINCT event_id) AS event_ids,
+       CAST(coalesce(sum(progress_seconds), 0) AS bigint) AS progress_sum
+FROM movie_events GROUP BY event_date"""
+
 EVENTS_ON_DATE = f"SELECT {EVENT_COLUMNS} FROM movie_events WHERE CAST(event_time AS date) = DATE '2025-03-30'"
 
 EVENT_WITH_SMALLEST_ID = """

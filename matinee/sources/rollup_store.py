@@ -1,6 +1,7 @@
 """Stored rollups: tables of mergeable states, laid out by date."""
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.measures import summed
 from matinee.operators import calendar, retention, rollups
-from matinee.operators.metrics import Dates
+from matinee.operators.metrics import Dates, EventFacts
 from matinee.operators.retention import AUDIENCE_COUNTS, RETENTION_DAYS
 from matinee.operators.rollups import DAILY_ROLLUPS, EVENT_COUNTS, MOVIE_VIEWS, Rollup
 from matinee.operators.skew import maybe_matching
@@ -47,6 +48,12 @@ class RollupStore:
 
         together(self._spark, *(partial(add_to, rollup) for rollup in self._tables))
 
+    def rebuild(self, events: DataFrame, dates: Sequence[date]) -> None:
+        """Replace the states of ``dates`` with those of their ``events``."""
+        events = calendar.on_dates(events, dates)
+        writes = (partial(table.write, kind.partial(events), replacing=dates) for kind, table in self._tables.items())
+        together(self._spark, *writes)
+
     def compact(self) -> None:
         """Replace the partial states with one state per key. No answer changes."""
         together(self._spark, *(table.compact for table in self.tables))
@@ -94,10 +101,22 @@ class StoredFacts:
         """Take in a batch of events. One that failed midway must be run again before the next."""
         together(self._spark, lambda: self.rollups.add(events, batch), lambda: self._add_audience(events, batch))
 
+    def rebuild(self, events: DataFrame, dates: Sequence[date]) -> None:
+        """Make the facts of ``dates`` those of ``events``, whatever was stored for them."""
+        self.rollups.rebuild(events, dates)
+        days = _once_per_user_and_date(retention.user_days(calendar.on_dates(events, dates)))
+        self._user_days.write(days, replacing=dates)
+        undone = self.audience(dates).withColumns({name: -F.col(name) for name in AUDIENCE_COUNTS})
+        self._audience.write(undone.unionByName(EventFacts(events).audience(dates)), merged=False)
+
     def processed(self) -> DataFrame:
         """The number of events of each date."""
         return self.rollups.partials(EVENT_COUNTS).groupBy("event_date").agg(F.sum("event_count").alias("processed"))
 
+    def user_days(self, dates: Dates = None) -> DataFrame:
+        """Who was active on which date and whether they started a view, possibly more than once."""
+        return self._user_days.read_unmerged(dates)
+
     def totals(self, dates: Dates = None) -> DataFrame:
         return rollups.totals(partial(self.rollups.partials, dates=dates))
 
@@ -105,13 +124,13 @@ class StoredFacts:
         return self.rollups.merged(MOVIE_VIEWS, dates).select("event_date", "movie_id", "views")
 
     def audience(self, dates: Dates = None) -> DataFrame:
-        counts = self._audience.read()
+        counts = self._audience.read().where("dau > 0")
         return counts if dates is None else counts.where(calendar.is_one_of("event_date", dates))
 
     def _add_audience(self, events: DataFrame, batch: Batch) -> None:
         with cached(_once_per_user_and_date(retention.user_days(events))) as days:
             offsets = (0, *RETENTION_DAYS, *(-offset for offset in RETENTION_DAYS))
-            nearby = self._user_days.read_unmerged(calendar.shifted(calendar.dates_of(days), offsets))
+            nearby = self.user_days(calendar.shifted(calendar.dates_of(days), offsets))
             # The gains go first: once its user days are stored, a batch has nothing new to add.
             self._audience.write(retention.audience_gains(days, maybe_matching(nearby, days, ["user_id"])), batch)
             self._user_days.write(days, batch)

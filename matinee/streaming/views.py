@@ -181,9 +181,9 @@ class UserVisits(LiveView):
             earliest = fragments.agg(utc_date(reach).cast("string")).first()[0]
             if earliest is None:
                 return
-            in_reach = self._visits.read(day for day in self._visits.partitions() if day >= earliest)
-            stored = maybe_matching(in_reach.drop("end_date"), fragments, ["user_id"])
-            changes = visits.absorb(stored, fragments)
+            in_reach = [day for day in self._visits.partitions() if day >= earliest]
+            stored = self._visits.read(in_reach, lambda rows: maybe_matching(rows, fragments, ["user_id"]))
+            changes = visits.absorb(stored.drop("end_date"), fragments)
             self._visits.write(changes.withColumn("end_date", utc_date("last_time")), batch)
 
 

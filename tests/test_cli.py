@@ -44,6 +44,7 @@ def test_loading_aggregating_exporting_and_compacting(matinee, spark, odd_dir, w
     assert json.loads(matinee("backfill", "2025-03-08", "2025-03-09"))["dates"] == expected[1:3]
     assert json.loads(matinee("refresh", "--once"))["dates"] == expected
     assert json.loads(matinee("refresh", "--once"))["dates"] == []
+    assert json.loads(matinee("repair"))["dates"] == []
 
     database = MetricsDatabase.in_process(spark)
     matinee("export-metrics", database.url)

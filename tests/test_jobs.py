@@ -9,13 +9,14 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from matinee import schemas
-from matinee.jobs import aggregation, end_to_end, loading, publishing
+from matinee.jobs import aggregation, end_to_end, loading, publishing, repair
 from matinee.operators import lookups
 from matinee.operators.metrics import EventFacts
 from matinee.plans import ingestion, ingestion_sql, serving_sql, streams_sql
 from matinee.sources import inputs
 from matinee.sources.table import Batch
 from matinee.sources.warehouse import Warehouse
+from tests import golden
 from tests.support import assert_same, at, element, event, event_frame, failing_write, frame, plan_of, rows_of, run_sql
 
 BATCH = Batch("test")
@@ -55,12 +56,7 @@ def test_the_log_keeps_each_user_in_one_partition_in_order_of_sending(slicing_sp
 
 def test_the_published_log_holds_the_accepted_elements(spark, odd_dir):
     published = ingestion.publish_requests(spark, odd_dir).toArrow()
-    sql = f"""
-        SELECT request_id, element_index, user_id AS message_key, user_id, movie_id, event_type,
-               strftime(received_at, '%Y-%m-%dT%H:%M:%S.%f+00:00') AS time_text,
-               device_type, session_id, progress_seconds
-        FROM {ingestion_sql.ACCEPTED_ELEMENTS}"""
-    assert_same(published.drop_columns("event_id"), run_sql(sql, odd_dir))
+    assert_same(published.drop_columns("event_id"), run_sql(ingestion_sql.PUBLISHED_EVENTS_WITHOUT_IDS, odd_dir))
     assert len(published["event_id"].unique()) == published.num_rows
 
 
@@ -114,11 +110,8 @@ def test_the_store_is_sorted_by_user_and_time_and_pruned_by_date(spark, odd_dir,
 
 def test_compacting_daily_appends_keeps_every_row(spark, odd_dir):
     summary = ingestion.event_store_compaction(spark, odd_dir).toArrow()
-    sql = """
-        SELECT CAST(event_time AS date) AS event_date, count(*) AS row_count, count(DISTINCT event_id) AS event_ids,
-               CAST(coalesce(sum(progress_seconds), 0) AS bigint) AS progress_sum, CAST(1 AS bigint) AS file_count
-        FROM movie_events GROUP BY event_date"""
-    assert_same(summary, run_sql(sql, odd_dir))
+    assert_same(summary.drop_columns("file_count"), run_sql(ingestion_sql.STORE_CONTENTS, odd_dir))
+    assert summary["file_count"].unique().to_pylist() == [1]
 
 
 def test_a_preview_is_ten_stored_rows(spark, odd_dir):
@@ -167,6 +160,19 @@ def test_the_refresh_writes_only_what_new_rows_affect(spark, warehouse):
     assert refresh() == ([], {})
 
 
+def test_repair_rebuilds_the_dates_that_an_abandoned_batch_left_wrong(spark, warehouse):
+    loading.ingest(frame(spark, golden.messages(*range(1, 15)), schemas.MESSAGE), warehouse, BATCH)
+    loading.roll_up(warehouse, BATCH)
+    aggregation.recompute(warehouse.facts, warehouse.metrics.write)
+    loading.ingest(frame(spark, golden.messages(15, 16, 17), schemas.MESSAGE), warehouse, Batch("abandoned"))
+    with failing_write("/audience"):
+        loading.roll_up(warehouse, Batch("abandoned"))
+
+    assert list(repair.repair(warehouse).processed) == [date(2024, 3, 1), date(2024, 3, 8)]
+    assert rows_of(warehouse.dashboard()) == [row for row in golden.METRICS if row[1]]
+    assert repair.disagreeing_dates(warehouse.events.read(), warehouse.facts) == []
+
+
 def test_the_timer_waits_out_its_interval(spark, warehouse, monkeypatch):
     waits = []
     monkeypatch.setattr(aggregation, "sleep", waits.append)
