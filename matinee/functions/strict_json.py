@@ -1,7 +1,8 @@
-"""Strict JSON on top of Spark's variant type.
+"""Strict JSON without leaving the JVM.
 
-``from_json`` turns the number 1 into the text "1" and stops reading after the first value. A variant keeps
-each value's JSON type, so validation can tell them apart without leaving the JVM.
+``from_json`` is fast but lenient: it turns the number 1 into the text "1" and stops reading after the first
+value. So it gets only the texts that a pattern shows to be plain, which is nearly all traffic. The others are
+parsed as variants, which keep each value's JSON type but take several times as long.
 """
 
 import uuid
@@ -9,14 +10,40 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 # Spark's parser ignores whatever follows the first value. A text is therefore parsed as the first of two
 # array members: the second is reached only if the text was exactly one value, and no sender can guess it.
 _END_MARK = uuid.uuid4().hex
 
+# Parts of JSON. Every repetition is possessive, so matching takes linear time and constant stack.
+_SPACE = r"[ \t\r\n]*+"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_SHORT_INTEGER = r"(?:0|-?[1-9]\d{0,8}+)"
 
-def with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add ``name``: column ``text`` as a variant, or null unless it is exactly one JSON value.
+
+def _enclosed(opening: str, item: str, closing: str) -> str:
+    return f"{opening}{_SPACE}{item}(?:{_SPACE},{_SPACE}{item})*+{_SPACE}{closing}"
+
+
+def parse_plain(text: Column, schema: StructType | ArrayType) -> Column:
+    """``text`` under a ``schema`` of strings and integers if it is plain; otherwise null, which is no verdict.
+
+    An object is plain if its integer fields hold null or up to nine digits and all other members hold strings.
+    An array schema takes one such object or an array of them.
+    """
+    record = schema.elementType if isinstance(schema, ArrayType) else schema
+    integers = "|".join(field.name for field in record if field.dataType == IntegerType())
+    colon = f"{_SPACE}:{_SPACE}"
+    member = rf'"(?:(?!(?:{integers})")\w++"{colon}{_STRING}|(?:{integers})"{colon}(?:null|{_SHORT_INTEGER}))'
+    value = _enclosed(r"\{", member, r"\}")
+    if isinstance(schema, ArrayType):
+        value += "|" + _enclosed(r"\[", value, r"\]")
+    return F.from_json(F.when(text.rlike(rf"\A{_SPACE}(?:{value}){_SPACE}\z"), text), schema)
+
+
+def with_parsed(rows: DataFrame, text: Column | str, name: str) -> DataFrame:
+    """Add ``name``: ``text`` as a variant, or null unless it is exactly one JSON value.
 
     Of repeated member names the last counts. Spark offers that only as a session setting, which this
     function turns on.

@@ -4,8 +4,12 @@ A body is one JSON element or an array of them. It is judged inside its own row,
 an element nor the verdict on a whole batch needs a shuffle.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from matinee.functions import strict_json
 from matinee.functions.times import format_iso_time
@@ -20,10 +24,32 @@ def with_elements(requests: DataFrame) -> DataFrame:
 
     The array is null if the body is not JSON.
     """
-    body = F.col("_json")
+    plain, body = F.col("_plain"), F.col("_json")
+    is_faultless = F.forall(plain, lambda fields: F.coalesce(reduce(and_, _text_rules(fields).values()), F.lit(False)))
+    faultless = F.transform(plain, lambda fields: _element(fields, F.lit(""), F.lit(None).cast("string")))
     values = F.when(body.isNotNull(), F.coalesce(strict_json.items(body), F.array(body)))
-    elements = F.transform(F.transform(values, _with_members), _checked)
-    return strict_json.with_parsed(requests, "body", "_json").withColumn("elements", elements).drop("_json")
+    return (
+        requests.withColumn("_plain", strict_json.parse_plain(F.col("body"), ArrayType(REQUEST_FIELDS)))
+        .withColumn("_plain", F.when(is_faultless, plain))
+        .transform(strict_json.with_parsed, F.when(plain.isNull(), F.col("body")), "_json")
+        .withColumn("elements", F.coalesce(faultless, F.transform(F.transform(values, _with_members), _checked)))
+        .drop("_plain", "_json")
+    )
+
+
+def _element(fields: Column, errors: Column, text: Column) -> Column:
+    return F.struct(fields.alias("fields"), errors.alias("errors"), text.alias("element_text"))
+
+
+def _text_rules(fields: Column) -> dict[str, Column]:
+    """What each text field must satisfy. One that was no JSON string is null here."""
+    return {
+        "user_id": fields.user_id.isNotNull(),
+        "movie_id": fields.movie_id.isNotNull(),
+        "event_type": fields.event_type.isin(*EVENT_TYPES),
+        "device_type": fields.device_type.isin(*DEVICE_TYPES),
+        "session_id": fields.session_id.isNotNull(),
+    }
 
 
 def _with_members(value: Column) -> Column:
@@ -34,22 +60,13 @@ def _with_members(value: Column) -> Column:
 def _checked(element: Column) -> Column:
     found = element["found"]
     progress = strict_json.as_lenient_int(found.progress_seconds)
-    rules = {
-        "user_id": found.user_id.isNotNull(),
-        "movie_id": found.movie_id.isNotNull(),
-        "event_type": found.event_type.isin(*EVENT_TYPES),
-        "device_type": found.device_type.isin(*DEVICE_TYPES),
-        "session_id": found.session_id.isNotNull(),
-        "progress_seconds": strict_json.is_absent(found.progress_seconds) | progress.isNotNull(),
-    }
+    has_good_progress = strict_json.is_absent(found.progress_seconds) | progress.isNotNull()
+    rules = _text_rules(found) | {"progress_seconds": has_good_progress}
     broken = F.concat_ws(",", *(F.when(rule, None).otherwise(name) for name, rule in rules.items()))
 
     def verdict(errors: Column) -> Column:
-        return F.struct(
-            found.withField("progress_seconds", progress).alias("fields"),
-            errors.alias("errors"),
-            F.when(errors != "", F.to_json(element["value"])).alias("element_text"),
-        )
+        text = F.when(errors != "", F.to_json(element["value"]))
+        return _element(found.withField("progress_seconds", progress), errors, text)
 
     # Passing the errors through a one-member array evaluates the rules once.
     return F.transform(F.array(F.when(found.isNull(), NOT_AN_OBJECT).otherwise(broken)), verdict)[0]
