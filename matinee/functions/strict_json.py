@@ -1,8 +1,7 @@
 """Strict JSON without leaving the JVM.
 
-``from_json`` is fast but lenient: it turns the number 1 into the text "1" and stops reading after the first
-value. So it gets only the texts that a pattern shows to be plain, which is nearly all traffic. The others are
-parsed as variants, which keep each value's JSON type but take several times as long.
+``from_json`` turns the number 1 into the text "1" and stops reading after the first value, so it gets only
+texts that a pattern shows to be plain. A variant keeps each value's JSON type and can judge any text.
 """
 
 import uuid
@@ -26,20 +25,17 @@ def _enclosed(opening: str, item: str, closing: str) -> str:
     return f"{opening}{_SPACE}{item}(?:{_SPACE},{_SPACE}{item})*+{_SPACE}{closing}"
 
 
-def parse_plain(text: Column, schema: StructType | ArrayType) -> Column:
-    """``text`` under a ``schema`` of strings and integers if it is plain; otherwise null, which is no verdict.
+def plain_objects(text: Column, schema: StructType) -> Column:
+    """One plain object or an array of them, read as an array of ``schema``; null for any other text.
 
     An object is plain if its integer fields hold null or up to nine digits and all other members hold strings.
-    An array schema takes one such object or an array of them.
     """
-    record = schema.elementType if isinstance(schema, ArrayType) else schema
-    integers = "|".join(field.name for field in record if field.dataType == IntegerType())
+    integers = "|".join(field.name for field in schema if field.dataType == IntegerType())
     colon = f"{_SPACE}:{_SPACE}"
     member = rf'"(?:(?!(?:{integers})")\w++"{colon}{_STRING}|(?:{integers})"{colon}(?:null|{_SHORT_INTEGER}))'
-    value = _enclosed(r"\{", member, r"\}")
-    if isinstance(schema, ArrayType):
-        value += "|" + _enclosed(r"\[", value, r"\]")
-    return F.from_json(F.when(text.rlike(rf"\A{_SPACE}(?:{value}){_SPACE}\z"), text), schema)
+    one = _enclosed(r"\{", member, r"\}")
+    several = _enclosed(r"\[", one, r"\]")
+    return F.from_json(F.when(text.rlike(rf"\A{_SPACE}(?:{one}|{several}){_SPACE}\z"), text), ArrayType(schema))
 
 
 def with_parsed(rows: DataFrame, text: Column | str, name: str) -> DataFrame:

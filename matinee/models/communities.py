@@ -1,83 +1,151 @@
-"""Shelves: communities in the graph of movies with shared viewers."""
+"""Shelves: communities in the graph of movies with shared viewers.
 
-from pyspark.sql import DataFrame
+A user with n movies ties every two of them with the weight 1 / (n - 1), so a shared account counts for no more
+than anyone else. All ties count, but none is ever listed: a movie's weight toward a shelf is the sum of its
+viewers' weights on that shelf, which takes two aggregations of the viewing history.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.measures import ratio
-from matinee.models.affinity import PARTNERS_PER_MOVIE, affinities, summable
+from matinee.operators.graphs import groups_sharing
 from matinee.operators.movies import audiences
-from matinee.operators.skew import HotKeys, with_group_value
-from matinee.runtime import checkpoint, iteration_session, materialize
+from matinee.operators.ranking import top_overall
+from matinee.operators.skew import HotKeys, salted_join, with_group_value
+from matinee.runtime import checkpoint, iteration_session, materialize, together
 
+SHELVES = 32
 MAX_PASSES = 12
 
-# The search ends when no more than this share of the movies would rather be elsewhere.
+# Weights and leanings are counted in this many whole parts, so their sums do not depend on the order of rows.
+_PARTS = 2**20
+# A movie leans to each shelf by its gain there to this power, and keeps a share of its earlier leaning, so
+# that two neighbours do not swap shelves for ever.
+_SHARPNESS = 4
+_INERTIA = 0.25
+# The search ends when no more than this share of the movies changes shelves.
 _SETTLED_SHARE = 0.01
-# One movie in this many sits out each pass, so that two neighbours do not swap shelves for ever.
-_REST_EVERY = 5
 
 
-def movie_communities(events: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
+def movie_communities(events: DataFrame, shelves: int = SHELVES, max_passes: int = MAX_PASSES) -> DataFrame:
     """Every started movie with its shelf, which is named after its most watched movie.
 
-    Movies move to the neighbouring shelf that raises modularity most, as in the first phase of the Louvain
-    method (Blondel et al., 2008). ``cohesion`` is the share of a movie's ties that stay on its shelf.
+    ``cohesion`` is the share of a movie's ties that stay on its shelf. Each part of the graph that none of
+    the ``shelves`` reaches becomes a further shelf.
     """
     watched = materialize(audiences(events))
-    movies = watched.groupBy("movie_id").agg(F.count("*").alias("viewers"))
-    session = iteration_session(events.sparkSession, movies.count() * 2 * PARTNERS_PER_MOVIE)
-    ties = materialize(_ties(watched, movies), session)
-    hubs = HotKeys(ties, ["neighbour"])
-    all_weight = ties.agg(F.sum("weight")).first()[0] or 1.0
-    ties = checkpoint(with_group_value(ties, "movie_id", "degree", F.sum, F.col("weight"), "neighbour"))
-
-    # Each movie begins on the shelf of its strongest tie.
-    strongest = F.max(F.struct("weight", "neighbour"))["neighbour"]
-    shelved = ties.groupBy("movie_id", "degree").agg(strongest.alias("shelf"))
-    for number in range(max_passes):
-        shelved = materialize(_move(ties, hubs, shelved, all_weight, number))
-        if (shelved.agg(F.avg(F.col("restless").cast("int"))).first()[0] or 0) <= _SETTLED_SHARE:
-            break
+    shelved = shelve(watched, shelves, max_passes)
+    unreached = shelved.where("shelf IS NULL AND degree > 0").select("movie_id")
+    island = F.col("movie_id")
+    if not unreached.isEmpty():
+        islands = groups_sharing(materialize(salted_join(watched, unreached, ["movie_id"])), "movie_id", "user_id")
+        shelved, island = shelved.join(islands, "movie_id", "left"), F.coalesce("group_id", island)
 
-    members = movies.join(shelved.selectExpr("movie_id", "old_shelf", "cohesion"), "movie_id")
-    shelves = members.groupBy("old_shelf").agg(
-        F.min(F.struct(-F.col("viewers"), "movie_id"))["movie_id"].alias("community_id"),
-        F.count("*").alias("community_size"),
+    members = shelved.withColumn("home", F.struct("shelf", F.when(F.isnull("shelf"), island)))
+    members = with_group_value(members, "home", "community_size", F.sum, F.lit(1), "movie_id")
+    fame = F.struct(-F.col("viewers"), "movie_id")
+    return with_group_value(members, "home", "leader", F.min, fame, "movie_id").select(
+        "movie_id", F.col("leader.movie_id").alias("community_id"), "community_size", "viewers", "cohesion"
     )
-    named = HotKeys(shelved, ["old_shelf"]).join(members, shelves)
-    return named.select("movie_id", "community_id", "community_size", "viewers", "cohesion")
 
 
-def _ties(watched: DataFrame, movies: DataFrame) -> DataFrame:
-    """Weighted ties in both directions, and a weightless one from each movie to itself."""
-    return (
-        affinities(watched)
-        .join(movies, "movie_id")
-        .withColumn("weight", summable(F.col("affinity") * F.sqrt("viewers")))
-        .selectExpr("stack(2, movie_id, other_movie_id, other_movie_id, movie_id) AS (movie_id, neighbour)", "weight")
-        .union(movies.selectExpr("movie_id", "movie_id", "0D"))
-    )
+def shelve(watched: DataFrame, shelves: int = SHELVES, max_passes: int = MAX_PASSES) -> DataFrame:
+    """Each movie's ``viewers``, the weight of its ties as ``degree``, its ``shelf`` and its ``cohesion`` there.
+
+    ``watched`` is a stored table with one row per ``user_id`` and ``movie_id``. The best connected movies
+    open one shelf each. In every pass a movie leans further to the shelves on which it would raise modularity,
+    so spare shelves die out. ``shelf`` is null for a movie that no shelf has reached.
+    """
+    graph = _Graph(watched, shelves)
+    movies = checkpoint(graph.seeded_movies())
+    for _ in range(max_passes):
+        volumes, all_volume, restless_share = movies.agg(
+            graph.per_shelf(f"sum(CAST(degree * (leaning[{{}}] / {_PARTS}) AS long))"),
+            F.sum("degree"),
+            F.avg(F.col("restless").cast("int")),
+        ).first()
+        if not all_volume or restless_share <= _SETTLED_SHARE:
+            break
+        movies = checkpoint(_lean(graph.with_pulls(movies), volumes, all_volume))
 
+    settled = graph.with_pulls(movies.withColumn("leaning", graph.wholly_on_shelf()))
+    at_home = F.coalesce(F.get("pulls", "shelf") - F.col("echo"), "degree")
+    return settled.select("movie_id", "viewers", "degree", "shelf", ratio(at_home, "degree").alias("cohesion"))
 
-def _move(ties: DataFrame, hubs: HotKeys, shelved: DataFrame, all_weight: float, number: int) -> DataFrame:
-    """One pass: each movie's next ``shelf``, and its ``cohesion`` on the ``old_shelf``."""
-    with_volume = with_group_value(shelved, "shelf", "volume", F.sum, F.col("degree"), "movie_id")
-    neighbours = with_volume.selectExpr("movie_id AS neighbour", "shelf", "volume")
 
-    is_own, degree = F.col("is_own"), F.col("degree")
-    by_chance = degree * (F.col("volume") - F.when(is_own, degree).otherwise(0)) / all_weight
-    best = F.max(F.struct(F.col("weight") - by_chance, is_own, "shelf"))["shelf"]
-    rests = F.pmod(F.xxhash64("movie_id", F.lit(number)), F.lit(_REST_EVERY)) == 0
-    return (
-        hubs.join(ties, neighbours)
-        .groupBy("movie_id", "degree", "shelf", "volume")
-        .agg(F.sum("weight").alias("weight"), F.bool_or(F.col("movie_id") == F.col("neighbour")).alias("is_own"))
-        .groupBy("movie_id", "degree")
-        .agg(
-            best.alias("best_shelf"),
-            F.max(F.when(is_own, F.col("shelf"))).alias("old_shelf"),
-            ratio(F.max(F.when(is_own, F.col("weight"))), degree).alias("cohesion"),
+class _Graph:
+    """The ties between movies, held as each user's movies and the weight with which the user ties them."""
+
+    def __init__(self, watched: DataFrame, shelves: int):
+        spark, self._shelves = watched.sparkSession, shelves
+        self._hot_users, self._hot_movies, size = together(
+            spark, lambda: HotKeys(watched, ["user_id"]), lambda: HotKeys(watched, ["movie_id"]), watched.count
         )
-        .withColumn("shelf", F.when(rests, F.col("old_shelf")).otherwise(F.col("best_shelf")))
-        .withColumn("restless", F.col("best_shelf") != F.col("old_shelf"))
+        others = F.count("*") - 1
+        weight = F.zeroifnull(F.ceil(F.try_divide(F.lit(_PARTS), others)))
+        users = watched.groupBy("user_id").agg(weight.alias("weight"), (weight * others).alias("degree"))
+        self._views = materialize(self._hot_users.join(watched, users), iteration_session(spark, size))
+
+    def per_shelf(self, template: str) -> Column:
+        """An array with an SQL expression for each shelf, whose number fills the braces."""
+        return F.expr(f"array({', '.join(map(template.format, range(self._shelves)))})")
+
+    def wholly_on_shelf(self) -> Column:
+        """The leaning of a movie that has made up its mind."""
+        return self.per_shelf(f"if(shelf = {{}}, {_PARTS}L, 0L)")
+
+    def seeded_movies(self) -> DataFrame:
+        """All movies, the best connected on a shelf each. ``echo`` is the weight of a movie's tie to itself."""
+        movies = self._views.groupBy("movie_id").agg(
+            F.count("*").alias("viewers"), F.sum("degree").alias("degree"), F.sum("weight").alias("echo")
+        )
+        # One row per shelf.
+        seeds = F.broadcast(top_overall(movies.where("degree > 0"), "degree", "movie_id", self._shelves).drop("degree"))
+        return (
+            movies.join(seeds, "movie_id", "left")
+            .selectExpr(*movies.columns, "place - 1 AS shelf", "true AS restless")
+            .withColumn("leaning", self.wholly_on_shelf())
+        )
+
+    def with_pulls(self, movies: DataFrame) -> DataFrame:
+        """Add ``pulls``: the weight of each movie's ties, its echo included, toward each shelf."""
+        tastes = (
+            self._hot_movies.join(self._views.drop("degree"), movies.select("movie_id", "leaning"))
+            .groupBy("user_id")
+            .agg(self.per_shelf(f"sum(weight * leaning[{{}}]) div {_PARTS}").alias("taste"))
+        )
+        pulls = (
+            self._hot_users.join(self._views.select("user_id", "movie_id"), tastes)
+            .groupBy("movie_id")
+            .agg(self.per_shelf("sum(taste[{}])").alias("pulls"))
+        )
+        return movies.join(pulls, "movie_id", "left")
+
+
+def _lean(movies: DataFrame, volumes: list[int], all_volume: int) -> DataFrame:
+    """One pass. A movie's gain on a shelf is its pull there, less what the shelf's volume alone would explain."""
+    degree, leaning, gains, appeals = map(F.col, ("degree", "leaning", "gains", "appeals"))
+    volume_of = F.expr(f"array({', '.join(f'{volume}D' for volume in volumes)})")
+
+    def gain(pull: Column, shelf: Column) -> Column:
+        own_share = leaning[shelf] / _PARTS
+        by_chance = degree * (volume_of[shelf] - degree * own_share) / all_volume
+        return F.when(pull > 0, pull - F.col("echo") * own_share - by_chance)
+
+    def next_leaning(all_appeal: Column) -> Column:
+        free = ratio(F.lit((1 - _INERTIA) * _PARTS), all_appeal)
+        return F.zip_with(leaning, appeals, lambda earlier, appeal: F.floor(_INERTIA * earlier + free * appeal))
+
+    best = (F.array_position(gains, F.array_max(gains)) - 1).cast("int")
+    changes = {
+        "shelf": best,
+        "restless": ~best.eqNullSafe(F.col("shelf")),
+        "leaning": F.aggregate(appeals, F.lit(0.0), lambda so_far, appeal: so_far + appeal, next_leaning),
+    }
+    return (
+        movies.withColumn("gains", F.transform("pulls", gain))
+        .withColumn("appeals", F.expr(f"transform(gains, gain -> pow(greatest(gain, 0), {_SHARPNESS}))"))
+        .withColumns(changes)
+        .drop("pulls", "gains", "appeals")
     )

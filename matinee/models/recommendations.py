@@ -1,48 +1,70 @@
-"""Item-to-item collaborative filtering."""
+"""Recommendations from each viewer's taste for the shelves of the catalogue."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.models.affinity import affinities
+from matinee.functions.measures import ratio
+from matinee.models.communities import shelve
 from matinee.operators import calendar
 from matinee.operators.movies import audiences
 from matinee.operators.ranking import top_per_group
-from matinee.operators.skew import HotKeys, salted_join
-from matinee.operators.timelines import numbered_in_order
-from matinee.runtime import materialize
+from matinee.operators.skew import HotKeys, salted_join, spread_join
+from matinee.operators.timelines import Timelines
+from matinee.runtime import materialize, parallelism
 
-# The most watched movie gets this score for everyone; it is less than any real affinity.
-_POPULARITY_BONUS = 2.0**-25
+# Everyone's taste starts from this many movies of the average viewer.
+PRIOR_MOVIES = 5
+# Tastes need only rough shelves, and most movies have found theirs after this many passes.
+SHELVING_PASSES = 3
+
+# The number under which the whole catalogue is listed beside the shelves.
+_CATALOGUE = -1
 
 
 def recommend_movies(events: DataFrame, cutoff: date, size: int = 10) -> DataFrame:
     """For everyone with a start before ``cutoff``, the best ``size`` movies that they had not started.
 
-    Each movie that a user has started passes its affinities on to its partners. Popular movies fill up the
-    list of a user whose history yields too few.
+    A viewer picks a shelf as often as before and on it a movie by its share of the shelf's audience, or else
+    any movie by its share of the whole audience. ``score`` is in proportion to the chance of that pick.
+
+    No unseen movie is passed over. Scores fall along a shelf's chart, so the best ones of a viewer with n
+    movies from it are among its first n + ``size``, and the same holds for the chart of the whole catalogue.
     """
     watched = materialize(audiences(events.where(F.col("event_time") < calendar.midnight(cutoff))))
-    partners = affinities(watched)
+    charts = materialize(_charts(shelve(watched, max_passes=SHELVING_PASSES)), events.sparkSession)
+    tastes = salted_join(watched, charts.select("movie_id", "chart"), ["movie_id"]).groupBy("user_id", "chart").count()
+
+    wanted = tastes.withColumn("rank", F.expr(f"explode(sequence(1L, count + {size}))"))
+    # Everyone wants the head of a chart, but at most one in r of these rows has rank r.
+    tasks, rank = parallelism(events.sparkSession), F.col("rank")
+    offers = spread_join(wanted, charts, ["chart", "rank"], rank < tasks, ways=F.ceil(tasks / rank))
+    score = F.col("count") * F.col("shelf_share") + PRIOR_MOVIES * F.col("overall_share")
     candidates = (
-        salted_join(watched, partners, ["movie_id"])
-        .selectExpr("user_id", "other_movie_id AS movie_id", "affinity")
-        .unionByName(_popular_candidates(watched, size), allowMissingColumns=True)
+        offers.select("user_id", "movie_id", score.alias("score"))
         .unionByName(watched.withColumn("seen", F.lit(True)), allowMissingColumns=True)
         .transform(HotKeys(watched, ["user_id"]).gather)
         .groupBy("user_id", "movie_id")
-        .agg(F.sum("affinity").alias("taste"), F.min("rank").alias("rank"), F.count("seen").alias("seen"))
+        .agg(F.max("score").alias("score"), F.count("seen").alias("seen"))
         .where("seen = 0")
-        .withColumn("score", F.zeroifnull("taste") + F.zeroifnull(_POPULARITY_BONUS / F.col("rank")))
     )
     best = top_per_group(candidates, ["user_id"], [F.desc("score"), "movie_id"], size)
     return best.select("user_id", "place", "movie_id", "score")
 
 
-def _popular_candidates(watched: DataFrame, size: int) -> DataFrame:
-    """For a user with n movies, the n + ``size`` most watched ones, of which ``size`` must be unseen."""
-    popularity = watched.groupBy("movie_id").agg((-F.count("*")).alias("obscurity"))
-    ranked = numbered_in_order(popularity, ["obscurity", "movie_id"], "rank").drop("obscurity")
-    wanted = watched.groupBy("user_id").count().selectExpr("user_id", f"explode(sequence(1L, count + {size})) AS rank")
-    return salted_join(wanted, ranked, ["rank"])
+def _charts(shelved: DataFrame) -> DataFrame:
+    """Each movie's ``rank`` and share by viewers, once on its shelf and once in the whole catalogue."""
+    entries = shelved.selectExpr(
+        f"explode(array_compact(array(shelf, {_CATALOGUE}))) AS chart", "-viewers AS obscurity", "movie_id", "viewers"
+    )
+    # One row per shelf.
+    shelves = F.broadcast(shelved.groupBy(F.col("shelf").alias("chart")).agg(F.sum("viewers").alias("audience")))
+    ranked = Timelines(entries, ["chart"], ["obscurity", "movie_id"]).numbered()
+    return ranked.join(shelves, "chart", "left").select(
+        "chart",
+        F.col("step").alias("rank"),
+        "movie_id",
+        ratio("viewers", "audience").alias("shelf_share"),
+        ratio("viewers", shelved.agg(F.sum("viewers")).scalar()).alias("overall_share"),
+    )

@@ -42,22 +42,17 @@ class _Grid:
 def top_partners(
     watched: DataFrame,
     size: int,
-    weighted: DataFrame | None = None,
     movies_per_stripe: int = MOVIES_PER_STRIPE,
     entries_per_tile: int = ENTRIES_PER_TILE,
 ) -> DataFrame:
     """For each ``movie_id`` the first ``size`` values of ``other_movie_id`` by ``score``, with their ``place``.
 
     ``watched`` is a stored table with one row per ``user_id`` and ``movie_id``. A score is the number of users
-    of both movies. If ``weighted`` gives the same rows a positive ``weight``, it is the other movie's weight
-    summed over those users. Ties go to the smaller id.
+    of both movies. Ties go to the smaller id.
     """
-    if weighted is None:
-        weighted = watched.withColumn("weight", F.lit(1.0))
     grid = _measure(watched, movies_per_stripe, entries_per_tile)
-    lists = weighted.groupBy("user_id", F.pmod(F.hash("movie_id"), F.lit(grid.stripes)).alias("stripe")).agg(
-        F.collect_list(F.struct("movie_id", "weight")).alias("entries")
-    )
+    stripe = F.pmod(F.hash("movie_id"), F.lit(grid.stripes))
+    lists = watched.groupBy("user_id", stripe.alias("stripe")).agg(F.collect_list("movie_id").alias("entries"))
     targets, keys = _targets(watched, grid), ["user_id", "stripe"]
     if grid.heavy_users:
         is_heavy = F.xxhash64("user_id").isin(grid.heavy_users)
@@ -69,7 +64,7 @@ def top_partners(
         addressed.drop("user_id")
         .repartition(parallelism(watched.sparkSession), "block", "stripe")
         .groupBy("block", "stripe")
-        .applyInArrow(_tile_scorer(size), "movie_id string, other_movie_id string, score double")
+        .applyInArrow(_tile_scorer(size), "movie_id string, other_movie_id string, score long")
     )
     if grid.has_split_movies:
         scores = scores.groupBy("movie_id", "other_movie_id").agg(F.sum("score").alias("score"))
@@ -117,12 +112,12 @@ def _tile_scorer(size: int) -> Callable[[pa.Table], pa.Table]:
     """The work on one tile, as a closure so that executors need no copy of this package."""
 
     def score_tile(tile: pa.Table) -> pa.Table:
-        listed, weights = pc.list_flatten(tile["entries"]).flatten()
+        listed = pc.list_flatten(tile["entries"])
         targets, parts = pc.list_flatten(tile["targets"]).flatten()
         # Codes follow the order of the ids, so the smaller code wins a tie.
         names = pa.chunked_array(listed.chunks + targets.chunks).unique().sort()
         codes, target_codes = pc.index_in(listed, names).to_numpy(), pc.index_in(targets, names).to_numpy()
-        weights, lengths = weights.to_numpy(), pc.list_value_length(tile["entries"]).to_numpy()
+        lengths = pc.list_value_length(tile["entries"]).to_numpy()
         ends = np.cumsum(lengths)
 
         by_movie = np.argsort(target_codes, kind="stable")
@@ -132,7 +127,7 @@ def _tile_scorer(size: int) -> Callable[[pa.Table], pa.Table]:
         for movie, users, is_whole in zip(movies, audiences, parts.to_numpy()[by_movie[firsts]] == 1, strict=True):
             gathered = np.cumsum(lengths[users])
             spots = np.arange(gathered[-1]) + np.repeat(ends[users] - gathered, lengths[users])
-            sums = np.bincount(codes[spots], weights[spots], minlength=len(names))
+            sums = np.bincount(codes[spots], minlength=len(names))
             sums[movie] = 0
             found = np.flatnonzero(sums > 0)
             if is_whole and len(found) > size:

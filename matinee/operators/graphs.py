@@ -69,17 +69,20 @@ def page_rank(graph: DataFrame, tolerance: float = 1e-9, edges_per_piece: int =
     mass, stranded, change = 1.0, dead_ends / count, 1.0
     with cached(edges.repartition("node", "piece")) as edges:
         while change > tolerance:
-            scores = scores.withColumn("score", F.col("score") / mass)
+            # Scores are counted in units of what every node gets anyway, so all steps run the same compiled code.
+            unit = (1 - DAMPING + DAMPING * stranded / mass) / count
+            scores = scores.withColumn("score", F.col("score") / (mass * unit))
             for _ in range(_STEPS_PER_CHECKPOINT):
-                scores = _rank_step(edges, scores, even_share=(1 - DAMPING + DAMPING * stranded / mass) / count)
+                scores = _rank_step(edges, scores)
             scores = checkpoint(scores)
-            mass, stranded, change = scores.selectExpr(
-                "sum(score)", "sum(if(out_weight = 0, score, 0))", "sum(abs(score - before)) + abs(sum(score) - 1)"
+            mass, stranded, moved = scores.selectExpr(
+                "sum(score)", "sum(if(out_weight = 0, score, 0))", "sum(abs(score - before))"
             ).first()
+            change = moved * unit + abs(mass * unit - 1)
     return nodes.drop("pieces").join(scores.select("node", (F.col("score") / mass).alias("score")), "node")
 
 
-def _rank_step(edges: DataFrame, scores: DataFrame, even_share: float) -> DataFrame:
+def _rank_step(edges: DataFrame, scores: DataFrame) -> DataFrame:
     copies = scores.selectExpr("node", "score", "explode(sequence(0L, pieces - 1)) AS piece")
     return (
         edges.join(copies.hint("shuffle_hash"), ["node", "piece"])
@@ -90,30 +93,31 @@ def _rank_step(edges: DataFrame, scores: DataFrame, even_share: float) -> DataFr
             F.expr("max(pieces) AS pieces"),
             F.expr("max(out_weight) AS out_weight"),
         )
-        .selectExpr("target AS node", f"score + {even_share!r}D AS score", "before", "pieces", "out_weight")
+        .selectExpr("target AS node", "score + 1 AS score", "before", "pieces", "out_weight")
     )
 
 
 def linked_accounts(events: DataFrame) -> DataFrame:
     """Every user with the smallest id and the size of the group that shared sessions tie them to."""
     members = materialize(events.select("session_id", "user_id").distinct())
-    shared = (
-        members.where("session_id != ''")
-        .groupBy("session_id")
-        .agg(F.min("user_id").alias("low"), F.count("*").alias("users"))
-        .where("users > 1")
-    )
-    links = salted_join(members, shared.drop("users"), ["session_id"]).selectExpr("user_id AS high", "low")
-    stars = connected_components(links.where("high > low"))
-    grouped = stars.union(stars.selectExpr("low AS high", "low").distinct()).withColumnRenamed("high", "user_id")
+    groups = groups_sharing(members.where("session_id != ''"), "user_id", "session_id")
     return (
         members.select("user_id")
         .distinct()
-        .join(with_group_value(grouped, "low", "group_size", F.sum, F.lit(1), "user_id"), "user_id", "left")
-        .selectExpr("user_id", "coalesce(low, user_id) AS group_id", "coalesce(group_size, 1) AS group_size")
+        .join(with_group_value(groups, "group_id", "group_size", F.sum, F.lit(1), "user_id"), "user_id", "left")
+        .selectExpr("user_id", "coalesce(group_id, user_id) AS group_id", "coalesce(group_size, 1) AS group_size")
     )
 
 
+def groups_sharing(pairs: DataFrame, member: str, shared: str) -> DataFrame:
+    """Each ``member`` that has a ``shared`` value in common with another, and the least one that a chain of
+    such values ties it to as ``group_id``. ``pairs`` is a stored table without repeats."""
+    hubs = pairs.groupBy(shared).agg(F.min(member).alias("low"), F.count("*").alias("members")).where("members > 1")
+    links = salted_join(pairs, hubs.drop("members"), [shared]).selectExpr(f"{member} AS high", "low")
+    stars = connected_components(links.where("high > low"))
+    return stars.union(stars.selectExpr("low AS high", "low").distinct()).toDF(member, "group_id")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Turn links from a ``high`` to a smaller ``low`` node into one from each node to its component's least.
 

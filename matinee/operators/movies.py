@@ -82,6 +82,6 @@ def co_viewed_movies(events: DataFrame, size: int = 10) -> DataFrame:
         "movie_id",
         "place",
         "other_movie_id",
-        "CAST(score AS long) AS shared_viewers",
+        "score AS shared_viewers",
         "score / (viewers + other_viewers - score) AS jaccard",
     )

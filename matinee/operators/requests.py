@@ -9,7 +9,6 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from matinee.functions import strict_json
 from matinee.functions.times import format_iso_time
@@ -22,14 +21,15 @@ NOT_AN_OBJECT = "element"
 def with_elements(requests: DataFrame) -> DataFrame:
     """Add ``elements``: for each element its typed fields, its ``errors`` and, if it has any, its text.
 
-    The array is null if the body is not JSON.
+    The array is null if the body is not JSON. Most bodies are plain and faultless, and skip the checks of each
+    field's JSON type.
     """
     plain, body = F.col("_plain"), F.col("_json")
     is_faultless = F.forall(plain, lambda fields: F.coalesce(reduce(and_, _text_rules(fields).values()), F.lit(False)))
     faultless = F.transform(plain, lambda fields: _element(fields, F.lit(""), F.lit(None).cast("string")))
     values = F.when(body.isNotNull(), F.coalesce(strict_json.items(body), F.array(body)))
     return (
-        requests.withColumn("_plain", strict_json.parse_plain(F.col("body"), ArrayType(REQUEST_FIELDS)))
+        requests.withColumn("_plain", strict_json.plain_objects(F.col("body"), REQUEST_FIELDS))
         .withColumn("_plain", F.when(is_faultless, plain))
         .transform(strict_json.with_parsed, F.when(plain.isNull(), F.col("body")), "_json")
         .withColumn("elements", F.coalesce(faultless, F.transform(F.transform(values, _with_members), _checked)))

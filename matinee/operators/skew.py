@@ -96,12 +96,12 @@ def _evenly_spaced(rows: DataFrame, keys: Sequence[str]) -> list[dict]:
 
 
 def spread_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], is_hot: Column, ways: int, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], is_hot: Column, ways: Column | int, how: str = "inner"
 ) -> DataFrame:
     """Join ``rows`` to ``lookup``, which has few rows for each key.
 
     The rows of a key that ``is_hot`` are spread over ``ways`` tasks, and its lookup rows are copied to each.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``ways`` may depend on the key. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     # A task that runs again must give a row the same salt, which float sums and collected lists would not.
     # The input partition is part of it so that identical rows are spread too.

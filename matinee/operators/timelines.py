@@ -118,12 +118,6 @@ def _combine_two(combine: Callable[[Column], Column], first: Column, second: Col
     return {F.min: F.least, F.max: F.greatest}[combine](first, second)
 
 
-def numbered_in_order(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Add ``name``, which counts all rows from 1 in ``order``, without passing them through one task."""
-    numbered = Timelines(rows.withColumn("_all", F.lit(0)), ["_all"], order).numbered()
-    return numbered.select(*rows.columns, F.col("step").alias(name))
-
-
 def with_next_match(
     probes: DataFrame, marks: DataFrame, keys: Sequence[str], within_seconds: int
 ) -> DataFrame:

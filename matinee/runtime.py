@@ -55,6 +55,8 @@ def iteration_session(spark: SparkSession, row_count: int) -> SparkSession:
     session.conf.set("spark.sql.shuffle.partitions", str(partitions))
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Equal stages of different passes then share their compiled code.
+    session.conf.set("spark.sql.codegen.useIdInClassName", "false")
     return session
 
 

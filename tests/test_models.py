@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from matinee.models import accounts, communities, embeddings, forecasting, predictions, recommendations
 from matinee.operators import calendar
+from matinee.operators.movies import audiences
 from matinee.plans import learning
 from matinee.plans.learning import CUTOFF
 from matinee.schemas import DEVICE_TYPES, EVENT_TYPES, FINISHED, PAUSED, STARTED
@@ -73,6 +74,19 @@ def test_recommendations_are_unseen_and_beat_popularity(spark, sample_dir, start
     assert hits >= 1.2 * baseline_hits
 
 
+def test_recommendations_are_the_best_of_all_unseen_movies(genre_events):
+    watched = audiences(genre_events)
+    movies = communities.shelve(watched, max_passes=recommendations.SHELVING_PASSES).toPandas().set_index("movie_id")
+    shelf_share = (movies.viewers / movies.groupby("shelf").viewers.transform("sum")).fillna(0)
+    prior = recommendations.PRIOR_MOVIES * (movies.viewers / movies.viewers.sum())
+    expected = []
+    for user, seen in watched.toPandas().groupby("user_id").movie_id:
+        taste = movies.shelf.map(movies.shelf[seen].value_counts()).fillna(0)
+        ranked = sorted((-score, movie) for movie, score in (taste * shelf_share + prior).drop(seen).items())
+        expected += [(user, place, movie, -score) for place, (score, movie) in enumerate(ranked[:3], 1)]
+    assert rows_of(recommendations.recommend_movies(genre_events, CUTOFF, size=3)) == expected
+
+
 def test_short_lists_are_filled_with_every_unseen_movie(slicing_spark):
     watched = {"all": "abcd", "most": "abc", "": "d"}
     events = [event(user, "2025-03-01", movie_id=movie) for user, movies in watched.items() for movie in movies]
@@ -220,6 +234,31 @@ def test_shelves_recover_the_genres(genre_events):
     ]
 
 
+def test_shelves_are_as_modular_as_a_movie_by_movie_search_of_all_ties(spark, sample_dir, starts):
+    found = learning.movie_communities(spark, sample_dir).toPandas().set_index("movie_id")
+    seen = pd.crosstab(starts.user_id, starts.movie_id).clip(upper=1)[found.index].to_numpy()
+    ties = (seen / np.maximum(seen.sum(axis=1, keepdims=True) - 1, 1)).T @ seen
+    np.fill_diagonal(ties, 0)
+    degrees, shelves = ties.sum(axis=1), found.community_id.to_numpy()
+    together = shelves[:, None] == shelves
+    assert list(found.cohesion * degrees) == pytest.approx((ties * together).sum(axis=1), rel=1e-3)
+
+    excess, searched = ties - np.outer(degrees, degrees) / ties.sum(), np.arange(len(ties))
+    for movie in np.tile(np.arange(len(ties)), 25):
+        gains = np.bincount(searched, excess[movie])
+        gains[searched[movie]] -= excess[movie, movie]
+        searched[movie] = gains.argmax()
+    assert excess[together].sum() >= 0.99 * excess[searched[:, None] == searched].sum() > 0
+
+
+def test_parts_of_the_graph_that_no_shelf_reaches_become_shelves(spark):
+    watched = {"1": "ab", "2": "ab", "3": "abc", "4": "wx", "5": "xy", "6": "pq", "7": "z"}
+    events = [event(user, "2025-03-01", movie_id=movie) for user, movies in watched.items() for movie in movies]
+    found = communities.movie_communities(event_frame(spark, events), shelves=1).toPandas()
+    shelves = found.groupby("community_id").movie_id.agg(set).to_dict()
+    assert shelves == {"a": set("abc"), "x": set("wxy"), "p": set("pq"), "z": set("z")}
+
+
 def test_embedded_neighbours_share_the_genre(genre_events):
     found = embeddings.movie_embeddings(genre_events).toPandas()
     assert found.groupby("movie_id").place.agg(sorted).tolist() == [list(range(1, 11))] * 61

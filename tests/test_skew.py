@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matinee.operators.ranking import medians
 from matinee.operators.skew import HotKeys, maybe_matching, salted_join, with_group_value
-from matinee.operators.timelines import Timelines, numbered_in_order
+from matinee.operators.timelines import Timelines
 from tests.support import frame, rows_of
 
 SCHEMA = "key string, time long, tag string"
@@ -84,7 +84,8 @@ def test_even_keys_are_left_alone(spark):
 
 
 def test_all_rows_can_be_numbered(slicing_spark):
-    numbered = numbered_in_order(slicing_spark.range(500).selectExpr("-id AS value"), ["value"], "number")
+    one_key = slicing_spark.range(500).selectExpr("0 AS key", "-id AS value")
+    numbered = Timelines(one_key, ["key"], ["value"]).numbered().select("value", "step")
     assert rows_of(numbered) == [(number - 500, number) for number in range(1, 501)]
 
 
