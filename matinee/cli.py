@@ -26,7 +26,7 @@ from matinee.sources.table import Batch
 from matinee.sources.warehouse import Warehouse
 from matinee.streaming import dedup, services
 from matinee.streaming.runner import DEFAULT_INTERVAL_SECONDS, UNTIL_CAUGHT_UP, Interval
-from matinee.streaming.views import LIVE_VIEWS
+from matinee.streaming.views import LIVE_VIEWS, LogHealth
 
 # The database login comes from the environment, so that it does not show in the list of processes.
 _LOGIN_VARIABLES = {"user": "MATINEE_DB_USER", "password": "MATINEE_DB_PASSWORD"}
@@ -67,6 +67,12 @@ class Commands:
         view.start(events.withColumnRenamed("appended_at", "ingested_at"), self._interval()).awaitTermination()
         self._deliver(view.read())
 
+    def health(self) -> None:
+        """Follow the log and count its faulty messages per hour; with --once, show the counts afterwards."""
+        view = LogHealth(self._warehouse)
+        view.start(self._log().stream(), self._interval()).awaitTermination()
+        self._deliver(view.read().orderBy("hour_start", ascending=False))
+
     def load(self) -> None:
         """Add events that were stored elsewhere to the event store and the rollups."""
         events = loading.stamped(inputs.with_event_date(self._input(schemas.EVENT)))
@@ -81,6 +87,11 @@ class Commands:
         store(queued, self._warehouse, self._batch())
         loading.roll_up(self._warehouse, self._batch())
 
+    def recover(self) -> None:
+        """Add the quarantined events whose time is readable after all to the event store and the rollups."""
+        loading.recover_times(self._warehouse, self._batch())
+        loading.roll_up(self._warehouse, self._batch())
+
     def aggregate(self) -> None:
         """Recompute the metrics of one date from the rollups."""
         _report(aggregation.aggregate_date(self._warehouse.facts, self._warehouse.metrics.write, self._options.date))
@@ -216,11 +227,13 @@ def _parser() -> ArgumentParser:
     command(Commands.consume_unique, _warehouse_options, _log_options, _timer_options)
     view = command(Commands.view, _warehouse_options, _log_options, _timer_options, _result_options)
     view.add_argument("name", choices=LIVE_VIEWS)
+    command(Commands.health, _warehouse_options, _log_options, _timer_options, _result_options)
 
     command(Commands.load, _warehouse_options, _batch_options)
     append = command(Commands.append, _warehouse_options, _batch_options)
     append.add_argument("--only-new", action="store_true", help="insert only ids that the store lacks")
     append.add_argument("--avro", action="store_true", help="the input is Avro instead of Parquet")
+    command(Commands.recover, _warehouse_options).add_argument("batch", help="name of this run; reuse it to resume")
 
     aggregate = command(Commands.aggregate, _warehouse_options)
     aggregate.add_argument("--date", type=date.fromisoformat, help="default: yesterday in UTC")

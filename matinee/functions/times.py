@@ -8,6 +8,9 @@ DAY = 86_400
 
 _ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d:\d\d)?\z"
 
+# Other ways in which players write a UTC time. Days come before months.
+_OTHER_PATTERNS = ("yyyy-MM-dd HH:mm[:ss]", "dd/MM/yyyy HH:mm[:ss]", "dd.MM.yyyy HH:mm[:ss]", "yyyyMMddHHmmss")
+
 # The epoch seconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59Z.
 _CALENDAR_RANGE = (-62_135_596_800, 253_402_300_799)
 
@@ -49,6 +52,14 @@ def parse_iso_time(text: Column) -> Column:
     return F.when(text.rlike(_ISO_TIME) & in_calendar, instant)
 
 
+def parse_other_time(text: Column) -> Column:
+    """The instant of a text in epoch seconds, epoch milliseconds or a common pattern; null for any other."""
+    number = text.try_cast("long")
+    seconds = F.when(text.rlike(r"\A\d{9,10}\z"), number).when(text.rlike(r"\A\d{13}\z"), F.floor(number / 1_000))
+    patterned = (F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{pattern}X")) for pattern in _OTHER_PATTERNS)
+    return F.coalesce(F.timestamp_seconds(seconds), *patterned)
+
+
 def format_iso_time(time: Column | str) -> Column:
     """An instant as UTC text with six fraction digits, like ``2025-03-03T09:05:00.000000+00:00``."""
     second = F.pmod(F.unix_seconds(time), F.lit(DAY))

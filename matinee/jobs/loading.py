@@ -5,9 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.functions.times import format_iso_time, parse_other_time
 from matinee.operators import messages
 from matinee.operators.skew import maybe_matching
-from matinee.runtime import cached, on_all_cores, together
+from matinee.runtime import cached, materialize, on_all_cores, together
+from matinee.schemas import QUEUED_EVENT
 from matinee.sources.table import Batch
 from matinee.sources.warehouse import Warehouse
 
@@ -66,6 +68,24 @@ def merge_queued(queued: DataFrame, warehouse: Warehouse, batch: Batch) -> DataF
     return warehouse.events.read_last_batch(batch.writer)
 
 
+def recover_times(warehouse: Warehouse, batch: Batch) -> DataFrame:
+    """Store the quarantined events whose time is readable although it is not ISO; returns the new rows.
+
+    Like ``merge_queued`` it inserts only ids that the store lacks, so it can run as often as is convenient.
+    """
+    has_bad_time = F.col("reason") == messages.BAD_TIME
+    from_log = messages.decode(warehouse.rejected_messages.read().where(has_bad_time))
+    from_queue = warehouse.rejected_events.read().where(has_bad_time)
+    readable = (
+        from_log.select(*QUEUED_EVENT.names)
+        .union(from_queue.select(*QUEUED_EVENT.names))
+        .withColumn("time", parse_other_time(F.col("time_text")))
+        .where("time IS NOT NULL")
+    )
+    respelled = readable.withColumn("time_text", format_iso_time("time")).drop("time")
+    return merge_queued(materialize(respelled), warehouse, batch)
+
+
 def _load_queued(
     queued: DataFrame, warehouse: Warehouse, batch: Batch, choose: Callable[[DataFrame], DataFrame]
 ) -> None:

@@ -19,19 +19,19 @@ def block_days(reach: int) -> int:
     return _MASK_BITS - reach
 
 
+def block_start(day: Column, reach: int) -> Column:
+    """The ``first_day`` of the mask that answers for ``day``; both count days since the epoch."""
+    return day - F.pmod(day, F.lit(block_days(reach)))
+
+
 def day_masks(user_days: DataFrame, reach: int, **flags: Column) -> DataFrame:
     """One row per ``user_id`` and block of dates, with one mask for each of ``flags``.
 
     Bit ``i`` says whether the flag held on some row of the date ``first_day + i`` (days since the epoch).
     A mask covers its block and the ``reach`` days after it.
     """
-    width = block_days(reach)
     day = F.unix_date("event_date")
-
-    def block_start(of: Column) -> Column:
-        return of - F.pmod(of, F.lit(width))
-
-    blocks = F.sequence(block_start(day - reach), block_start(day), F.lit(width))
+    blocks = F.sequence(block_start(day - reach, reach), block_start(day, reach), F.lit(block_days(reach)))
     bit = F.expr("shiftleft(1L, unix_date(event_date) - first_day)")
     return (
         user_days.withColumn("first_day", F.explode(blocks))

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.functions.measures import is_type, ratio, total
+from matinee.functions.measures import is_type, playback_rank, ratio, total
 from matinee.functions.times import seconds_between
 from matinee.operators.ranking import top_overall
 from matinee.operators.timelines import Timelines, with_next_match
 from matinee.runtime import checkpoint
-from matinee.schemas import SEARCHED, STARTED, VIEWING
+from matinee.schemas import FINISHED, PLAYBACK, SEARCHED, STARTED, VIEWING
 
 SEARCH_PATIENCE_SECONDS = 1_800
 PATH_SEPARATOR = ">"
@@ -44,6 +44,27 @@ def journey_transitions(events: DataFrame) -> DataFrame:
     )
 
 
+def device_handoffs(events: DataFrame) -> DataFrame:
+    """How often users take an unfinished movie from one kind of device to another, and lose their place.
+
+    A handoff is two neighbouring playback events of a user and movie, across sessions, of which the first is
+    no finish. The place is lost if playback had moved on and is back at 0 afterwards.
+    """
+    keys, order = ["user_id", "movie_id"], ["event_time", "rank", "device_type", "progress_seconds"]
+    playback = events.where(is_type(*PLAYBACK)).withColumn("rank", playback_rank())
+    return (
+        Timelines(playback.select(*keys, *order), keys, order)
+        .rows.where(f"device_type != previous.device_type AND previous.rank != {PLAYBACK.index(FINISHED)}")
+        .groupBy(F.col("previous.device_type").alias("from_device"), F.col("device_type").alias("to_device"))
+        .agg(
+            F.count("*").alias("handoffs"),
+            F.count_distinct("user_id").alias("users"),
+            F.expr("count_if(previous.progress_seconds > 0 AND progress_seconds = 0) AS places_lost"),
+            F.avg(seconds_between("previous.event_time", "event_time")).alias("mean_gap_seconds"),
+        )
+    )
+
+
 def search_to_view(events: DataFrame, within_seconds: int = SEARCH_PATIENCE_SECONDS) -> DataFrame:
     """Each search with the user's first start of that movie soon after, if there is one."""
     keys = ["user_id", "movie_id"]

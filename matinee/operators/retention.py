@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.measures import is_type, ratio
 from matinee.operators import activity
+from matinee.operators.skew import HotKeys
 from matinee.schemas import STARTED
 
 RETENTION_DAYS = (1, 7)
@@ -93,6 +94,26 @@ def retained_users(events: DataFrame, offsets: Sequence[int] = RETENTION_DAYS) -
     return returns.join(cohorts, ["base_date", "user_id"], "left_semi").select(*returns.columns)
 
 
+def movie_retention(events: DataFrame, offsets: Sequence[int] = RETENTION_DAYS) -> DataFrame:
+    """Which movies bring viewers back: retention over all the days on which some user started the movie.
+
+    A user counts once for each date of starting it, and returns by starting any movie.
+    """
+    reach, keys, day = max(offsets), ["user_id", "first_day"], F.unix_date("event_date")
+    starts = events.where(is_type(STARTED)).withColumn("first_day", activity.block_start(day, reach))
+    viewer_days = starts.select(*keys, "event_date", "movie_id").distinct()
+    retained = (F.count_if(activity.on_days("started", days)).alias(f"retained_d{days}") for days in offsets)
+    return (
+        HotKeys(starts, keys)
+        .join(viewer_days, activity.day_masks(starts, reach, started=F.lit(True)))
+        .withColumn("started", F.expr("shiftright(started, unix_date(event_date) - first_day)"))
+        .groupBy("movie_id")
+        .agg(F.count("*").alias("cohort_size"), *retained)
+        .select("*", *retention_shares(offsets))
+        .withColumnRenamed("cohort_size", "viewer_days")
+    )
+
+
 def retention_matrix(events: DataFrame) -> DataFrame:
     """Retained users for every cohort date and every later date up to the last event.
 

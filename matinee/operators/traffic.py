@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions import measures
-from matinee.functions.times import HOUR, period_start, utc_date
+from matinee.functions.times import HOUR, period_start, seconds_between, utc_date
 from matinee.operators import messages, requests
+from matinee.operators.timelines import Timelines
+from matinee.runtime import materialize
 from matinee.schemas import METRIC_KEY
 
 
@@ -41,6 +43,29 @@ def log_key_audit(log: DataFrame) -> DataFrame:
     )
 
 
+def log_order_audit(log: DataFrame) -> DataFrame:
+    """The users for whom a log partition holds an event behind a later one, and how far behind.
+
+    A consumer that trusts the order of the log sees these users' journeys out of order.
+    """
+    keys = ["user_id", "log_partition"]
+    good = messages.to_events(log).where("reason IS NULL").select(*keys, "log_offset", "event_time")
+    reads = Timelines(materialize(good), keys, ["log_offset"])
+    behind = seconds_between("event_time", "latest_time")
+    return (
+        reads.running("latest_time", F.col("event_time"), F.max)
+        .where(~reads.is_repeat())
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(behind > 0).alias("out_of_order"),
+            F.max(behind).alias("max_seconds_behind"),
+            F.min(F.when(behind > 0, F.col("log_offset"))).alias("first_offset"),
+        )
+        .where("out_of_order > 0")
+    )
+
+
 def log_partition_load(log: DataFrame) -> DataFrame:
     """Each log partition's messages, bytes and share of each hour, and the key that sent it most."""
     busiest = F.min(F.when(F.col("message_key").isNotNull(), F.struct(-F.col("messages"), "message_key", "messages")))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.operators import audits, traffic
+from matinee.operators import audits, revisions, traffic
 from matinee.runtime import on_all_cores
 from matinee.sources.inputs import event_messages, event_requests, metric_writes, movie_events, publish_receipts
 
@@ -17,6 +17,11 @@ def duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_event_ids(movie_events(spark, data_dir))
 
 
+def duplicate_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far repeated event ids distort each date's counts, watch time and conversion."""
+    return revisions.duplicate_impact(movie_events(spark, data_dir))
+
+
 def resent_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that callers sent again and that were stored under new ids."""
     return audits.resent_events(movie_events(spark, data_dir))
@@ -27,6 +32,11 @@ def late_arrival_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.late_arrival_impact(movie_events(spark, data_dir))
 
 
+def metric_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each date's metrics as they stood day by day, to see how long they take to settle."""
+    return revisions.metric_revisions(movie_events(spark, data_dir))
+
+
 def log_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of the log that the consumer skipped or read twice."""
     return audits.log_offset_audit(event_messages(spark, data_dir))
@@ -52,6 +62,11 @@ def log_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.log_key_audit(on_all_cores(event_messages(spark, data_dir)))
 
 
+def log_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose events do not stand in the log in the order of their times."""
+    return traffic.log_order_audit(on_all_cores(event_messages(spark, data_dir)))
+
+
 def log_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """How evenly the log's partitions are loaded each hour, and by whom."""
     return traffic.log_partition_load(event_messages(spark, data_dir))

@@ -1,7 +1,7 @@
 """The audits in DuckDB SQL."""
 
-from matinee.plans.daily_sql import EVENTS
-from matinee.plans.ingestion_sql import CHECKED_MESSAGES, ELEMENTS
+from matinee.plans.daily_sql import AVG_WATCH, CONVERSION, EVENTS
+from matinee.plans.ingestion_sql import CHECKED_MESSAGES, ELEMENTS, GOOD_MESSAGES
 
 RECEIPT_RECONCILIATION = """
 SELECT event_id, receipt_rows, count(ingested_at) AS stored_rows,
@@ -117,3 +117,46 @@ SELECT metric_date, metric_name, count(*) AS writes, max(write_id) AS winning_wr
        last(write_id ORDER BY computed_at, write_id) AS freshest_write_id, max(computed_at) AS freshest_computed_at
 FROM metric_writes GROUP BY metric_date, metric_name
 HAVING last(metric_value ORDER BY write_id) != last(metric_value ORDER BY computed_at, write_id)"""
+
+LOG_ORDER_AUDIT = f"""
+SELECT user_id, log_partition, count(*) AS messages, count(*) FILTER (behind > 0) AS out_of_order,
+       max(behind) AS max_seconds_behind, min(log_offset) FILTER (behind > 0) AS first_offset
+FROM (
+    SELECT *, date_diff('second', event_time, max(event_time) OVER earlier) AS behind
+    FROM (SELECT DISTINCT user_id, log_partition, log_offset, event_time FROM {GOOD_MESSAGES})
+    WINDOW earlier AS (PARTITION BY user_id, log_partition ORDER BY log_offset))
+GROUP BY user_id, log_partition HAVING out_of_order > 0"""
+
+_DAILY_FIGURES = f"""event_date, count(*) AS events, count(*) FILTER (event_type = 'VIEW_STARTED') AS starts,
+    {AVG_WATCH} AS watch_time, {CONVERSION} AS conversion"""
+
+DUPLICATE_IMPACT = f"""
+WITH originals AS (
+    SELECT * FROM {EVENTS} QUALIFY row_number() OVER (
+        PARTITION BY event_id ORDER BY ingested_at, event_date, event_type, progress_seconds NULLS FIRST) = 1)
+SELECT event_date, a.events AS processed, a.events - coalesce(u.events, 0) AS surplus_rows,
+       a.starts - coalesce(u.starts, 0) AS surplus_starts,
+       a.watch_time AS avg_watch_time_seconds, coalesce(u.watch_time, 0) AS unique_watch_time_seconds,
+       a.conversion AS view_conversion, coalesce(u.conversion, 0) AS unique_view_conversion
+FROM (SELECT {_DAILY_FIGURES} FROM {EVENTS} GROUP BY event_date) a
+LEFT JOIN (SELECT {_DAILY_FIGURES} FROM originals GROUP BY event_date) u USING (event_date)"""
+
+METRIC_REVISIONS = f"""
+WITH known AS (
+    SELECT as_of_date, event_date, user_id, event_type, progress_seconds
+    FROM (SELECT DISTINCT CAST(ingested_at AS date) AS as_of_date FROM movie_events)
+    JOIN {EVENTS} ON CAST(ingested_at AS date) <= as_of_date),
+cohorts AS (SELECT DISTINCT as_of_date, event_date, user_id FROM known WHERE event_type = 'VIEW_STARTED'),
+returns AS (
+    SELECT c.as_of_date, c.event_date, count(*) FILTER (r.event_date = c.event_date) AS size,
+           count(*) FILTER (r.event_date = c.event_date + 1) AS r1,
+           count(*) FILTER (r.event_date = c.event_date + 7) AS r7
+    FROM cohorts c JOIN cohorts r ON r.as_of_date = c.as_of_date AND r.user_id = c.user_id GROUP BY ALL),
+states AS (
+    SELECT event_date, as_of_date, count(*) AS processed, count(DISTINCT user_id) AS dau,
+           {AVG_WATCH} AS avg_watch_time_seconds, {CONVERSION} AS view_conversion
+    FROM known GROUP BY event_date, as_of_date)
+SELECT event_date AS metric_date, as_of_date, processed, dau, avg_watch_time_seconds, view_conversion,
+       coalesce(r1 / size, 0) AS d1, coalesce(r7 / size, 0) AS d7
+FROM states LEFT JOIN returns USING (event_date, as_of_date)
+QUALIFY row_number() OVER (PARTITION BY event_date, processed, r1, r7 ORDER BY as_of_date) = 1"""

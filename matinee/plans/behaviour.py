@@ -22,6 +22,11 @@ def top_viewing_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.top_viewing_paths(movie_events(spark, data_dir))
 
 
+def device_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often an unfinished movie is taken to another kind of device, and the place in it is lost."""
+    return journeys.device_handoffs(movie_events(spark, data_dir))
+
+
 def search_to_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether, and how soon, each search led to a start of the movie."""
     return journeys.search_to_view(movie_events(spark, data_dir))

@@ -192,3 +192,18 @@ reached(user_id, origin) AS (
     UNION SELECT other, origin FROM reached JOIN links USING (user_id) WHERE origin < other)
 SELECT user_id, min(origin) AS group_id, count(*) OVER (PARTITION BY min(origin)) AS group_size
 FROM reached GROUP BY user_id"""
+
+DEVICE_HANDOFFS = """
+WITH playback AS (
+    SELECT *, list_position(['VIEW_STARTED', 'VIEW_PAUSED', 'VIEW_RESUMED', 'VIEW_FINISHED'], event_type) AS rank
+    FROM movie_events WHERE rank IS NOT NULL),
+steps AS (
+    SELECT *, lag(device_type) OVER line AS from_device, lag(event_type) OVER line AS type_before,
+           lag(progress_seconds) OVER line AS progress_before, lag(event_time) OVER line AS time_before
+    FROM playback
+    WINDOW line AS (
+        PARTITION BY user_id, movie_id ORDER BY event_time, rank, device_type, progress_seconds NULLS FIRST))
+SELECT from_device, device_type AS to_device, count(*) AS handoffs, count(DISTINCT user_id) AS users,
+       count(*) FILTER (progress_before > 0 AND progress_seconds = 0) AS places_lost,
+       avg(date_diff('second', time_before, event_time)) AS mean_gap_seconds
+FROM steps WHERE device_type != from_device AND type_before != 'VIEW_FINISHED' GROUP BY ALL"""

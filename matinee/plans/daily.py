@@ -61,6 +61,11 @@ def retained_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.retained_users(movie_events(spark, data_dir))
 
 
+def movie_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-1 and day-7 retention of each movie's viewers."""
+    return cohorts.movie_retention(movie_events(spark, data_dir))
+
+
 def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full retention triangle."""
     return cohorts.retention_matrix(movie_events(spark, data_dir))

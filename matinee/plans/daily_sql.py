@@ -113,3 +113,12 @@ SELECT cohort_week, week_offset, count(*) AS cohort_size, count(week) AS active_
        count(week) / count(*) AS retention_rate
 FROM wanted LEFT JOIN weeks ON weeks.user_id = wanted.user_id AND week = cohort_week + 7 * week_offset
 GROUP BY cohort_week, week_offset"""
+
+MOVIE_RETENTION = f"""
+WITH cohorts AS (SELECT DISTINCT event_date, user_id FROM {STARTS})
+SELECT movie_id, count(*) AS viewer_days, count(r1.user_id) AS retained_d1, count(r7.user_id) AS retained_d7,
+       retained_d1 / viewer_days AS d1, retained_d7 / viewer_days AS d7
+FROM (SELECT DISTINCT movie_id, event_date, user_id FROM {STARTS}) v
+LEFT JOIN cohorts r1 ON r1.user_id = v.user_id AND r1.event_date = v.event_date + 1
+LEFT JOIN cohorts r7 ON r7.user_id = v.user_id AND r7.event_date = v.event_date + 7
+GROUP BY movie_id"""

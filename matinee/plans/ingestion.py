@@ -78,6 +78,14 @@ def event_store_merge_new(spark: SparkSession, data_dir: str) -> DataFrame:
     return inserted.select(*DATED_EVENT.names)
 
 
+def recover_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log and the queue, then rescue and return the quarantined events with a non-ISO time."""
+    warehouse = Warehouse.scratch(spark)
+    loading.ingest(inputs.event_messages(spark, data_dir), warehouse, Batch("log"))
+    loading.append_queued(inputs.queued_events(spark, data_dir), warehouse, Batch("queue"))
+    return loading.recover_times(warehouse, Batch("recovery")).select(*DATED_EVENT.names)
+
+
 def event_store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the events as one append per day of arrival, compact the store and describe each date."""
     store = Warehouse.scratch(spark).events

@@ -97,7 +97,9 @@ def _normalized(events: str) -> str:
 
 NORMALIZED_EVENTS = f"SELECT * FROM {_normalized('queued_events')}"
 
-GOOD_MESSAGES = f"(SELECT * FROM {_normalized(CHECKED_MESSAGES)} WHERE outcome = 'ok' AND event_time IS NOT NULL)"
+TIMED_MESSAGES = _normalized(CHECKED_MESSAGES)
+
+GOOD_MESSAGES = f"(SELECT * FROM {TIMED_MESSAGES} WHERE outcome = 'ok' AND event_time IS NOT NULL)"
 
 AVRO_EVENTS = f"SELECT * FROM queued_events WHERE event_type IN {_EVENT_TYPES} AND device_type IN {_DEVICE_TYPES}"
 
@@ -106,12 +108,27 @@ _STORABLE_QUEUE = f"SELECT {EVENT_COLUMNS}, event_date FROM ({NORMALIZED_EVENTS}
 APPENDED_STORE = f"""
 SELECT {EVENT_COLUMNS}, CAST(event_time AS date) AS event_date FROM movie_events UNION ALL {_STORABLE_QUEUE}"""
 
-NEWLY_MERGED_EVENTS = f"""
-SELECT * FROM ({_STORABLE_QUEUE}) ANTI JOIN movie_events USING (event_id)
-QUALIFY row_number() OVER (
+_FIRST_COPY = """row_number() OVER (
     PARTITION BY event_id
     ORDER BY event_time, user_id, movie_id, event_type, device_type, session_id, progress_seconds NULLS FIRST) = 1"""
 
+NEWLY_MERGED_EVENTS = f"SELECT * FROM ({_STORABLE_QUEUE}) ANTI JOIN movie_events USING (event_id) QUALIFY {_FIRST_COPY}"
+
+RECOVERED_EVENTS = f"""
+WITH sent AS (
+    SELECT {EVENT_COLUMNS}, time_text FROM {TIMED_MESSAGES} WHERE outcome = 'ok'
+    UNION ALL SELECT {EVENT_COLUMNS}, time_text FROM ({NORMALIZED_EVENTS})),
+reread AS (
+    SELECT * REPLACE (CASE
+        WHEN regexp_full_match(time_text, '[0-9]{{9,10}}|[0-9]{{13}}')
+        THEN to_timestamp(CAST(left(time_text, 10) AS bigint))
+        ELSE CAST(try_strptime(time_text, ['%Y-%m-%d %H:%M', '%Y-%m-%d %H:%M:%S', '%d/%m/%Y %H:%M', '%d/%m/%Y %H:%M:%S',
+                                           '%d.%m.%Y %H:%M', '%d.%m.%Y %H:%M:%S', '%Y%m%d%H%M%S']) AS timestamptz)
+        END AS event_time)
+    FROM sent ANTI JOIN (SELECT event_id FROM sent WHERE event_time IS NOT NULL) USING (event_id))
+SELECT {EVENT_COLUMNS}, CAST(event_time AS date) AS event_date
+FROM reread WHERE event_time IS NOT NULL QUALIFY {_FIRST_COPY}"""
+
 STORE_CONTENTS = """
 SELECT CAST(event_time AS date) AS event_date, count(*) AS row_count, count(DISTINCT event_id) AS event_ids,
        CAST(coalesce(sum(progress_seconds), 0) AS bigint) AS progress_sum

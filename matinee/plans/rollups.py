@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from matinee.functions.measures import chart_text
 from matinee.functions.times import DAY, HOUR, period_start, utc_date
-from matinee.operators import rollups
+from matinee.jobs import aggregation, loading, repair
+from matinee.operators import calendar, rollups
 from matinee.operators.rollups import DAILY_ROLLUPS, EVENT_COUNTS, MOVIE_VIEWS, USERS, WATCH_TIME, Rollup
-from matinee.runtime import work_folder
-from matinee.sources.inputs import movie_events
+from matinee.runtime import together, work_folder
+from matinee.sources.inputs import movie_events, queued_events
 from matinee.sources.rollup_store import RollupStore
 from matinee.sources.table import Batch
+from matinee.sources.warehouse import Warehouse
 
 
 def _build(spark: SparkSession, data_dir: str, kept: Sequence[Rollup], block_seconds: int | None) -> RollupStore:
@@ -61,3 +63,17 @@ def period_metrics_from_rollups(spark: SparkSession, data_dir: str) -> DataFrame
     """Store the four rollups and merge them into daily, weekly and monthly metrics."""
     store = _build(spark, data_dir, DAILY_ROLLUPS, None)
     return rollups.period_metrics(store.partials).withColumn("top_movies", chart_text("top_movies"))
+
+
+def rollup_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load history into a warehouse whose rollups cover only the queue, repair it and return its serving table."""
+    warehouse, queue = Warehouse.scratch(spark), Batch("queue")
+    loading.append_queued(queued_events(spark, data_dir), warehouse, queue)
+    queued_dates = calendar.dates_of(loading.roll_up(warehouse, queue))
+    together(
+        spark,
+        lambda: aggregation.refresh_dates(warehouse.facts, warehouse.metrics.write, queued_dates),
+        lambda: warehouse.events.write(movie_events(spark, data_dir), Batch("history")),
+    )
+    repair.repair(warehouse)
+    return warehouse.dashboard()

@@ -1,6 +1,7 @@
 """The rollups in DuckDB SQL. Where a query estimates users, the SQL gives the exact count."""
 
-from matinee.plans.daily_sql import AVG_WATCH, CONVERSION, EVENTS, STARTS
+from matinee.plans.daily_sql import AVG_WATCH, CONVERSION, EVENTS, STARTS, daily_metrics_of
+from matinee.plans.ingestion_sql import APPENDED_STORE
 
 _WATCHED = f"(SELECT * FROM {EVENTS} WHERE event_type = 'VIEW_FINISHED' AND progress_seconds IS NOT NULL)"
 
@@ -47,3 +48,5 @@ SELECT grain, period_start, count(*) AS processed, count(DISTINCT user_id) AS ac
        {AVG_WATCH} AS avg_watch_time_seconds, {CONVERSION} AS view_conversion,
        coalesce(min(chart), '') AS top_movies
 FROM periods LEFT JOIN charts USING (grain, period_start) GROUP BY grain, period_start"""
+
+METRICS_OF_STORE_AND_QUEUE = f"SELECT * FROM ({daily_metrics_of(f'({APPENDED_STORE})')}) WHERE processed > 0"

@@ -71,6 +71,13 @@ def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return view.read()
 
 
+def stream_log_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each log partition's messages and faults per hour on the stream of messages."""
+    view = views.LogHealth(Warehouse.scratch(spark))
+    view.start(event_messages(spark, data_dir, stream=True), UNTIL_CAUGHT_UP).awaitTermination()
+    return view.read()
+
+
 def stream_hourly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the users of each hour and device on the stream of events."""
     return _caught_up(spark, data_dir, views.HourlyActiveUsers)

@@ -2,7 +2,7 @@
 
 from matinee.plans.behaviour_sql import EVENTS_IN_VISITS
 from matinee.plans.daily_sql import DAILY_METRICS, EVENTS, STARTS, daily_metrics_of
-from matinee.plans.ingestion_sql import EVENT_COLUMNS, GOOD_MESSAGES, REQUEST_VERDICTS
+from matinee.plans.ingestion_sql import EVENT_COLUMNS, GOOD_MESSAGES, REQUEST_VERDICTS, TIMED_MESSAGES
 from matinee.plans.rollups_sql import COMPACTED_STATES
 
 REQUEST_OUTCOMES = f"""
@@ -28,6 +28,13 @@ SELECT event_date, count(*) AS processed, count(*) FILTER (event_type = 'VIEW_ST
        CAST(greatest(max(CAST(ingested_at AS date) - event_date), 0) AS int) AS max_days_late
 FROM {EVENTS} GROUP BY event_date"""
 
+LOG_HEALTH = f"""
+SELECT date_trunc('hour', appended_at) AS hour_start, log_partition, count(*) AS messages,
+       count(*) FILTER (outcome = 'not_object') AS not_object, count(*) FILTER (outcome = 'bad_field') AS bad_field,
+       count(*) FILTER (outcome = 'ok' AND event_time IS NULL) AS bad_time, max(log_offset) AS last_offset,
+       max(date_diff('second', event_time, appended_at)) FILTER (outcome = 'ok') AS max_delay_seconds
+FROM {TIMED_MESSAGES} GROUP BY ALL"""
+
 HOURLY_ACTIVE_USERS = """
 SELECT date_trunc('hour', event_time) AS hour_start, device_type, count(*) AS event_count,
        count(DISTINCT user_id) AS users_estimate

@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matinee.functions import measures, sketches
 from matinee.functions.measures import is_type
-from matinee.functions.times import HOUR, period_start, utc_date
-from matinee.operators import calendar, metrics, visits
+from matinee.functions.times import HOUR, period_start, seconds_between, utc_date
+from matinee.operators import calendar, messages, metrics, visits
 from matinee.operators.skew import maybe_matching
 from matinee.operators.timelines import with_next_match
 from matinee.runtime import cached, together
@@ -302,6 +302,43 @@ class ResumePositions(LiveView):
         )
 
 
+class LogHealth(LiveView):
+    """Per hour and log partition: the messages, why some cannot be stored, and how late they were sent.
+
+    Unlike the other views it follows raw messages, so that a faulty release of a player shows within a batch.
+    """
+
+    name = "log_health"
+
+    _REASONS = (messages.NOT_OBJECT, messages.BAD_FIELD, messages.BAD_TIME)
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        numbers = ("messages", *self._REASONS, "last_offset", "max_delay_seconds")
+        self._hours = warehouse.table(
+            "views/log_health",
+            ", ".join(["hour_start timestamp", "log_partition int", *(f"{name} long" for name in numbers)]),
+            merge=latest_wins("hour_start", "log_partition"),
+        )
+
+    def start(self, log: DataFrame, interval_seconds: Interval = DEFAULT_INTERVAL_SECONDS) -> StreamingQuery:
+        hours = (
+            messages.to_events(log)
+            .groupBy(period_start("appended_at", HOUR).alias("hour_start"), "log_partition")
+            .agg(
+                F.count("*").alias("messages"),
+                *(F.count_if(F.col("reason") == reason).alias(reason) for reason in self._REASONS),
+                F.max("log_offset").alias("last_offset"),
+                F.max(seconds_between("event_time", "appended_at")).alias("max_delay_seconds"),
+            )
+        )
+        return upsert_updates(hours, self._hours, self._checkpoint, interval_seconds)
+
+    def read(self) -> DataFrame:
+        return self._hours.read()
+
+
+# The views that follow events.
 LIVE_VIEWS = {
     view.name: view
     for view in (DailyTotals, HourlyActiveUsers, TrendingMovies, UserVisits, StartFinishMatches, ResumePositions)

@@ -17,7 +17,19 @@ from matinee.sources import inputs
 from matinee.sources.table import Batch
 from matinee.sources.warehouse import Warehouse
 from tests import golden
-from tests.support import assert_same, at, element, event, event_frame, failing_write, frame, plan_of, rows_of, run_sql
+from tests.support import (
+    assert_same,
+    at,
+    element,
+    event,
+    event_frame,
+    failing_write,
+    frame,
+    plan_of,
+    rows_of,
+    run_sql,
+    wire_text,
+)
 
 BATCH = Batch("test")
 
@@ -94,6 +106,16 @@ def test_merging_the_same_queue_again_inserts_nothing(spark, odd_dir, warehouse)
     assert loading.merge_queued(queued, warehouse, Batch("second")).isEmpty()
 
 
+def test_recovery_stores_each_readable_event_once(spark, warehouse):
+    times = [("a", "1740823200"), ("a", "01/03/2025 10:00"), ("b", "soon"), ("c", "1740823200")]
+    values = [wire_text(event_id="c"), *(wire_text(event_id=name, timestamp=time) for name, time in times)]
+    log = frame(spark, [(n, 0, at("2025-03-01"), "u", value) for n, value in enumerate(values)], schemas.MESSAGE)
+    loading.ingest(log, warehouse, BATCH)
+    recovered = loading.recover_times(warehouse, Batch("first"))
+    assert rows_of(recovered.select("event_id", "event_time")) == [("a", at("2025-03-01T10:00:00"))]
+    assert loading.recover_times(warehouse, Batch("second")).isEmpty()
+
+
 def test_the_store_is_sorted_by_user_and_time_and_pruned_by_date(spark, odd_dir, warehouse):
     events = inputs.movie_events(spark, odd_dir)
     warehouse.events.write(events)

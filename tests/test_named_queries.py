@@ -30,12 +30,14 @@ SQL = {
     ingestion.avro_roundtrip: ingestion_sql.AVRO_EVENTS,
     ingestion.event_store_append: ingestion_sql.APPENDED_STORE,
     ingestion.event_store_merge_new: ingestion_sql.NEWLY_MERGED_EVENTS,
+    ingestion.recover_event_times: ingestion_sql.RECOVERED_EVENTS,
     ingestion.events_on_date: ingestion_sql.EVENTS_ON_DATE,
     ingestion.lookup_event: ingestion_sql.EVENT_WITH_SMALLEST_ID,
     ingestion.lookup_events: ingestion_sql.EVENTS_WITH_RECEIPTS,
     rollups.rollup_watch_time: rollups_sql.WATCH_TIME_STATES,
     rollups.rollup_movie_views: rollups_sql.MOVIE_VIEW_STATES,
     rollups.rollup_event_counts: rollups_sql.EVENT_COUNT_STATES,
+    rollups.rollup_repair: rollups_sql.METRICS_OF_STORE_AND_QUEUE,
     rollups.rollup_dau: rollups_sql.USER_STATES,
     rollups.rollup_compaction: rollups_sql.COMPACTED_STATES,
     rollups.period_metrics_from_rollups: rollups_sql.PERIOD_METRICS,
@@ -48,6 +50,7 @@ SQL = {
     daily.viewer_cohort: daily_sql.VIEWER_COHORT,
     daily.retention: daily_sql.RETENTION,
     daily.retained_users: daily_sql.RETAINED_USERS,
+    daily.movie_retention: daily_sql.MOVIE_RETENTION,
     daily.retention_matrix: daily_sql.RETENTION_MATRIX,
     daily.first_view_cohorts: daily_sql.FIRST_VIEW_COHORTS,
     serving.aggregation_run: serving_sql.AFTER_ONE_DATE,
@@ -64,6 +67,7 @@ SQL = {
     streams.stream_log_to_metrics: streams_sql.METRICS_OF_MESSAGES,
     streams.stream_metrics_refresh: streams_sql.METRICS_OF_EVENT_DATES,
     streams.stream_late_events: streams_sql.DAILY_TOTALS,
+    streams.stream_log_health: streams_sql.LOG_HEALTH,
     streams.stream_trending_movies: streams_sql.TRENDING_MOVIES,
     streams.stream_user_visits: streams_sql.VISITS,
     streams.stream_start_finish_match: streams_sql.START_FINISH_MATCHES,
@@ -73,6 +77,7 @@ SQL = {
     behaviour.user_timeline: behaviour_sql.USER_TIMELINE,
     behaviour.journey_transitions: behaviour_sql.JOURNEY_TRANSITIONS,
     behaviour.top_viewing_paths: behaviour_sql.TOP_VIEWING_PATHS,
+    behaviour.device_handoffs: behaviour_sql.DEVICE_HANDOFFS,
     behaviour.search_to_view: behaviour_sql.SEARCH_TO_VIEW,
     behaviour.user_visits: behaviour_sql.USER_VISITS,
     behaviour.viewing_summary: behaviour_sql.VIEWING_SUMMARY,
@@ -90,13 +95,16 @@ SQL = {
     behaviour.linked_accounts: behaviour_sql.LINKED_ACCOUNTS,
     audits.receipt_reconciliation: audits_sql.RECEIPT_RECONCILIATION,
     audits.duplicate_event_ids: audits_sql.DUPLICATE_EVENT_IDS,
+    audits.duplicate_impact: audits_sql.DUPLICATE_IMPACT,
     audits.resent_events: audits_sql.RESENT_EVENTS,
     audits.late_arrival_impact: audits_sql.LATE_ARRIVAL_IMPACT,
+    audits.metric_revisions: audits_sql.METRIC_REVISIONS,
     audits.log_offset_audit: audits_sql.LOG_OFFSET_AUDIT,
     audits.playback_order_audit: audits_sql.PLAYBACK_ORDER_AUDIT,
     audits.hourly_start_anomalies: audits_sql.HOURLY_START_ANOMALIES,
     audits.request_rejections: audits_sql.REQUEST_REJECTIONS,
     audits.log_key_audit: audits_sql.LOG_KEY_AUDIT,
+    audits.log_order_audit: audits_sql.LOG_ORDER_AUDIT,
     audits.log_partition_load: audits_sql.LOG_PARTITION_LOAD,
     audits.stale_metric_writes: audits_sql.STALE_METRIC_WRITES,
 }

@@ -105,6 +105,12 @@ def test_a_live_view_equals_its_batch_definition(spark, odd_dir, tmp_path, kind,
     assert_same(kind(feed.warehouse).read(), run_sql(sql, odd_dir), {"users_estimate": 0.05})
 
 
+def test_the_health_of_the_log_counts_every_message_once(spark, odd_dir, tmp_path):
+    feed = Feed(spark, tmp_path, "event_messages")
+    feed.play_odd_rows(starter(views.LogHealth), ["views/log_health"])
+    assert_same(views.LogHealth(feed.warehouse).read(), run_sql(streams_sql.LOG_HEALTH, odd_dir))
+
+
 @pytest.mark.parametrize(("kind", "count"), [(views.DailyTotals, "processed"), (views.UserVisits, "event_count")])
 def test_a_stop_after_the_write_but_before_the_checkpoint_counts_once(spark, tmp_path, monkeypatch, kind, count):
     feed, write = Feed(spark, tmp_path, "movie_events"), Table.write
