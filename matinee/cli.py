@@ -58,7 +58,8 @@ class Commands:
 
     def consume_unique(self) -> None:
         """Follow the log into a store that holds each event id once."""
-        dedup.ingest_once(self._log().stream(), self._warehouse, self._interval()).awaitTermination()
+        log, by_date = self._log().stream(), self._options.copies_share_date
+        dedup.ingest_once(log, self._warehouse, self._interval(), by_date).awaitTermination()
 
     def view(self) -> None:
         """Follow the log into a live view; with --once, show the view afterwards."""
@@ -224,7 +225,8 @@ def _parser() -> ArgumentParser:
     publish_stream = command(Commands.publish_stream, _warehouse_options, _log_options, _timer_options)
     publish_stream.add_argument("input", help="folder to watch")
     command(Commands.consume, _warehouse_options, _log_options, _timer_options)
-    command(Commands.consume_unique, _warehouse_options, _log_options, _timer_options)
+    unique = command(Commands.consume_unique, _warehouse_options, _log_options, _timer_options)
+    unique.add_argument("--copies-share-date", action="store_true", help="look for an id only on its event's date")
     view = command(Commands.view, _warehouse_options, _log_options, _timer_options, _result_options)
     view.add_argument("name", choices=LIVE_VIEWS)
     command(Commands.health, _warehouse_options, _log_options, _timer_options, _result_options)

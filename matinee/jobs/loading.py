@@ -44,9 +44,9 @@ def roll_up(warehouse: Warehouse, batch: Batch) -> DataFrame:
 
 def screen_messages(raw: DataFrame, warehouse: Warehouse, batch: Batch) -> DataFrame:
     """Decode messages without storing their events, and quarantine those that do not decode."""
-    decoded = messages.decode(on_all_cores(raw))
-    failed = decoded.where(F.col("outcome") != messages.OK).withColumnRenamed("outcome", "reason")
-    warehouse.rejected_messages.write(failed, batch)
+    is_ok = F.col("outcome") == messages.OK
+    decoded = materialize(messages.without_raw_text(messages.decode(on_all_cores(raw)), is_ok))
+    warehouse.rejected_messages.write(decoded.where(~is_ok).withColumnRenamed("outcome", "reason"), batch)
     return decoded
 
 

@@ -68,9 +68,9 @@ def device_handoffs(events: DataFrame) -> DataFrame:
 def search_to_view(events: DataFrame, within_seconds: int = SEARCH_PATIENCE_SECONDS) -> DataFrame:
     """Each search with the user's first start of that movie soon after, if there is one."""
     keys = ["user_id", "movie_id"]
-    searches = events.where(is_type(SEARCHED)).select("event_id", *keys, "event_time")
+    narrow = events.select("event_id", *keys, "event_time", "event_type")
     return (
-        with_next_match(searches, events.where(is_type(STARTED)), keys, within_seconds)
+        with_next_match(narrow, SEARCHED, STARTED, keys, within_seconds)
         .withColumnsRenamed({"event_time": "search_time", "match_time": "start_time"})
         .withColumn("seconds_to_view", seconds_between("search_time", "start_time"))
     )

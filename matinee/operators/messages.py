@@ -1,6 +1,6 @@
 """The wire format: events as JSON messages keyed by user, and back."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions import strict_json
@@ -56,10 +56,10 @@ def normalize(events: DataFrame) -> DataFrame:
 def to_events(messages: DataFrame) -> DataFrame:
     """Decode and normalize messages. ``reason`` is null for good ones, and only the others keep their text."""
     reason = F.when(F.col("outcome") != OK, F.col("outcome")).when(F.col("event_time").isNull(), BAD_TIME)
-    is_bad = F.col("reason").isNotNull()
-    return (
-        normalize(decode(messages))
-        .withColumn("reason", reason)
-        .withColumns({name: F.when(is_bad, F.col(name)) for name in ("message_key", "message_value")})
-        .drop("outcome", "time_text")
-    )
+    events = normalize(decode(messages)).withColumn("reason", reason)
+    return without_raw_text(events, F.isnull("reason")).drop("outcome", "time_text")
+
+
+def without_raw_text(messages: DataFrame, is_good: Column) -> DataFrame:
+    """Blank the key and value of the good messages; only the quarantine needs them."""
+    return messages.withColumns({name: F.when(~is_good, F.col(name)) for name in ("message_key", "message_value")})

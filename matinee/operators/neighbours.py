@@ -38,7 +38,7 @@ def nearest_neighbours(vectors: DataFrame, size: int, vectors_per_cell: int = VE
     spread_cells = cells.select("cell", "ids", "vectors").repartition(parallelism(spark), "cell")
     visitors = spread_cells.mapInPandas(
         _router(spark.sparkContext.broadcast(outlines), size),
-        "cell long, visitor_ids array<string>, visitors array<double>",
+        "cell long, visitor_ids array<string>, visitors array<double>, bars array<double>",
     )
     found = (
         visitors.repartition(parallelism(spark), "cell")
@@ -94,13 +94,13 @@ def _router(outlines: Broadcast, size: int) -> Callable[[Frames], Frames]:
                 for cell, going in zip(outlines.value.cell, in_reach, strict=True):
                     if going.any():
                         party = {"cell": cell, "visitor_ids": ids[going], "visitors": own[going].ravel()}
-                        yield pd.DataFrame([party])
+                        yield pd.DataFrame([party | {"bars": bars[going]}])
 
     return route
 
 
 def _scorer(size: int) -> Callable[[Frames], Frames]:
-    """Give each visitor its best members of a cell."""
+    """Give each visitor its best members of a cell, as far as they reach its bar."""
 
     def score(frames: Frames) -> Frames:
         for frame in frames:
@@ -114,6 +114,7 @@ def _scorer(size: int) -> Callable[[Frames], Frames]:
                         "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
                     }
                 )
-                yield pairs[pairs.movie_id != pairs.neighbour_id]
+                reaches_bar = pairs.similarity >= np.repeat(np.cos(row.bars), best.shape[1]) - _ANGLE_SLACK
+                yield pairs[reaches_bar & (pairs.movie_id != pairs.neighbour_id)]
 
     return score

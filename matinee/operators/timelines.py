@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matinee.functions.measures import is_type
 from matinee.operators.skew import HotKeys
 from matinee.runtime import parallelism
 
@@ -119,24 +120,27 @@ def _combine_two(combine: Callable[[Column], Column], first: Column, second: Col
 
 
 def with_next_match(
-    probes: DataFrame, marks: DataFrame, keys: Sequence[str], within_seconds: int
+    events: DataFrame, probe_type: str, match_type: str, keys: Sequence[str], within_seconds: int
 ) -> DataFrame:
-    """As-of join: the distinct ``probes``, each with the time of the first mark of its key from then on.
+    """As-of join: the distinct events of one type, each with the time of its key's next event of another.
 
-    Both sides carry whole-second times in ``event_time``. ``match_time`` is null unless a mark comes within
-    ``within_seconds``. The sides are walked together, latest first, so probes and marks are never paired.
+    ``match_time`` is null unless there is one from that second to ``within_seconds`` later. Both types are
+    read in one scan and walked together, latest first, so their events are never paired.
     """
-    details = [name for name in probes.columns if name not in (*keys, "event_time")]
-    is_probe, age, mark_age = F.col("_is_probe"), F.col("_age"), F.col("_mark_age")
-    both = (
-        marks.select(*keys, "event_time", F.lit(False).alias("_is_probe"))
-        .unionByName(probes.withColumn("_is_probe", F.lit(True)), allowMissingColumns=True)
-        .withColumn("_age", -F.unix_seconds("event_time"))
+    kept = [name for name in events.columns if name != "event_type"]
+    details = [name for name in kept if name not in (*keys, "event_time")]
+    is_probe, age, match_age = F.col("_is_probe"), F.col("_age"), F.col("_match_age")
+    both = events.where(is_type(probe_type, match_type)).select(
+        *keys,
+        (-F.unix_seconds("event_time")).alias("_age"),
+        is_type(probe_type).alias("_is_probe"),
+        *(F.when(is_type(probe_type), F.col(name)).alias(name) for name in details),
     )
     timelines = Timelines(both, keys, ["_age", "_is_probe", *details])
-    match_time = F.when(age - mark_age <= within_seconds, F.timestamp_seconds(-mark_age))
+    match_time = F.when(age - match_age <= within_seconds, F.timestamp_seconds(-match_age))
     return (
-        timelines.running("_mark_age", F.when(~is_probe, age), F.max)
+        timelines.running("_match_age", F.when(~is_probe, age), F.max)
         .where(is_probe & ~timelines.is_repeat())
-        .select(*probes.columns, match_time.alias("match_time"))
+        .withColumn("event_time", F.timestamp_seconds(-age))
+        .select(*kept, match_time.alias("match_time"))
     )

@@ -47,27 +47,21 @@ def fragments(events: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFr
 
 
 def absorb(stored: DataFrame, new_fragments: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
-    """The changes that new fragments make to ``stored`` visits, keyed by ``user_id`` and ``last_time``.
+    """The changes that new fragments make to ``stored`` visits, as counts to add to each user and span.
 
-    Each new or grown visit is one row. A stored key that no visit ends at any more is a row of nulls.
+    Each new or grown visit is one row, and each stored visit that it has taken in is one with negative counts.
     """
     spans = new_fragments.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
     in_order = Window.partitionBy("user_id").orderBy("first_time", "is_new")
     reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    grown = (
+    taken_back = F.expr("struct(first_time, last_time, -event_count AS event_count, -starts AS starts)")
+    span = (F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"))
+    grown = F.struct(*span, *measures.summed("event_count", "starts"))
+    changes = F.concat(F.array(grown), F.collect_list(F.when(~F.col("is_new"), taken_back)))
+    return (
         spans.withColumn("opens", F.when(seconds_between(reached, "first_time") <= gap_seconds, 0).otherwise(1))
         .withColumn("visit", F.sum("opens").over(in_order))
         .groupBy("user_id", "visit")
-        .agg(
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("visit_end"),
-            *measures.summed("event_count", "starts"),
-            F.bool_or("is_new").alias("changed"),
-            F.collect_list(F.when(~F.col("is_new"), F.col("last_time"))).alias("stored_ends"),
-        )
-        .where("changed")
-        .withColumn("last_time", F.explode(F.array_union("stored_ends", F.array("visit_end"))))
+        .agg(F.when(F.bool_or("is_new"), changes).alias("changes"))
+        .select("user_id", F.inline("changes"))
     )
-    is_current = F.col("last_time") == F.col("visit_end")
-    values = (F.when(is_current, F.col(name)).alias(name) for name in ("first_time", "event_count", "starts"))
-    return grown.select("user_id", "last_time", *values)

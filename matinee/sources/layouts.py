@@ -10,7 +10,9 @@ from matinee.runtime import parallelism
 
 Layout = Callable[[DataFrame], DataFrame]
 
+# Files grow beyond the first size only when every core has one, and never much beyond the second.
 _ROWS_PER_FILE = 1_000_000
+_MAX_ROWS_PER_FILE = 20_000_000
 
 # A small write still creates a file for each date, which a few tasks do faster than one.
 _SMALL_WRITE_TASKS = 8
@@ -41,7 +43,7 @@ def sorted_files(*columns: str) -> Layout:
     def layout(rows: DataFrame) -> DataFrame:
         count = rows.count()
         wanted = max(1, min(_SMALL_WRITE_TASKS, count // _MIN_ROWS_PER_TASK), math.ceil(count / _ROWS_PER_FILE))
-        tasks = min(wanted, parallelism(rows.sparkSession))
+        tasks = max(min(wanted, parallelism(rows.sparkSession)), math.ceil(count / _MAX_ROWS_PER_FILE))
         # The input partition is the last part of the range key so that even equal rows can be divided.
         return rows.repartitionByRange(tasks, *columns, F.spark_partition_id()).sortWithinPartitions(*columns)
 

@@ -17,6 +17,9 @@ from matinee.sources.table import Table, latest_wins
 # Events are stored in this order, so one user's events of a date lie together.
 EVENT_ORDER = ("event_date", "user_id", "event_time")
 
+# Ids are random, so only a Bloom filter lets a lookup skip the files that lack its id.
+_FINDABLE_BY_ID = {"parquet.bloom.filter.enabled#event_id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+
 
 class Warehouse:
     """Names the tables under ``root``. Each comes into being with its first write."""
@@ -108,4 +111,5 @@ class Warehouse:
         return served.fillna(0, "processed").withColumn("dau", F.col("dau").cast("long"))
 
     def _event_table(self, name: str, schema: StructType) -> Table:
-        return self.table(name, schema, partition_by="event_date", layout=sorted_files(*EVENT_ORDER))
+        layout = sorted_files(*EVENT_ORDER)
+        return self.table(name, schema, partition_by="event_date", layout=layout, file_options=_FINDABLE_BY_ID)

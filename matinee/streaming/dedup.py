@@ -19,29 +19,38 @@ from matinee.streaming.runner import DEFAULT_INTERVAL_SECONDS, Interval, each_ba
 
 
 def ingest_once(
-    log: DataFrame, warehouse: Warehouse, interval_seconds: Interval = DEFAULT_INTERVAL_SECONDS
+    log: DataFrame,
+    warehouse: Warehouse,
+    interval_seconds: Interval = DEFAULT_INTERVAL_SECONDS,
+    copies_share_date: bool = False,
 ) -> StreamingQuery:
-    """Keep the earliest good copy of each event in ``warehouse.unique_events``."""
+    """Keep the earliest good copy of each event in ``warehouse.unique_events``.
+
+    Each batch scans the ids of the whole store. If ``copies_share_date``, as plain redeliveries do, it scans
+    only those of its own dates, which is what a large store needs.
+    """
+    store = warehouse.unique_events
 
     def handle(raw: DataFrame, batch: Batch) -> None:
         with cached(messages.to_events(on_all_cores(raw))) as decoded:
             together(
                 warehouse.spark,
-                lambda: _store_earliest(decoded.where("reason IS NULL"), warehouse.unique_events, batch),
+                lambda: _store_earliest(decoded.where("reason IS NULL"), store, batch, copies_share_date),
                 lambda: warehouse.rejected_messages.write(decoded.where("reason IS NOT NULL"), batch),
             )
 
     return each_batch(log, warehouse.checkpoint("ingest_once"), handle, interval_seconds)
 
 
-def _store_earliest(events: DataFrame, store: Table, batch: Batch) -> None:
+def _store_earliest(events: DataFrame, store: Table, batch: Batch, copies_share_date: bool) -> None:
     """Append the new ids. Only where an earlier copy turns up after a later one is a date rewritten."""
     place = F.struct(*LOG_PLACE)
     content = [name for name in DATED_EVENT.names if name != "event_id"]
     earliest = (
         events.groupBy("event_id").agg(F.min(F.struct(*LOG_PLACE, *content)).alias("copy")).select("event_id", "copy.*")
     )
-    known = maybe_matching(store.read(), events, ["event_id"]).select(
+    searched = store.read(calendar.dates_of(events) if copies_share_date else None)
+    known = maybe_matching(searched, events, ["event_id"]).select(
         "event_id", place.alias("stored_place"), F.col("event_date").alias("stored_date")
     )
     is_new = F.col("stored_place").isNull()

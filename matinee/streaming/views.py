@@ -18,6 +18,7 @@ from matinee.operators.skew import maybe_matching
 from matinee.operators.timelines import with_next_match
 from matinee.runtime import cached, together
 from matinee.schemas import FINISHED, PLAYBACK, STARTED, VIEWING
+from matinee.sources.inputs import with_event_date
 from matinee.sources.layouts import clustered_files
 from matinee.sources.table import Batch, latest_wins
 from matinee.sources.warehouse import Warehouse
@@ -158,14 +159,14 @@ class UserVisits(LiveView):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        latest = latest_wins("end_date", "user_id", "last_time")
+        span, counts = ("end_date", "user_id", "first_time", "last_time"), ("event_count", "starts")
         self._visits = warehouse.table(
             "views/user_visits",
             "user_id string, first_time timestamp, last_time timestamp, event_count long, starts long, end_date date",
             partition_by="end_date",
             layout=clustered_files("end_date", "user_id"),
-            # A row without a count marks a visit that has become part of another.
-            merge=lambda rows: latest(rows).where("event_count IS NOT NULL"),
+            # The counts of a visit that has become part of another cancel out.
+            merge=lambda rows: rows.groupBy(*span).agg(*measures.summed(*counts)).where("event_count != 0"),
         )
 
     def start(self, events: DataFrame, interval_seconds: Interval = DEFAULT_INTERVAL_SECONDS) -> StreamingQuery:
@@ -237,20 +238,19 @@ class StartFinishMatches(LiveView):
             clock = max(latest.values())
             clock = max(clock, self._starts.notes.get("clock", clock))
 
-            starts, finishes = events.where(is_type(STARTED)), events.where(is_type(FINISHED))
+            columns = [*VIEWING, "event_time", "event_type"]
+            new = events.where(is_type(STARTED, FINISHED))
             old_starts = self._starts.read_unmerged(calendar.shifted(latest, (-1, 0)))
             old_finishes = self._finishes.read_unmerged(calendar.shifted(latest, (0, 1)))
-            mark = [*VIEWING, "event_time"]
-            matches = with_next_match(
-                starts.select(*mark).union(maybe_matching(old_starts.select(*mark), finishes, VIEWING)),
-                finishes.select(*mark).union(maybe_matching(old_finishes.select(*mark), starts, VIEWING)),
-                VIEWING,
-                self.PATIENCE_SECONDS,
-            ).withColumn("event_date", utc_date("event_time"))
+            old = old_starts.withColumn("event_type", F.lit(STARTED)).unionByName(
+                old_finishes.withColumn("event_type", F.lit(FINISHED)), allowMissingColumns=True
+            )
+            touched = new.select(*columns).union(maybe_matching(old.select(*columns), new, VIEWING))
+            matches = with_event_date(with_next_match(touched, STARTED, FINISHED, VIEWING, self.PATIENCE_SECONDS))
             together(
                 events.sparkSession,
                 lambda: self._starts.write(matches, batch, notes={"clock": clock}),
-                lambda: self._finishes.write(finishes, batch),
+                lambda: self._finishes.write(new.where(is_type(FINISHED)), batch),
             )
 
 

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -138,6 +139,24 @@ def test_a_late_event_joins_two_visits(spark, tmp_path):
     assert visits == [("u", at("2025-03-01T22:00:00"), at("2025-03-02T04:00:00"), 3, 3)]
 
 
+def test_visits_stay_right_when_only_recent_writes_are_combined(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("matinee.sources.table.MAX_PIECES", 2)
+    feed, events = Feed(spark, tmp_path, "movie_events"), odd_data.tables()["movie_events"]
+    for number in range(5):
+        feed.deliver(events[number::5])
+        feed.catch_up(starter(views.UserVisits))
+    assert_same(views.UserVisits(feed.warehouse).read(), run_sql(streams_sql.VISITS, odd_dir))
+
+
+def test_redeliveries_are_found_on_their_own_dates(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "event_messages")
+    for numbers in (range(1, 12), range(6, 18)):
+        feed.deliver(golden.messages(*numbers))
+        feed.catch_up(partial(dedup.ingest_once, copies_share_date=True))
+    stored = feed.warehouse.unique_events.read()
+    assert stored.count() == stored.select("event_id").distinct().count() == 17
+
+
 def test_returning_viewers_and_late_events_correct_an_earlier_date(spark, tmp_path):
     feed = Feed(spark, tmp_path, "event_messages")
     on_time = [number for number in range(1, 15) if number != 8]
