@@ -37,7 +37,7 @@ class Commands:
 
     def __init__(self, spark: SparkSession, options: Namespace):
         self._spark, self._options = spark, options
-        self._warehouse = Warehouse(spark, options.warehouse) if "warehouse" in options else None
+        self._warehouse = Warehouse(spark, options.warehouse, self._database()) if "warehouse" in options else None
 
     def run(self) -> None:
         """Take a batch of requests through every stage, up to the serving table."""
@@ -54,7 +54,8 @@ class Commands:
 
     def consume(self) -> None:
         """Follow the log into the event store, the rollups and the serving table."""
-        services.consume(self._log().stream(), self._warehouse, self._interval()).awaitTermination()
+        log, skip_redeliveries = self._log().stream(), self._options.skip_redeliveries
+        services.consume(log, self._warehouse, self._interval(), skip_redeliveries).awaitTermination()
 
     def consume_unique(self) -> None:
         """Follow the log into a store that holds each event id once."""
@@ -119,9 +120,7 @@ class Commands:
 
     def export_metrics(self) -> None:
         """Recompute all dates from the rollups and upsert them into a relational table."""
-        login = {key: os.environ[variable] for key, variable in _LOGIN_VARIABLES.items() if variable in os.environ}
-        database = MetricsDatabase(self._spark, self._options.url, self._options.table, login)
-        _report(exports.export_metrics(self._warehouse.facts, database))
+        _report(exports.export_metrics(self._warehouse.facts, self._warehouse.database))
 
     def export_avro(self) -> None:
         """Write the stored events to Avro files."""
@@ -130,11 +129,13 @@ class Commands:
         exports.export_avro(events, output, self._warehouse.rejected_events, Batch(f"export/{output}"))
 
     def compact(self) -> None:
-        """Merge the event store's small appends, and list the folders that are no longer needed."""
-        self._warehouse.events.compact()
+        """Merge the tables' small appends, and list the folders that are no longer needed."""
+        warehouse = self._warehouse
+        for table in warehouse.append_only_tables:
+            table.compact()
         if self._options.rollups:
-            self._warehouse.facts.rollups.compact()
-        for table in (self._warehouse.events, *self._warehouse.facts.tables, self._warehouse.metrics):
+            warehouse.facts.rollups.compact()
+        for table in (*warehouse.append_only_tables, *warehouse.facts.tables, warehouse.metrics):
             for folder in table.retired_folders():
                 print(folder)
 
@@ -161,6 +162,12 @@ class Commands:
     def _batch(self) -> Batch:
         return Batch(self._options.batch or self._options.input)
 
+    def _database(self) -> MetricsDatabase | None:
+        if getattr(self._options, "database", None) is None:
+            return None
+        login = {key: os.environ[variable] for key, variable in _LOGIN_VARIABLES.items() if variable in os.environ}
+        return MetricsDatabase(self._spark, self._options.database, self._options.table, login)
+
     def _log(self) -> MessageLog:
         options = self._options
         if options.kafka:
@@ -197,6 +204,12 @@ def _log_options(parser: ArgumentParser) -> None:
     parser.add_argument("--avro-schema-id", type=int, help="the topic holds Avro under this registered schema id")
 
 
+def _database_options(parser: ArgumentParser, name: str = "--database") -> None:
+    login = " and ".join(_LOGIN_VARIABLES.values())
+    parser.add_argument(name, metavar="URL", help=f"JDBC address to upsert the metrics into; the login is in {login}")
+    parser.add_argument("--table", default="metrics", help="the table there (default: %(default)s)")
+
+
 def _timer_options(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--every", type=float, default=DEFAULT_INTERVAL_SECONDS, help="seconds between runs (default: %(default)s)"
@@ -220,11 +233,12 @@ def _parser() -> ArgumentParser:
             add_options(added)
         return added
 
-    command(Commands.run, _warehouse_options, _batch_options)
+    command(Commands.run, _warehouse_options, _batch_options, _database_options)
     command(Commands.publish, _warehouse_options, _batch_options, _log_options)
     publish_stream = command(Commands.publish_stream, _warehouse_options, _log_options, _timer_options)
     publish_stream.add_argument("input", help="folder to watch")
-    command(Commands.consume, _warehouse_options, _log_options, _timer_options)
+    consume = command(Commands.consume, _warehouse_options, _log_options, _timer_options, _database_options)
+    consume.add_argument("--skip-redeliveries", action="store_true", help="store an event id once on each date")
     unique = command(Commands.consume_unique, _warehouse_options, _log_options, _timer_options)
     unique.add_argument("--copies-share-date", action="store_true", help="look for an id only on its event's date")
     view = command(Commands.view, _warehouse_options, _log_options, _timer_options, _result_options)
@@ -237,21 +251,19 @@ def _parser() -> ArgumentParser:
     append.add_argument("--avro", action="store_true", help="the input is Avro instead of Parquet")
     command(Commands.recover, _warehouse_options).add_argument("batch", help="name of this run; reuse it to resume")
 
-    aggregate = command(Commands.aggregate, _warehouse_options)
+    aggregate = command(Commands.aggregate, _warehouse_options, _database_options)
     aggregate.add_argument("--date", type=date.fromisoformat, help="default: yesterday in UTC")
-    backfill = command(Commands.backfill, _warehouse_options)
+    backfill = command(Commands.backfill, _warehouse_options, _database_options)
     backfill.add_argument("first", type=date.fromisoformat)
     backfill.add_argument("last", type=date.fromisoformat)
-    refresh = command(Commands.refresh, _warehouse_options, _timer_options)
+    refresh = command(Commands.refresh, _warehouse_options, _timer_options, _database_options)
     refresh.add_argument("--since", type=date.fromisoformat, default=date.min, help="where the first run begins")
     refresh.set_defaults(every=REFRESH_INTERVAL_SECONDS)
-    repair_dates = command(Commands.repair, _warehouse_options)
+    repair_dates = command(Commands.repair, _warehouse_options, _database_options)
     repair_dates.add_argument("--dates", nargs="+", type=date.fromisoformat, help="the dates to check (default: all)")
-    command(Commands.upsert, _warehouse_options).add_argument("input", help="file or folder to read")
+    command(Commands.upsert, _warehouse_options, _database_options).add_argument("input", help="file or folder to read")
 
-    export_metrics = command(Commands.export_metrics, _warehouse_options)
-    export_metrics.add_argument("url", help=f"JDBC address; the login is in {' and '.join(_LOGIN_VARIABLES.values())}")
-    export_metrics.add_argument("--table", default="metrics")
+    _database_options(command(Commands.export_metrics, _warehouse_options), "database")
     command(Commands.export_avro, _warehouse_options).add_argument("output", help="new folder to write")
     compact = command(Commands.compact, _warehouse_options)
     compact.add_argument("--rollups", action="store_true", help="the rollups too; nothing may be writing them")

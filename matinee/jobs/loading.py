@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.times import format_iso_time, parse_other_time
-from matinee.operators import messages
+from matinee.operators import calendar, messages
 from matinee.operators.skew import maybe_matching
 from matinee.runtime import cached, materialize, on_all_cores, together
 from matinee.schemas import QUEUED_EVENT
@@ -22,12 +22,22 @@ def stamped(events: DataFrame) -> DataFrame:
     return events.withColumn("ingested_at", F.current_timestamp())
 
 
-def ingest(raw: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
-    """Store one event for each good message and quarantine the others."""
+def ingest(raw: DataFrame, warehouse: Warehouse, batch: Batch, skip_redeliveries: bool = False) -> None:
+    """Store one event for each good message and quarantine the others.
+
+    With ``skip_redeliveries``, an event id is stored only once on each date.
+    """
+
+    def store(events: DataFrame) -> None:
+        if skip_redeliveries:
+            stored = warehouse.events.read(calendar.dates_of(events))
+            events = _not_yet_stored(events, stored, ["event_date", "event_id"])
+        warehouse.events.write(stamped(events), batch)
+
     with cached(messages.to_events(on_all_cores(raw))) as decoded:
         together(
             warehouse.spark,
-            lambda: warehouse.events.write(stamped(decoded.where("reason IS NULL")), batch),
+            lambda: store(decoded.where("reason IS NULL")),
             lambda: warehouse.rejected_messages.write(decoded.where("reason IS NOT NULL"), batch),
         )
 
@@ -57,14 +67,8 @@ def append_queued(queued: DataFrame, warehouse: Warehouse, batch: Batch) -> None
 
 def merge_queued(queued: DataFrame, warehouse: Warehouse, batch: Batch) -> DataFrame:
     """Like ``append_queued``, but insert each id once and only if the store lacks it; returns the new rows."""
-
-    def unseen(events: DataFrame) -> DataFrame:
-        first_copy = F.min(F.struct(*_COPY_ORDER, "event_date")).alias("copy")
-        candidates = events.groupBy("event_id").agg(first_copy).select("event_id", "copy.*")
-        known = maybe_matching(warehouse.events.read().select("event_id"), queued, ["event_id"])
-        return candidates.join(known.distinct(), "event_id", "left_anti")
-
-    _load_queued(queued, warehouse, batch, choose=unseen)
+    stored = warehouse.events.read()
+    _load_queued(queued, warehouse, batch, choose=lambda events: _not_yet_stored(events, stored, ["event_id"]))
     return warehouse.events.read_last_batch(batch.writer)
 
 
@@ -86,6 +90,17 @@ def recover_times(warehouse: Warehouse, batch: Batch) -> DataFrame:
     return merge_queued(materialize(respelled), warehouse, batch)
 
 
+def _not_yet_stored(events: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """One of the ``events`` for each value of ``keys`` that ``stored`` lacks.
+
+    The result is written out, because a sorted write would otherwise scan the store once more to count it.
+    """
+    copy = F.struct(*(name for name in (*_COPY_ORDER, "event_date") if name not in keys))
+    candidates = events.groupBy(*keys).agg(F.min(copy).alias("copy")).select(*keys, "copy.*")
+    known = maybe_matching(stored.select(*keys), events, ["event_id"])
+    return materialize(candidates.join(known.distinct(), keys, "left_anti"))
+
+
 def _load_queued(
     queued: DataFrame, warehouse: Warehouse, batch: Batch, choose: Callable[[DataFrame], DataFrame]
 ) -> None:

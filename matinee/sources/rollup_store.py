@@ -103,11 +103,14 @@ class StoredFacts:
 
     def rebuild(self, events: DataFrame, dates: Sequence[date]) -> None:
         """Make the facts of ``dates`` those of ``events``, whatever was stored for them."""
-        self.rollups.rebuild(events, dates)
         days = _once_per_user_and_date(retention.user_days(calendar.on_dates(events, dates)))
-        self._user_days.write(days, replacing=dates)
         undone = self.audience(dates).withColumns({name: -F.col(name) for name in AUDIENCE_COUNTS})
-        self._audience.write(undone.unionByName(EventFacts(events).audience(dates)), merged=False)
+        together(
+            self._spark,
+            lambda: self.rollups.rebuild(events, dates),
+            lambda: self._user_days.write(days, replacing=dates),
+            lambda: self._audience.write(undone.unionByName(EventFacts(events).audience(dates)), merged=False),
+        )
 
     def processed(self) -> DataFrame:
         """The number of events of each date."""

@@ -9,10 +9,11 @@ from pyspark.sql.types import StructType
 from matinee import schemas
 from matinee.operators import records
 from matinee.runtime import work_folder
+from matinee.sources.database import MetricsDatabase
 from matinee.sources.layouts import sorted_files
 from matinee.sources.log import FileLog
 from matinee.sources.rollup_store import StoredFacts
-from matinee.sources.table import Table, latest_wins
+from matinee.sources.table import Batch, Table, latest_wins
 
 # Events are stored in this order, so one user's events of a date lie together.
 EVENT_ORDER = ("event_date", "user_id", "event_time")
@@ -21,12 +22,30 @@ EVENT_ORDER = ("event_date", "user_id", "event_time")
 _FINDABLE_BY_ID = {"parquet.bloom.filter.enabled#event_id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 
 
+class ServingTable(Table):
+    """The served metrics. A write is an upsert by date and metric name, into ``database`` too if there is one."""
+
+    def __init__(self, spark: SparkSession, path: str, database: MetricsDatabase | None = None):
+        super().__init__(spark, path, schemas.METRIC, merge=latest_wins(*schemas.METRIC_KEY))
+        self._database = database
+
+    def write(self, rows: DataFrame, batch: Batch | None = None, **options) -> None:
+        # The database goes first, because jobs take a write to this table as proof that their work is done.
+        if self._database and not self.holds(batch):
+            self._database.upsert(rows)
+        super().write(rows, batch, **options)
+
+
 class Warehouse:
-    """Names the tables under ``root``. Each comes into being with its first write."""
+    """Names the tables under ``root``. Each comes into being with its first write.
+
+    With a ``database``, every job that serves metrics keeps that relational table current as well.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: MetricsDatabase | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.database = database
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -81,9 +100,9 @@ class Warehouse:
         return StoredFacts(self.spark, self.path("rollups"))
 
     @cached_property
-    def metrics(self) -> Table:
-        """The serving table. A write is an upsert by date and metric name."""
-        return self.table("metrics", schemas.METRIC, merge=latest_wins(*schemas.METRIC_KEY))
+    def metrics(self) -> ServingTable:
+        """The serving table."""
+        return ServingTable(self.spark, self.path("metrics"), self.database)
 
     @cached_property
     def rejected_requests(self) -> Table:
@@ -105,6 +124,12 @@ class Warehouse:
         """Quarantine: wire events that could not be stored or exported."""
         return self.table("quarantine/events", schemas.REJECTED_EVENT)
 
+    @property
+    def append_only_tables(self) -> list[Table]:
+        """The tables that can be compacted while the jobs that fill them are running."""
+        quarantine = [self.rejected_requests, self.invalid_elements, self.rejected_messages, self.rejected_events]
+        return [self.events, self.receipts, self.answers, self.valid_elements, *quarantine]
+
     def dashboard(self) -> DataFrame:
         """The serving table as one row per date, with each date's event count from the rollups."""
         served = records.dashboard(self.metrics.read(), self.facts.processed())

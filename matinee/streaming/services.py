@@ -68,12 +68,18 @@ def refresh_metrics(
 
 
 def consume(
-    messages: DataFrame, warehouse: Warehouse, interval_seconds: Interval = DEFAULT_INTERVAL_SECONDS
+    messages: DataFrame,
+    warehouse: Warehouse,
+    interval_seconds: Interval = DEFAULT_INTERVAL_SECONDS,
+    skip_redeliveries: bool = False,
 ) -> StreamingQuery:
-    """The whole consumer side: each batch goes to the event store, the rollups and the serving table in turn."""
+    """The whole consumer side: each batch goes to the event store, the rollups and the serving table in turn.
+
+    ``skip_redeliveries`` keeps the repeats of a log that is written at least once out of all three.
+    """
 
     def handle(raw: DataFrame, batch: Batch) -> None:
-        loading.ingest(raw, warehouse, batch)
+        loading.ingest(raw, warehouse, batch, skip_redeliveries)
         _refresh(loading.roll_up(warehouse, batch), warehouse)
 
     return each_batch(messages, warehouse.checkpoint("consume"), handle, interval_seconds)

@@ -7,7 +7,7 @@ import pytest
 from matinee.cli import main
 from matinee.plans import serving_sql
 from matinee.sources.database import MetricsDatabase
-from tests.support import assert_same, rows_of, run_sql
+from tests.support import assert_same, element, rows_of, run_sql, write_tables
 
 
 @pytest.fixture
@@ -27,6 +27,7 @@ def test_publishing_then_consuming_serves_the_metrics(matinee, odd_dir, warehous
     assert_same(warehouse.dashboard(), expected)
     assert "2025-04-03" in matinee("metrics", "--rows", 1)
     assert "2025-04-03" in matinee("view", "daily_totals", "--once")
+    assert "bad_field" in matinee("health", "--once")
     event_id = warehouse.receipts.read().first().event_id
     assert event_id in matinee("events", "--id", event_id)
 
@@ -51,6 +52,15 @@ def test_loading_aggregating_exporting_and_compacting(matinee, spark, odd_dir, w
     assert rows_of(database.read().drop("computed_at")) == rows_of(warehouse.metrics.read().drop("computed_at"))
 
 
+def test_a_recovered_event_reaches_the_database(matinee, spark, tmp_path):
+    queued = {"event_id": "e", "time_text": "01/03/2025 10:00"} | element()
+    database = MetricsDatabase.in_process(spark)
+    matinee("append", f"{write_tables(tmp_path, {'queued_events': [queued]})}/queued_events.parquet")
+    matinee("recover", "first")
+    matinee("aggregate", "--date", "2025-03-01", "--database", database.url)
+    assert database.read().where("metric_name = 'dau'").first().metric_value == "1.0"
+
+
 def test_named_queries_can_be_listed_and_saved(spark, odd_dir, tmp_path, capsys):
     main(["list"])
     assert "daily_metrics" in capsys.readouterr().out

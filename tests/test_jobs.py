@@ -4,8 +4,11 @@ import json
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta
 from itertools import islice
+from unittest.mock import Mock
 
+import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from matinee import schemas
@@ -14,6 +17,7 @@ from matinee.operators import lookups
 from matinee.operators.metrics import EventFacts
 from matinee.plans import ingestion, ingestion_sql, serving_sql, streams_sql
 from matinee.sources import inputs
+from matinee.sources.database import MetricsDatabase
 from matinee.sources.table import Batch
 from matinee.sources.warehouse import Warehouse
 from tests import golden
@@ -130,6 +134,14 @@ def test_the_store_is_sorted_by_user_and_time_and_pruned_by_date(spark, odd_dir,
     assert "= 2025-03-30" in plan.partition("PartitionFilters:")[2].splitlines()[0]
 
 
+def test_stored_files_can_be_skipped_by_event_id(spark, warehouse):
+    warehouse.events.write(event_frame(spark, [event(f"user{number}", "2025-03-01") for number in range(100)]))
+    (name,) = warehouse.events.read().inputFiles()
+    probe = "SELECT bloom_filter_excludes FROM parquet_bloom_probe('{}', 'event_id', '{}')"
+    for event_id, is_skipped in ((event("user7", "2025-03-01")["event_id"], False), ("user7", True)):
+        assert duckdb.sql(probe.format(name.removeprefix("file://"), event_id)).fetchall() == [(is_skipped,)]
+
+
 def test_compacting_daily_appends_keeps_every_row(spark, odd_dir):
     summary = ingestion.event_store_compaction(spark, odd_dir).toArrow()
     assert_same(summary.drop_columns("file_count"), run_sql(ingestion_sql.STORE_CONTENTS, odd_dir))
@@ -182,6 +194,17 @@ def test_the_refresh_writes_only_what_new_rows_affect(spark, warehouse):
     assert refresh() == ([], {})
 
 
+def test_the_refresh_moves_on_only_once_the_database_has_its_metrics(spark, tmp_path, monkeypatch):
+    database, events = MetricsDatabase.in_process(spark), event_frame(spark, [event("u", "2025-03-01")])
+    serving = Warehouse(spark, tmp_path, database).metrics
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="injected failure"):
+        patch.setattr(MetricsDatabase, "upsert", Mock(side_effect=OSError("injected failure")))
+        aggregation.refresh_new(events, serving)
+    assert aggregation.refresh_new(events, serving).processed == {date(2025, 3, 1): 1}
+    assert len(rows_of(database.read())) == 5
+    assert rows_of(database.read()) == rows_of(serving.read())
+
+
 def test_repair_rebuilds_the_dates_that_an_abandoned_batch_left_wrong(spark, warehouse):
     loading.ingest(frame(spark, golden.messages(*range(1, 15)), schemas.MESSAGE), warehouse, BATCH)
     loading.roll_up(warehouse, BATCH)

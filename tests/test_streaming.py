@@ -157,6 +157,18 @@ def test_redeliveries_are_found_on_their_own_dates(spark, tmp_path):
     assert stored.count() == stored.select("event_id").distinct().count() == 17
 
 
+def test_skipped_redeliveries_do_not_reach_the_metrics(spark, tmp_path):
+    feed, consume = Feed(spark, tmp_path, "event_messages"), partial(services.consume, skip_redeliveries=True)
+    feed.deliver(golden.messages(*range(1, 12)) * 2)
+    feed.catch_up(consume)
+    feed.deliver(golden.messages(*range(6, 18)))
+    with failing_write("/movie_views"):
+        feed.catch_up(consume)
+    feed.catch_up(consume)
+    with_e16_once = (date(2024, 3, 8), 3, 3, 0.0, 0.0, "m1:2 m2:1", 0.0, 0.0)
+    assert rows_of(feed.warehouse.dashboard()) == [*golden.METRICS[:3], with_e16_once]
+
+
 def test_returning_viewers_and_late_events_correct_an_earlier_date(spark, tmp_path):
     feed = Feed(spark, tmp_path, "event_messages")
     on_time = [number for number in range(1, 15) if number != 8]
