@@ -140,11 +140,13 @@ class Commands:
                 print(folder)
 
     def events(self) -> None:
-        """Fetch stored events by id or date; without either, any ten."""
+        """Fetch stored events by id, user or date; without any of them, any ten."""
         ids, day = self._options.id, self._options.date
         events = self._warehouse.events.read([day] if day else None)
         if ids:
             self._deliver(lookups.by_ids(events, ids))
+        elif self._options.user is not None:
+            self._deliver(lookups.of_user(events, self._options.user))
         else:
             self._deliver(lookups.on_date(events, day) if day else lookups.preview(events))
 
@@ -269,7 +271,9 @@ def _parser() -> ArgumentParser:
     compact.add_argument("--rollups", action="store_true", help="the rollups too; nothing may be writing them")
 
     events = command(Commands.events, _warehouse_options, _result_options)
-    events.add_argument("--id", nargs="+")
+    wanted = events.add_mutually_exclusive_group()
+    wanted.add_argument("--id", nargs="+")
+    wanted.add_argument("--user")
     events.add_argument("--date", type=date.fromisoformat)
     command(Commands.metrics, _warehouse_options, _result_options)
     query = command(Commands.query, _result_options)

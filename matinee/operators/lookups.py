@@ -33,6 +33,11 @@ def by_ids(events: DataFrame, ids: DataFrame | Collection[str]) -> DataFrame:
     return events.where(F.col("event_id").isin(*ids))
 
 
+def of_user(events: DataFrame, user_id: str) -> DataFrame:
+    """One user's events in time order. The store is sorted by user, so most of each date is skipped."""
+    return events.where(F.col("user_id") == user_id).select(*EVENT.names).orderBy("event_time", "event_id")
+
+
 def preview(events: DataFrame, size: int = 10) -> DataFrame:
     """Any few events, read from as few files as possible."""
     return events.select(*EVENT.names).limit(size)

@@ -168,6 +168,29 @@ def first_view_cohorts(events: DataFrame) -> DataFrame:
     )
 
 
+def time_to_return(events: DataFrame) -> DataFrame:
+    """The share of viewers who are back within so many days, after their first day and after later ones.
+
+    Day-n retention reads 0 while the later date has not come. This Kaplan-Meier estimate instead counts a wait
+    that is still open only for as long as it has lasted. There is a row for each wait that has ever ended.
+    """
+    # A user has at most one row per date here, and a curve one per length of wait.
+    dates, curve = Window.partitionBy("user_id").orderBy("event_date"), Window.partitionBy("is_first_day")
+    comeback = F.col("comeback")
+    return (
+        events.where(is_type(STARTED))
+        .select("user_id", "event_date")
+        .distinct()
+        .withColumns({"is_first_day": F.row_number().over(dates) == 1, "comeback": F.lead("event_date").over(dates)})
+        .withColumn("days", F.datediff(F.coalesce(comeback, _last_date(events)), "event_date"))
+        .groupBy("is_first_day", "days")
+        .agg(F.count("*").alias("waiting"), F.count(comeback).alias("returned"))
+        .withColumn("waiting", F.sum("waiting").over(curve.orderBy(F.desc("days"))))
+        .where("returned > 0")
+        .withColumn("share_back", 1 - F.product(F.expr("1 - returned / waiting")).over(curve.orderBy("days")))
+    )
+
+
 def _last_date(events: DataFrame) -> Column:
     return events.agg(F.max("event_date")).scalar()
 

@@ -1,14 +1,20 @@
-"""How far the daily metrics can be trusted, given that events come late and more than once."""
+"""How far the daily metrics can be trusted, given that events come late, more than once and with absurd values."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions import measures
-from matinee.functions.measures import TOTALS, is_type, ratio
+from matinee.functions.measures import TOTALS, is_type, ratio, total
 from matinee.functions.times import utc_date
+from matinee.operators.ranking import medians
 from matinee.operators.retention import AUDIENCE_COUNTS, RETENTION_DAYS, retention_shares
+from matinee.operators.skew import salted_join
+from matinee.runtime import materialize
 from matinee.schemas import STARTED
 
+# No viewing ends at more than this many times the movie's usual final position.
+MAX_OVERRUN = 3
+
 
 def metric_revisions(events: DataFrame) -> DataFrame:
     """Each date's metrics as they stood at the end of every day whose arrivals added to them.
@@ -84,3 +90,27 @@ def duplicate_impact(events: DataFrame) -> DataFrame:
             ratio("unique_finishes", "unique_starts").alias("unique_view_conversion"),
         )
     )
+
+
+def implausible_watch_times(events: DataFrame, max_overrun: float = MAX_OVERRUN) -> DataFrame:
+    """Each date's finishes at an impossible position, and its watch time with and without them.
+
+    Events do not say how long a movie is, so the median position of its finishes stands in for that. A player
+    that reports milliseconds shows up as ``too_long``.
+    """
+    position, count = F.col("progress_seconds"), F.col("count")
+    finishes = materialize(events.where(measures.has_watch_time()).groupBy("movie_id", "event_date", position).count())
+    positions = finishes.where(position > 0).groupBy("movie_id", position).agg(*measures.summed("count"))
+    too_long = position > max_overrun * F.col("median")
+    plausible = F.when((position > 0) & ~too_long, count)
+    return (
+        salted_join(finishes, medians(positions, ["movie_id"], "progress_seconds"), ["movie_id"], "left")
+        .groupBy("event_date")
+        .agg(
+            total(count).alias("watch_count"),
+            total(F.when(position <= 0, count)).alias("not_positive"),
+            total(F.when(too_long, count)).alias("too_long"),
+            ratio(total(position * count), total(count)).alias("avg_watch_time_seconds"),
+            ratio(total(position * plausible), total(plausible)).alias("plausible_watch_time_seconds"),
+        )
+    )

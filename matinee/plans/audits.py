@@ -47,6 +47,11 @@ def playback_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.playback_order_audit(movie_events(spark, data_dir))
 
 
+def implausible_watch_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finishes at impossible positions, and how far they distort each date's watch time."""
+    return revisions.implausible_watch_times(movie_events(spark, data_dir))
+
+
 def hourly_start_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours with far fewer or more starts than usual, such as outages and surges."""
     return audits.hourly_start_anomalies(movie_events(spark, data_dir))

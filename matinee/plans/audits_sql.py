@@ -160,3 +160,13 @@ SELECT event_date AS metric_date, as_of_date, processed, dau, avg_watch_time_sec
        coalesce(r1 / size, 0) AS d1, coalesce(r7 / size, 0) AS d7
 FROM states LEFT JOIN returns USING (event_date, as_of_date)
 QUALIFY row_number() OVER (PARTITION BY event_date, processed, r1, r7 ORDER BY as_of_date) = 1"""
+
+IMPLAUSIBLE_WATCH_TIMES = f"""
+SELECT event_date, count(*) AS watch_count, count(*) FILTER (progress_seconds <= 0) AS not_positive,
+       count(*) FILTER (progress_seconds > 3 * usual) AS too_long, avg(progress_seconds) AS avg_watch_time_seconds,
+       coalesce(avg(progress_seconds) FILTER (progress_seconds BETWEEN 1 AND 3 * usual), 0)
+           AS plausible_watch_time_seconds
+FROM {EVENTS} LEFT JOIN (
+    SELECT movie_id, median(CAST(progress_seconds AS double)) AS usual
+    FROM movie_events WHERE event_type = 'VIEW_FINISHED' AND progress_seconds > 0 GROUP BY movie_id) USING (movie_id)
+WHERE event_type = 'VIEW_FINISHED' AND progress_seconds IS NOT NULL GROUP BY event_date"""

@@ -74,3 +74,8 @@ def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_view_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly retention of new viewers."""
     return cohorts.first_view_cohorts(movie_events(spark, data_dir))
+
+
+def time_to_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days new and established viewers take to come back."""
+    return cohorts.time_to_return(movie_events(spark, data_dir))

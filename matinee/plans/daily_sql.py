@@ -122,3 +122,16 @@ FROM (SELECT DISTINCT movie_id, event_date, user_id FROM {STARTS}) v
 LEFT JOIN cohorts r1 ON r1.user_id = v.user_id AND r1.event_date = v.event_date + 1
 LEFT JOIN cohorts r7 ON r7.user_id = v.user_id AND r7.event_date = v.event_date + 7
 GROUP BY movie_id"""
+
+TIME_TO_RETURN = f"""
+WITH cohorts AS (SELECT DISTINCT event_date, user_id FROM {STARTS}),
+waits AS (
+    SELECT c.event_date = min(o.event_date) AS is_first_day,
+           min(o.event_date) FILTER (o.event_date > c.event_date) - c.event_date AS gap,
+           coalesce(gap, (SELECT max(event_date) FROM {EVENTS}) - c.event_date) AS observed
+    FROM cohorts c JOIN cohorts o USING (user_id) GROUP BY user_id, c.event_date),
+lengths AS (SELECT DISTINCT is_first_day, CAST(gap AS int) AS days FROM waits WHERE gap IS NOT NULL)
+SELECT *, 1 - product(1 - returned / waiting) OVER (PARTITION BY is_first_day ORDER BY days) AS share_back
+FROM (
+    SELECT is_first_day, days, count(*) FILTER (observed >= days) AS waiting, count(*) FILTER (gap = days) AS returned
+    FROM lengths JOIN waits USING (is_first_day) GROUP BY is_first_day, days)"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matinee.operators.timelines import Timelines
-from matinee.runtime import together
+from matinee.runtime import parallelism, together
 from matinee.schemas import MESSAGE, PUBLISHED_MESSAGE
 from matinee.sources import avro
 from matinee.sources.inputs import stream_parquet
@@ -20,6 +20,8 @@ DEFAULT_TOPIC = "movie-events"
 
 _SEND_ORDER = ("request_id", "element_index")
 
+_BATCH_MESSAGES_PER_TASK = 1_000_000
+
 
 class MessageLog(Protocol):
     """A log that keeps each key's messages in one partition, in request and element order."""
@@ -99,7 +101,8 @@ class KafkaLog:
         return messages
 
     def stream(self) -> DataFrame:
-        subscription = {"subscribe": self.topic, "startingOffsets": "earliest"}
+        batch_size = str(_BATCH_MESSAGES_PER_TASK * parallelism(self.spark))
+        subscription = {"subscribe": self.topic, "startingOffsets": "earliest", "maxOffsetsPerTrigger": batch_size}
         reader = self.spark.readStream.format("kafka").options(**subscription | self._connection())
         return from_kafka_records(reader.load(), is_avro=self.avro_schema_id is not None)
 

@@ -57,6 +57,7 @@ def test_a_recovered_event_reaches_the_database(matinee, spark, tmp_path):
     database = MetricsDatabase.in_process(spark)
     matinee("append", f"{write_tables(tmp_path, {'queued_events': [queued]})}/queued_events.parquet")
     matinee("recover", "first")
+    assert "2025-03-01" in matinee("events", "--user", queued["user_id"])
     matinee("aggregate", "--date", "2025-03-01", "--database", database.url)
     assert database.read().where("metric_name = 'dau'").first().metric_value == "1.0"
 

@@ -53,6 +53,7 @@ SQL = {
     daily.movie_retention: daily_sql.MOVIE_RETENTION,
     daily.retention_matrix: daily_sql.RETENTION_MATRIX,
     daily.first_view_cohorts: daily_sql.FIRST_VIEW_COHORTS,
+    daily.time_to_return: daily_sql.TIME_TO_RETURN,
     serving.aggregation_run: serving_sql.AFTER_ONE_DATE,
     serving.metrics_backfill: serving_sql.AFTER_BACKFILL,
     serving.scheduled_metrics_refresh: serving_sql.AFTER_REFRESH,
@@ -101,6 +102,7 @@ SQL = {
     audits.metric_revisions: audits_sql.METRIC_REVISIONS,
     audits.log_offset_audit: audits_sql.LOG_OFFSET_AUDIT,
     audits.playback_order_audit: audits_sql.PLAYBACK_ORDER_AUDIT,
+    audits.implausible_watch_times: audits_sql.IMPLAUSIBLE_WATCH_TIMES,
     audits.hourly_start_anomalies: audits_sql.HOURLY_START_ANOMALIES,
     audits.request_rejections: audits_sql.REQUEST_REJECTIONS,
     audits.log_key_audit: audits_sql.LOG_KEY_AUDIT,

@@ -51,7 +51,7 @@ def test_only_iso_times_are_parsed(spark):
 
 def test_other_spellings_are_read_as_utc_with_the_day_first(spark):
     spellings = ["1741487400", "1741487400999", "2025-03-09 02:30", "09/03/2025 02:30:00", "09.03.2025 02:30"]
-    unreadable = [None, "", "Invalid Date", "02:30:00", "20250309", "30/02/2025 02:30", "03/25/2025 02:30", "-174148740"]
+    unreadable = [None, "", "soon", "02:30:00", "20250309", "30/02/2025 02:30", "03/25/2025 02:30", "-174148740"]
     expected = dict.fromkeys([*spellings, "20250309023000"], at("2025-03-09T02:30:00")) | dict.fromkeys(unreadable)
     texts = frame(spark, [(text,) for text in expected], "text string")
     parsed = texts.withColumn("time", times.parse_other_time(F.col("text"))).toArrow().to_pylist()

@@ -124,6 +124,18 @@ def test_randomly_damaged_messages_decode_as_by_a_plain_parser(spark):
     assert rows_of(decoded.drop("message_value")) == [(n, *_decoded_by_hand(text)) for n, text in enumerate(texts)]
 
 
+def test_very_long_plain_bodies_are_accepted(spark):
+    bodies = [json.dumps([element()] * 20_000), json.dumps(element(user_id='"é' * 100_000))]
+    verdicts = requests.request_verdicts(judge(spark, bodies))
+    assert rows_of(verdicts.select("request_id", "element_count", "accepted")) == [(0, 20_000, True), (1, 1, True)]
+
+
+def test_the_last_of_repeated_members_counts_in_a_plain_body(spark):
+    body = json.dumps(element(progress_seconds=None)).replace("{", '{"user_id": "first", "progress_seconds": 5, ')
+    events = requests.accepted_events(judge(spark, [body]))
+    assert rows_of(events.select("user_id", "progress_seconds")) == [("u", None)]
+
+
 def test_one_bad_element_rejects_its_whole_request(spark):
     bodies = [json.dumps([element(), element(device_type="WATCH")]), "[]", "{", json.dumps([element()] * 2)]
     judged = judge(spark, bodies)
