@@ -10,7 +10,7 @@ from matinee.operators import calendar, messages
 from matinee.operators.skew import maybe_matching
 from matinee.runtime import cached, materialize, on_all_cores, together
 from matinee.schemas import QUEUED_EVENT
-from matinee.sources.table import Batch
+from matinee.sources.table import Batch, Table
 from matinee.sources.warehouse import Warehouse
 
 # Of several queued copies of an id, the least in this order is the one to store.
@@ -30,9 +30,9 @@ def ingest(raw: DataFrame, warehouse: Warehouse, batch: Batch, skip_redeliveries
 
     def store(events: DataFrame) -> None:
         if skip_redeliveries:
-            stored = warehouse.events.read(calendar.dates_of(events))
-            events = _not_yet_stored(events, stored, ["event_date", "event_id"])
-        warehouse.events.write(stamped(events), batch)
+            _insert_unseen(events, warehouse.events, batch, per_date=True)
+        else:
+            _append(events, warehouse.events, batch)
 
     with cached(messages.to_events(on_all_cores(raw))) as decoded:
         together(
@@ -62,13 +62,12 @@ def screen_messages(raw: DataFrame, warehouse: Warehouse, batch: Batch) -> DataF
 
 def append_queued(queued: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
     """Append every queued event with a readable time, repeats included, and quarantine the others."""
-    _load_queued(queued, warehouse, batch, choose=lambda events: events)
+    _load_queued(queued, warehouse, batch, _append)
 
 
 def merge_queued(queued: DataFrame, warehouse: Warehouse, batch: Batch) -> DataFrame:
     """Like ``append_queued``, but insert each id once and only if the store lacks it; returns the new rows."""
-    stored = warehouse.events.read()
-    _load_queued(queued, warehouse, batch, choose=lambda events: _not_yet_stored(events, stored, ["event_id"]))
+    _load_queued(queued, warehouse, batch, _insert_unseen)
     return warehouse.events.read_last_batch(batch.writer)
 
 
@@ -90,24 +89,29 @@ def recover_times(warehouse: Warehouse, batch: Batch) -> DataFrame:
     return merge_queued(materialize(respelled), warehouse, batch)
 
 
-def _not_yet_stored(events: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    """One of the ``events`` for each value of ``keys`` that ``stored`` lacks.
+def _append(events: DataFrame, store: Table, batch: Batch) -> None:
+    store.write(stamped(events), batch)
 
-    The result is written out, because a sorted write would otherwise scan the store once more to count it.
-    """
+
+def _insert_unseen(events: DataFrame, store: Table, batch: Batch, per_date: bool = False) -> None:
+    """Append one copy of each id that the store lacks: anywhere or, ``per_date``, on the event's date."""
+    keys = ["event_id", "event_date"] if per_date else ["event_id"]
     copy = F.struct(*(name for name in (*_COPY_ORDER, "event_date") if name not in keys))
     candidates = events.groupBy(*keys).agg(F.min(copy).alias("copy")).select(*keys, "copy.*")
-    known = maybe_matching(stored.select(*keys), events, ["event_id"])
-    return materialize(candidates.join(known.distinct(), keys, "left_anti"))
+    stored = store.read(calendar.dates_of(events) if per_date else None).select(*keys)
+    known = maybe_matching(stored, events, ["event_id"]).distinct()
+    # A sorted write counts its rows first, which must not scan the store once more.
+    with cached(candidates.join(known, keys, "left_anti")) as unseen:
+        _append(unseen, store, batch)
 
 
 def _load_queued(
-    queued: DataFrame, warehouse: Warehouse, batch: Batch, choose: Callable[[DataFrame], DataFrame]
+    queued: DataFrame, warehouse: Warehouse, batch: Batch, write: Callable[[DataFrame, Table, Batch], None]
 ) -> None:
     events = messages.normalize(queued)
     unreadable = events.where("event_time IS NULL").withColumn("reason", F.lit(messages.BAD_TIME))
     together(
         warehouse.spark,
-        lambda: warehouse.events.write(stamped(choose(events.where("event_time IS NOT NULL"))), batch),
+        lambda: write(events.where("event_time IS NOT NULL"), warehouse.events, batch),
         lambda: warehouse.rejected_events.write(unreadable, batch),
     )
