@@ -1,5 +1,7 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -8,7 +10,10 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path, self._file_util, self._arrays = (
+            getattr(spark._jvm, name)
+            for name in ("org.apache.hadoop.fs.Path", "org.apache.hadoop.fs.FileUtil", "java.util.Arrays")
+        )
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
@@ -24,8 +29,9 @@ class Folder:
 
     def values_of(self, column: str, under: str = "") -> list[str]:
         """The values of the ``column=value`` folders directly under a folder."""
-        found = self._fs.globStatus(self._at(f"{under}/{column}=*"))
-        return sorted(status.getPath().getName().partition("=")[2] for status in found or ())
+        found = self._file_util.stat2Paths(self._fs.globStatus(self._at(f"{under}/{column}=*")))
+        # All paths leave the JVM as one text, since a call for each would make long listings slow.
+        return sorted(re.findall(rf"/{column}=([^/,\]]*)(?=, \w+:/|]$)", self._arrays.deepToString(found)))
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

@@ -2,6 +2,7 @@
 
 import json
 import math
+import shutil
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 from matinee import schemas
 from matinee.sources.files import Folder
 from matinee.sources.inputs import with_event_date
+from matinee.sources.table import Table
 
 TABLE_SCHEMAS = {
     "movie_events": schemas.INGESTED_EVENT,
@@ -117,6 +119,14 @@ def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def clear_retired(table: Table) -> list[str]:
+    """Clear the retired folders of a table that the test has made, as an operator would, and name them."""
+    retired = table.retired_folders()
+    for folder in retired:
+        shutil.rmtree(folder)
+    return [Path(folder).relative_to(table.folder.path).as_posix() for folder in retired]
+
+
 @contextmanager
 def failing_write(table: str) -> Iterator[None]:
     """Expect the block to fail because the table with this path ending cannot publish what it has staged."""

@@ -35,10 +35,12 @@ def test_publishing_then_consuming_serves_the_metrics(matinee, odd_dir, warehous
 def test_loading_aggregating_exporting_and_compacting(matinee, spark, odd_dir, warehouse, tmp_path):
     matinee("load", f"{odd_dir}/movie_events.parquet")
     matinee("append", f"{odd_dir}/queued_events.parquet")
+    assert "events/version" not in matinee("compact")
+    matinee("append", f"{odd_dir}/queued_events.parquet", "--batch", "again")
     matinee("export-avro", tmp_path / "avro")
     counts = rows_of(warehouse.events.read().groupBy("event_date").count())
     matinee("append", tmp_path / "avro", "--avro", "--only-new")
-    assert "events/version=1/event_date=2025-03-27" in matinee("compact", "--rollups")
+    assert "events/version=3/event_date=2025-03-" in matinee("compact", "--rollups")
 
     expected = [{"date": str(day), "processed": count} for day, count in counts]
     assert json.loads(matinee("aggregate", "--date", "2025-02-01"))["dates"] == expected[:1]

@@ -24,6 +24,7 @@ from tests import golden
 from tests.support import (
     assert_same,
     at,
+    clear_retired,
     element,
     event,
     event_frame,
@@ -94,6 +95,18 @@ def test_a_run_that_stops_at_every_stage_in_turn_counts_nothing_twice(spark, odd
     assert rows_of(warehouse.receipts.read().select("event_id")) == rows_of(warehouse.events.read().select("event_id"))
 
 
+def test_a_run_can_be_repeated_after_retired_folders_are_cleared(spark, tmp_path):
+    def run(number):
+        raw = frame(spark, [(number, at("2025-03-01"), json.dumps(element()))], schemas.REQUEST)
+        return end_to_end.process_requests(raw, Warehouse(spark, tmp_path), Batch("test", number)).processed
+
+    assert [run(0), run(1)] == [{date(2025, 3, 1): 1}, {date(2025, 3, 1): 2}]
+    for table in Warehouse(spark, tmp_path).append_only_tables:
+        table.compact()
+        clear_retired(table)
+    assert run(1) == {date(2025, 3, 1): 2}
+
+
 def test_every_queued_event_is_stored_or_quarantined_once(spark, odd_dir, warehouse):
     queued = inputs.queued_events(spark, odd_dir)
     with failing_write("quarantine/events"):
