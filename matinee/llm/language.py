@@ -52,11 +52,11 @@ class SuffixAutomaton:
         table[2:width] = table[table[width, 2:width]]
         table[:, _PADDING] = width
         self._next = (table * width).ravel()
-        self._root = width * width
+        self._start, self._root = _UNSEEN * width, width * width
 
     def count_phrases(self, lanes: np.ndarray) -> np.ndarray:
         """The number of phrases in each column of a matrix of bytes, which is padded with zeros."""
-        states = np.full(lanes.shape[1], self._root, np.int32)
+        states = np.full(lanes.shape[1], self._start, np.int32)
         phrases = np.zeros(lanes.shape[1], np.int32)
         for symbols in translate(lanes, self._symbols).reshape(lanes.shape):
             states = self._next.take(states + symbols)
