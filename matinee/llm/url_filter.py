@@ -88,7 +88,7 @@ def _judge(index: DigestArray, longest_host: int, default: str, urls: pa.Array)
 
     # Longer domains come first, so a stable sort by length leaves the winner first in its row.
     fitting = np.flatnonzero(blocks.is_valid())
-    fitting = fitting[np.lexsort((-np.fromiter(map(len, rules), np.int64)[fitting], rows[fitting]))]
+    fitting = fitting[np.lexsort(([-len(rules[probe].decode()) for probe in fitting], rows[fitting]))]
     fitting = fitting[changes(rows[fitting])]
     winners = np.full(len(urls), -1)
     winners[rows[fitting]] = fitting
