@@ -59,8 +59,7 @@ class Commands:
 
     def consume_unique(self) -> None:
         """Follow the log into a store that holds each event id once."""
-        log, by_date = self._log().stream(), self._options.copies_share_date
-        dedup.ingest_once(log, self._warehouse, self._interval(), by_date).awaitTermination()
+        dedup.ingest_once(self._log().stream(), self._warehouse, self._interval()).awaitTermination()
 
     def view(self) -> None:
         """Follow the log into a live view; with --once, show the view afterwards."""
@@ -104,9 +103,9 @@ class Commands:
         _report(aggregation.backfill(self._warehouse.facts, self._warehouse.metrics.write, first, last))
 
     def refresh(self) -> None:
-        """On a timer, recompute the metrics that newly stored events affect."""
-        warehouse, options = self._warehouse, self._options
-        runs = aggregation.refresh_periodically(warehouse.events.read, warehouse.metrics, options.since, options.every)
+        """On a timer, recompute from the rollups the metrics that newly stored events affect."""
+        facts, options = self._warehouse.facts, self._options
+        runs = aggregation.refresh_periodically(lambda: facts, self._warehouse.metrics, options.since, options.every)
         for run in islice(runs, 1 if options.once else None):
             _report(run)
 
@@ -241,8 +240,7 @@ def _parser() -> ArgumentParser:
     publish_stream.add_argument("input", help="folder to watch")
     consume = command(Commands.consume, _warehouse_options, _log_options, _timer_options, _database_options)
     consume.add_argument("--skip-redeliveries", action="store_true", help="store an event id once on each date")
-    unique = command(Commands.consume_unique, _warehouse_options, _log_options, _timer_options)
-    unique.add_argument("--copies-share-date", action="store_true", help="look for an id only on its event's date")
+    command(Commands.consume_unique, _warehouse_options, _log_options, _timer_options)
     view = command(Commands.view, _warehouse_options, _log_options, _timer_options, _result_options)
     view.add_argument("name", choices=LIVE_VIEWS)
     command(Commands.health, _warehouse_options, _log_options, _timer_options, _result_options)

@@ -1,6 +1,7 @@
 """The consumer side: from messages and queued events to the event store."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ _COPY_ORDER = ("event_time", "user_id", "movie_id", "event_type", "device_type",
 
 
 def stamped(events: DataFrame) -> DataFrame:
-    """Add ``ingested_at``, by which the periodic refresh finds new rows."""
+    """Add ``ingested_at``, the time at which the write begins."""
     return events.withColumn("ingested_at", F.current_timestamp())
 
 
@@ -27,28 +28,28 @@ def ingest(raw: DataFrame, warehouse: Warehouse, batch: Batch, skip_redeliveries
 
     With ``skip_redeliveries``, an event id is stored only once on each date.
     """
+    with cached(messages.to_events(on_all_cores(raw))) as decoded:
+        store_decoded(decoded, warehouse, batch, skip_redeliveries)
 
-    def store(events: DataFrame) -> None:
-        if skip_redeliveries:
-            _insert_unseen(events, warehouse.events, batch, per_date=True)
-        else:
-            _append(events, warehouse.events, batch)
 
-    with cached(messages.to_events(on_all_cores(raw))) as decoded:
-        together(
-            warehouse.spark,
-            lambda: store(decoded.where("reason IS NULL")),
-            lambda: warehouse.rejected_messages.write(decoded.where("reason IS NOT NULL"), batch),
-        )
+def store_decoded(decoded: DataFrame, warehouse: Warehouse, batch: Batch, skip_redeliveries: bool = False) -> None:
+    """Like ``ingest``, for messages that have been decoded and cached."""
+    store = partial(_insert_unseen, per_date=True) if skip_redeliveries else _append
+    together(
+        warehouse.spark,
+        lambda: store(decoded.where("reason IS NULL"), warehouse.events, batch),
+        lambda: warehouse.rejected_messages.write(decoded.where("reason IS NOT NULL"), batch),
+    )
 
 
-def roll_up(warehouse: Warehouse, batch: Batch) -> DataFrame:
+def roll_up(warehouse: Warehouse, batch: Batch, remembered: DataFrame | None = None) -> DataFrame:
     """Add a batch that the event store has just taken to the rollups, and return its events.
 
-    The rollups are computed from the stored rows, so the two cannot disagree after a restart.
+    The rollups are computed from the stored rows, so the two cannot disagree after a restart. ``remembered``
+    is as in ``StoredFacts.add``.
     """
     stored = warehouse.events.read_last_batch(batch.writer)
-    warehouse.facts.add(stored, batch)
+    warehouse.facts.add(stored, batch, remembered)
     return stored
 
 

@@ -3,38 +3,52 @@
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from matinee.jobs import aggregation
 from matinee.operators import calendar, retention
-from matinee.operators.metrics import Dates, EventFacts
-from matinee.sources.rollup_store import StoredFacts
+from matinee.operators.metrics import Dates
+from matinee.operators.rollups import EVENT_COUNTS, MOVIE_VIEWS, USERS, WATCH_TIME
+from matinee.sources.rollup_store import Recount, StoredFacts
 from matinee.sources.warehouse import Warehouse
 
 
-def disagreeing_dates(events: DataFrame, stored: StoredFacts, dates: Dates = None) -> list[date]:
-    """The dates on which some stored count differs from that of ``events``."""
-    true = EventFacts(events)
+def disagreeing_dates(true: Recount, stored: StoredFacts, dates: Dates = None) -> list[date]:
+    """The dates on which some stored state or count differs from the ``true`` one."""
     users = ["event_date", "dau", "cohort_size"]
     pairs = [
-        (true.totals(dates), stored.totals(dates)),
-        (true.movie_views(dates), stored.movie_views(dates)),
         (true.audience(dates), stored.audience(dates)),
         (true.audience(dates).select(users), retention.daily_audience(stored.user_days(dates)).select(users)),
     ]
-    unmatched = (
-        first.unionByName(second).groupBy(*first.columns).count().where("count = 1").select("event_date")
-        for first, second in pairs
-    )
-    return calendar.dates_of(reduce(DataFrame.union, unmatched))
+    for rollup in (WATCH_TIME, MOVIE_VIEWS, EVENT_COUNTS):
+        sides = true.states(rollup, dates), stored.rollups.merged(rollup, dates)
+        pairs.append([side.drop("block", "state_count") for side in sides])
+    unmatched = [
+        first.unionByName(second).groupBy(*first.columns).count().where("count = 1") for first, second in pairs
+    ]
+
+    sketches = true.states(USERS, dates).selectExpr("event_date", "user_sketch AS true_sketch")
+    sketches = sketches.join(stored.rollups.merged(USERS, dates), "event_date", "full")
+    unmatched.append(sketches.where(~_hold_the_same("true_sketch", "user_sketch")))
+    return calendar.dates_of(reduce(DataFrame.union, (rows.select("event_date") for rows in unmatched)))
+
+
+def _hold_the_same(first: str, second: str) -> Column:
+    """Whether two sketches are there and neither adds to the other.
+
+    A sketch's bytes and its own estimate depend on the order of its input. The estimate of a union does not.
+    """
+    both, *each = (F.hll_sketch_estimate(F.hll_union(*pair)) for pair in ((first, second), [first] * 2, [second] * 2))
+    return F.coalesce((each[0] == both) & (each[1] == both), F.lit(False))
 
 
 def repair(warehouse: Warehouse, dates: Dates = None) -> aggregation.RunSummary:
     """Check ``dates``, by default all, and rebuild the rollups and metrics of those that are wrong."""
-    events = warehouse.events.read()
-    wrong = disagreeing_dates(events, warehouse.facts, dates)
-    # The metrics go first and come from the events, so a run that stops midway still finds the dates wrong.
-    run = aggregation.refresh_dates(EventFacts(events), warehouse.metrics.write, wrong)
+    true = Recount(warehouse.events.read(), dates)
+    wrong = disagreeing_dates(true, warehouse.facts, dates)
+    # The metrics go first and come from the recount, so a run that stops midway still finds the dates wrong.
+    run = aggregation.refresh_dates(true, warehouse.metrics.write, wrong)
     if wrong:
-        warehouse.facts.rebuild(events, wrong)
+        warehouse.facts.rebuild(true, wrong)
     return run

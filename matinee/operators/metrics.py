@@ -36,9 +36,16 @@ class DailyFacts(Protocol):
         """``AUDIENCE_COUNTS`` per ``event_date``."""
 
 
+class GrowingFacts(DailyFacts, Protocol):
+    """``DailyFacts`` that can tell which dates have changed."""
+
+    def revisions(self, since: date = date.min) -> dict[str, str]:
+        """For each date that has gained events from ``since`` on, a mark that changes whenever it gains more."""
+
+
 @dataclass(frozen=True)
 class EventFacts:
-    """``DailyFacts`` computed from the events themselves."""
+    """``GrowingFacts`` computed from the events themselves."""
 
     events: DataFrame
 
@@ -55,6 +62,11 @@ class EventFacts:
         days = retention.user_days(self._on(calendar.shifted(dates, (0, *RETENTION_DAYS))))
         return retention.daily_audience(days).where(calendar.is_one_of("event_date", dates))
 
+    def revisions(self, since: date = date.min) -> dict[str, str]:
+        # Counts, unlike ingestion times, also show a write that began early and was committed late.
+        counts = self.events.where(F.col("ingested_at") >= calendar.midnight(since)).groupBy("event_date").count()
+        return {str(day): str(count) for day, count in counts.collect()}
+
     def _on(self, dates: Dates) -> DataFrame:
         return self.events if dates is None else calendar.on_dates(self.events, dates)
 

@@ -46,22 +46,15 @@ def fragments(events: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFr
     )
 
 
-def absorb(stored: DataFrame, new_fragments: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
-    """The changes that new fragments make to ``stored`` visits, as counts to add to each user and span.
-
-    Each new or grown visit is one row, and each stored visit that it has taken in is one with negative counts.
-    """
-    spans = new_fragments.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
-    in_order = Window.partitionBy("user_id").orderBy("first_time", "is_new")
+def joined(parts: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Join fragments or visits that overlap or are at most ``gap_seconds`` apart. The result can be joined further."""
+    in_order = Window.partitionBy("user_id").orderBy("first_time")
     reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    taken_back = F.expr("struct(first_time, last_time, -event_count AS event_count, -starts AS starts)")
     span = (F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"))
-    grown = F.struct(*span, *measures.summed("event_count", "starts"))
-    changes = F.concat(F.array(grown), F.collect_list(F.when(~F.col("is_new"), taken_back)))
     return (
-        spans.withColumn("opens", F.when(seconds_between(reached, "first_time") <= gap_seconds, 0).otherwise(1))
+        parts.withColumn("opens", F.when(seconds_between(reached, "first_time") <= gap_seconds, 0).otherwise(1))
         .withColumn("visit", F.sum("opens").over(in_order))
         .groupBy("user_id", "visit")
-        .agg(F.when(F.bool_or("is_new"), changes).alias("changes"))
-        .select("user_id", F.inline("changes"))
+        .agg(*span, *measures.summed("event_count", "starts"))
+        .drop("visit")
     )

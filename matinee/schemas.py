@@ -77,6 +77,7 @@ STORED_EVENT = _record(*INGESTED_EVENT.names, "event_date")
 
 # Where a message stands in the log, most significant part first.
 LOG_PLACE = ("appended_at", "log_partition", "log_offset")
+EVENT_PLACE = _record("event_id", *LOG_PLACE)
 PLACED_EVENT = _record(*LOG_PLACE, *STORED_EVENT.names)
 
 METRIC_KEY = ("metric_date", "metric_name")

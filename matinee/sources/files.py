@@ -10,9 +10,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path, self._file_util, self._arrays = (
-            getattr(spark._jvm, name)
-            for name in ("org.apache.hadoop.fs.Path", "org.apache.hadoop.fs.FileUtil", "java.util.Arrays")
+        self._hadoop_path, self._file_util, self._array_util = (
+            getattr(spark._jvm, f"org.apache.{name}")
+            for name in ("hadoop.fs.Path", "hadoop.fs.FileUtil", "commons.lang3.ArrayUtils")
         )
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -31,7 +31,7 @@ class Folder:
         """The values of the ``column=value`` folders directly under a folder."""
         found = self._file_util.stat2Paths(self._fs.globStatus(self._at(f"{under}/{column}=*")))
         # All paths leave the JVM as one text, since a call for each would make long listings slow.
-        return sorted(re.findall(rf"/{column}=([^/,\]]*)(?=, \w+:/|]$)", self._arrays.deepToString(found)))
+        return sorted(re.findall(rf"/{column}=([^/,}}]*)(?=,\w+:/|}}$)", self._array_util.toString(found)))
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

@@ -1,7 +1,7 @@
 """Stored rollups: tables of mergeable states, laid out by date."""
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Iterable, Sequence
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from matinee.functions.measures import summed
 from matinee.operators import calendar, retention, rollups
-from matinee.operators.metrics import Dates, EventFacts
+from matinee.operators.metrics import Dates
 from matinee.operators.retention import AUDIENCE_COUNTS, RETENTION_DAYS
 from matinee.operators.rollups import DAILY_ROLLUPS, EVENT_COUNTS, MOVIE_VIEWS, Rollup
 from matinee.operators.skew import maybe_matching
-from matinee.runtime import cached, together
+from matinee.runtime import cached, checkpoint, materialize, together
 from matinee.sources.layouts import clustered_files, file_per_value
 from matinee.sources.table import Batch, Table
 
+_RETENTION_SPAN = (0, *RETENTION_DAYS)
+
 
 class RollupStore:
     """One table for each of some rollups."""
@@ -48,11 +50,14 @@ class RollupStore:
 
         together(self._spark, *(partial(add_to, rollup) for rollup in self._tables))
 
-    def rebuild(self, events: DataFrame, dates: Sequence[date]) -> None:
-        """Replace the states of ``dates`` with those of their ``events``."""
-        events = calendar.on_dates(events, dates)
-        writes = (partial(table.write, kind.partial(events), replacing=dates) for kind, table in self._tables.items())
-        together(self._spark, *writes)
+    def replace(self, states: rollups.ReadStates, dates: Sequence[date]) -> None:
+        """Replace the stored states of ``dates`` with those among ``states``."""
+        on_dates = calendar.is_one_of("event_date", dates)
+
+        def replace_in(rollup: Rollup) -> None:
+            self._tables[rollup].write(states(rollup).where(on_dates), replacing=dates)
+
+        together(self._spark, *(partial(replace_in, rollup) for rollup in self._tables))
 
     def compact(self) -> None:
         """Replace the partial states with one state per key. No answer changes."""
@@ -67,8 +72,39 @@ class RollupStore:
         return self._tables[rollup].read(dates)
 
 
+class Recount:
+    """All that ``StoredFacts`` keeps for some ``dates``, computed once from the events. It is ``DailyFacts`` too."""
+
+    def __init__(self, events: DataFrame, dates: Dates = None):
+        # The cohorts that these dates' starts count for, and all the dates that those cohorts need.
+        cohorts = dates and calendar.shifted(dates, [-days for days in _RETENTION_SPAN])
+        nearby = dates and calendar.shifted(cohorts, _RETENTION_SPAN)
+        own, around = (events if days is None else calendar.on_dates(events, days) for days in (dates, nearby))
+        results = [_once_per_user_and_date(retention.user_days(around)), *(kind.partial(own) for kind in DAILY_ROLLUPS)]
+        self._days, *states = together(events.sparkSession, *(partial(materialize, rows) for rows in results))
+        self._states = dict(zip(DAILY_ROLLUPS, states, strict=True))
+        self._audience = checkpoint(retention.daily_audience(self._days))
+
+    def states(self, rollup: Rollup, dates: Dates = None) -> DataFrame:
+        """A rollup with one state per key."""
+        return _on(self._states[rollup], dates)
+
+    def user_days(self, dates: Dates = None) -> DataFrame:
+        """Who was active on which date and whether they started a view."""
+        return _on(self._days, dates)
+
+    def totals(self, dates: Dates = None) -> DataFrame:
+        return rollups.totals(partial(self.states, dates=dates))
+
+    def movie_views(self, dates: Dates = None) -> DataFrame:
+        return self.states(MOVIE_VIEWS, dates).select("event_date", "movie_id", "views")
+
+    def audience(self, dates: Dates = None) -> DataFrame:
+        return _on(self._audience, dates)
+
+
 class StoredFacts:
-    """``DailyFacts`` that are kept up to date batch by batch, so computing metrics reads no events or users.
+    """``GrowingFacts`` that are kept up to date batch by batch, so computing metrics reads no events or users.
 
     Besides the four rollups it keeps exact audience counts. Distinct users do not add up, so it remembers
     who was active on which date and stores by how much each batch raises the counts.
@@ -97,20 +133,33 @@ class StoredFacts:
         """The tables, for maintenance."""
         return [*self.rollups.tables, self._user_days, self._audience]
 
-    def add(self, events: DataFrame, batch: Batch) -> None:
-        """Take in a batch of events. One that failed midway must be run again before the next."""
-        together(self._spark, lambda: self.rollups.add(events, batch), lambda: self._add_audience(events, batch))
+    def add(self, events: DataFrame, batch: Batch, remembered: DataFrame | None = None) -> None:
+        """Take in a batch of events. One that failed midway must be run again before the next.
 
-    def rebuild(self, events: DataFrame, dates: Sequence[date]) -> None:
-        """Make the facts of ``dates`` those of ``events``, whatever was stored for them."""
-        days = _once_per_user_and_date(retention.user_days(calendar.on_dates(events, dates)))
+        A stream passes as ``remembered`` what its own earlier batches said about these users. Stored user days
+        are then read only for the dates to which some other writer has added.
+        """
+        with cached(_once_per_user_and_date(retention.user_days(events))) as days:
+            _, dates = together(
+                self._spark, lambda: self.rollups.add(events, batch), lambda: self._add_gains(days, batch, remembered)
+            )
+            # The user days go last: they leave a batch nothing new to add, and their notes say that it is complete.
+            self._user_days.write(days, batch, notes=self._noted(dates, None if remembered is None else batch.writer))
+
+    def rebuild(self, true: Recount, dates: Sequence[date]) -> None:
+        """Make the facts of ``dates`` the ``true`` ones, whatever was stored for them."""
         undone = self.audience(dates).withColumns({name: -F.col(name) for name in AUDIENCE_COUNTS})
         together(
             self._spark,
-            lambda: self.rollups.rebuild(events, dates),
-            lambda: self._user_days.write(days, replacing=dates),
-            lambda: self._audience.write(undone.unionByName(EventFacts(events).audience(dates)), merged=False),
+            lambda: self.rollups.replace(true.states, dates),
+            lambda: self._audience.write(undone.unionByName(true.audience(dates)), merged=False),
         )
+        self._user_days.write(true.user_days(dates), replacing=dates, notes=self._noted(dates, writer=None))
+
+    def revisions(self, since: date = date.min) -> dict[str, str]:
+        """When each date's facts were last completed, if that was on ``since`` or later. No table is scanned."""
+        revised = self._user_days.notes.get("revised_at", {})
+        return {day: time for day, time in revised.items() if time >= since.isoformat()}
 
     def processed(self) -> DataFrame:
         """The number of events of each date."""
@@ -127,16 +176,35 @@ class StoredFacts:
         return self.rollups.merged(MOVIE_VIEWS, dates).select("event_date", "movie_id", "views")
 
     def audience(self, dates: Dates = None) -> DataFrame:
-        counts = self._audience.read().where("dau > 0")
-        return counts if dates is None else counts.where(calendar.is_one_of("event_date", dates))
-
-    def _add_audience(self, events: DataFrame, batch: Batch) -> None:
-        with cached(_once_per_user_and_date(retention.user_days(events))) as days:
-            offsets = (0, *RETENTION_DAYS, *(-offset for offset in RETENTION_DAYS))
-            nearby = self.user_days(calendar.shifted(calendar.dates_of(days), offsets))
-            # The gains go first: once its user days are stored, a batch has nothing new to add.
-            self._audience.write(retention.audience_gains(days, maybe_matching(nearby, days, ["user_id"])), batch)
-            self._user_days.write(days, batch)
+        return _on(self._audience.read().where("dau > 0"), dates)
+
+    def _add_gains(self, days: DataFrame, batch: Batch, remembered: DataFrame | None) -> list[date]:
+        """Store by how much ``days`` raise the audience counts, and return their dates."""
+        dates = calendar.dates_of(days)
+        nearby = calendar.shifted(dates, (*_RETENTION_SPAN, *(-offset for offset in RETENTION_DAYS)))
+        unknown = set(map(str, nearby)).intersection(self._user_days.partitions())
+        known = days.limit(0)
+        if remembered is not None:
+            sole_writers = self._user_days.notes.get("sole_writers", {})
+            own = {day for day in unknown if sole_writers.get(day) == batch.writer}
+            known, unknown = _on(remembered, list(map(date.fromisoformat, own))), unknown - own
+        if unknown:
+            known = known.unionByName(maybe_matching(self.user_days(unknown), days, ["user_id"]))
+        self._audience.write(retention.audience_gains(days, known), batch)
+        return dates
+
+    def _noted(self, dates: Iterable[date], writer: str | None) -> dict:
+        """The notes after a write to ``dates``: when each date last changed, and the stream that remembers all of it."""
+        notes, stored = self._user_days.notes, self._user_days.partitions()
+        revised, sole_writers = (dict(notes.get(name, {})) for name in ("revised_at", "sole_writers"))
+        for day in map(str, dates):
+            revised[day] = datetime.now(UTC).isoformat()
+            sole_writers[day] = writer if day not in stored or sole_writers.get(day) == writer else None
+        return {"revised_at": revised, "sole_writers": sole_writers}
+
+
+def _on(rows: DataFrame, dates: Dates) -> DataFrame:
+    return rows if dates is None else rows.where(calendar.is_one_of("event_date", dates))
 
 
 def _once_per_user_and_date(days: DataFrame) -> DataFrame:

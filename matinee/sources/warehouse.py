@@ -1,5 +1,6 @@
 """All tables of one deployment under one folder."""
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,25 @@ class ServingTable(Table):
         super().write(rows, batch, **options)
 
 
+@dataclass(frozen=True)
+class UniqueEvents:
+    """An event store with one row per event id and the place in the log that it came from.
+
+    Where an earlier copy turns up after a later one was stored, it is appended to the ``copies`` too, and a row
+    in the small table of ``corrections`` hides the later one.
+    """
+
+    copies: Table
+    corrections: Table
+
+    def read(self) -> DataFrame:
+        """The earliest copy of each event, as of the last finished batch."""
+        place = F.struct(*schemas.LOG_PLACE)
+        corrections = self.corrections.read().select(F.col("event_id").alias("corrected_id"), place.alias("winner"))
+        is_outdated = (F.col("event_id") == F.col("corrected_id")) & (place > F.col("winner"))
+        return self.copies.read().join(corrections, is_outdated, "left_anti")
+
+
 class Warehouse:
     """Names the tables under ``root``. Each comes into being with its first write.
 
@@ -90,9 +110,10 @@ class Warehouse:
         return self._event_table("events", schemas.STORED_EVENT)
 
     @cached_property
-    def unique_events(self) -> Table:
-        """An event store with one row per event id and the place in the log that it came from."""
-        return self._event_table("unique_events", schemas.PLACED_EVENT)
+    def unique_events(self) -> UniqueEvents:
+        """The event store of the deduplicating consumer."""
+        copies = self._event_table("unique_events", schemas.PLACED_EVENT)
+        return UniqueEvents(copies, self.table("unique_event_corrections", schemas.EVENT_PLACE))
 
     @cached_property
     def facts(self) -> StoredFacts:
@@ -111,7 +132,7 @@ class Warehouse:
 
     @cached_property
     def invalid_elements(self) -> Table:
-        """Quarantine: request elements with their text and the fields that are wrong."""
+        """Quarantine: request elements with their text, the fields that are wrong and, once, the raw body."""
         return self.table("quarantine/elements", schemas.INVALID_ELEMENT)
 
     @cached_property
@@ -128,7 +149,8 @@ class Warehouse:
     def append_only_tables(self) -> list[Table]:
         """The tables that can be compacted while the jobs that fill them are running."""
         quarantine = [self.rejected_requests, self.invalid_elements, self.rejected_messages, self.rejected_events]
-        return [self.events, self.receipts, self.answers, self.valid_elements, *quarantine]
+        unique = [self.unique_events.copies, self.unique_events.corrections]
+        return [self.events, self.receipts, self.answers, self.valid_elements, *unique, *quarantine]
 
     def dashboard(self) -> DataFrame:
         """The serving table as one row per date, with each date's event count from the rollups."""

@@ -1,7 +1,7 @@
 """Ingestion that stores each event id once, however far apart its copies arrive.
 
-The store itself is the memory of ids. Spark's streaming deduplication would either keep every id in
-executor state or, with a watermark, forget ids and drop late events.
+The state store remembers where in the log each id's earliest copy stands. There is no watermark, so no id is
+forgotten and no event is too late, and a batch looks up only its own ids and reads no stored event.
 """
 
 from pyspark.sql import DataFrame
@@ -9,52 +9,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matinee.jobs.loading import stamped
-from matinee.operators import calendar, messages
-from matinee.operators.skew import maybe_matching
-from matinee.runtime import cached, on_all_cores, together
+from matinee.operators import messages
+from matinee.runtime import cached, together
 from matinee.schemas import DATED_EVENT, LOG_PLACE
-from matinee.sources.table import Batch, Table
-from matinee.sources.warehouse import Warehouse
-from matinee.streaming.runner import DEFAULT_INTERVAL_SECONDS, Interval, each_batch
+from matinee.sources.table import Batch
+from matinee.sources.warehouse import UniqueEvents, Warehouse
+from matinee.streaming.runner import DEFAULT_INTERVAL_SECONDS, Interval, batch_time, each_batch_with_state
 
 
 def ingest_once(
-    log: DataFrame,
-    warehouse: Warehouse,
-    interval_seconds: Interval = DEFAULT_INTERVAL_SECONDS,
-    copies_share_date: bool = False,
+    log: DataFrame, warehouse: Warehouse, interval_seconds: Interval = DEFAULT_INTERVAL_SECONDS
 ) -> StreamingQuery:
-    """Keep the earliest good copy of each event in ``warehouse.unique_events``.
-
-    Each batch scans the ids of the whole store. If ``copies_share_date``, as plain redeliveries do, it scans
-    only those of its own dates, which is what a large store needs.
-    """
-    store = warehouse.unique_events
+    """Keep the earliest good copy of each event in ``warehouse.unique_events``."""
+    decoded = messages.to_events(log)
+    newly_won = (
+        decoded.where("reason IS NULL")
+        .withColumn("seen_at", batch_time())
+        .groupBy("event_id")
+        .agg(F.min(F.struct(*LOG_PLACE, "seen_at")).alias("earliest"), F.min("seen_at").alias("first_seen_at"))
+        .where(F.col("earliest.seen_at") == batch_time())
+        .select("event_id", (F.col("first_seen_at") != batch_time()).alias("is_correction"))
+    )
 
-    def handle(raw: DataFrame, batch: Batch) -> None:
-        with cached(messages.to_events(on_all_cores(raw))) as decoded:
-            together(
-                warehouse.spark,
-                lambda: _store_earliest(decoded.where("reason IS NULL"), store, batch, copies_share_date),
-                lambda: warehouse.rejected_messages.write(decoded.where("reason IS NOT NULL"), batch),
-            )
+    def handle(rows: DataFrame, batch: Batch, won: DataFrame) -> None:
+        together(
+            warehouse.spark,
+            lambda: _store_earliest(rows.where("reason IS NULL"), won, warehouse.unique_events, batch),
+            lambda: warehouse.rejected_messages.write(rows.where("reason IS NOT NULL"), batch),
+        )
 
-    return each_batch(log, warehouse.checkpoint("ingest_once"), handle, interval_seconds)
+    return each_batch_with_state(decoded, newly_won, warehouse.checkpoint("ingest_once"), handle, interval_seconds)
 
 
-def _store_earliest(events: DataFrame, store: Table, batch: Batch, copies_share_date: bool) -> None:
-    """Append the new ids. Only where an earlier copy turns up after a later one is a date rewritten."""
-    place = F.struct(*LOG_PLACE)
+def _store_earliest(events: DataFrame, won: DataFrame, store: UniqueEvents, batch: Batch) -> None:
+    """Store the batch's earliest copy of each id that it has ``won``."""
     content = [name for name in DATED_EVENT.names if name != "event_id"]
-    earliest = (
-        events.groupBy("event_id").agg(F.min(F.struct(*LOG_PLACE, *content)).alias("copy")).select("event_id", "copy.*")
-    )
-    searched = store.read(calendar.dates_of(events) if copies_share_date else None)
-    known = maybe_matching(searched, events, ["event_id"]).select(
-        "event_id", place.alias("stored_place"), F.col("event_date").alias("stored_date")
-    )
-    is_new = F.col("stored_place").isNull()
-    with cached(earliest.join(known, "event_id", "left").where(is_new | (place < F.col("stored_place")))) as winners:
-        outdated = calendar.dates_of(winners.where(~is_new), "stored_date")
-        survivors = store.read(outdated).join(winners, "event_id", "left_anti")
-        store.write(stamped(winners).unionByName(survivors, allowMissingColumns=True), batch, replacing=outdated)
+    earliest = events.groupBy("event_id").agg(F.min(F.struct(*LOG_PLACE, *content)).alias("copy"))
+    with cached(earliest.join(won, "event_id").select("event_id", "is_correction", "copy.*")) as winners:
+        store.copies.write(stamped(winners), batch)
+        corrections = winners.where("is_correction")
+        if not corrections.isEmpty():
+            store.corrections.write(corrections, batch)

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matinee.runtime import cached
@@ -42,20 +43,52 @@ def each_batch(
     return writer.trigger(processingTime=f"{interval_seconds} seconds").start()
 
 
-def upsert_updates(aggregate: DataFrame, table: Table, checkpoint: str, interval_seconds: Interval) -> StreamingQuery:
-    """Start a stateful aggregation with few groups and upsert those that each batch changes into ``table``."""
+def each_update(
+    aggregate: DataFrame, checkpoint: str, handle: Callable[[DataFrame, Batch], None], interval_seconds: Interval
+) -> StreamingQuery:
+    """Start a stateful aggregation that hands the groups that each batch touches to ``handle``.
+
+    The state store looks up only those keys, so a batch costs the same however many others there are.
+    """
 
-    def handle(changed: DataFrame, batch: Batch) -> None:
-        with cached(changed):
-            # Spark saves the state as the batch is computed, so it must run even if the table skips it.
-            changed.count()
-            table.write(changed, batch)
+    def run(touched: DataFrame, batch: Batch) -> None:
+        with cached(touched):
+            # Spark saves the state as the batch is computed, so it must run even if every table skips it.
+            touched.count()
+            handle(touched, batch)
 
+    return each_batch(aggregate, checkpoint, run, interval_seconds, output_mode="update")
+
+
+def each_batch_with_state(
+    stream: DataFrame,
+    aggregate: DataFrame,
+    checkpoint: str,
+    handle: Callable[[DataFrame, Batch, DataFrame], None],
+    interval_seconds: Interval,
+) -> StreamingQuery:
+    """Like ``each_batch``, but ``handle`` also gets the groups of an ``aggregate`` of the stream that it touches."""
+
+    def run(both: DataFrame, batch: Batch) -> None:
+        rows, groups = both.where("NOT _is_group"), both.where("_is_group")
+        handle(rows.select(*stream.columns), batch, groups.select(*aggregate.columns))
+
+    rows, groups = stream.withColumn("_is_group", F.lit(False)), aggregate.withColumn("_is_group", F.lit(True))
+    return each_update(rows.unionByName(groups, allowMissingColumns=True), checkpoint, run, interval_seconds)
+
+
+def batch_time() -> Column:
+    """In a stream, when the micro-batch first began. A replayed batch gets the same time again."""
+    return F.current_timestamp()
+
+
+def upsert_updates(aggregate: DataFrame, table: Table, checkpoint: str, interval_seconds: Interval) -> StreamingQuery:
+    """Start a stateful aggregation with few groups and upsert those that each batch changes into ``table``."""
     # A stream copies the settings when it starts, so the session gets its own value back right away.
     settings, name = aggregate.sparkSession.conf, "spark.sql.shuffle.partitions"
     partitions = int(settings.get(name))
     settings.set(name, min(partitions, _MAX_STATE_PARTITIONS))
     try:
-        return each_batch(aggregate, checkpoint, handle, interval_seconds, output_mode="update")
+        return each_update(aggregate, checkpoint, table.write, interval_seconds)
     finally:
         settings.set(name, partitions)

@@ -1,17 +1,21 @@
 """The continuous forms of the main jobs: publish, ingest, roll up and refresh the metrics."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from matinee.functions.measures import is_type
 from matinee.jobs import aggregation, loading, publishing
 from matinee.jobs.aggregation import REFRESH_INTERVAL_SECONDS
-from matinee.operators import calendar
+from matinee.operators.messages import to_events
+from matinee.operators.retention import RETENTION_DAYS
 from matinee.runtime import cached
+from matinee.schemas import STARTED
 from matinee.sources.log import MessageLog
 from matinee.sources.rollup_store import RollupStore
 from matinee.sources.table import Batch
 from matinee.sources.warehouse import Warehouse
-from matinee.streaming.runner import DEFAULT_INTERVAL_SECONDS, Interval, each_batch
+from matinee.streaming.runner import DEFAULT_INTERVAL_SECONDS, Interval, batch_time, each_batch, each_batch_with_state
 
 # Column pruning does not reach through a micro-batch, so streams are narrowed to these beforehand.
 _ROLLUP_INPUT = ("event_date", "user_id", "movie_id", "event_type", "progress_seconds")
@@ -59,12 +63,12 @@ def refresh_metrics(
 ) -> StreamingQuery:
     """Keep rollups and serving table current on a stream of events that are stored elsewhere."""
 
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows):
-            warehouse.facts.add(rows, batch)
-            _refresh(rows, warehouse)
+    def handle(rows: DataFrame, batch: Batch, remembered: DataFrame) -> None:
+        warehouse.facts.add(rows, batch, remembered)
+        _refresh(rows, warehouse)
 
-    return each_batch(events.select(*_ROLLUP_INPUT), warehouse.checkpoint("refresh_metrics"), handle, interval_seconds)
+    narrow, checkpoint = events.select(*_ROLLUP_INPUT), warehouse.checkpoint("refresh_metrics")
+    return each_batch_with_state(narrow, _earlier_user_days(narrow), checkpoint, handle, interval_seconds)
 
 
 def consume(
@@ -75,16 +79,48 @@ def consume(
 ) -> StreamingQuery:
     """The whole consumer side: each batch goes to the event store, the rollups and the serving table in turn.
 
-    ``skip_redeliveries`` keeps the repeats of a log that is written at least once out of all three.
+    ``skip_redeliveries`` keeps the repeats of a log that is written at least once out of all three. The store
+    then decides what counts, so each batch reads the stored ids and users of its dates.
     """
 
-    def handle(raw: DataFrame, batch: Batch) -> None:
-        loading.ingest(raw, warehouse, batch, skip_redeliveries)
-        _refresh(loading.roll_up(warehouse, batch), warehouse)
+    def handle(decoded: DataFrame, batch: Batch, remembered: DataFrame) -> None:
+        loading.store_decoded(decoded, warehouse, batch, skip_redeliveries)
+        _refresh(loading.roll_up(warehouse, batch, None if skip_redeliveries else remembered), warehouse)
+
+    events = to_events(messages)
+    memory = _earlier_user_days(events.where("reason IS NULL"))
+    return each_batch_with_state(events, memory, warehouse.checkpoint("consume"), handle, interval_seconds)
 
-    return each_batch(messages, warehouse.checkpoint("consume"), handle, interval_seconds)
+
+def _earlier_user_days(events: DataFrame) -> DataFrame:
+    """For each batch, the user days from earlier batches that bear on the audience counts of its own.
+
+    The state of a user and date says which batch first saw the user active then, and which first saw a start
+    on that date and on each date that its retention looks at.
+    """
+    offsets, is_start, offset = [0, *RETENTION_DAYS], is_type(STARTED), F.col("offset")
+
+    def user_day(days: int, started: bool) -> Column:
+        shows_it = (offset == days) & (is_start | F.lit(not started))
+        return F.struct(
+            F.date_add("cohort_date", days).alias("event_date"),
+            F.lit(started).alias("started"),
+            F.min(F.when(shows_it, F.col("seen_at"))).alias("first_seen_at"),
+        )
+
+    return (
+        events.withColumn("offset", F.explode(F.when(is_start, F.lit(offsets)).otherwise(F.lit([0]))))
+        .withColumns({"cohort_date": F.date_sub("event_date", offset), "seen_at": batch_time()})
+        .groupBy("user_id", "cohort_date")
+        .agg(F.array(user_day(0, False), *(user_day(days, True) for days in offsets)).alias("days"))
+        .select("user_id", F.inline("days"))
+        .where(F.col("first_seen_at") != batch_time())
+        .drop("first_seen_at")
+    )
 
 
 def _refresh(new_events: DataFrame, warehouse: Warehouse) -> None:
     """Metrics are a function of the rollups, so doing this twice changes only ``computed_at``."""
-    aggregation.refresh_dates(warehouse.facts, warehouse.metrics.write, calendar.dates_of(new_events))
+    has_starts = dict(new_events.groupBy("event_date").agg(F.bool_or(is_type(STARTED))).collect())
+    with_starts = [day for day in has_starts if has_starts[day]]
+    aggregation.refresh_dates(warehouse.facts, warehouse.metrics.write, list(has_starts), with_starts)

@@ -1,7 +1,7 @@
 """Live views: tables that a stream of stored events keeps up to date.
 
-State that the calendar bounds lives in Spark's state store. State that grows with the data lives in tables,
-where a batch reads only the dates and keys that it touches.
+A batch looks up only its own keys in Spark's state store, or stores rows that merge with the earlier ones, so
+its cost does not grow with the history.
 """
 
 from abc import ABC, abstractmethod
@@ -12,17 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matinee.functions import measures, sketches
 from matinee.functions.measures import is_type
-from matinee.functions.times import HOUR, period_start, seconds_between, utc_date
+from matinee.functions.times import HOUR, period_number, period_start, seconds_between, utc_date
 from matinee.operators import calendar, messages, metrics, visits
-from matinee.operators.skew import maybe_matching
 from matinee.operators.timelines import with_next_match
-from matinee.runtime import cached, together
+from matinee.runtime import cached
 from matinee.schemas import FINISHED, PLAYBACK, STARTED, VIEWING
 from matinee.sources.inputs import with_event_date
 from matinee.sources.layouts import clustered_files
 from matinee.sources.table import Batch, latest_wins
 from matinee.sources.warehouse import Warehouse
-from matinee.streaming.runner import DEFAULT_INTERVAL_SECONDS, Interval, each_batch, upsert_updates
+from matinee.streaming.runner import DEFAULT_INTERVAL_SECONDS, Interval, each_batch, each_update, upsert_updates
 
 _VIEWING_COLUMNS = "user_id string, session_id string, movie_id string"
 
@@ -153,20 +152,20 @@ class TrendingMovies(LiveView):
 
 
 class UserVisits(LiveView):
-    """Each user's visits. A late event can extend a visit or join two of them."""
+    """Each user's visits. A late event can extend a visit or join two of them.
+
+    Visits merge like counts do, so a batch stores the visits of its own events and the table joins them up.
+    """
 
     name = "user_visits"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        span, counts = ("end_date", "user_id", "first_time", "last_time"), ("event_count", "starts")
         self._visits = warehouse.table(
             "views/user_visits",
-            "user_id string, first_time timestamp, last_time timestamp, event_count long, starts long, end_date date",
-            partition_by="end_date",
-            layout=clustered_files("end_date", "user_id"),
-            # The counts of a visit that has become part of another cancel out.
-            merge=lambda rows: rows.groupBy(*span).agg(*measures.summed(*counts)).where("event_count != 0"),
+            "user_id string, first_time timestamp, last_time timestamp, event_count long, starts long",
+            layout=clustered_files("user_id", "first_time"),
+            merge=visits.joined,
         )
 
     def start(self, events: DataFrame, interval_seconds: Interval = DEFAULT_INTERVAL_SECONDS) -> StreamingQuery:
@@ -174,22 +173,18 @@ class UserVisits(LiveView):
         return each_batch(narrow, self._checkpoint, self._update, interval_seconds)
 
     def read(self) -> DataFrame:
-        return self._visits.read().drop("end_date")
+        return self._visits.read()
 
     def _update(self, events: DataFrame, batch: Batch) -> None:
-        with cached(visits.fragments(events)) as fragments:
-            reach = F.timestamp_seconds(F.unix_seconds(F.min("first_time")) - visits.VISIT_GAP_SECONDS)
-            earliest = fragments.agg(utc_date(reach).cast("string")).first()[0]
-            if earliest is None:
-                return
-            in_reach = [day for day in self._visits.partitions() if day >= earliest]
-            stored = self._visits.read(in_reach, lambda rows: maybe_matching(rows, fragments, ["user_id"]))
-            changes = visits.absorb(stored.drop("end_date"), fragments)
-            self._visits.write(changes.withColumn("end_date", utc_date("last_time")), batch)
+        self._visits.write(visits.joined(visits.fragments(events)), batch)
 
 
 class StartFinishMatches(LiveView):
-    """Each start with the first finish of its viewing in the next six hours, in whichever order they come."""
+    """Each start with the first finish of its viewing in the next six hours, in whichever order they come.
+
+    The state of a viewing and six-hour period holds the period's starts and the finishes that can serve them.
+    Times are whole seconds, which bounds it for any viewing.
+    """
 
     name = "start_finish_matches"
 
@@ -197,24 +192,31 @@ class StartFinishMatches(LiveView):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        by_date = {"partition_by": "event_date", "layout": clustered_files("event_date", *VIEWING)}
-        self._finishes = warehouse.table(
-            "views/finishes", f"{_VIEWING_COLUMNS}, event_time timestamp, event_date date", **by_date
-        )
         self._starts = warehouse.table(
             "views/start_finish_matches",
             f"{_VIEWING_COLUMNS}, event_time timestamp, match_time timestamp, event_date date",
+            partition_by="event_date",
+            layout=clustered_files("event_date", *VIEWING),
             merge=lambda rows: rows.groupBy("event_date", *VIEWING, "event_time").agg(
                 F.min("match_time").alias("match_time")
             ),
-            **by_date,
         )
 
     def start(self, events: DataFrame, interval_seconds: Interval = DEFAULT_INTERVAL_SECONDS) -> StreamingQuery:
         # Other events only move the clock, so their ids are not carried along.
-        ids = (F.when(is_type(STARTED, FINISHED), F.col(name)).alias(name) for name in VIEWING)
-        narrow = events.select(*ids, "event_type", "event_time", "event_date")
-        return each_batch(narrow, self._checkpoint, self._update, interval_seconds)
+        counts = is_type(STARTED, FINISHED)
+        ids = (F.when(counts, F.col(name)).alias(name) for name in VIEWING)
+        period = period_number("event_time", self.PATIENCE_SECONDS)
+        periods = F.sequence(period - is_type(FINISHED).cast("int"), period)
+        viewings = (
+            events.select(*ids, "event_type", "event_time", F.explode(periods).alias("period"))
+            .groupBy(*VIEWING, "period")
+            .agg(
+                F.collect_set(F.when(counts, F.struct("event_time", "event_type"))).alias("events"),
+                F.max(F.unix_seconds("event_time")).alias("clock"),
+            )
+        )
+        return each_update(viewings, self._checkpoint, self._update, interval_seconds)
 
     def read(self) -> DataFrame:
         waited = F.lit(self._starts.notes.get("clock")) - F.unix_seconds("event_time")
@@ -230,28 +232,12 @@ class StartFinishMatches(LiveView):
             outcome.alias("outcome"),
         )
 
-    def _update(self, events: DataFrame, batch: Batch) -> None:
-        with cached(events):
-            latest = dict(events.groupBy("event_date").agg(F.max(F.unix_seconds("event_time"))).collect())
-            if not latest:
-                return
-            clock = max(latest.values())
-            clock = max(clock, self._starts.notes.get("clock", clock))
-
-            columns = [*VIEWING, "event_time", "event_type"]
-            new = events.where(is_type(STARTED, FINISHED))
-            old_starts = self._starts.read_unmerged(calendar.shifted(latest, (-1, 0)))
-            old_finishes = self._finishes.read_unmerged(calendar.shifted(latest, (0, 1)))
-            old = old_starts.withColumn("event_type", F.lit(STARTED)).unionByName(
-                old_finishes.withColumn("event_type", F.lit(FINISHED)), allowMissingColumns=True
-            )
-            touched = new.select(*columns).union(maybe_matching(old.select(*columns), new, VIEWING))
+    def _update(self, viewings: DataFrame, batch: Batch) -> None:
+        clock = viewings.agg(F.max("clock")).first()[0]
+        if clock is not None:
+            touched = viewings.select(*VIEWING, F.inline("events"))
             matches = with_event_date(with_next_match(touched, STARTED, FINISHED, VIEWING, self.PATIENCE_SECONDS))
-            together(
-                events.sparkSession,
-                lambda: self._starts.write(matches, batch, notes={"clock": clock}),
-                lambda: self._finishes.write(new.where(is_type(FINISHED)), batch),
-            )
+            self._starts.write(matches, batch, notes={"clock": max(clock, self._starts.notes.get("clock", clock))})
 
 
 class ResumePositions(LiveView):

@@ -18,7 +18,8 @@ from matinee.operators.metrics import EventFacts
 from matinee.plans import ingestion, ingestion_sql, serving_sql, streams_sql
 from matinee.sources import inputs
 from matinee.sources.database import MetricsDatabase
-from matinee.sources.table import Batch
+from matinee.sources.rollup_store import Recount
+from matinee.sources.table import Batch, Table
 from matinee.sources.warehouse import Warehouse
 from tests import golden
 from tests.support import (
@@ -192,7 +193,7 @@ def test_the_refresh_writes_only_what_new_rows_affect(spark, warehouse):
 
     def refresh():
         began = datetime.now(UTC)
-        run = aggregation.refresh_new(event_frame(spark, events), serving)
+        run = aggregation.refresh_new(EventFacts(event_frame(spark, events)), serving)
         written = serving.read().where(F.col("computed_at") >= began).groupBy(F.day("metric_date")).count()
         return [day.day for day in run.processed], dict(written.collect())
 
@@ -205,15 +206,33 @@ def test_the_refresh_writes_only_what_new_rows_affect(spark, warehouse):
     events.append(event("v", "2025-03-09", ingested_at=at("2025-03-21")))
     assert refresh() == ([9], {8: 1, 9: 5})
     assert refresh() == ([], {})
+    events.append(event("slow writer", "2025-03-01", ingested_at=at("2025-03-19")))
+    assert refresh() == ([1], {1: 5})
+
+
+def test_the_refresh_takes_a_batch_from_the_rollups_once_it_is_complete(spark, warehouse):
+    def add(day):
+        warehouse.facts.add(event_frame(spark, [event("u", f"2025-03-{day:02}")]), Batch(f"writer {day}"))
+
+    def refresh():
+        return [day.day for day in aggregation.refresh_new(warehouse.facts, warehouse.metrics).processed]
+
+    with failing_write("/movie_views"):
+        add(1)
+    add(20)
+    assert refresh() == [20]
+    add(1)
+    assert (refresh(), refresh()) == ([1], [])
+    assert rows_of(warehouse.dashboard().select("dau", "top_movies")) == [(1, "m:1")] * 2
 
 
 def test_the_refresh_moves_on_only_once_the_database_has_its_metrics(spark, tmp_path, monkeypatch):
-    database, events = MetricsDatabase.in_process(spark), event_frame(spark, [event("u", "2025-03-01")])
+    database, facts = MetricsDatabase.in_process(spark), EventFacts(event_frame(spark, [event("u", "2025-03-01")]))
     serving = Warehouse(spark, tmp_path, database).metrics
     with monkeypatch.context() as patch, pytest.raises(OSError, match="injected failure"):
         patch.setattr(MetricsDatabase, "upsert", Mock(side_effect=OSError("injected failure")))
-        aggregation.refresh_new(events, serving)
-    assert aggregation.refresh_new(events, serving).processed == {date(2025, 3, 1): 1}
+        aggregation.refresh_new(facts, serving)
+    assert aggregation.refresh_new(facts, serving).processed == {date(2025, 3, 1): 1}
     assert len(rows_of(database.read())) == 5
     assert rows_of(database.read()) == rows_of(serving.read())
 
@@ -228,13 +247,47 @@ def test_repair_rebuilds_the_dates_that_an_abandoned_batch_left_wrong(spark, war
 
     assert list(repair.repair(warehouse).processed) == [date(2024, 3, 1), date(2024, 3, 8)]
     assert rows_of(warehouse.dashboard()) == [row for row in golden.METRICS if row[1]]
-    assert repair.disagreeing_dates(warehouse.events.read(), warehouse.facts) == []
+    assert repair.disagreeing_dates(Recount(warehouse.events.read()), warehouse.facts) == []
+
+
+@pytest.mark.parametrize("table", ["users", "watch_time", "movie_views", "event_counts", "audience", "user_days"])
+def test_repair_finds_a_write_that_any_one_table_has_missed(spark, warehouse, monkeypatch, table):
+    write = Table.write
+    for user, missed in (("first", None), ("second", warehouse.path(f"rollups/{table}"))):
+        viewing = [event(user, "2025-03-01"), event(user, "2025-03-01", schemas.FINISHED, progress_seconds=60)]
+
+        def write_unless_missed(self, *arguments, missed=missed, **options):
+            if self.folder.path != missed:
+                write(self, *arguments, **options)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Table, "write", write_unless_missed)
+            warehouse.events.write(event_frame(spark, viewing), Batch(user))
+            loading.roll_up(warehouse, Batch(user))
+    assert repair.disagreeing_dates(Recount(warehouse.events.read()), warehouse.facts) == [date(2025, 3, 1)]
+
+
+def test_large_sketches_merged_from_batches_agree_with_a_recount_but_other_event_types_do_not(spark, warehouse):
+    likes = spark.range(60_000).selectExpr(
+        "TIMESTAMP '2025-03-01 12:00:00Z' AS event_time",
+        "DATE '2025-03-01' AS event_date",
+        "string(id) AS user_id",
+        "'m' AS movie_id",
+        f"'{schemas.LIKED}' AS event_type",
+        "0 AS progress_seconds",
+    )
+    for part in ("user_id < 40000", "user_id >= 40000"):
+        warehouse.facts.add(likes.where(part), Batch(part))
+    days, searches = [date(2025, 3, 1)], likes.withColumn("event_type", F.lit(schemas.SEARCHED))
+    assert repair.disagreeing_dates(Recount(likes, days), warehouse.facts, days) == []
+    assert repair.disagreeing_dates(Recount(searches, days), warehouse.facts, days) == days
 
 
 def test_the_timer_waits_out_its_interval(spark, warehouse, monkeypatch):
     waits = []
     monkeypatch.setattr(aggregation, "sleep", waits.append)
-    runs = aggregation.refresh_periodically(lambda: event_frame(spark, [event("u", "2025-03-01")]), warehouse.metrics)
+    facts = EventFacts(event_frame(spark, [event("u", "2025-03-01")]))
+    runs = aggregation.refresh_periodically(lambda: facts, warehouse.metrics)
     assert [run.processed for run in islice(runs, 2)] == [{date(2025, 3, 1): 1}, {}]
     assert len(waits) == 1
     assert 200 < waits[0] < 300

@@ -17,7 +17,18 @@ from matinee.sources.warehouse import Warehouse
 from matinee.streaming import dedup, services, views
 from matinee.streaming.runner import UNTIL_CAUGHT_UP
 from tests import golden, odd_data
-from tests.support import TABLE_SCHEMAS, assert_same, at, event, failing_write, rows_of, run_sql, to_arrow, wire_text
+from tests.support import (
+    TABLE_SCHEMAS,
+    assert_same,
+    at,
+    event,
+    event_frame,
+    failing_write,
+    rows_of,
+    run_sql,
+    to_arrow,
+    wire_text,
+)
 
 
 class Feed:
@@ -148,13 +159,65 @@ def test_visits_stay_right_when_only_recent_writes_are_combined(spark, odd_dir,
     assert_same(views.UserVisits(feed.warehouse).read(), run_sql(streams_sql.VISITS, odd_dir))
 
 
-def test_redeliveries_are_found_on_their_own_dates(spark, tmp_path):
+def test_redeliveries_are_stored_once_and_need_no_correction(spark, tmp_path):
     feed = Feed(spark, tmp_path, "event_messages")
     for numbers in (range(1, 12), range(6, 18)):
         feed.deliver(golden.messages(*numbers))
-        feed.catch_up(partial(dedup.ingest_once, copies_share_date=True))
-    stored = feed.warehouse.unique_events.read()
+        feed.catch_up(dedup.ingest_once)
+    stored = feed.warehouse.unique_events.copies.read()
     assert stored.count() == stored.select("event_id").distinct().count() == 17
+    assert feed.warehouse.unique_events.corrections.read().isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("table", "start"),
+    [
+        ("event_messages", dedup.ingest_once),
+        ("event_messages", services.consume),
+        ("movie_events", services.refresh_metrics),
+        ("movie_events", starter(views.UserVisits)),
+        ("movie_events", starter(views.StartFinishMatches)),
+    ],
+    ids=["ingest_once", "consume", "refresh_metrics", "user_visits", "start_finish_matches"],
+)
+def test_a_batch_reads_no_more_stored_rows_after_a_tenfold_history(spark, tmp_path_factory, monkeypatch, table, start):
+    def traffic(users):
+        visits = [(f"user{user}", f"2025-03-0{day}T10:00:00") for user in users for day in (1, 2, 8)]
+        if table == "movie_events":
+            return [event(user, time) for user, time in visits]
+        texts = (wire_text(event_id=user + time, user_id=user, timestamp=time) for user, time in visits)
+        return [(offset, 0, at("2025-03-09"), "key", text) for offset, text in enumerate(texts, 10 * users[0])]
+
+    def stored_rows_read_after(history):
+        feed, scans, scan = Feed(spark, tmp_path_factory.mktemp("feed"), table), [], Table._scan
+        feed.deliver(traffic(range(history)))
+        feed.catch_up(start)
+        feed.deliver(traffic(range(15, 25)))
+        with monkeypatch.context() as patch:
+            patch.setattr(Table, "_scan", lambda *arguments: scans.append(arguments) or scan(*arguments))
+            feed.catch_up(start)
+        return sum(scan(*arguments).count() for arguments in scans)
+
+    assert stored_rows_read_after(200) <= stored_rows_read_after(20) < 60
+
+
+def test_a_stream_does_not_count_again_the_users_that_a_batch_job_has_added(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "movie_events")
+    feed.deliver([event("early", "2025-03-01")])
+    feed.catch_up(services.refresh_metrics)
+    feed.warehouse.facts.add(event_frame(spark, [event("loaded", "2025-03-01")]), Batch("load"))
+    feed.deliver([event(user, day) for user in ("early", "loaded") for day in ("2025-03-01", "2025-03-02")])
+    feed.catch_up(services.refresh_metrics)
+    assert rows_of(feed.warehouse.dashboard().select("processed", "dau", "d1")) == [(2, 2, 0.0), (4, 2, 1.0)]
+
+
+def test_a_batch_without_starts_rewrites_no_earlier_date(spark, tmp_path):
+    feed, first_day = Feed(spark, tmp_path, "movie_events"), []
+    for arrival in (event("u", "2025-03-01"), event("u", "2025-03-02", schemas.LIKED)):
+        feed.deliver([arrival])
+        feed.catch_up(services.refresh_metrics)
+        first_day.append(rows_of(feed.warehouse.metrics.read().where("metric_date = '2025-03-01'")))
+    assert len(first_day[0]) == 5 and first_day[0] == first_day[1]
 
 
 def test_skipped_redeliveries_do_not_reach_the_metrics(spark, tmp_path):
