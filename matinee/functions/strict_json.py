@@ -91,10 +91,28 @@ def as_integer(value: Column, sql_type: str) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(sql_type))
 
 
-def as_lenient_int(value: Column) -> Column:
-    """A whole 32-bit number written as ``5``, ``5.0``, ``5e0`` or ``"5"``; null for anything else."""
-    number = value.try_cast("int")
-    # A variant prints 5.0 as 5, so only numbers with an exponent need arithmetic.
+def with_quoted_numbers(text: Column) -> Column:
+    """Valid JSON with every number as a string of its digits; null unless the parser could round one of them.
+
+    Only a number with an exponent or more than 38 digits is parsed as a double.
+    """
+    quoted = F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+)"|(-?\d[-+.\deE]*+)', '"$1$2"')
+    return F.when(text.rlike(rf":{_SPACE}-?(?:[.\d]++[eE]|[.\d]{{38}})"), quoted)
+
+
+def as_lenient_int(value: Column, digits: Column) -> Column:
+    """A whole 32-bit number written as ``5``, ``5.0``, ``5e0`` or ``"5"``; null for anything else.
+
+    ``digits`` is the same member from ``with_quoted_numbers``, which shows that ``1e-400`` is not 0.
+    """
+    # A variant prints 5.0 as 5, so only doubles need their digits.
     has_only_digits = value.try_cast("string").rlike(r"\A-?\d+\z")
-    is_whole_double = (F.schema_of_variant(value) == "DOUBLE") & (value.try_cast("double") == number)
-    return F.when(has_only_digits | is_whole_double, number)
+    is_whole = F.when(F.schema_of_variant(value) == "DOUBLE", _spells_whole_number(digits)).otherwise(has_only_digits)
+    return F.when(is_whole, value.try_cast("int"))
+
+
+def _spells_whole_number(digits: Column) -> Column:
+    """Whether the exponent moves the point past the last digit that is not zero."""
+    whole, fraction, exponent = (F.regexp_extract(digits, r"(\d+)\.?(\d*)[eE]?(.*)", part) for part in (1, 2, 3))
+    significant = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+    return (significant == 0) | (significant - F.length(whole) <= F.zeroifnull(exponent.try_cast("double")))

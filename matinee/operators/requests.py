@@ -24,19 +24,25 @@ def with_elements(requests: DataFrame) -> DataFrame:
     The array is null if the body is not JSON. Most bodies are plain and faultless, and skip the checks of each
     field's JSON type.
     """
-    plain, body = F.col("_plain"), F.col("_json")
+    plain, body = F.col("_plain"), F.col("body")
     is_faultless = F.forall(plain, lambda fields: F.coalesce(reduce(and_, _text_rules(fields).values()), F.lit(False)))
     faultless = F.transform(plain, lambda fields: _element(fields, F.lit(""), F.lit(None).cast("string")))
-    values = F.when(body.isNotNull(), F.coalesce(strict_json.items(body), F.array(body)))
+    spelled = F.coalesce(_elements_of(F.col("_spelled")), F.array())
+    checked = F.transform(F.zip_with(_elements_of(F.col("_json")), spelled, _with_members), _checked)
     return (
-        requests.withColumn("_plain", strict_json.plain_objects(F.col("body"), REQUEST_FIELDS))
+        requests.withColumn("_plain", strict_json.plain_objects(body, REQUEST_FIELDS))
         .withColumn("_plain", F.when(is_faultless, plain))
-        .transform(strict_json.with_parsed, F.when(plain.isNull(), F.col("body")), "_json")
-        .withColumn("elements", F.coalesce(faultless, F.transform(F.transform(values, _with_members), _checked)))
-        .drop("_plain", "_json")
+        .transform(strict_json.with_parsed, F.when(plain.isNull(), body), "_json")
+        .withColumn("_spelled", F.when(F.isnotnull("_json"), F.try_parse_json(strict_json.with_quoted_numbers(body))))
+        .withColumn("elements", F.coalesce(faultless, checked))
+        .drop("_plain", "_json", "_spelled")
     )
 
 
+def _elements_of(parsed: Column) -> Column:
+    return F.when(parsed.isNotNull(), F.coalesce(strict_json.items(parsed), F.array(parsed)))
+
+
 def _element(fields: Column, errors: Column, text: Column) -> Column:
     return F.struct(fields.alias("fields"), errors.alias("errors"), text.alias("element_text"))
 
@@ -52,14 +58,18 @@ def _text_rules(fields: Column) -> dict[str, Column]:
     }
 
 
-def _with_members(value: Column) -> Column:
+def _with_members(value: Column, spelled: Column) -> Column:
     texts = [name for name in REQUEST_FIELDS.names if name != "progress_seconds"]
-    return F.struct(value.alias("value"), strict_json.members(value, texts, ["progress_seconds"]).alias("found"))
+    return F.struct(
+        value.alias("value"),
+        strict_json.members(value, texts, ["progress_seconds"]).alias("found"),
+        F.try_variant_get(spelled, "$.progress_seconds", "string").alias("progress_digits"),
+    )
 
 
 def _checked(element: Column) -> Column:
     found = element["found"]
-    progress = strict_json.as_lenient_int(found.progress_seconds)
+    progress = strict_json.as_lenient_int(found.progress_seconds, element["progress_digits"])
     has_good_progress = strict_json.is_absent(found.progress_seconds) | progress.isNotNull()
     rules = _text_rules(found) | {"progress_seconds": has_good_progress}
     broken = F.concat_ws(",", *(F.when(rule, None).otherwise(name) for name, rule in rules.items()))
@@ -73,18 +83,24 @@ def _checked(element: Column) -> Column:
 
 
 def element_verdicts(judged: DataFrame) -> DataFrame:
-    """One row per element of the requests from ``with_elements``; an unreadable body counts as one."""
+    """One row per element of the requests from ``with_elements``; an unreadable body counts as one.
+
+    ``element_text`` is an invalid element as it was understood. What the caller sent is in ``body``, which only a
+    request's first invalid element carries.
+    """
     unreadable = F.col("element").isNull()
     return judged.select(
         "request_id",
-        F.when(F.col("elements").isNull(), F.col("body")).alias("unreadable_body"),
+        "body",
+        F.coalesce(F.array_position(_invalid_flags(), True) - 1, F.lit(0)).alias("first_invalid_index"),
         F.posexplode(F.coalesce("elements", F.array(F.lit(None)))).alias("element_index", "element"),
     ).select(
         "request_id",
         "element_index",
         "element.fields.*",
         F.when(unreadable, UNREADABLE_BODY).otherwise(F.col("element.errors")).alias("errors"),
-        F.coalesce("element.element_text", "unreadable_body").alias("element_text"),
+        F.when(unreadable, F.col("body")).otherwise(F.col("element.element_text")).alias("element_text"),
+        F.when(F.col("element_index") == F.col("first_invalid_index"), F.col("body")).alias("body"),
     )
 
 

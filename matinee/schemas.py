@@ -56,7 +56,7 @@ def _event(time: str) -> StructType:
 REQUEST = _record("request_id", "received_at", "body")
 REQUEST_FIELDS = _record("user_id", "movie_id", "event_type", "device_type", "session_id", "progress_seconds")
 VALID_ELEMENT = _record("request_id", "element_index", *REQUEST_FIELDS.names)
-INVALID_ELEMENT = _record("request_id", "element_index", "element_text", "errors")
+INVALID_ELEMENT = _record("request_id", "element_index", "element_text", "errors", "body")
 REJECTED_REQUEST = _record(*REQUEST.names, "reason")
 ANSWER = _record("request_id", "outcome")
 

@@ -9,7 +9,9 @@ from decimal import Decimal
 import pytest
 
 from matinee import schemas
+from matinee.jobs import publishing
 from matinee.operators import messages, requests
+from matinee.sources.table import Batch
 from tests.odd_data import ODD_IDS
 from tests.support import ABSENT, at, element, frame, plan_of, rows_of, wire_text
 
@@ -27,7 +29,8 @@ def with_progress(text):
 def test_progress_may_be_any_whole_32_bit_number(spark):
     accepted = {"null": None, "-1": -1, '"5"': 5, '"-007"': -7, "5.0": 5, "5e2": 500, "-2147483648": -(2**31)}
     refused = ["1.5", '"abc"', '""', '" 5"', '"+5"', '"5.0"', "2147483648", '"2147483648"', "1e400", "true", "[5]"]
-    refused += ["5.000000000000000000001", "1" + "0" * 50]
+    accepted |= {"0e-400": 0, "-1.50E+1": -15, "1200e-2": 12, "5." + "0" * 50: 5}
+    refused += ["5.000000000000000000001", "1" + "0" * 50, "1e-400", "5.0000000000000000001e0", f"5.{1:050}", '"5e0"']
     verdicts = requests.element_verdicts(judge(spark, map(with_progress, [*accepted, *refused]))).collect()
     assert [(row.errors, row.progress_seconds) for row in verdicts] == [
         *(("", value) for value in accepted.values()),
@@ -35,6 +38,19 @@ def test_progress_may_be_any_whole_32_bit_number(spark):
     ]
 
 
+def test_the_quarantine_holds_what_the_caller_sent_once_per_request(spark, warehouse):
+    mangled = '{"z":1.50,"user_id":"a","user_id":7}'
+    bodies = [mangled, f"[{with_progress('1e0')}, {with_progress('1e400')}, {mangled}]", json.dumps(element()), "{"]
+    raw = frame(spark, [(n, NOW, body) for n, body in enumerate(bodies)], schemas.REQUEST)
+    publishing.screen_elements(raw, warehouse, Batch("test"))
+    assert rows_of(warehouse.invalid_elements.read().select("request_id", "element_index", "body")) == [
+        (0, 0, bodies[0]),
+        (1, 1, bodies[1]),
+        (1, 2, None),
+        (3, 0, bodies[3]),
+    ]
+
+
 def test_errors_name_every_faulty_field(spark):
     valid = json.dumps(element())
     expected = {
