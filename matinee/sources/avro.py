@@ -49,13 +49,18 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
 
 def message_from_json(text: Column, schema_id: int) -> Column:
     """A JSON message as Avro, behind a zero byte and the 4-byte id that a schema registry gave the schema."""
-    header = bytes(1) + schema_id.to_bytes(_HEADER_BYTES - 1)
-    return F.concat(F.lit(header), to_avro(F.from_json(text, WIRE_EVENT), EVENT_SCHEMA))
+    return F.concat(_header(schema_id), to_avro(F.from_json(text, WIRE_EVENT), EVENT_SCHEMA))
 
 
-def message_to_json(message: Column) -> Column:
+def record_bytes(message: Column, schema_id: int) -> Column:
+    """What follows a message's header; null unless that header names this schema."""
+    is_ours = F.substring(message, 1, _HEADER_BYTES) == _header(schema_id)
+    return F.when(is_ours, F.substr(message, F.lit(_HEADER_BYTES + 1)))
+
+
+def message_to_json(message: Column, schema_id: int) -> Column:
     """The reverse of ``message_from_json``. Other bytes become hexadecimal text, which is then quarantined."""
-    record = from_avro(F.substr(message, F.lit(_HEADER_BYTES + 1)), EVENT_SCHEMA, {"mode": "PERMISSIVE"})
+    record = from_avro(record_bytes(message, schema_id), EVENT_SCHEMA, {"mode": "PERMISSIVE"})
     return F.when(record.event_id.isNotNull(), F.to_json(record)).otherwise(F.hex(message))
 
 
@@ -68,6 +73,10 @@ def has_package(spark: SparkSession) -> bool:
     return True
 
 
+def _header(schema_id: int) -> Column:
+    return F.lit(bytes(1) + schema_id.to_bytes(_HEADER_BYTES - 1))
+
+
 def _format(spark: SparkSession) -> str:
     """Spark ships the Avro file format, but only the package registers its short name."""
     return "avro" if has_package(spark) else "org.apache.spark.sql.avro.AvroFileFormat"

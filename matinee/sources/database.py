@@ -26,7 +26,7 @@ CREATE TABLE {table} (
     metric_date DATE NOT NULL,
     metric_name {dialect.name_type} NOT NULL,
     "value" {value_type} NOT NULL,
-    computed_at TIMESTAMP NOT NULL,
+    computed_at TIMESTAMP NOT NULL {dialect.clock_default},
     PRIMARY KEY (metric_date, metric_name)
 )"""
 
@@ -44,12 +44,15 @@ class _Dialect:
     text_type: str
     json_type: str
     fold_case: Callable[[str], str]
+    clock_default: str = ""
     name_to_store: str = "metric_name"
     name_from_store: str = "metric_name"
 
 
 _DIALECTS = {
-    "postgresql": _Dialect("org.postgresql.Driver", "VARCHAR(100)", "TEXT", "JSONB", str.lower),
+    "postgresql": _Dialect(
+        "org.postgresql.Driver", "VARCHAR(100)", "TEXT", "JSONB", str.lower, "DEFAULT (now() AT TIME ZONE 'UTC')"
+    ),
     # Derby ignores trailing spaces in keys, so a name that ends in one, or in the guard "$", gets a guard.
     # It also counts UTF-16 units, of which a character can take two.
     "derby": _Dialect(

@@ -104,7 +104,7 @@ class KafkaLog:
         batch_size = str(_BATCH_MESSAGES_PER_TASK * parallelism(self.spark))
         subscription = {"subscribe": self.topic, "startingOffsets": "earliest", "maxOffsetsPerTrigger": batch_size}
         reader = self.spark.readStream.format("kafka").options(**subscription | self._connection())
-        return from_kafka_records(reader.load(), is_avro=self.avro_schema_id is not None)
+        return from_kafka_records(reader.load(), self.avro_schema_id)
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.bootstrap_servers} | self.options
@@ -119,7 +119,8 @@ def to_kafka_records(messages: DataFrame, avro_schema_id: int | None = None) ->
     return ordered.select(F.col("message_key").alias("key"), value.alias("value"))
 
 
-def from_kafka_records(records: DataFrame, is_avro: bool = False) -> DataFrame:
+def from_kafka_records(records: DataFrame, avro_schema_id: int | None = None) -> DataFrame:
     """Rows of the Kafka source as ``MESSAGE`` rows."""
-    value = avro.message_to_json(F.col("value")) if is_avro else F.col("value").cast("string")
+    value = F.col("value")
+    value = value.cast("string") if avro_schema_id is None else avro.message_to_json(value, avro_schema_id)
     return records.select("offset", "partition", "timestamp", F.col("key").cast("string"), value).toDF(*MESSAGE.names)

@@ -1,9 +1,12 @@
 """Avro files, the relational table and Kafka's record shape."""
 
 import json
+from contextlib import nullcontext
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from matinee import schemas
@@ -62,6 +65,31 @@ def test_a_write_succeeds_once_the_database_is_there(spark, monkeypatch):
     assert rows_of(waiting.read()) == [(DAY, "dau", "1", LATE)]
 
 
+def test_postgresql_gets_a_keyed_json_table_and_one_merge(spark, monkeypatch):
+    connection, load = Mock(), Mock()
+    connection.getMetaData().getTables().next.return_value = False
+    monkeypatch.setattr(MetricsDatabase, "_connection", lambda _: nullcontext(connection))
+    monkeypatch.setattr(DataFrameWriter, "jdbc", load)
+    # The address is made up, and nothing connects to it.
+    MetricsDatabase(spark, "jdbc:postgresql://host/db").upsert(frame(spark, [], schemas.METRIC), waits=())
+
+    staging = load.call_args.args[1]
+    sent = [" ".join(call.args[0].split()) for call in connection.createStatement().execute.call_args_list]
+    columns = (
+        '( metric_date DATE NOT NULL, metric_name VARCHAR(100) NOT NULL, "value" {} NOT NULL,'
+        " computed_at TIMESTAMP NOT NULL DEFAULT (now() AT TIME ZONE 'UTC'), PRIMARY KEY (metric_date, metric_name) )"
+    )
+    assert sent == [
+        f"CREATE TABLE metrics {columns.format('JSONB')}",
+        f"CREATE TABLE {staging} {columns.format('TEXT')}",
+        f"MERGE INTO metrics t USING {staging} s ON t.metric_date = s.metric_date AND t.metric_name = s.metric_name"
+        ' WHEN MATCHED THEN UPDATE SET "value" = CAST(s."value" AS JSONB), computed_at = s.computed_at'
+        ' WHEN NOT MATCHED THEN INSERT (metric_date, metric_name, "value", computed_at)'
+        ' VALUES (s.metric_date, s.metric_name, CAST(s."value" AS JSONB), s.computed_at)',
+        f"DROP TABLE {staging}",
+    ]
+
+
 @pytest.mark.parametrize(("url", "table"), [("jdbc:derby:memory:x", "a; DROP TABLE b"), ("jdbc:other:x", "metrics")])
 def test_unsafe_names_and_unknown_databases_are_refused(spark, url, table):
     with pytest.raises(ValueError):
@@ -83,11 +111,18 @@ def test_kafka_records_become_log_messages(spark):
     assert rows_of(received) == [(7, 2, LATE, None, "é")]
 
 
+def test_only_a_message_with_our_header_is_decoded_as_avro(spark):
+    ours, other_schema, other_format = bytes([0, 0, 0, 1, 2]), bytes([0, 0, 0, 1, 3]), bytes([1, 0, 0, 1, 2])
+    values = [ours + b"record", other_schema + b"record", other_format + b"record", ours[:3], None]
+    found = frame(spark, [(value,) for value in values], "value binary").select(avro.record_bytes(F.col("value"), 258))
+    assert [row[0] for row in found.collect()] == [b"record", None, None, None, None]
+
+
 def test_avro_messages_come_back_as_the_json_that_was_sent(spark):
     if not avro.has_package(spark):
         pytest.skip("needs the spark-avro package")
     sent = wire_text(progress_seconds=5)
     message = avro.message_from_json(F.lit(sent), schema_id=258)
-    encoded, received = spark.range(1).select(message, avro.message_to_json(message)).first()
+    encoded, received = spark.range(1).select(message, avro.message_to_json(message, schema_id=258)).first()
     assert encoded.startswith(bytes([0, 0, 0, 1, 2]))
     assert json.loads(received) == json.loads(sent)
