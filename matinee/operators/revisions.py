@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from matinee.functions import measures
 from matinee.functions.measures import TOTALS, is_type, ratio, total
 from matinee.functions.times import utc_date
+from matinee.operators.metrics import CHART_SIZE, top_movies
 from matinee.operators.ranking import medians
 from matinee.operators.retention import AUDIENCE_COUNTS, RETENTION_DAYS, retention_shares
 from matinee.operators.skew import salted_join
@@ -25,13 +26,21 @@ def metric_revisions(events: DataFrame) -> DataFrame:
     keys, counts = ["event_date", "as_of_date"], [*TOTALS, *AUDIENCE_COUNTS]
     arrived = events.withColumn("as_of_date", utc_date("ingested_at"))
     so_far = Window.partitionBy("event_date").orderBy("as_of_date")
+    # Leaders are sorted by views, so a movie's first entry is its latest.
+    ranked = F.col("leaders.movie_id")
+    chart = F.transform(
+        F.slice(F.array_distinct(ranked), 1, CHART_SIZE),
+        lambda movie: F.element_at("leaders", F.array_position(ranked, movie).cast("int")),
+    )
     return (
         arrived.groupBy(*keys)
         .agg(*measures.event_totals())
         .unionByName(_audience_arrivals(arrived), allowMissingColumns=True)
+        .unionByName(_chart_arrivals(arrived), allowMissingColumns=True)
         .groupBy(*keys)
-        .agg(*measures.summed(*counts))
+        .agg(*measures.summed(*counts), F.collect_list("leader").alias("leaders"))
         .withColumns({name: F.sum(name).over(so_far) for name in counts})
+        .withColumn("leaders", F.sort_array(F.flatten(F.collect_list("leaders").over(so_far))))
         .select(
             F.col("event_date").alias("metric_date"),
             "as_of_date",
@@ -39,11 +48,23 @@ def metric_revisions(events: DataFrame) -> DataFrame:
             "dau",
             measures.avg_watch_time(),
             measures.view_conversion(),
+            measures.chart_text(chart).alias("top_movies"),
             *retention_shares(),
         )
     )
 
 
+def _chart_arrivals(arrived: DataFrame) -> DataFrame:
+    """The leaders among the movies whose views each ``as_of_date`` raised.
+
+    Views only rise, so every movie of a chart was such a leader on the last day on which it gained any.
+    """
+    keys = ["event_date", "as_of_date"]
+    so_far = F.sum("count").over(Window.partitionBy("event_date", "movie_id").orderBy("as_of_date"))
+    views = arrived.where(is_type(STARTED)).groupBy(*keys, "movie_id").count().withColumn("views", so_far)
+    return top_movies(views, keys).select(*keys, F.struct(-F.col("views"), "movie_id", "views").alias("leader"))
+
+
 def _audience_arrivals(arrived: DataFrame) -> DataFrame:
     """By how much each ``as_of_date`` raised the audience counts of each ``event_date``."""
     # A user has at most one row per date here.

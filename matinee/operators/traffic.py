@@ -82,13 +82,17 @@ def log_partition_load(log: DataFrame) -> DataFrame:
     )
 
 
-def stale_metric_writes(writes: DataFrame) -> DataFrame:
-    """The keys whose last write replaces a value that was computed later than its own."""
+def stale_metric_writes(writes: DataFrame, served: DataFrame) -> DataFrame:
+    """The keys whose last write replaces a value, pending or ``served``, that was computed later than its own.
+
+    The served row counts as the earliest write and has no ``write_id``.
+    """
     write = ["write_id", "computed_at", "metric_value"]
     return (
-        writes.groupBy(*METRIC_KEY)
+        writes.unionByName(served, allowMissingColumns=True)
+        .groupBy(*METRIC_KEY)
         .agg(
-            F.count("*").alias("writes"),
+            F.count("write_id").alias("writes"),
             F.max(F.struct(*write)).alias("winner"),
             F.max_by(F.struct(*write), F.struct("computed_at", "write_id")).alias("freshest"),
         )

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matinee.operators import audits, revisions, traffic
 from matinee.runtime import on_all_cores
-from matinee.sources.inputs import event_messages, event_requests, metric_writes, movie_events, publish_receipts
+from matinee.sources.inputs import (
+    event_messages,
+    event_requests,
+    metric_writes,
+    movie_events,
+    publish_receipts,
+    stored_metrics,
+)
 
 
 def receipt_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,4 +86,4 @@ def log_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_metric_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics that the pending writes would leave with an older value than one that they replace."""
-    return traffic.stale_metric_writes(metric_writes(spark, data_dir))
+    return traffic.stale_metric_writes(metric_writes(spark, data_dir), stored_metrics(spark, data_dir))

@@ -112,11 +112,13 @@ FROM (
 GROUP BY hour_start, log_partition"""
 
 STALE_METRIC_WRITES = """
-SELECT metric_date, metric_name, count(*) AS writes, max(write_id) AS winning_write_id,
-       last(computed_at ORDER BY write_id) AS winning_computed_at,
-       last(write_id ORDER BY computed_at, write_id) AS freshest_write_id, max(computed_at) AS freshest_computed_at
-FROM metric_writes GROUP BY metric_date, metric_name
-HAVING last(metric_value ORDER BY write_id) != last(metric_value ORDER BY computed_at, write_id)"""
+SELECT metric_date, metric_name, count(write_id) AS writes, max(write_id) AS winning_write_id,
+       last(computed_at ORDER BY write_id NULLS FIRST) AS winning_computed_at,
+       last(write_id ORDER BY computed_at, write_id NULLS FIRST) AS freshest_write_id,
+       max(computed_at) AS freshest_computed_at
+FROM (FROM metric_writes UNION ALL BY NAME FROM stored_metrics) GROUP BY metric_date, metric_name
+HAVING last(metric_value ORDER BY write_id NULLS FIRST)
+    != last(metric_value ORDER BY computed_at, write_id NULLS FIRST)"""
 
 LOG_ORDER_AUDIT = f"""
 SELECT user_id, log_partition, count(*) AS messages, count(*) FILTER (behind > 0) AS out_of_order,
@@ -143,7 +145,7 @@ LEFT JOIN (SELECT {_DAILY_FIGURES} FROM originals GROUP BY event_date) u USING (
 
 METRIC_REVISIONS = f"""
 WITH known AS (
-    SELECT as_of_date, event_date, user_id, event_type, progress_seconds
+    SELECT as_of_date, event_date, user_id, movie_id, event_type, progress_seconds
     FROM (SELECT DISTINCT CAST(ingested_at AS date) AS as_of_date FROM movie_events)
     JOIN {EVENTS} ON CAST(ingested_at AS date) <= as_of_date),
 cohorts AS (SELECT DISTINCT as_of_date, event_date, user_id FROM known WHERE event_type = 'VIEW_STARTED'),
@@ -152,13 +154,19 @@ returns AS (
            count(*) FILTER (r.event_date = c.event_date + 1) AS r1,
            count(*) FILTER (r.event_date = c.event_date + 7) AS r7
     FROM cohorts c JOIN cohorts r ON r.as_of_date = c.as_of_date AND r.user_id = c.user_id GROUP BY ALL),
+charts AS (
+    SELECT event_date, as_of_date,
+           array_to_string(list(movie_id || ':' || views ORDER BY views DESC, movie_id)[:10], ' ') AS chart
+    FROM (SELECT event_date, as_of_date, movie_id, count(*) AS views
+          FROM known WHERE event_type = 'VIEW_STARTED' GROUP BY ALL)
+    GROUP BY event_date, as_of_date),
 states AS (
     SELECT event_date, as_of_date, count(*) AS processed, count(DISTINCT user_id) AS dau,
            {AVG_WATCH} AS avg_watch_time_seconds, {CONVERSION} AS view_conversion
     FROM known GROUP BY event_date, as_of_date)
 SELECT event_date AS metric_date, as_of_date, processed, dau, avg_watch_time_seconds, view_conversion,
-       coalesce(r1 / size, 0) AS d1, coalesce(r7 / size, 0) AS d7
-FROM states LEFT JOIN returns USING (event_date, as_of_date)
+       coalesce(chart, '') AS top_movies, coalesce(r1 / size, 0) AS d1, coalesce(r7 / size, 0) AS d7
+FROM states LEFT JOIN returns USING (event_date, as_of_date) LEFT JOIN charts USING (event_date, as_of_date)
 QUALIFY row_number() OVER (PARTITION BY event_date, processed, r1, r7 ORDER BY as_of_date) = 1"""
 
 IMPLAUSIBLE_WATCH_TIMES = f"""
