@@ -1,9 +1,11 @@
 """Each movie's strongest partners by shared users, exactly and without a table of pairs.
 
-Joining a user's movies with each other gives the square of their number, and a shared account has seen
-nearly the whole catalogue. This is instead a tiled sparse matrix product. A tile is a block of movies; it
-receives the movie list of each of their users once, adds the lists up for one movie at a time and keeps
-only that movie's leaders. A movie with too many users for one tile is split by user and summed afterwards.
+Joining a user's movies with each other gives the square of their number, and a shared account has seen nearly the
+whole catalogue. Such accounts are therefore bits in a mask per movie, and add ``bit_count(a & b)`` to a score.
+
+The other users are counted by a tiled sparse matrix product. A tile is a block of movies; it receives the movie
+list of each of their users once, counts the lists' entries for one movie at a time and keeps only that movie's
+leaders. A movie with too many users for one tile is split by user and summed afterwards.
 """
 
 import math
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from matinee.operators.ranking import top_per_group
 from matinee.operators.skew import salted_join, spread_join
-from matinee.runtime import parallelism, together
+from matinee.runtime import materialize, parallelism, together
 
 # A user's list is kept in stripes of the catalogue, so no list is much longer than this.
 MOVIES_PER_STRIPE = 250_000
@@ -26,17 +28,19 @@ MOVIES_PER_STRIPE = 250_000
 # About this many list entries reach one tile, which takes a few hundred megabytes.
 ENTRIES_PER_TILE = 10_000_000
 
-_MAX_SPREAD_USERS = 1_000
+# Bounds the number of distinct masks. Any further heavy users are counted in the tiles, like everyone else.
+MASK_BITS = 12
+
+_SCORES = "movie_id string, other_movie_id string, listed long, masked int"
 
 
 @dataclass(frozen=True)
 class _Grid:
     blocks: int
     stripes: int
-    viewers_per_block: int
-    has_split_movies: bool
-    # Hashes of the users whose lists go to so many blocks that several tasks should copy them.
-    heavy_users: list[int]
+    viewers_per_tile: int
+    # Whether some user's list goes to so many blocks that several tasks should copy it.
+    has_long_lists: bool
 
 
 def top_partners(
@@ -44,104 +48,122 @@ def top_partners(
     size: int,
     movies_per_stripe: int = MOVIES_PER_STRIPE,
     entries_per_tile: int = ENTRIES_PER_TILE,
+    mask_bits: int = MASK_BITS,
 ) -> DataFrame:
     """For each ``movie_id`` the first ``size`` values of ``other_movie_id`` by ``score``, with their ``place``.
 
     ``watched`` is a stored table with one row per ``user_id`` and ``movie_id``. A score is the number of users
     of both movies. Ties go to the smaller id.
     """
-    grid = _measure(watched, movies_per_stripe, entries_per_tile)
-    stripe = F.pmod(F.hash("movie_id"), F.lit(grid.stripes))
-    lists = watched.groupBy("user_id", stripe.alias("stripe")).agg(F.collect_list("movie_id").alias("entries"))
-    targets, keys = _targets(watched, grid), ["user_id", "stripe"]
-    if grid.heavy_users:
-        is_heavy = F.xxhash64("user_id").isin(grid.heavy_users)
-        addressed = spread_join(targets, lists, keys, is_heavy, ways=math.isqrt(grid.blocks))
-    else:
-        addressed = targets.join(lists, keys)
-
-    scores = (
-        addressed.drop("user_id")
+    movies, listed = mask_heavy_users(watched, mask_bits)
+    grid = _measure(movies, listed, movies_per_stripe, entries_per_tile)
+    from_lists = (
+        _lists_for_tiles(listed, grid, entries_per_tile)
         .repartition(parallelism(watched.sparkSession), "block", "stripe")
         .groupBy("block", "stripe")
-        .applyInArrow(_tile_scorer(size), "movie_id string, other_movie_id string, score long")
+        .applyInArrow(_tile_scorer(size), _SCORES)
+    )
+    # A pair that only the masks put forward may lack listed users, but then its tile had ``size`` better ones.
+    scores = (
+        from_lists.union(_leaders_by_mask(movies, size))
+        .groupBy("movie_id", "other_movie_id")
+        .agg((F.sum("listed") + F.max("masked")).alias("score"))
     )
-    if grid.has_split_movies:
-        scores = scores.groupBy("movie_id", "other_movie_id").agg(F.sum("score").alias("score"))
     return top_per_group(scores, ["movie_id"], [F.desc("score"), "other_movie_id"], size)
 
 
-def _measure(watched: DataFrame, movies_per_stripe: int, entries_per_tile: int) -> _Grid:
+def mask_heavy_users(watched: DataFrame, mask_bits: int = MASK_BITS) -> tuple[DataFrame, DataFrame]:
+    """Each movie's ``mask`` of heavy users and number of other ``viewers``, and the other users' rows with both.
+
+    A user is heavy if their pairs of movies alone outnumber all rows.
+    """
+    counts = watched.groupBy("user_id").count().where(F.col("count") > math.isqrt(watched.count()))
+    heavy = [row.user_id for row in counts.orderBy(F.desc("count"), "user_id").take(mask_bits)]
+    bit = F.coalesce(*(F.when(F.col("user_id") == user, 2**place) for place, user in enumerate(heavy)), F.lit(0))
+    facts = F.bit_or(bit).alias("mask"), F.count_if(bit == 0).alias("viewers")
+    movies = materialize(watched.groupBy("movie_id").agg(*facts))
+    return movies, materialize(salted_join(watched.where(bit == 0), movies, ["movie_id"]))
+
+
+def _leaders_by_mask(movies: DataFrame, size: int) -> DataFrame:
+    """Each movie's best partners by heavy users alone. They are among the first ids of each distinct mask."""
+    # At most ``size`` + 1 rows for each mask, here and in the broadcast.
+    firsts = top_per_group(movies.where("mask != 0"), ["mask"], ["movie_id"], size + 1).toArrow().sort_by("movie_id")
+    ids, masks = firsts["movie_id"].to_pylist(), firsts["mask"].to_numpy()
+    leaders = []
+    for mask in np.unique(masks).tolist():
+        shared = np.bitwise_count(masks & mask).astype(np.int8)
+        best = np.argsort(-shared, kind="stable")[: size + 1]
+        leaders += [(mask, ids[other], int(shared[other])) for other in best if shared[other]]
+    leaders = movies.sparkSession.createDataFrame(leaders, "mask int, other_movie_id string, masked int")
+    pairs = movies.join(F.broadcast(leaders), "mask").where("movie_id != other_movie_id")
+    return pairs.selectExpr("movie_id", "other_movie_id", "0L AS listed", "masked")
+
+
+def _measure(movies: DataFrame, listed: DataFrame, movies_per_stripe: int, entries_per_tile: int) -> _Grid:
     """Choose a grid whose tiles fit in memory. A list of n movies goes to at most n blocks."""
-    spark = watched.sparkSession
-    loads = watched.groupBy("user_id").agg(F.pow(F.count("*"), 2).alias("load"))
-    audiences = watched.groupBy("movie_id").count()
-    (all_load, top_load), (movies, rows, top_audience) = together(
+    spark = listed.sparkSession
+    loads = listed.groupBy("user_id").agg(F.pow(F.count("*"), 2).alias("load"))
+    (all_load, top_load), (movie_count, rows) = together(
         spark,
-        loads.selectExpr("zeroifnull(sum(load))", "zeroifnull(max(load))").first,
-        audiences.selectExpr("count(*)", "zeroifnull(sum(count))", "zeroifnull(max(count))").first,
+        loads.selectExpr("coalesce(sum(load), 1)", "zeroifnull(max(load))").first,
+        movies.selectExpr("count(*)", "zeroifnull(sum(viewers))").first,
     )
-    stripes = max(1, math.ceil(movies / movies_per_stripe))
+    stripes = max(1, math.ceil(movie_count / movies_per_stripe))
     blocks = max(2 * parallelism(spark), math.ceil(all_load / stripes / entries_per_tile))
-    viewers_per_block = max(1, math.ceil(rows / blocks))
-
-    heavy_users = []
-    if min(top_load, math.sqrt(top_load) * blocks) > entries_per_tile:
-        heaviest = loads.where(F.col("load") > entries_per_tile).orderBy(F.desc("load"))
-        heavy_users = [row[0] for row in heaviest.select(F.xxhash64("user_id")).take(_MAX_SPREAD_USERS)]
-    return _Grid(blocks, stripes, viewers_per_block, top_audience > viewers_per_block, heavy_users)
-
-
-def _targets(watched: DataFrame, grid: _Grid) -> DataFrame:
-    """For each user, block and stripe, the user's movies that the block scores and into how many ``parts``
-    their users are split."""
-    if grid.has_split_movies:
-        parts = watched.groupBy("movie_id").agg(F.ceil(F.count("*") / grid.viewers_per_block).alias("parts"))
-        watched = salted_join(watched, parts, ["movie_id"])
+    # Only memory decides which movies are split, so a larger cluster splits no more of them.
+    viewers_per_tile = max(1, math.ceil(entries_per_tile * stripes * rows / all_load))
+    has_long_lists = min(top_load, math.sqrt(top_load) * blocks) > entries_per_tile
+    return _Grid(blocks, stripes, viewers_per_tile, has_long_lists)
+
+
+def _lists_for_tiles(listed: DataFrame, grid: _Grid, entries_per_tile: int) -> DataFrame:
+    """For each user, block and stripe: the user's ``entries`` there, and the ``targets`` that the block scores."""
+    stripe = F.pmod(F.hash("movie_id"), F.lit(grid.stripes)).alias("stripe")
+    if grid.has_long_lists:
+        ways = F.least(F.ceil(F.pow(F.count("*"), 2) / entries_per_tile), F.lit(math.isqrt(grid.blocks)))
+        listed = salted_join(listed, listed.groupBy("user_id").agg(ways.cast("int").alias("ways")), ["user_id"])
     else:
-        watched = watched.withColumn("parts", F.lit(1))
+        listed = listed.withColumn("ways", F.lit(1))
+    lists = listed.groupBy("user_id", "ways", stripe).agg(F.collect_list(F.struct("movie_id", "mask")).alias("entries"))
     block = F.expr(f"pmod(shiftright(xxhash64(movie_id), 1) + pmod(xxhash64(user_id), parts), {grid.blocks})")
-    return (
-        watched.groupBy("user_id", block.alias("block"))
-        .agg(F.collect_list(F.struct("movie_id", "parts")).alias("targets"))
+    targets = (
+        listed.withColumn("parts", F.ceil(F.col("viewers") / grid.viewers_per_tile))
+        .groupBy("user_id", "ways", block.alias("block"))
+        .agg(F.collect_list(F.struct("movie_id", "mask", "parts")).alias("targets"))
         .withColumn("stripe", F.explode(F.sequence(F.lit(0), F.lit(grid.stripes - 1))))
     )
+    addressed = spread_join(targets, lists, ["user_id", "ways", "stripe"], F.lit(True), F.col("ways"))
+    return addressed.select("block", "stripe", "targets", "entries")
 
 
 def _tile_scorer(size: int) -> Callable[[pa.Table], pa.Table]:
     """The work on one tile, as a closure so that executors need no copy of this package."""
 
     def score_tile(tile: pa.Table) -> pa.Table:
-        listed = pc.list_flatten(tile["entries"])
-        targets, parts = pc.list_flatten(tile["targets"]).flatten()
+        entries, entry_masks = pc.list_flatten(tile["entries"]).flatten()
+        targets, target_masks, parts = pc.list_flatten(tile["targets"]).flatten()
         # Codes follow the order of the ids, so the smaller code wins a tie.
-        names = pa.chunked_array(listed.chunks + targets.chunks).unique().sort()
-        codes, target_codes = pc.index_in(listed, names).to_numpy(), pc.index_in(targets, names).to_numpy()
+        names = pa.chunked_array(entries.chunks + targets.chunks).unique().sort()
+        codes, target_codes = pc.index_in(entries, names).to_numpy(), pc.index_in(targets, names).to_numpy()
+        masks = np.zeros(len(names), np.int32)
+        masks[codes], masks[target_codes] = entry_masks, target_masks
         lengths = pc.list_value_length(tile["entries"]).to_numpy()
         ends = np.cumsum(lengths)
 
         by_movie = np.argsort(target_codes, kind="stable")
         movies, firsts = np.unique(target_codes[by_movie], return_index=True)
         audiences = np.split(pc.list_parent_indices(tile["targets"]).to_numpy()[by_movie], firsts[1:])
-        partners, scores = [], []
+        found = []
         for movie, users, is_whole in zip(movies, audiences, parts.to_numpy()[by_movie[firsts]] == 1, strict=True):
             gathered = np.cumsum(lengths[users])
-            spots = np.arange(gathered[-1]) + np.repeat(ends[users] - gathered, lengths[users])
-            sums = np.bincount(codes[spots], minlength=len(names))
-            sums[movie] = 0
-            found = np.flatnonzero(sums > 0)
-            if is_whole and len(found) > size:
-                bar = np.partition(sums[found], -size)[-size]
-                ahead, level = np.flatnonzero(sums > bar), np.flatnonzero(sums == bar)
-                found = np.concatenate([ahead, level[: size - len(ahead)]])
-            partners.append(found)
-            scores.append(sums[found])
-        return pa.table(
-            {
-                "movie_id": names.take(np.repeat(movies, list(map(len, partners)))),
-                "other_movie_id": names.take(np.concatenate(partners)),
-                "score": np.concatenate(scores),
-            }
-        )
+            others = codes[np.arange(gathered[-1]) + np.repeat(ends[users] - gathered, lengths[users])]
+            others, listed = np.unique(others[others != movie], return_counts=True)
+            masked = np.bitwise_count(masks[others] & masks[movie]).astype(np.int32)
+            kept = np.argsort(-listed - masked, kind="stable")[: size if is_whole else None]
+            found.append((np.full(len(kept), movie), others[kept], listed[kept], masked[kept]))
+        movies, others, listed, masked = map(np.concatenate, zip(*found, strict=True))
+        pairs = {"movie_id": names.take(movies), "other_movie_id": names.take(others)}
+        return pa.table(pairs | {"listed": listed, "masked": masked})
 
     return score_tile

@@ -1,7 +1,7 @@
-"""Exact nearest neighbours of unit vectors, without joining every vector to every other.
+"""Approximate nearest neighbours of unit vectors, through an inverted file of trained cells.
 
-Vectors are packed into small cells around pivots. A vector's neighbours within its own cell set a bar, and
-the triangle inequality names the other cells that could beat it. The vector travels only to those.
+K-means cuts n vectors into about 2 * sqrt(n) cells, and each vector is compared with the members of its nearest
+few. Four times the catalogue therefore costs about eight times the pairs.
 """
 
 import math
@@ -9,112 +9,107 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.ranking import top_per_group
-from matinee.operators.timelines import Timelines
-from matinee.runtime import materialize, parallelism
+from matinee.runtime import materialize
 
-VECTORS_PER_CELL = 2_000
+PROBED_CELLS = 12
+VECTORS_PER_SIDE = 2_000
 
-# Bounds the pivots, and with them the cell outlines, that are broadcast.
-_MAX_PIVOTS = 4_096
-# Slack, in radians, for floating-point error in the triangle inequality.
-_ANGLE_SLACK = 1e-6
+_TRAINING_PASSES = 8
+_CELLS_AT_ONCE = 2**22
 
-Frames = Iterator[pd.DataFrame]
 
-
-def nearest_neighbours(vectors: DataFrame, size: int, vectors_per_cell: int = VECTORS_PER_CELL) -> DataFrame:
-    """For each ``movie_id`` the ``size`` others with the greatest cosine ``similarity``, with their ``place``.
+def nearest_neighbours(
+    vectors: DataFrame, size: int, probes: int = PROBED_CELLS, vectors_per_side: int = VECTORS_PER_SIDE
+) -> DataFrame:
+    """For each ``movie_id`` the ``size`` others with the greatest cosine ``similarity`` found, with their ``place``.
 
     ``vectors`` is a stored table with one ``vector`` of length 1 for each movie.
     """
-    spark = vectors.sparkSession
-    cells = materialize(_cells(vectors, vectors_per_cell))
-    outlines = cells.select("cell", "pivot", "radius").toPandas()
-    spread_cells = cells.select("cell", "ids", "vectors").repartition(parallelism(spark), "cell")
-    visitors = spread_cells.mapInPandas(
-        _router(spark.sparkContext.broadcast(outlines), size),
-        "cell long, visitor_ids array<string>, visitors array<double>, bars array<double>",
-    )
     found = (
-        visitors.repartition(parallelism(spark), "cell")
-        .join(spread_cells, "cell")
-        .mapInPandas(_scorer(size), "movie_id string, neighbour_id string, similarity double")
+        tiles(vectors, size, probes, vectors_per_side)
+        .groupBy("cell", "members", "visitors")
+        .applyInPandas(_scorer(size), "movie_id string, neighbour_id string, similarity double")
     )
     return top_per_group(found, ["movie_id"], [F.desc("similarity"), "neighbour_id"], size)
 
 
-def _cells(vectors: DataFrame, vectors_per_cell: int) -> DataFrame:
-    """One row per cell with its ids, its vectors end to end, its pivot and its angular radius.
+def tiles(
+    vectors: DataFrame, size: int, probes: int = PROBED_CELLS, vectors_per_side: int = VECTORS_PER_SIDE
+) -> DataFrame:
+    """The vectors that are compared: in each ``cell``, every group of ``members`` with every group of ``visitors``.
 
-    The vectors of a crowded pivot fill several cells, from the nearest outward.
+    A vector visits more than ``size`` cells that have members, so it always finds enough neighbours. A crowded cell
+    has several groups of about ``vectors_per_side``.
     """
-    count = vectors.count()
-    vectors_per_cell = max(vectors_per_cell, math.ceil(count / _MAX_PIVOTS))
-    pivots = vectors.orderBy(F.xxhash64("movie_id")).limit(math.ceil(count / vectors_per_cell))
-    shared = vectors.sparkSession.sparkContext.broadcast(np.array([row.vector for row in pivots.collect()]))
-
-    def assign(frames: Frames) -> Frames:
-        for frame in frames:
-            cosines = np.stack(frame.vector) @ shared.value.T
-            nearest = cosines.argmax(axis=1)
-            angle = np.arccos(cosines.max(axis=1).clip(-1, 1))
-            yield frame.assign(pivot_number=nearest, pivot=list(shared.value[nearest]), angle=angle)
-
-    assigned = vectors.select("movie_id", "vector").mapInPandas(
-        assign, "movie_id string, vector array<double>, pivot_number long, pivot array<double>, angle double"
-    )
-    cell = F.floor((F.col("step") - 1) / vectors_per_cell) * _MAX_PIVOTS + F.col("pivot_number")
-    members = F.collect_list(F.struct("movie_id", "vector"))
-    return (
-        Timelines(materialize(assigned), ["pivot_number"], ["angle", "movie_id"])
-        .numbered()
-        .groupBy(cell.alias("cell"))
-        .agg(F.sort_array(members).alias("members"), F.first("pivot").alias("pivot"), F.max("angle").alias("radius"))
-        .selectExpr("cell", "members.movie_id AS ids", "flatten(members.vector) AS vectors", "pivot", "radius")
-    )
-
-
-def _router(outlines: Broadcast, size: int) -> Callable[[Frames], Frames]:
-    """Send each cell's vectors to the cells, its own included, that can hold one of their neighbours."""
-
-    def route(frames: Frames) -> Frames:
-        for frame in frames:
-            pivots, radii = np.stack(outlines.value["pivot"]), outlines.value.radius.to_numpy()
-            for ids, flat in zip(frame.ids, frame.vectors, strict=True):
-                own = flat.reshape(len(ids), -1)
-                bars = np.full(len(ids), np.pi)
-                if len(ids) > size:
-                    bars = np.arccos(np.partition(own @ own.T, -size - 1)[:, -size - 1].clip(-1, 1))
-                in_reach = np.arccos((pivots @ own.T).clip(-1, 1)) - radii[:, None] <= bars + _ANGLE_SLACK
-                for cell, going in zip(outlines.value.cell, in_reach, strict=True):
-                    if going.any():
-                        party = {"cell": cell, "visitor_ids": ids[going], "visitors": own[going].ravel()}
-                        yield pd.DataFrame([party | {"bars": bars[going]}])
-
-    return route
-
-
-def _scorer(size: int) -> Callable[[Frames], Frames]:
-    """Give each visitor its best members of a cell, as far as they reach its bar."""
-
-    def score(frames: Frames) -> Frames:
-        for frame in frames:
-            for row in frame.itertuples():
-                cosines = row.visitors.reshape(len(row.visitor_ids), -1) @ row.vectors.reshape(len(row.ids), -1).T
-                best = np.argsort(-cosines, axis=1, kind="stable")[:, : size + 1]
-                pairs = pd.DataFrame(
-                    {
-                        "movie_id": np.repeat(row.visitor_ids, best.shape[1]),
-                        "neighbour_id": row.ids[best].ravel(),
-                        "similarity": np.take_along_axis(cosines, best, axis=1).ravel(),
-                    }
-                )
-                reaches_bar = pairs.similarity >= np.repeat(np.cos(row.bars), best.shape[1]) - _ANGLE_SLACK
-                yield pairs[reaches_bar & (pairs.movie_id != pairs.neighbour_id)]
+    # Of equal vectors only the first few ids can be anyone's neighbour.
+    members = materialize(top_per_group(vectors, ["vector"], ["movie_id"], size + 1).select("movie_id", "vector"))
+    centroids = _centroids(members)
+    members = materialize(members.withColumn("cell", _nearest_cells(members, centroids, range(len(centroids)), 1)[0]))
+    member_groups = _groups_per_cell(members, vectors_per_side)
+    visited = F.explode(_nearest_cells(vectors, centroids, sorted(member_groups), max(probes, size + 1)))
+    visitors = materialize(vectors.select("movie_id", "vector", visited.alias("cell")))
+    visitor_groups = _groups_per_cell(visitors, vectors_per_side)
+
+    def dealt(rows: DataFrame, own: str, own_groups: dict, other: str, other_groups: dict) -> DataFrame:
+        own_group = F.pmod(F.xxhash64("movie_id"), _for_cell(own_groups))
+        return rows.withColumns({own: own_group, other: F.explode(F.sequence(F.lit(0), _for_cell(other_groups) - 1))})
+
+    members = dealt(members, "members", member_groups, "visitors", visitor_groups).withColumn("is_member", F.lit(True))
+    visitors = dealt(visitors, "visitors", visitor_groups, "members", member_groups)
+    return members.unionByName(visitors.withColumn("is_member", F.lit(False)))
+
+
+def _centroids(members: DataFrame) -> np.ndarray:
+    """One row per cell, which for a billion vectors is still only a few megabytes."""
+    count = members.count()
+    if count < 2:
+        return np.array([row.vector for row in members.collect()])
+    means = KMeans(k=2 * math.isqrt(count), initMode="random", maxIter=_TRAINING_PASSES, seed=0)
+    return np.array(means.fit(members.select(array_to_vector("vector").alias("features"))).clusterCenters())
+
+
+def _groups_per_cell(rows: DataFrame, vectors_per_side: int) -> dict[int, int]:
+    return dict(rows.groupBy("cell").agg(F.ceil(F.count("*") / vectors_per_side)).collect())
+
+
+def _for_cell(groups: dict[int, int]) -> Column:
+    crowded = [F.lit(number) for entry in groups.items() if entry[1] > 1 for number in entry]
+    return F.coalesce(F.create_map(*crowded)[F.col("cell")], F.lit(1)) if crowded else F.lit(1)
+
+
+def _nearest_cells(rows: DataFrame, centroids: np.ndarray, among: range | list[int], count: int) -> Column:
+    """The ``count`` cells ``among`` some whose centroids are nearest to a row's vector."""
+    shared = rows.sparkSession.sparkContext.broadcast((np.array(among), centroids[list(among)]))
+
+    @F.pandas_udf("array<int>")
+    def nearest(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        cells, centres = shared.value
+        wanted = min(count, len(cells))
+        for batch in batches:
+            for part in np.array_split(np.stack(batch), 1 + len(batch) * len(cells) // _CELLS_AT_ONCE):
+                distances = (centres**2).sum(axis=1) - 2 * part @ centres.T
+                yield pd.Series(list(cells[np.argpartition(distances, wanted - 1)[:, :wanted]]))
+
+    # Otherwise Spark would evaluate it a second time, to filter out empty lists.
+    return nearest.asNondeterministic()("vector")
+
+
+def _scorer(size: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Give each visitor its best members of a tile, as a closure so that executors need no copy of this package."""
+
+    def score(tile: pd.DataFrame) -> pd.DataFrame:
+        ids, vectors, is_member = tile.movie_id.to_numpy(), np.stack(tile.vector), tile.is_member.to_numpy()
+        cosines = vectors[~is_member] @ vectors[is_member].T
+        # One of the best may be the visitor itself.
+        bars = np.partition(cosines, -size - 1)[:, [-size - 1]] if is_member.sum() > size else -np.inf
+        visitors, members = np.nonzero(cosines >= bars)
+        pairs = pd.DataFrame({"movie_id": ids[~is_member][visitors], "neighbour_id": ids[is_member][members]})
+        return pairs.assign(similarity=cosines[visitors, members])[pairs.movie_id != pairs.neighbour_id]
 
     return score

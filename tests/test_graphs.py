@@ -6,11 +6,12 @@ from itertools import pairwise, permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from matinee.operators import graphs
-from matinee.operators.cooccurrence import top_partners
+from matinee.operators.cooccurrence import mask_heavy_users, top_partners
 from matinee.operators.journeys import top_viewing_paths
-from matinee.operators.neighbours import nearest_neighbours
+from matinee.operators.neighbours import nearest_neighbours, tiles
 from matinee.plans import behaviour, behaviour_sql
 from matinee.schemas import STARTED
 from matinee.sources import inputs
@@ -55,10 +56,11 @@ def test_components_follow_chains_of_any_length(spark):
     assert rows_of(graphs.connected_components(rows)) == expected
 
 
-def test_partners_are_exact_with_stripes_a_hot_movie_and_a_user_who_saw_everything(slicing_spark):
-    chance, movies = random.Random(7), [*odd_data.ODD_IDS, *(f"m{number}" for number in range(40))]
-    lists = {f"u{number}": {"a", *chance.sample(movies, 2)} for number in range(200)}
-    lists |= {"guest": set(movies), "solo": {"z"}}
+@pytest.mark.parametrize(("entries_per_tile", "mask_bits"), [(80, 1), (10_000, 12)])
+def test_partners_are_exact_with_stripes_a_hot_movie_and_heavy_users(slicing_spark, entries_per_tile, mask_bits):
+    chance, movies = random.Random(7), [*odd_data.ODD_IDS, *(f"m{number}" for number in range(80))]
+    lists = {f"u{number}": {"a", *chance.sample(movies[:60], 2)} for number in range(200)}
+    lists |= {"guest": set(movies), "solo": {"z"}} | {name: set(chance.sample(movies, 45)) for name in "xyz"}
     shared = Counter(pair for watched in lists.values() for pair in permutations(watched, 2))
     expected = []
     for movie in sorted(movies):
@@ -66,30 +68,59 @@ def test_partners_are_exact_with_stripes_a_hot_movie_and_a_user_who_saw_everythi
         expected += [(movie, place, other, -count) for place, (count, other) in enumerate(ranked[:5], 1)]
     rows = [(user, movie) for user, watched in lists.items() for movie in watched]
     watched = frame(slicing_spark, rows, "user_id string, movie_id string")
-    found = top_partners(watched, 5, movies_per_stripe=20, entries_per_tile=80)
+    found = top_partners(watched, 5, movies_per_stripe=20, entries_per_tile=entries_per_tile, mask_bits=mask_bits)
     assert rows_of(found.select("movie_id", "place", "other_movie_id", "score")) == expected
 
 
+def test_an_account_that_saw_everything_adds_no_pairs_to_count(spark):
+    def pairs_to_count(movies):
+        users = "explode(array('guest', string(id DIV 5))) AS user_id"
+        _, listed = mask_heavy_users(spark.range(movies).selectExpr(users, "string(id) AS movie_id"))
+        return listed.groupBy("user_id").count().selectExpr("sum(count * count)").first()[0]
+
+    assert pairs_to_count(4_000) == 4 * pairs_to_count(1_000) == 4_000 * 5
+
+
 @pytest.mark.parametrize("size", [3, 50])
 def test_paths_built_from_many_pieces_are_whole(slicing_spark, odd_dir, size):
     found = top_viewing_paths(inputs.movie_events(slicing_spark, odd_dir), size, steps_per_piece=1)
     assert_same(found, run_sql(f"SELECT * FROM ({behaviour_sql.TOP_VIEWING_PATHS}) WHERE place <= {size}", odd_dir))
 
 
-def test_nearest_neighbours_are_exact(slicing_spark):
+def unit_vectors(spark, count, copies=0):
+    """Clustered vectors of 16 dimensions and ``copies`` of the first, as a matrix and as a table."""
     chance = np.random.default_rng(8)
-    points = np.repeat(chance.normal(size=(10, 6)), 20, axis=0) + chance.normal(scale=0.4, size=(200, 6))
-    points = np.vstack([points, np.tile(points[0], (100, 1))])
+    points = np.repeat(chance.normal(size=(count // 50, 16)), 50, axis=0) + chance.normal(scale=0.8, size=(count, 16))
+    points = np.vstack([points, np.tile(points[0], (copies, 1))])
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    rows = [(f"{number:03}", point.tolist()) for number, point in enumerate(points)]
-    vectors = frame(slicing_spark, rows, "movie_id string, vector array<double>")
+    rows = [(f"{number:05}", point.tolist()) for number, point in enumerate(points)]
+    return points, frame(spark, rows, "movie_id string, vector array<double>")
 
-    neighbours = nearest_neighbours(vectors, 4, vectors_per_cell=16)
+
+def test_every_movie_gets_neighbours_and_nearly_all_are_the_true_ones(spark):
+    points, vectors = unit_vectors(spark, 1_500, copies=500)
+    neighbours = nearest_neighbours(vectors, 4, vectors_per_side=300)
     found = rows_of(neighbours.select("movie_id", "place", "neighbour_id", "similarity"))
 
     cosines = points @ points.T
     np.fill_diagonal(cosines, -np.inf)
-    best = -np.sort(-cosines, axis=1)[:, :4].ravel()
-    assert [row[3] for row in found] == pytest.approx(best)
-    assert [cosines[int(row[0]), int(row[2])] for row in found] == pytest.approx(best)
-    assert len({(row[0], row[2]) for row in found}) == len(found)
+    assert len({(row[0], row[2]) for row in found}) == len(found) == 4 * len(points)
+    assert [row[3] for row in found] == pytest.approx([cosines[int(row[0]), int(row[2])] for row in found])
+    fourth_best = np.sort(cosines, axis=1)[:, -4]
+    assert np.mean([row[3] >= fourth_best[int(row[0])] - 1e-9 for row in found[: 4 * 1_500]]) >= 0.95
+
+
+def test_crowded_cells_are_divided_without_losing_a_neighbour(spark):
+    _, vectors = unit_vectors(spark, 50, copies=10)
+    whole, divided = (nearest_neighbours(vectors, 2, probes=3, vectors_per_side=side) for side in (100, 4))
+    assert [row[2] for row in rows_of(divided.select("movie_id", "place", "similarity"))] == pytest.approx(
+        [row[2] for row in rows_of(whole.select("movie_id", "place", "similarity"))]
+    )
+
+
+def test_four_times_the_vectors_cost_far_fewer_than_sixteen_times_the_pairs(spark):
+    def scored_pairs(count):
+        sides = tiles(unit_vectors(spark, count)[1], 10).groupBy("cell", "members", "visitors")
+        return sides.agg(F.expr("count_if(is_member) * count_if(NOT is_member) AS n")).agg(F.sum("n")).first()[0]
+
+    assert scored_pairs(8_000) < 9 * scored_pairs(2_000) < 9 * 0.2 * 2_000**2
