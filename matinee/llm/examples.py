@@ -3,29 +3,43 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The number of examples per label is collected, and so is a sample of each.
+from matinee.llm.tasks import id_and_text
+from matinee.runtime import parallelism
+
+# The number of examples per label is collected, and the ids of a sample of each are broadcast.
 MAX_LABELS = 1000
 
 _DRAWS = 2**53
 
 
-def sample_per_label(examples: DataFrame, label: str, rows_per_label: int) -> tuple[DataFrame, dict]:
-    """At most ``rows_per_label`` distinct texts of each label, and the number of texts that each label has.
+def sample_per_label(
+    documents: DataFrame, labels: DataFrame, label: str, documents_per_label: int
+) -> tuple[DataFrame, dict]:
+    """At most ``documents_per_label`` documents of each value of ``label``, and how many ``labels`` gives each value.
 
-    The sample has ``label``, ``text`` and the ``draw`` that ranked them, a hash of the text, so it does not depend
-    on the order or the partitioning of the rows. Rows whose label is null or whose text is null or empty teach
-    nothing.
+    The sample has ``label``, ``text`` and the ``draw`` that ranked it, a hash of the id, so it does not depend on
+    the order or the partitioning of the rows. Ids are drawn before their texts are fetched, so no other text is
+    shuffled. Rows without id, label or text teach nothing, and of rows that share an id the least text stands for all.
     """
-    drawn = examples.select(F.col(label).alias("label"), F.col("text").cast("string").alias("text"))
-    drawn = drawn.where("label IS NOT NULL AND text != ''").withColumn("draw", F.pmod(F.xxhash64("text"), _DRAWS))
-    counts = dict(drawn.groupBy("label").agg(F.count_distinct("draw")).limit(MAX_LABELS + 1).collect())
+    drawn = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).alias("label")).dropna()
+    drawn = drawn.withColumn("draw", F.pmod(F.xxhash64("doc_id"), _DRAWS))
+    counts = dict(drawn.groupBy("label").agg(F.count_distinct("doc_id")).limit(MAX_LABELS + 1).collect())
     if len(counts) > MAX_LABELS:
         raise ValueError(f"{label} has more than {MAX_LABELS} values.")
-    if not counts:
-        return drawn.limit(0), counts
     # Thinning first leaves the window little more than the sample to sort.
-    limits = {value: _DRAWS * min(1.0, (1.1 * rows_per_label + 20) / count) for value, count in counts.items()}
-    limit = F.create_map(*(F.lit(part) for entry in limits.items() for part in entry))[F.col("label")]
-    thinned = drawn.where(F.col("draw") < limit).distinct()
-    ranked = thinned.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("draw")))
-    return ranked.where(F.col("rank") <= rows_per_label).drop("rank"), counts
+    shares = {value: (1.1 * documents_per_label + 20) / count for value, count in counts.items()}
+    share = F.coalesce(*(F.when(F.col("label") == value, share) for value, share in shares.items()), F.lit(0.0))
+    chosen = (
+        drawn.where(F.col("draw") < share * _DRAWS)
+        .distinct()
+        .withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("draw")))
+        .where(F.col("rank") <= documents_per_label)
+    )
+    sample = (
+        id_and_text(documents)
+        .where("text != ''")
+        .join(F.broadcast(chosen), "doc_id")
+        .groupBy("label", "draw")
+        .agg(F.min("text").alias("text"))
+    )
+    return sample.repartition(parallelism(documents.sparkSession), "draw"), counts

@@ -142,11 +142,11 @@ def fit_languages(examples: DataFrame, passages_per_language: int = 500) -> Lang
     """Gather a reference text for each value of ``lang`` from the ``text`` of its rows.
 
     The sample is bounded: a reference has at most ``passages_per_language`` passages of 200 characters, drawn from
-    as many different texts as there are. At the default, a language's automaton takes about 20 MB in each worker.
-    Rows without a language or a letter teach nothing, and a repeated text counts once.
+    as many different documents as there are. At the default, a language's automaton takes some 20 MB per worker.
+    Rows without an id, a language or a letter teach nothing, and a repeated id counts once.
     """
-    lettered = examples.select(F.col("lang").cast("string").alias("lang"), "text").where(r"text RLIKE '\\p{L}'")
-    sample, counts = sample_per_label(lettered, "lang", passages_per_language)
+    lettered = examples.selectExpr("doc_id", "text", "CAST(lang AS string) AS lang").where(r"text RLIKE '\\p{L}'")
+    sample, counts = sample_per_label(lettered, lettered, "lang", passages_per_language)
     passages = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_CHARACTERS}}}"), 0)
     shuffled = F.sort_array(F.transform(passages, lambda text: F.struct(F.xxhash64(text), text.alias("text"))))
     in_turn = Window.partitionBy("label").orderBy("turn", "draw")

@@ -16,11 +16,15 @@ THRESHOLD = 0.5
 
 
 def fit_quality(
-    examples: DataFrame, documents_per_label: int = 4000, chunks_per_document: int = 16, steps: int = 500
+    documents: DataFrame,
+    labels: DataFrame,
+    documents_per_label: int = 4000,
+    chunks_per_document: int = 16,
+    steps: int = 500,
 ) -> Network:
-    """Learn from rows of ``text`` and ``quality``, which is 1 for good texts and 0 for bad ones.
+    """Learn from ``labels``, rows of ``doc_id`` and ``quality``, which is 1 for good texts and 0 for bad ones.
 
-    The sample is bounded: at most ``documents_per_label`` distinct texts of each label, and ``chunks_per_document``
+    The sample is bounded: at most ``documents_per_label`` documents of each label, and ``chunks_per_document``
     evenly spaced chunks of each, which is 33 MB at the defaults. Rows with another or no label or without text teach
     nothing. With no examples at all, every text scores one half.
     """
@@ -31,15 +35,15 @@ def fit_quality(
         offsets = ranges(0, taken) * np.repeat(counts, taken) // np.repeat(taken, taken)
         return cut(matrix[np.repeat(borders(counts)[:-1], taken) + offsets].ravel(), CHUNK_BYTES * borders(taken))
 
-    labelled = examples.select(F.col("quality").cast("int").alias("quality"), "text").where("quality IN (0, 1)")
-    sample, totals = sample_per_label(labelled, "quality", documents_per_label)
+    labels = labels.selectExpr("doc_id", "CAST(quality AS int) AS quality").where("quality IN (0, 1)")
+    sample, totals = sample_per_label(documents, labels, "quality", documents_per_label)
     chunked = sample.select("draw", "label", text_function(spaced_chunks, "binary")("text").alias("chunks"))
     chunked = chunked.toArrow().sort_by([("draw", "ascending"), ("label", "ascending")])
     data, edges = as_bytes(chunked["chunks"].combine_chunks())
-    labels = chunked["label"].to_numpy()
+    truth = chunked["label"].to_numpy()
     # Weights give the labels back the shares that they had before sampling.
-    weights = np.array([totals.get(label, 0) for label in (0, 1)])[labels] / np.bincount(labels)[labels]
-    return byte_cnn.train(data.reshape(-1, CHUNK_BYTES), np.diff(edges) // CHUNK_BYTES, labels, weights, steps)
+    weights = np.array([totals.get(label, 0) for label in (0, 1)])[truth] / np.bincount(truth)[truth]
+    return byte_cnn.train(data.reshape(-1, CHUNK_BYTES), np.diff(edges) // CHUNK_BYTES, truth, weights, steps)
 
 
 def score_quality(documents: DataFrame, network: Network) -> DataFrame:

@@ -43,13 +43,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return on_all_cores(table) if name == "documents" else table
 
 
-def labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``doc_id`` and ``text`` of the documents that have labels, with those labels."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality", "toxic").distinct()
-    return documents.join(labels.hint("shuffle_hash"), "doc_id")
-
-
 def tokenizer_path(name: str) -> str:
     """Where a vocabulary file is."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -112,18 +105,16 @@ def token_file_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, learned without the labels of the third that is ``held_out``."""
-    held_out = _in_fold(1, of=3)
-    network = quality.fit_quality(labelled_documents(spark, data_dir).where(~held_out))
-    scored = quality.score_quality(read_table(spark, data_dir, "documents"), network)
-    return scored.select("doc_id", held_out, "score", "predicted")
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    network = quality.fit_quality(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return quality.score_quality(documents, network).select("doc_id", held_out, "score", "predicted")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, learned without the labels of the fifth that is ``held_out``."""
-    held_out = _in_fold(0, of=5)
-    model = toxicity.fit_toxicity(labelled_documents(spark, data_dir).where(~held_out))
-    scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), model)
-    return scored.select("doc_id", held_out, "score", "predicted", "n_toxic_clauses")
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=5)
+    model = toxicity.fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(documents, model).select("doc_id", held_out, "score", "predicted", "n_toxic_clauses")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

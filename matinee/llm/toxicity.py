@@ -56,18 +56,22 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    examples: DataFrame, documents_per_label: int = 10_000, candidate_terms: int = 5000, min_support: int = 4
+    documents: DataFrame,
+    labels: DataFrame,
+    documents_per_label: int = 10_000,
+    candidate_terms: int = 5000,
+    min_support: int = 4,
 ) -> ToxicityModel:
-    """Learn from rows of ``text`` and ``toxic``, which is 1 or 0.
+    """Learn from ``labels``, rows of ``doc_id`` and ``toxic``, which is 1 or 0.
 
     The sample is bounded: at most ``documents_per_label`` texts of each label, less their near copies. Of the
     ``candidate_terms`` words and stems that set its toxic texts apart best, those become insults that do so beyond
     chance, and then those that explain ``min_support`` toxic texts which no insult does yet. Rows with another or no
     label or without words teach nothing, and with no examples the result is the default model.
     """
-    labelled = examples.select(F.col("toxic").cast("int").alias("toxic"), "text").where("toxic IN (0, 1)")
-    sample, totals = sample_per_label(labelled, "toxic", documents_per_label)
-    sample = _without_near_copies(materialize(sample.repartition(parallelism(examples.sparkSession), "draw")))
+    labels = labels.selectExpr("doc_id", "CAST(toxic AS int) AS toxic").where("toxic IN (0, 1)")
+    sample, totals = sample_per_label(documents, labels, "toxic", documents_per_label)
+    sample = _without_near_copies(materialize(sample))
     sizes = dict(sample.groupBy("label").count().collect())
     if not sizes:
         return ToxicityModel()
@@ -196,8 +200,7 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
         .agg(F.bool_and("is_first").alias("is_first"))
         .where("is_first")
     )
-    kept = sample.join(firsts, ["label", "draw"], "semi")
-    return materialize(kept.repartition(parallelism(sample.sparkSession), "label", "draw"))
+    return sample.join(F.broadcast(materialize(firsts)), ["label", "draw"], "semi")
 
 
 def _learn_insults(
