@@ -14,7 +14,8 @@ from matinee.runtime import materialize
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a network trained on the labelled documents rejects."""
-    return quality.drop_low_quality(docs, quality.fit_quality(queries.labelled_documents(spark, sf_dir)))
+    network = quality.fit_quality(*(queries.read_table(spark, sf_dir, name) for name in ("documents", "labels")))
+    return quality.drop_low_quality(docs, network)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
