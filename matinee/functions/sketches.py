@@ -15,9 +15,9 @@ def _user_hash() -> Column:
     return F.xxhash64("user_id")
 
 
-def user_counter(precision: int = DAILY_PRECISION) -> Column:
-    """Aggregate ``user_id`` into a HyperLogLog state, to be merged with ``hll_union_agg``."""
-    return F.hll_sketch_agg(_user_hash(), precision)
+def user_counter(precision: int = DAILY_PRECISION, among: Column | None = None) -> Column:
+    """Aggregate ``user_id``, of all rows or ``among`` some, into a HyperLogLog state for ``hll_union_agg`` to merge."""
+    return F.hll_sketch_agg(_user_hash() if among is None else F.when(among, _user_hash()), precision)
 
 
 def user_set(precision: int = SET_PRECISION) -> Column:

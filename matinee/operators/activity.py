@@ -51,6 +51,7 @@ def outlooks(user_days: DataFrame, reach: int, **flags: Column) -> DataFrame:
         day_masks(user_days, reach, **flags)
         .withColumn("position", position)
         .selectExpr(
+            "user_id",
             "date_from_unix_date(first_day + position) AS event_date",
             *(f"shiftright({name}, position) AS {name}" for name in flags),
         )

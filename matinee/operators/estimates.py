@@ -1,11 +1,11 @@
-"""Estimates from sketches. Only states of bounded size are shuffled, never user ids."""
+"""Estimates from mergeable sketches of bounded size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions import measures, sketches
 from matinee.functions.measures import is_type, ratio
-from matinee.operators import calendar, retention
+from matinee.operators import activity
 from matinee.operators.audience import MONTH_DAYS, WEEK_DAYS
 from matinee.operators.retention import RETENTION_DAYS
 from matinee.runtime import checkpoint
@@ -13,10 +13,6 @@ from matinee.schemas import STARTED
 
 HEAVY_SHARE = 0.005
 
-# Two sketches can be compared only on the hashes that the larger set has kept. If it is more than this many
-# times the cohort, too few of the cohort's users are left to tell its retention.
-_MAX_SIZE_RATIO = 6
-
 # Ranks are off by at most one in this many.
 _QUANTILE_ACCURACY = 2_000
 
@@ -25,36 +21,23 @@ _TRACKED_USERS = 10_000
 _COUNT_ERROR = 0.0003
 
 
-def approx_retention(events: DataFrame, precision: int = sketches.SET_PRECISION) -> DataFrame:
-    """Each cohort's size and day-1 and day-7 retention from the intersection of daily sketches.
+def approx_retention(events: DataFrame) -> DataFrame:
+    """Each cohort's size and day-1 and day-7 retention from sketches of the cohort and of its returning users.
 
-    A cohort that is dwarfed by the later date, as on the day of an outage, is counted exactly instead.
+    The users' day masks say who returned. Unlike the intersection of two dates' sketches, that is as accurate
+    for a tiny cohort before a busy date as for any other.
     """
-    starts = events.where(is_type(STARTED))
-    cohorts = checkpoint(
-        starts.groupBy(F.col("event_date").alias("cohort_date"))
-        .agg(sketches.user_set(precision).alias("users"))
-        .withColumn("cohort_estimate", F.theta_sketch_estimate("users"))
+
+    def users_on(*offsets: int) -> Column:
+        return F.hll_sketch_estimate(sketches.user_counter(among=activity.on_days("started", *offsets)))
+
+    shares = (F.least(ratio(users_on(0, n), users_on(0)), F.lit(1.0)).alias(f"d{n}_estimate") for n in RETENTION_DAYS)
+    return (
+        activity.outlooks(events.where(is_type(STARTED)), max(RETENTION_DAYS), started=F.lit(True))
+        .where(activity.on_days("started", 0))
+        .groupBy(F.col("event_date").alias("cohort_date"))
+        .agg(users_on(0).alias("cohort_estimate"), *shares)
     )
-    sizes = dict(cohorts.select("cohort_date", "cohort_estimate").collect())
-    dwarfed = [
-        day
-        for day, size in sizes.items()
-        for later in calendar.shifted([day], RETENTION_DAYS)
-        if sizes.get(later, 0) > max(2**precision, size * _MAX_SIZE_RATIO)
-    ]
-
-    estimates = cohorts.where(~calendar.is_one_of("cohort_date", dwarfed))
-    for days in RETENTION_DAYS:
-        later = cohorts.select(F.date_sub("cohort_date", days).alias("cohort_date"), F.col("users").alias("later"))
-        share = F.least(ratio(sketches.shared_users("users", "later"), "cohort_estimate"), F.lit(1.0))
-        estimates = estimates.join(later, "cohort_date", "left").withColumn(f"d{days}_estimate", share).drop("later")
-    estimates = estimates.drop("users")
-    if not dwarfed:
-        return estimates
-    exact = retention.retention(calendar.on_dates(starts, calendar.shifted(dwarfed, (0, *RETENTION_DAYS))))
-    exact = exact.where(calendar.is_one_of("cohort_date", dwarfed))
-    return estimates.union(exact.select("cohort_date", "cohort_size", *(f"d{days}" for days in RETENTION_DAYS)))
 
 
 def approx_rolling_active_users(daily_states: DataFrame) -> DataFrame:
