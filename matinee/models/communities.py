@@ -1,151 +1,197 @@
 """Shelves: communities in the graph of movies with shared viewers.
 
 A user with n movies ties every two of them with the weight 1 / (n - 1), so a shared account counts for no more
-than anyone else. All ties count, but none is ever listed: a movie's weight toward a shelf is the sum of its
-viewers' weights on that shelf, which takes two aggregations of the viewing history.
+than anyone else. All ties count, but none is ever listed: a movie's weight toward a group of movies is the sum of
+its viewers' weights on that group, which takes two aggregations of the viewing history.
+
+The catalogue begins as one shelf. All shelves are split side by side, again and again, until no split that the
+search finds raises modularity, so neither the number of shelves nor that of passes is limited.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.measures import ratio
-from matinee.operators.graphs import groups_sharing
+from matinee.functions.measures import ratio, summed
 from matinee.operators.movies import audiences
-from matinee.operators.ranking import top_overall
-from matinee.operators.skew import HotKeys, salted_join, with_group_value
+from matinee.operators.ranking import top_per_group
+from matinee.operators.skew import HotKeys, with_group_value
 from matinee.runtime import checkpoint, iteration_session, materialize, together
 
-SHELVES = 32
-MAX_PASSES = 12
+# One split has at most this many branches, and one more for the movies that lean to none of them.
+BRANCHES = 32
 
 # Weights and leanings are counted in this many whole parts, so their sums do not depend on the order of rows.
 _PARTS = 2**20
-# A movie leans to each shelf by its gain there to this power, and keeps a share of its earlier leaning, so
-# that two neighbours do not swap shelves for ever.
+# A movie leans to each branch by its gain there to this power. One that changes branches keeps a share of its
+# earlier leaning, so that two neighbours do not swap them for ever.
 _SHARPNESS = 4
-_INERTIA = 0.25
-# The search ends when no more than this share of the movies changes shelves.
-_SETTLED_SHARE = 0.01
+_INERTIA = 0.5
+# A search has settled when no movie changes branches, or a pass raises modularity by less than this.
+_TOLERANCE = 0.01
 
+_MOVIE = ["movie_id", "viewers", "degree", "echo"]
 
-def movie_communities(events: DataFrame, shelves: int = SHELVES, max_passes: int = MAX_PASSES) -> DataFrame:
+
+def movie_communities(events: DataFrame, branches: int = BRANCHES) -> DataFrame:
     """Every started movie with its shelf, which is named after its most watched movie.
 
-    ``cohesion`` is the share of a movie's ties that stay on its shelf. Each part of the graph that none of
-    the ``shelves`` reaches becomes a further shelf.
+    ``cohesion`` is the share of a movie's ties that stay on its shelf.
     """
-    watched = materialize(audiences(events))
-    shelved = shelve(watched, shelves, max_passes)
-    unreached = shelved.where("shelf IS NULL AND degree > 0").select("movie_id")
-    island = F.col("movie_id")
-    if not unreached.isEmpty():
-        islands = groups_sharing(materialize(salted_join(watched, unreached, ["movie_id"])), "movie_id", "user_id")
-        shelved, island = shelved.join(islands, "movie_id", "left"), F.coalesce("group_id", island)
-
-    members = shelved.withColumn("home", F.struct("shelf", F.when(F.isnull("shelf"), island)))
-    members = with_group_value(members, "home", "community_size", F.sum, F.lit(1), "movie_id")
+    members = shelve(materialize(audiences(events)), branches)
+    members = with_group_value(members, "shelf", "community_size", F.sum, F.lit(1), "movie_id")
     fame = F.struct(-F.col("viewers"), "movie_id")
-    return with_group_value(members, "home", "leader", F.min, fame, "movie_id").select(
+    return with_group_value(members, "shelf", "leader", F.min, fame, "movie_id").select(
         "movie_id", F.col("leader.movie_id").alias("community_id"), "community_size", "viewers", "cohesion"
     )
 
 
-def shelve(watched: DataFrame, shelves: int = SHELVES, max_passes: int = MAX_PASSES) -> DataFrame:
-    """Each movie's ``viewers``, the weight of its ties as ``degree``, its ``shelf`` and its ``cohesion`` there.
+def shelve(watched: DataFrame, branches: int = BRANCHES) -> DataFrame:
+    """Each movie's ``viewers``, the number of its ``shelf`` and its ``cohesion`` there.
 
-    ``watched`` is a stored table with one row per ``user_id`` and ``movie_id``. The best connected movies
-    open one shelf each. In every pass a movie leans further to the shelves on which it would raise modularity,
-    so spare shelves die out. ``shelf`` is null for a movie that no shelf has reached.
+    ``watched`` is a stored table with one row per ``user_id`` and ``movie_id``. A movie without ties stands alone.
     """
-    graph = _Graph(watched, shelves)
-    movies = checkpoint(graph.seeded_movies())
-    for _ in range(max_passes):
-        volumes, all_volume, restless_share = movies.agg(
-            graph.per_shelf(f"sum(CAST(degree * (leaning[{{}}] / {_PARTS}) AS long))"),
-            F.sum("degree"),
-            F.avg(F.col("restless").cast("int")),
-        ).first()
-        if not all_volume or restless_share <= _SETTLED_SHARE:
-            break
-        movies = checkpoint(_lean(graph.with_pulls(movies), volumes, all_volume))
-
-    settled = graph.with_pulls(movies.withColumn("leaning", graph.wholly_on_shelf()))
-    at_home = F.coalesce(F.get("pulls", "shelf") - F.col("echo"), "degree")
-    return settled.select("movie_id", "viewers", "degree", "shelf", ratio(at_home, "degree").alias("cohesion"))
+    graph = _Graph(watched, branches)
+    movies = checkpoint(graph.movies())
+    while not (unsettled := movies.where("is_open")).isEmpty():
+        movies = checkpoint(movies.where("NOT is_open").unionByName(graph.split(unsettled)))
+    return movies.select("movie_id", "viewers", "shelf", ratio("at_home", "degree").alias("cohesion"))
 
 
 class _Graph:
     """The ties between movies, held as each user's movies and the weight with which the user ties them."""
 
-    def __init__(self, watched: DataFrame, shelves: int):
-        spark, self._shelves = watched.sparkSession, shelves
-        self._hot_users, self._hot_movies, size = together(
+    def __init__(self, watched: DataFrame, branches: int):
+        spark, self._branches = watched.sparkSession, branches
+        hot_users, self._hot_movies, size = together(
             spark, lambda: HotKeys(watched, ["user_id"]), lambda: HotKeys(watched, ["movie_id"]), watched.count
         )
         others = F.count("*") - 1
         weight = F.zeroifnull(F.ceil(F.try_divide(F.lit(_PARTS), others)))
         users = watched.groupBy("user_id").agg(weight.alias("weight"), (weight * others).alias("degree"))
-        self._views = materialize(self._hot_users.join(watched, users), iteration_session(spark, size))
-
-    def per_shelf(self, template: str) -> Column:
-        """An array with an SQL expression for each shelf, whose number fills the braces."""
-        return F.expr(f"array({', '.join(map(template.format, range(self._shelves)))})")
+        self._views = materialize(hot_users.join(watched, users), iteration_session(spark, size))
+        self._volume = self._views.agg(F.sum("degree")).first()[0]
 
-    def wholly_on_shelf(self) -> Column:
-        """The leaning of a movie that has made up its mind."""
-        return self.per_shelf(f"if(shelf = {{}}, {_PARTS}L, 0L)")
+    def movies(self) -> DataFrame:
+        """All movies with ties on one open shelf. ``echo`` is the weight of a movie's tie to itself."""
+        return (
+            self._views.groupBy("movie_id")
+            .agg(F.count("*").alias("viewers"), F.sum("degree").alias("degree"), F.sum("weight").alias("echo"))
+            .selectExpr(
+                *_MOVIE,
+                "if(degree > 0, 0L, xxhash64(movie_id)) AS shelf",
+                "degree AS at_home",
+                "degree > 0 AS is_open",
+                "false AS is_remainder",
+            )
+        )
 
-    def seeded_movies(self) -> DataFrame:
-        """All movies, the best connected on a shelf each. ``echo`` is the weight of a movie's tie to itself."""
-        movies = self._views.groupBy("movie_id").agg(
-            F.count("*").alias("viewers"), F.sum("degree").alias("degree"), F.sum("weight").alias("echo")
+    def split(self, movies: DataFrame) -> DataFrame:
+        """Search each of the movies' shelves for a split. Where none raises modularity, the shelf is closed."""
+        by_shelf = HotKeys(movies, ["shelf"]).join
+        branched = checkpoint(self._search(movies, by_shelf))
+        # A split raises modularity if it cuts less weight than chance would put between its branches.
+        by_chance = (F.pow(F.sum("degree"), 2) - F.sum(F.pow("degree", 2))) / self._volume
+        splits = (
+            branched.groupBy("shelf", "branch")
+            .agg(*summed("degree", "at_home", "in_branch"), F.count("*").alias("size"))
+            .groupBy("shelf")
+            .agg(
+                ((F.count("*") > 1) & (F.sum("at_home") - F.sum("in_branch") < by_chance)).alias("pays"),
+                F.expr(f"bool_or(branch IS NULL AND size > {self._branches})").alias("leaves_many"),
+            )
         )
-        # One row per shelf.
-        seeds = F.broadcast(top_overall(movies.where("degree > 0"), "degree", "movie_id", self._shelves).drop("degree"))
-        return (
-            movies.join(seeds, "movie_id", "left")
-            .selectExpr(*movies.columns, "place - 1 AS shelf", "true AS restless")
-            .withColumn("leaning", self.wholly_on_shelf())
+        return by_shelf(branched, splits).selectExpr(
+            *_MOVIE,
+            "if(pays, xxhash64(shelf, coalesce(branch, -1)), shelf) AS shelf",
+            "if(pays, in_branch, at_home) AS at_home",
+            "pays OR is_remainder AS is_open",
+            "pays AND branch IS NULL AND leaves_many AS is_remainder",
         )
 
-    def with_pulls(self, movies: DataFrame) -> DataFrame:
-        """Add ``pulls``: the weight of each movie's ties, its echo included, toward each shelf."""
-        tastes = (
-            self._hot_movies.join(self._views.drop("degree"), movies.select("movie_id", "leaning"))
-            .groupBy("user_id")
-            .agg(self.per_shelf(f"sum(weight * leaning[{{}}]) div {_PARTS}").alias("taste"))
+    def _search(self, movies: DataFrame, by_shelf: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        """Add each movie's ``branch`` of its shelf, if it has one, and the weight of its ties ``in_branch``.
+
+        In every pass a movie leans further to the branches on which it would raise modularity, so spare ones die out.
+        """
+        views = self._hot_movies.join(self._views.drop("degree"), movies.select("movie_id", "shelf"))
+        views = materialize(views.select(F.xxhash64("user_id", "shelf").alias("patron"), "movie_id", "weight"))
+        by_patron = HotKeys(views, ["patron"]).join
+
+        def with_pulls(movies: DataFrame) -> DataFrame:
+            """Add ``pulls``: the weight of each movie's ties, its echo included, toward each branch."""
+            tastes = (
+                self._hot_movies.join(views, movies.select("movie_id", "leaning"))
+                .groupBy("patron")
+                .agg(self._per_branch(f"sum(weight * leaning[{{}}]) div {_PARTS}").alias("taste"))
+            )
+            pulls = by_patron(views, tastes).groupBy("movie_id").agg(self._per_branch("sum(taste[{}])").alias("pulls"))
+            return movies.join(pulls, "movie_id", "left")
+
+        volumes = self._per_branch(f"sum(CAST(degree * (leaning[{{}}] / {_PARTS}) AS long))").alias("volumes")
+        movies, lean, before = checkpoint(self._seeded(movies)), self._leaning_rule(), None
+        while True:
+            movies = checkpoint(lean(by_shelf(with_pulls(movies), movies.groupBy("shelf").agg(volumes))))
+            modularity, is_restless = movies.selectExpr("sum(fit) / sum(degree)", "bool_or(has_moved)").first()
+            if before is not None and (not is_restless or modularity < before + _TOLERANCE):
+                break
+            before = modularity
+
+        own = f"coalesce(branch, {self._branches})"
+        decided = with_pulls(movies.withColumn("leaning", self._per_branch(f"if({own} = {{}}, {_PARTS}L, 0L)")))
+        return decided.withColumn("in_branch", F.expr(f"pulls[{own}] - echo")).drop("leaning", "pulls")
+
+    def _seeded(self, movies: DataFrame) -> DataFrame:
+        """The best connected movies of a shelf open one branch each.
+
+        A large remainder that no branch attracted may hold very many small groups. Its movies are scattered over the
+        branches instead, so that each split divides it by their number.
+        """
+        seeds = top_per_group(movies, ["shelf"], [F.desc("degree"), "movie_id"], self._branches)
+        branch = f"if(is_remainder, pmod(xxhash64(shelf, movie_id), {self._branches}), place - 1)"
+        return (
+            movies.join(seeds.select("movie_id", "place"), "movie_id", "left")
+            .withColumn("branch", F.expr(branch).cast("int"))
+            .withColumn("leaning", self._per_branch(f"if(branch = {{}}, {_PARTS}L, 0L)"))
+            .drop("place")
         )
-        pulls = (
-            self._hot_users.join(self._views.select("user_id", "movie_id"), tastes)
-            .groupBy("movie_id")
-            .agg(self.per_shelf("sum(taste[{}])").alias("pulls"))
+
+    def _leaning_rule(self) -> Callable[[DataFrame], DataFrame]:
+        """One pass. A movie's gain on a branch is its pull there, less what the branch's volume alone would explain."""
+        degree, leaning, gains, appeals = map(F.col, ("degree", "leaning", "gains", "appeals"))
+        best = F.when(F.array_max(gains) > 0, F.array_position(gains, F.array_max(gains)) - 1).cast("int")
+        has_moved = ~best.eqNullSafe(F.col("branch"))
+        inertia = F.when(has_moved, _INERTIA).otherwise(0.0)
+
+        def gain(pull: Column, branch: Column) -> Column:
+            own_share = leaning[branch] / _PARTS
+            by_chance = degree * (F.col("volumes")[branch] - degree * own_share) / self._volume
+            return F.when(pull > 0, pull - F.col("echo") * own_share - by_chance).otherwise(0)
+
+        def next_leaning(all_appeal: Column) -> Column:
+            free = ratio((1 - F.col("inertia")) * _PARTS, all_appeal)
+            return F.zip_with(leaning, appeals, lambda old, new: F.floor(F.col("inertia") * old + F.rint(free * new)))
+
+        changes = {
+            "branch": best,
+            "has_moved": has_moved,
+            "fit": F.floor(F.aggregate(F.zip_with(gains, leaning, lambda a, b: a * b), F.lit(0.0), _plus) / _PARTS),
+            "leaning": F.aggregate(appeals, F.lit(0.0), _plus, next_leaning),
+        }
+        all_gains = F.transform("pulls", gain)
+        all_appeals = F.expr(f"transform(gains, gain -> pow(greatest(gain, 0), {_SHARPNESS}))")
+        return lambda movies: (
+            movies.withColumn("gains", all_gains)
+            .withColumns({"appeals": all_appeals, "inertia": inertia})
+            .withColumns(changes)
+            .drop("pulls", "volumes", "gains", "appeals", "inertia")
         )
-        return movies.join(pulls, "movie_id", "left")
-
-
-def _lean(movies: DataFrame, volumes: list[int], all_volume: int) -> DataFrame:
-    """One pass. A movie's gain on a shelf is its pull there, less what the shelf's volume alone would explain."""
-    degree, leaning, gains, appeals = map(F.col, ("degree", "leaning", "gains", "appeals"))
-    volume_of = F.expr(f"array({', '.join(f'{volume}D' for volume in volumes)})")
-
-    def gain(pull: Column, shelf: Column) -> Column:
-        own_share = leaning[shelf] / _PARTS
-        by_chance = degree * (volume_of[shelf] - degree * own_share) / all_volume
-        return F.when(pull > 0, pull - F.col("echo") * own_share - by_chance)
-
-    def next_leaning(all_appeal: Column) -> Column:
-        free = ratio(F.lit((1 - _INERTIA) * _PARTS), all_appeal)
-        return F.zip_with(leaning, appeals, lambda earlier, appeal: F.floor(_INERTIA * earlier + free * appeal))
-
-    best = (F.array_position(gains, F.array_max(gains)) - 1).cast("int")
-    changes = {
-        "shelf": best,
-        "restless": ~best.eqNullSafe(F.col("shelf")),
-        "leaning": F.aggregate(appeals, F.lit(0.0), lambda so_far, appeal: so_far + appeal, next_leaning),
-    }
-    return (
-        movies.withColumn("gains", F.transform("pulls", gain))
-        .withColumn("appeals", F.expr(f"transform(gains, gain -> pow(greatest(gain, 0), {_SHARPNESS}))"))
-        .withColumns(changes)
-        .drop("pulls", "gains", "appeals")
-    )
+
+    def _per_branch(self, template: str) -> Column:
+        """An array with an SQL expression for each branch and the remainder, whose number fills the braces."""
+        return F.expr(f"array({', '.join(map(template.format, range(self._branches + 1)))})")
+
+
+def _plus(first: Column, second: Column) -> Column:
+    return first + second

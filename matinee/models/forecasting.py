@@ -1,79 +1,87 @@
 """Daily views per movie for the coming week."""
 
 from datetime import date
-from statistics import median
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.measures import ratio
+from matinee.functions.measures import ratio, total
 from matinee.operators.audience import WEEK_DAYS
 from matinee.operators.metrics import EventFacts
 from matinee.runtime import checkpoint
 
-HISTORY_WEEKS = 8
-_HISTORY_DAYS = HISTORY_WEEKS * WEEK_DAYS
+HALF_LIFE_WEEKS = 8.0
 
 
-def forecast_movie_views(events: DataFrame, cutoff: date) -> DataFrame:
+def forecast_movie_views(events: DataFrame, cutoff: date, half_life_weeks: float = HALF_LIFE_WEEKS) -> DataFrame:
     """Each earlier movie's forecast and actual views on the seven dates from ``cutoff``.
 
-    A forecast is the service's usual views on that weekday times the movie's share of them. The usual views
-    are a median over past weeks, which an outage does not move. The share blends two estimates: one from
-    all past weeks, and one without the movie's best week, because a premiere does not repeat. The blend is
-    the one that would have predicted the last week best.
+    A forecast is the service's usual views on that weekday times the movie's share of them. All earlier weeks
+    count, each half as much as the one ``half_life_weeks`` after it. The usual views are a weighted median, which
+    an outage does not move. The share blends two estimates: one from all weeks, and one without the movie's best
+    week, because a premiere does not repeat. The blend is the one that would have predicted the last week best.
     """
-    views = EventFacts(events).movie_views().withColumn("day", F.datediff("event_date", F.lit(cutoff)))
-    day = F.col("day")
-    in_span = F.when(day.between(-_HISTORY_DAYS, WEEK_DAYS - 1), F.struct("day", "views"))
-    by_day = f"transform(sequence({-_HISTORY_DAYS}, {WEEK_DAYS - 1}), day -> zeroifnull(found[day])) AS by_day"
+    day, age = F.col("day"), F.col("age")
+    # The week before the cutoff has age 0, and the one to forecast -1.
+    views = checkpoint(
+        EventFacts(events)
+        .movie_views()
+        .select("movie_id", F.datediff("event_date", F.lit(cutoff)).alias("day"), "views")
+        .where(day < WEEK_DAYS)
+        .withColumn("age", -1 - F.floor(day / WEEK_DAYS))
+    )
+    weighted = F.col("views") * F.pow(0.5, age / half_life_weeks)
     movies = checkpoint(
-        views.groupBy("movie_id")
-        .agg(F.min(day).alias("debut"), F.map_from_entries(F.collect_list(in_span)).alias("found"))
-        .where("debut < 0")
-        .selectExpr("movie_id", "debut", by_day)
-        .withColumn("by_week", F.transform(F.lit(list(range(1, _HISTORY_DAYS, WEEK_DAYS))), _week_from))
+        views.groupBy("movie_id", "age")
+        .agg(total("views").alias("views"), F.collect_list(F.when(age < 1, F.struct("day", "views"))).alias("days"))
+        .groupBy("movie_id")
+        .agg(
+            F.max(age).alias("debut_age"),
+            F.map_from_entries(F.flatten(F.collect_list("days"))).alias("by_day"),
+            total(F.when(age == 0, F.col("views"))).alias("last_week"),
+            _history(F.when(age >= 0, weighted)).alias("so_far"),
+            _history(F.when(age >= 1, weighted)).alias("before_last_week"),
+        )
+        .where("debut_age >= 0")
     )
-    usual_views = _usual_views(movies)
-    weight = _best_blend(movies.where(F.col("debut") < -WEEK_DAYS))
-    overall, steady = _shares(movies, HISTORY_WEEKS)
+    weight = _best_blend(movies.where("debut_age >= 1"))
+    overall, steady = _shares(movies, "so_far")
     return (
         movies.withColumn("share", (1 - weight) * overall + weight * steady)
-        .select("*", F.posexplode(F.lit(usual_views)).alias("day", "usual_views"))
+        .select("*", F.posexplode(F.lit(_usual_views(views, half_life_weeks))).alias("day", "usual_views"))
         .select(
             "movie_id",
             F.date_add(F.lit(cutoff), day).alias("forecast_date"),
-            F.get("by_day", day + _HISTORY_DAYS).alias("actual_views"),
-            F.get("by_day", day + _HISTORY_DAYS - WEEK_DAYS).alias("last_week_views"),
+            F.zeroifnull(F.col("by_day")[day]).alias("actual_views"),
+            F.zeroifnull(F.col("by_day")[day - WEEK_DAYS]).alias("last_week_views"),
             (F.col("share") * F.col("usual_views")).alias("forecast_views"),
         )
     )
 
 
-def _array_sum(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
+def _history(weekly_views: Column) -> Column:
+    """A movie's views in some weeks: of them all, and with its best one left out."""
+    overall = total(weekly_views)
+    return F.struct(overall.alias("overall"), (overall - F.zeroifnull(F.max(weekly_views))).alias("steady"))
 
 
-def _week_from(position: Column) -> Column:
-    return _array_sum(F.slice("by_day", position, WEEK_DAYS))
+def _usual_views(views: DataFrame, half_life_weeks: float) -> list[float]:
+    """The weighted median of all movies' views on each weekday since the first, from the cutoff's weekday on."""
+    totals = dict(views.where("day < 0").groupBy("day").sum("views").collect())
+    history = range(min(totals, default=-1), 0)
 
+    def usual(days: list[int]) -> float:
+        weights = 2 ** (np.array(days) / WEEK_DAYS / half_life_weeks)
+        return float(np.quantile([totals.get(day, 0) for day in days], 0.5, weights=weights, method="inverted_cdf"))
 
-def _usual_views(movies: DataFrame) -> list[float]:
-    """The median of all movies' views on each weekday since the history began, from the cutoff's weekday on."""
-    past = movies.select(F.posexplode(F.slice("by_day", 1, _HISTORY_DAYS)).alias("day", "views")).where("views > 0")
-    totals = dict(past.groupBy("day").sum("views").collect())
-    history = {day: totals.get(day, 0) for day in range(min(totals, default=0), _HISTORY_DAYS)}
-    return [
-        float(median([views for day, views in history.items() if day % WEEK_DAYS == weekday] or history.values()))
-        for weekday in range(WEEK_DAYS)
-    ]
+    weekdays = ([day for day in history if day % WEEK_DAYS == weekday] for weekday in range(WEEK_DAYS))
+    return [usual(days or list(history)) for days in weekdays]
 
 
-def _shares(movies: DataFrame, week_count: int) -> tuple[Column, Column]:
-    """A movie's share of the views in the first weeks: of them all, and with everyone's best one left out."""
-    weeks = F.slice("by_week", 1, week_count)
-    overall = _array_sum(weeks)
-    steady = overall - F.array_max(weeks)
+def _shares(movies: DataFrame, history: str) -> tuple[Column, Column]:
+    """A movie's share of the views in a ``history``: of them all, and with everyone's best week left out."""
+    overall, steady = F.col(history)["overall"], F.col(history)["steady"]
     all_overall, all_steady = movies.agg(F.sum(overall), F.sum(steady)).first()
     overall_share = ratio(overall, F.lit(all_overall or 0))
     return overall_share, steady / all_steady if all_steady else overall_share
@@ -81,7 +89,7 @@ def _shares(movies: DataFrame, week_count: int) -> tuple[Column, Column]:
 
 def _best_blend(movies: DataFrame) -> float:
     """The least-squares weight, from 0 to 1, of the steady share in predicting the last week's shares."""
-    overall, steady = _shares(movies, HISTORY_WEEKS - 1)
-    actual, shift = F.element_at("by_week", -1), steady - overall
+    overall, steady = _shares(movies, "before_last_week")
+    actual, shift = F.col("last_week"), steady - overall
     weight = ratio(ratio(F.sum(shift * actual), F.sum(actual)) - F.sum(shift * overall), F.sum(shift * shift))
     return min(1.0, max(0.0, movies.agg(weight).first()[0]))

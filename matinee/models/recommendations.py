@@ -16,8 +16,6 @@ from matinee.runtime import materialize, parallelism
 
 # Everyone's taste starts from this many movies of the average viewer.
 PRIOR_MOVIES = 5
-# Tastes need only rough shelves, and most movies have found theirs after this many passes.
-SHELVING_PASSES = 3
 
 # The number under which the whole catalogue is listed beside the shelves.
 _CATALOGUE = -1
@@ -33,7 +31,7 @@ def recommend_movies(events: DataFrame, cutoff: date, size: int = 10) -> DataFra
     movies from it are among its first n + ``size``, and the same holds for the chart of the whole catalogue.
     """
     watched = materialize(audiences(events.where(F.col("event_time") < calendar.midnight(cutoff))))
-    charts = materialize(_charts(shelve(watched, max_passes=SHELVING_PASSES)), events.sparkSession)
+    charts = materialize(_charts(shelve(watched)), events.sparkSession)
     tastes = salted_join(watched, charts.select("movie_id", "chart"), ["movie_id"]).groupBy("user_id", "chart").count()
 
     wanted = tastes.withColumn("rank", F.expr(f"explode(sequence(1L, count + {size}))"))
@@ -56,12 +54,11 @@ def recommend_movies(events: DataFrame, cutoff: date, size: int = 10) -> DataFra
 def _charts(shelved: DataFrame) -> DataFrame:
     """Each movie's ``rank`` and share by viewers, once on its shelf and once in the whole catalogue."""
     entries = shelved.selectExpr(
-        f"explode(array_compact(array(shelf, {_CATALOGUE}))) AS chart", "-viewers AS obscurity", "movie_id", "viewers"
+        f"explode(array(shelf, {_CATALOGUE})) AS chart", "-viewers AS obscurity", "movie_id", "viewers"
     )
-    # One row per shelf.
-    shelves = F.broadcast(shelved.groupBy(F.col("shelf").alias("chart")).agg(F.sum("viewers").alias("audience")))
+    shelves = shelved.groupBy(F.col("shelf").alias("chart")).agg(F.sum("viewers").alias("audience"))
     ranked = Timelines(entries, ["chart"], ["obscurity", "movie_id"]).numbered()
-    return ranked.join(shelves, "chart", "left").select(
+    return HotKeys(entries, ["chart"]).join(ranked, shelves, "left").select(
         "chart",
         F.col("step").alias("rank"),
         "movie_id",

@@ -16,7 +16,7 @@ from matinee.plans.learning import CUTOFF
 from matinee.schemas import DEVICE_TYPES, EVENT_TYPES, FINISHED, PAUSED, STARTED
 from matinee.sources import inputs
 from tests import odd_data
-from tests.support import at, event, event_frame, rows_of
+from tests.support import at, event, event_frame, frame, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -76,7 +76,7 @@ def test_recommendations_are_unseen_and_beat_popularity(spark, sample_dir, start
 
 def test_recommendations_are_the_best_of_all_unseen_movies(genre_events):
     watched = audiences(genre_events)
-    movies = communities.shelve(watched, max_passes=recommendations.SHELVING_PASSES).toPandas().set_index("movie_id")
+    movies = communities.shelve(watched).toPandas().set_index("movie_id")
     shelf_share = (movies.viewers / movies.groupby("shelf").viewers.transform("sum")).fillna(0)
     prior = recommendations.PRIOR_MOVIES * (movies.viewers / movies.viewers.sum())
     expected = []
@@ -140,6 +140,18 @@ def test_the_forecast_beats_repeating_last_week(spark, sample_dir, starts):
     assert errors.forecast_views <= 0.8 * errors.last_week_views
 
 
+def test_starts_of_twenty_weeks_ago_count_with_their_age(spark):
+    def daily_starts(movie, ages):
+        days = (at(str(CUTOFF)) - timedelta(days=7 * age + day) for age in ages for day in range(1, 8))
+        return [event("u", day, movie_id=movie) for day in days]
+
+    events = daily_starts("new", [0, 1]) + daily_starts("between", range(2, 20)) + daily_starts("old", [20, 21])
+    found = forecasting.forecast_movie_views(event_frame(spark, events), CUTOFF, half_life_weeks=10)
+    weekly = dict(found.groupBy("movie_id").sum("forecast_views").collect())
+    assert sum(weekly.values()) == pytest.approx(7)
+    assert weekly["old"] == pytest.approx(weekly["new"] / 4) and weekly["old"] > 0
+
+
 @pytest.mark.parametrize(
     ("model", "outcome"),
     [
@@ -234,6 +246,15 @@ def test_shelves_recover_the_genres(genre_events):
     ]
 
 
+def test_eighty_genres_that_one_account_connects_give_eighty_shelves(spark):
+    chance = random.Random(9)
+    watched = {("guest", f"{genre}/{number}") for genre in range(80) for number in range(6)}
+    watched |= {(f"u{user}", f"{user % 80}/{chance.randrange(6)}") for user in range(960) for _ in range(4)}
+    found = communities.shelve(frame(spark, sorted(watched), "user_id string, movie_id string")).toPandas()
+    genres = found.movie_id.str.partition("/")[0]
+    assert found.shelf.nunique() == len(set(zip(genres, found.shelf, strict=True))) == 80
+
+
 def test_shelves_are_as_modular_as_a_movie_by_movie_search_of_all_ties(spark, sample_dir, starts):
     found = learning.movie_communities(spark, sample_dir).toPandas().set_index("movie_id")
     seen = pd.crosstab(starts.user_id, starts.movie_id).clip(upper=1)[found.index].to_numpy()
@@ -251,10 +272,10 @@ def test_shelves_are_as_modular_as_a_movie_by_movie_search_of_all_ties(spark, sa
     assert excess[together].sum() >= 0.99 * excess[searched[:, None] == searched].sum() > 0
 
 
-def test_parts_of_the_graph_that_no_shelf_reaches_become_shelves(spark):
+def test_parts_of_the_graph_that_no_branch_reaches_become_shelves(spark):
     watched = {"1": "ab", "2": "ab", "3": "abc", "4": "wx", "5": "xy", "6": "pq", "7": "z"}
     events = [event(user, "2025-03-01", movie_id=movie) for user, movies in watched.items() for movie in movies]
-    found = communities.movie_communities(event_frame(spark, events), shelves=1).toPandas()
+    found = communities.movie_communities(event_frame(spark, events), branches=1).toPandas()
     shelves = found.groupby("community_id").movie_id.agg(set).to_dict()
     assert shelves == {"a": set("abc"), "x": set("wxy"), "p": set("pq"), "z": set("z")}
 
