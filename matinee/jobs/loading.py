@@ -101,7 +101,7 @@ def _insert_unseen(events: DataFrame, store: Table, batch: Batch, per_date: bool
     candidates = events.groupBy(*keys).agg(F.min(copy).alias("copy")).select(*keys, "copy.*")
     stored = store.read(calendar.dates_of(events) if per_date else None).select(*keys)
     known = maybe_matching(stored, events, ["event_id"]).distinct()
-    # A sorted write counts its rows first, which must not scan the store once more.
+    # A sorted write samples its rows first, which must not scan the store once more.
     with cached(candidates.join(known, keys, "left_anti")) as unseen:
         _append(unseen, store, batch)
 

@@ -23,8 +23,9 @@ def publish(raw: DataFrame, warehouse: Warehouse, batch: Batch, log: MessageLog
 
         def send() -> None:
             events = requests.accepted_events(judged).withColumnRenamed("received_at", "appended_at")
-            written = (log or warehouse.log).append(messages.encode(events), batch)
-            receipt = {"event_id": F.get_json_object("message_value", "$.event_id"), "receipt_status": F.lit(PUBLISHED)}
+            encoded = messages.encode(events.withColumn("issued_id", F.col("event_id")))
+            written = (log or warehouse.log).append(encoded, batch)
+            receipt = {"event_id": F.col("issued_id"), "receipt_status": F.lit(PUBLISHED)}
             warehouse.receipts.write(written.withColumns(receipt), batch)
 
         if not warehouse.answers.holds(batch):

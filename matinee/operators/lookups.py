@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators import calendar
-from matinee.operators.skew import HotKeys, maybe_matching
+from matinee.operators.skew import maybe_matching
 from matinee.schemas import EVENT
 
 
@@ -28,8 +28,8 @@ def by_ids(events: DataFrame, ids: DataFrame | Collection[str]) -> DataFrame:
     """
     events = events.select(*EVENT.names)
     if isinstance(ids, DataFrame):
-        key = ["event_id"]
-        return HotKeys(events, key).join(maybe_matching(events, ids, key), ids.select(key).distinct(), "left_semi")
+        # Both sides come straight from a shuffle, so adaptive execution splits a hot id.
+        return maybe_matching(events, ids, ["event_id"]).join(ids, "event_id", "left_semi")
     return events.where(F.col("event_id").isin(*ids))
 
 

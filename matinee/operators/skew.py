@@ -36,14 +36,14 @@ class HotKeys:
     """The keys of ``rows`` that hold more than their share, and the rows at which to cut them.
 
     Picture the rows sorted by key and ``order`` and cut into equal slices, a few for each task. A key is
-    hot if at least two cuts fall inside it.
+    hot if at least two cuts fall inside it. The rows are counted first, unless their ``row_count`` is known.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), row_count: int | None = None):
         self._keys = list(keys)
         sortable = rows.select(*keys, *order)
         self._schema = ArrayType(sortable.schema)
-        cuts = _evenly_spaced(sortable, keys)
+        cuts = _evenly_spaced(sortable, keys, rows.count() if row_count is None else row_count)
         self._cuts_per_key = {key: n for key, n in Counter(cut["key"] for cut in cuts).items() if n > 1}
         self._cuts = [cut["row"] for cut in cuts if cut["key"] in self._cuts_per_key]
 
@@ -79,9 +79,8 @@ class HotKeys:
         return spread_join(rows, lookup, self._keys, self.is_hot(), max(self._cuts_per_key.values()) + 1, how)
 
 
-def _evenly_spaced(rows: DataFrame, keys: Sequence[str]) -> list[dict]:
+def _evenly_spaced(rows: DataFrame, keys: Sequence[str], row_count: int) -> list[dict]:
     spark = rows.sparkSession
-    row_count = rows.count()
     min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
     if row_count < _MIN_SLICES * min_slice_rows:
         return []

@@ -61,7 +61,7 @@ REJECTED_REQUEST = _record(*REQUEST.names, "reason")
 ANSWER = _record("request_id", "outcome")
 
 MESSAGE = _record("log_offset", "log_partition", "appended_at", "message_key", "message_value")
-PUBLISHED_MESSAGE = _record("request_id", "element_index", *MESSAGE.names)
+PUBLISHED_MESSAGE = _record("request_id", "element_index", "issued_id", *MESSAGE.names)
 REJECTED_MESSAGE = _record(*MESSAGE.names, "reason")
 
 RECEIPT = _record("event_id", "receipt_status")

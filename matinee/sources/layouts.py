@@ -1,22 +1,14 @@
 """Ways to deal rows to the files of a write. None sends a large date or user to a single task."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.runtime import parallelism
-
 Layout = Callable[[DataFrame], DataFrame]
 
-# Files grow beyond the first size only when every core has one, and never much beyond the second.
-_ROWS_PER_FILE = 1_000_000
-_MAX_ROWS_PER_FILE = 20_000_000
-
 # A small write still creates a file for each date, which a few tasks do faster than one.
 _SMALL_WRITE_TASKS = 8
-_MIN_ROWS_PER_TASK = 2_000
 
 
 def even_files(rows: DataFrame) -> DataFrame:
@@ -38,13 +30,6 @@ def clustered_files(column: str, *order: str) -> Layout:
 
 
 def sorted_files(*columns: str) -> Layout:
-    """Files that hold consecutive ranges of ``columns``. The rows are counted and sampled first."""
-
-    def layout(rows: DataFrame) -> DataFrame:
-        count = rows.count()
-        wanted = max(1, min(_SMALL_WRITE_TASKS, count // _MIN_ROWS_PER_TASK), math.ceil(count / _ROWS_PER_FILE))
-        tasks = max(min(wanted, parallelism(rows.sparkSession)), math.ceil(count / _MAX_ROWS_PER_FILE))
-        # The input partition is the last part of the range key so that even equal rows can be divided.
-        return rows.repartitionByRange(tasks, *columns, F.spark_partition_id()).sortWithinPartitions(*columns)
-
-    return layout
+    """Files that hold consecutive ranges of ``columns``. The rows are sampled first; Spark joins small ranges."""
+    # The input partition is the last part of the range key so that even equal rows can be divided.
+    return lambda rows: rows.repartitionByRange(*columns, F.spark_partition_id()).sortWithinPartitions(*columns)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matinee.operators.skew import HotKeys
 from matinee.operators.timelines import Timelines
-from matinee.runtime import parallelism, together
+from matinee.runtime import parallelism
 from matinee.schemas import MESSAGE, PUBLISHED_MESSAGE
 from matinee.sources import avro
 from matinee.sources.inputs import stream_parquet
@@ -50,12 +51,10 @@ class FileLog:
         if not self._table.holds(batch):
             ends = self._table.notes.get("ends", self._initial_ends)
             placed = messages.withColumn("log_partition", F.pmod(F.hash("message_key"), F.lit(len(ends))))
+            added = dict(placed.groupBy("log_partition").count().collect())
             # Every partition is a hot key, so many tasks number and write consecutive stretches of it.
-            numbered, added = together(
-                self._table.spark,
-                lambda: Timelines(placed, ["log_partition"], _SEND_ORDER).numbered(),
-                lambda: dict(placed.groupBy("log_partition").count().collect()),
-            )
+            stretches = HotKeys(placed, ["log_partition"], _SEND_ORDER, sum(added.values()))
+            numbered = Timelines(placed, ["log_partition"], _SEND_ORDER, stretches).numbered()
             self._table.write(
                 numbered.withColumn("log_offset", F.get(F.lit(ends), "log_partition") + F.col("step") - 1),
                 batch,
