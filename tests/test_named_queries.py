@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from matinee.plans import (
     audits,
@@ -132,14 +133,23 @@ def inputs(spark, slicing_spark, data_root, odd_dir, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(request, inputs):
-    """The selected cases run a few at a time, since small Spark jobs mostly wait."""
+    """The selected cases run a few at a time, since small Spark jobs mostly wait.
+
+    The plan of everything that a job or stream writes on the way is checked too.
+    """
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, path):
+        assert_no_slow_operator(plan_of(writer._df))
+        write(writer, path)
 
     def run(query, data):
         result = query(*inputs[data])
         return plan_of(result), result.toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=4) as pool:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
         yield {(case["query"], case["data"]): pool.submit(run, **case) for case in cases}
         pool.shutdown(cancel_futures=True)
 
@@ -150,5 +160,9 @@ def test_query_matches_its_sql(results, inputs, query, data):
     plan, rows = results[query, data].result()
     _, data_dir = inputs[data]
     assert_same(rows, run_sql(SQL[query], data_dir), ESTIMATES.get(query))
+    assert_no_slow_operator(plan)
+
+
+def assert_no_slow_operator(plan):
     for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert slow_operator not in plan
