@@ -7,7 +7,6 @@ collision never gives a wrong answer. All workers of a machine share the mapped
 
 import uuid
 from collections.abc import Iterator
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from matinee.llm.arrays import owners, ranges
-from matinee.llm.tasks import create_file, locate, map_batches
-from matinee.runtime import work_folder
+from matinee.llm.tasks import create_file, locate, map_batches, task_folder
 
 # The seed of Spark's xxhash64.
 _SEED = 42
@@ -34,8 +32,8 @@ class DigestArray:
 
     def __init__(self, entries: DataFrame, shard_entries: int = 2_000_000, digest_bits: int = 64):
         spark = entries.sparkSession
-        self._folder = work_folder(spark, "digests")
-        self._is_mounted = urlparse(self._folder).scheme in ("", "file")
+        self._folder = task_folder(spark, "digests")
+        self._is_mounted = self._folder.startswith("file:")
         self._value_type = to_arrow_type(entries.schema["value"].dataType)
         self._mask = -1 << (64 - digest_bits)
         self._shard_bits = max(1, (entries.count() // shard_entries).bit_length())

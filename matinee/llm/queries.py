@@ -123,5 +123,19 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
+NAMED_QUERIES = (
+    url_verdicts,
+    document_languages,
+    quality_scores,
+    toxicity_scores,
+    near_duplicate_classes,
+    repeated_passages,
+    benchmark_contamination,
+    nearest_embeddings,
+    packed_sequences,
+    token_file_roundtrip,
+)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of == fold).alias("held_out")

@@ -1,14 +1,12 @@
 """Running NumPy code inside Spark tasks, on portions of bounded size."""
 
 import io
-import os
 import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from pathlib import Path
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -29,16 +27,26 @@ PORTION_BYTES = 2**19
 _contexts_with_package = weakref.WeakSet()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the file system that Spark takes it to be on, so that Arrow reaches the same files."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
+
+
+def task_folder(spark: SparkSession, label: str) -> str:
+    """A new, ``qualified`` path in the shared folder."""
+    return qualified(spark, work_folder(spark, label))
+
+
 def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system for a path as Spark spells it, and the path inside that file system."""
-    scheme = urlparse(path).scheme
-    if scheme in ("", "file"):
-        return fs.LocalFileSystem(), os.path.abspath(path.removeprefix("file:"))
+    """The Arrow file system for a ``qualified`` path, and the path inside that file system."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), path.removeprefix("file:")
     return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
 
 
 def create_file(path: str) -> pa.NativeFile:
-    """Open a new file for writing, on the driver or in a task."""
+    """Open a new file for writing."""
     files, inner = locate(path)
     files.create_dir(inner.rpartition("/")[0])
     return files.open_output_stream(inner, compression=None)
@@ -58,7 +66,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(packed, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    path = f"{work_folder(spark, 'code')}/matinee-{uuid.uuid4().hex}.zip"
+    path = f"{task_folder(spark, 'code')}/matinee-{uuid.uuid4().hex}.zip"
     with create_file(path) as target:
         target.write(packed.getvalue())
     spark.sparkContext.addPyFile(path)
@@ -162,11 +170,11 @@ class QuerySet:
     """Rows that every task is to look up in its own share of the data.
 
     Spark writes them to the shared folder and tasks read them back block by block, so their number is
-    limited by neither the driver's nor an executor's memory.
+    not limited by any one machine's memory.
     """
 
     def __init__(self, rows: DataFrame):
-        self._path = work_folder(rows.sparkSession, "queries")
+        self._path = task_folder(rows.sparkSession, "queries")
         rows.write.option("parquet.block.size", 16 * 2**20).parquet(self._path)
 
     def blocks(self, block_rows: int) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from matinee.llm.arrays import borders, mix, owners, ranges
+from matinee.llm.arrays import mix, owners, ranges
 
 WHITE_SPACE = b" \t\n\v\f\r"
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from matinee.llm import seekable, tokens
 from matinee.llm.arrays import borders, portions
-from matinee.llm.tasks import create_file, groups, id_and_text, map_batches, map_texts, open_file
+from matinee.llm.tasks import create_file, groups, id_and_text, map_batches, map_texts, open_file, qualified
 from matinee.llm.texts import cut
 from matinee.runtime import parallelism
 
@@ -43,7 +43,7 @@ def write_token_files(
     A null or empty text is the end id alone. Rows without an id come first, and rows that share one are all
     stored, in an order fixed by their tokens. No documents make an empty store. Other columns are ignored.
     """
-    documents = id_and_text(documents)
+    documents, path = id_and_text(documents), qualified(documents.sparkSession, path)
     encoder = tokens.TokenEncoder(documents.sparkSession, tokenizer_path, end_id)
     last_ids = _shard_borders(documents.select("doc_id"), shard_documents)
 
@@ -64,6 +64,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     ``ids`` holds little-endian unsigned 32-bit integers. A frame that fails its checksum fails the job.
     """
+    path = qualified(spark, path)
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
@@ -79,6 +80,7 @@ def read_documents(wanted: DataFrame, path: str) -> DataFrame:
 
     Files without such a document are not opened. Null, unknown and repeated requests add nothing.
     """
+    path = qualified(wanted.sparkSession, path)
     shards = _manifest(wanted.sparkSession, path).orderBy("number").toArrow()
     last_ids = shards["last_doc_id"].fill_null(_LEAST_ID).to_numpy()
     files, starts = shards["file"].to_pylist(), shards["start"].to_pylist()

@@ -98,7 +98,7 @@ _vocabulary = lru_cache(maxsize=1)(_Vocabulary)
 
 
 def _word_edges(data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
-    """The borders of texts, where ASCII white space follows other text, and where ASCII punctuation follows a letter."""
+    """The borders of texts, and where ASCII white space follows other text or ASCII punctuation a letter."""
     is_edge = np.append(is_among(data, WHITE_SPACE + _PUNCTUATION), False)
     places = np.flatnonzero(is_edge)
     before = data.take(places - 2, mode="clip").astype(np.uint16) << 8 | data[places - 1]

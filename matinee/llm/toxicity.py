@@ -23,7 +23,7 @@ from matinee.llm.minhash import Banding, NgramSets
 from matinee.llm.tasks import id_and_text, map_texts, text_function
 from matinee.llm.texts import Words
 from matinee.llm.toxic_grammar import MARKS, PRIOR_WEIGHTS, SEED_WORDS, Kind
-from matinee.runtime import materialize, parallelism
+from matinee.runtime import materialize
 
 THRESHOLD = 0.5
 
@@ -151,7 +151,8 @@ class _Clauses:
 
     def spell(self, clause: int) -> bytes:
         """A clause's text as the grammar read it."""
-        return self._words.data[self._words.starts[self._first[clause]] : self._words.ends[self._last[clause]]].tobytes()
+        words = self._words
+        return words.data[words.starts[self._first[clause]] : words.ends[self._last[clause]]].tobytes()
 
 
 def _bare_clause() -> np.ndarray:

@@ -59,4 +59,5 @@ class Machine:
     def run(self, symbols: np.ndarray) -> np.ndarray:
         """The arc that each symbol takes, from the start state on."""
         after = self._first_arc_after
-        return np.fromiter(accumulate(symbols.tolist(), lambda arc, symbol: after[arc] + symbol), np.int64, len(symbols))
+        arcs = accumulate(symbols.tolist(), lambda arc, symbol: after[arc] + symbol)
+        return np.fromiter(arcs, np.int64, len(symbols))

@@ -93,7 +93,8 @@ def test_chunks_overlap_and_cover_the_whole_text():
 def test_gradients_match_finite_differences():
     chance = np.random.default_rng(14)
     layers = [chance.normal(0, 0.2, layer.shape) for layer in astuple(byte_cnn.Network.untrained(chance))]
-    (matrix, counts), labels = byte_cnn.chunks(pa.array(["short", " ".join(prose(random.Random(1), 150))])), np.array([0, 1])
+    matrix, counts = byte_cnn.chunks(pa.array(["short", " ".join(prose(random.Random(1), 150))]))
+    labels = np.array([0, 1])
 
     def loss(number, change):
         changed = [layer + change if at == number else layer for at, layer in enumerate(layers)]

@@ -29,7 +29,8 @@ def test_hits_equal_those_of_a_plain_search_among_very_repetitive_texts(spark):
         return "".join(chance.choices(["a ", "A-", "b, ", "É\n", "é_"], k=chance.randrange(most)))
 
     items = [(number % 25, text(14) + "b a") for number in range(30)] + [(40, None), (41, "?"), (None, "word")]
-    rows = [*enumerate([*ODD_TEXTS, *(text(60) for _ in range(150)), "a " * 30_000 + "b a"]), (9, text(60)), (None, "b a")]
+    rows = [*enumerate([*ODD_TEXTS, *(text(60) for _ in range(150)), "a " * 30_000 + "b a"])]
+    rows += [(9, text(60)), (None, "b a")]
     found = decontamination.contamination(documents(spark, rows), benchmark(spark, items), window=6, shard_bytes=1_000)
 
     def spelled_out(row):

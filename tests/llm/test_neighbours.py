@@ -54,7 +54,7 @@ def test_recall_is_at_least_nine_in_ten_and_scores_are_exact(spark, length, spre
 
 
 def test_ties_go_to_the_smaller_id_and_unusable_vectors_take_no_part(spark):
-    usable = [(0, [1.0, 0.0]), (7, [2.0, 0.0]), (3, [1e300, 0.0]), (3, [1e300, 0.0]), (3, [0.0, 1.0]), (5, [-1e-300, 0.0])]
+    usable = [(0, [1.0, 0.0]), (7, [2.0, 0.0]), *[(3, [1e300, 0.0])] * 2, (3, [0.0, 1.0]), (5, [-1e-300, 0.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [1.0, -np.inf], [np.inf, 1.0], [1.0, 0.0, 0.0]]
     table = vectors(spark, [*usable, *enumerate(unusable, 10), (None, [1.0, 0.0])])
     found = nearest_neighbours(table, table.where("vec_id = 0 OR vec_id >= 10 OR vec_id IS NULL"), 5)

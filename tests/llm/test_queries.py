@@ -10,6 +10,7 @@ import pytest
 
 import corpus_pipeline
 from matinee.llm import queries
+from matinee.llm.__main__ import main
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, collected, documents, in_order, vocabulary_path, with_clashing_columns
 
@@ -78,10 +79,11 @@ def test_near_duplicates_equal_a_plain_search(spark, sample_dir, texts):
     assert collected(queries.near_duplicate_classes(spark, sample_dir)) == in_order(expected)
 
 
-def test_url_verdicts_equal_a_plain_search(spark, sample_dir, table):
+def test_url_verdicts_from_the_command_line_equal_a_plain_search(spark, sample_dir, table, tmp_path):
+    main(["url_verdicts", sample_dir, str(tmp_path / "verdicts")], spark)
     pages = table("pages").itertuples()
     expected = ((page.page_id, *brute_force.url_verdict(page.url, queries.URL_RULES)) for page in pages)
-    assert collected(queries.url_verdicts(spark, sample_dir)) == in_order(expected)
+    assert collected(spark.read.parquet(str(tmp_path / "verdicts"))) == in_order(expected)
 
 
 def test_nearest_embeddings_reach_their_recall(spark, sample_dir, table):

@@ -39,10 +39,11 @@ def corpus():
 @pytest.mark.parametrize("name", VOCABULARIES)
 def test_word_by_word_encoding_equals_that_of_whole_texts(spark, monkeypatch, name):
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 2_000)
-    chance, parts = random.Random(2), [*" \t\n\r\x0b\x1c\x85\xa0\u2003\u2028\u3000'.,!<=_1²éè\u0301\u0338ßΣ日sa", "ll", "  "]
+    chance, path = random.Random(2), vocabulary_path(name)
+    parts = [*" \t\n\r\x0b\x1c\x85\xa0\u2003\u2028\u3000'.,!<=_1²éè\u0301\u0338ßΣ日sa", "ll", "  "]
     for _ in range(4):
         texts = [*ODD_TEXTS, *("".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(1_000))]
-        assert encoded_by_word(spark, vocabulary_path(name), texts) == brute_force.token_ids(vocabulary_path(name), texts, 7)
+        assert encoded_by_word(spark, path, texts) == brute_force.token_ids(path, texts, 7)
 
 
 def test_a_tokenizer_that_cannot_be_cut_at_words_gets_whole_texts(spark, tmp_path):
