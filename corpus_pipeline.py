@@ -5,11 +5,13 @@ last return the columns they were given. The operators in ``matinee.llm`` say wh
 and the like; no documents in give no rows out.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.llm import decontamination, jaccard, packing, quality, queries, substrings
-from matinee.runtime import materialize
+from matinee.runtime import materialize, session_builder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +58,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder to write")
+    options = parser.parse_args()
+    run(session_builder().getOrCreate(), options.data).write.parquet(options.output)
