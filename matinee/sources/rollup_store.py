@@ -194,7 +194,7 @@ class StoredFacts:
         return dates
 
     def _noted(self, dates: Iterable[date], writer: str | None) -> dict:
-        """The notes after a write to ``dates``: when each date last changed, and the stream that remembers all of it."""
+        """The notes after a write: when each date last changed, and the stream, if any, that remembers all of it."""
         notes, stored = self._user_days.notes, self._user_days.partitions()
         revised, sole_writers = (dict(notes.get(name, {})) for name in ("revised_at", "sole_writers"))
         for day in map(str, dates):

@@ -73,8 +73,8 @@ def test_a_write_is_stale_against_a_fresher_pending_or_served_value(spark):
         (4, FIRST, "behind pending", "1", ELEVEN),
         (5, FIRST, "behind pending", "2", TEN),
     ]
-    found = traffic.stale_metric_writes(frame(spark, writes, schemas.METRIC_WRITE), frame(spark, served, schemas.METRIC))
-    assert rows_of(found) == [
+    tables = frame(spark, writes, schemas.METRIC_WRITE), frame(spark, served, schemas.METRIC)
+    assert rows_of(traffic.stale_metric_writes(*tables)) == [
         (FIRST, "behind pending", 2, 5, TEN, 4, ELEVEN),
         (FIRST, "behind served", 1, 1, ELEVEN, None, NOON),
     ]
