@@ -6,14 +6,14 @@ two things: further insults, as words or stems in any language, and what each of
 
 import heapq
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm import toxic_grammar
@@ -34,6 +34,7 @@ _PLAIN_FORMS = {"[‘’]": "'", "[“”„«»]": '"', r"[^\x00-\x7F\p{L}\p{M}
 _SEEDS = {word: kind for kind, words in SEED_WORDS.items() for word in words.split()} | MARKS
 
 _STEM_LENGTHS = range(3, 9)
+_FAMILY_LETTERS = 4
 _PORTION_BYTES = 2 * 2**20
 _COPY_BANDING = Banding(bands=8, rows=6)
 # A term must explain this many toxic texts for each clean text that it is found in, and a sure term the square.
@@ -207,7 +208,7 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
 def _learn_insults(
     sample: DataFrame, sizes: dict[int, int], worth: np.ndarray, candidate_terms: int, min_support: int
 ) -> tuple[str, ...]:
-    """Count the texts of each label that hold each term, take the sure terms, and cover the rest with others."""
+    """Count the texts of each label that hold each term, and explain the toxic ones, by sure terms first."""
 
     def count_terms(batch: pa.RecordBatch) -> dict:
         tokens, is_toxic = _Tokens(batch["text"]), batch["label"].to_numpy() == 1
@@ -246,28 +247,25 @@ def _learn_insults(
     found = sample.where("label = 1").select(text_function(find_terms, "binary")("text")).toArrow()[0].to_pylist()
     holds = np.frombuffer(b"".join(found), np.uint8).reshape(len(found), -1)
     holds = np.unpackbits(holds.T, axis=0, count=len(searched)).view(bool)
-    sure = [is_sure(*row) and not _has_longer_twin(row, candidates) for row in candidates]
-    unexplained = ~holds[sure + [True] * len(seeds)].any(axis=0)
-    return (*compress(terms, sure), *_cover(holds[: len(terms), unexplained], terms, costs, min_support))
+    is_open = ~holds[len(terms) :].any(axis=0)
+    sure = [number for number, row in enumerate(candidates) if is_sure(*row)]
+    insults = _cover(holds, is_open, sure, terms, costs, min_support=1)
+    # A sure word that explains nothing more is a bystander, unless it begins like an insult.
+    families = {insult[:_FAMILY_LETTERS] for insult in insults}
+    insults += [terms[n] for n in sure if terms[n][:_FAMILY_LETTERS] in families and not terms[n].endswith("*")]
+    return tuple(sorted({*insults, *_cover(holds, is_open, range(len(terms)), terms, costs, min_support)}))
 
 
-def _has_longer_twin(stem: Row, candidates: list[Row]) -> bool:
-    """Whether a longer term is in all the toxic texts of a stem, as "trash" may be in those of "tra*"."""
-    return stem["term"].endswith("*") and any(
-        toxic == stem["toxic"] and term != stem["term"] and term.startswith(stem["term"][:-1])
-        for term, toxic, *_ in candidates
-    )
-
-
-def _cover(holds: np.ndarray, terms: list[str], costs: list[float], min_support: int) -> list[str]:
-    """Greedy set cover: take the term that explains most further texts, and of equal ones the most specific."""
-    is_open = np.ones(holds.shape[1], bool)
+def _cover(
+    holds: np.ndarray, is_open: np.ndarray, among: Iterable[int], terms: list[str], costs: list[float], min_support: int
+) -> list[str]:
+    """Greedy set cover: take the term that explains most open texts, the most specific of equals, and close them."""
 
     def rank(number: int) -> tuple:
         gain = np.count_nonzero(holds[number] & is_open) - costs[number]
         return -gain, terms[number].endswith("*"), -len(terms[number]), number
 
-    queue, chosen = sorted(map(rank, range(len(terms)))), []
+    queue, chosen = sorted(map(rank, among)), []
     while queue and -queue[0][0] >= min_support:
         number = queue[0][-1]
         if rank(number) == queue[0]:
