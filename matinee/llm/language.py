@@ -27,6 +27,10 @@ UNDETERMINED = "und"
 # Texts are parsed in lanes of this many bytes, side by side. Every lane begins a new phrase in every language.
 LANE_BYTES = 256
 
+# No lane costs a language more than this many bits per byte above the best one. A short passage in an alphabet that
+# the text's main language lacks would otherwise outweigh all the rest.
+_FOREIGN_BITS = 1.0
+
 _LANES_AT_ONCE = 8192
 _PASSAGE_CHARACTERS = 200
 _SPACE = ord(" ")
@@ -109,23 +113,27 @@ class LanguageModel:
             nothing = pa.nulls(len(texts), pa.float64())
             return struct(lang_pred=pa.repeat(UNDETERMINED, len(texts)), score=np.zeros(len(texts)), entropy=nothing)
         data, edges = _normalize(texts)
+        lane_counts = -(-np.diff(edges) // LANE_BYTES)
+        rows, first_lanes = owners(lane_counts), borders(lane_counts)[:-1]
+        lane_edges = np.append(edges[rows] + LANE_BYTES * ranges(0, lane_counts), len(data))
+        sizes = np.diff(lane_edges)
+
         bits_per_phrase = np.log2([len(reference) + 1 for reference in self.references])
-        bits = self._phrases(data, edges) * bits_per_phrase
-        least = bits.min(axis=1)
-        # Each further phrase that a language needs makes it e times less likely.
-        share = 1 / np.exp((least[:, None] - bits) / bits_per_phrase.mean()).sum(axis=1)
+        bits = self._phrases(data, lane_edges) * bits_per_phrase
+        excess = bits - bits.min(axis=1, keepdims=True)
+        winners = np.add.reduceat(np.minimum(excess, _FOREIGN_BITS * sizes[:, None]), first_lanes).argmin(axis=1)
+        # In a lane, each further phrase that a language needs makes it e times less likely.
+        odds, of_winner = np.exp(-excess / bits_per_phrase.mean()), (np.arange(len(rows)), winners[rows])
+        share = np.add.reduceat(sizes * odds[of_winner] / odds.sum(axis=1), first_lanes) / np.diff(edges)
         known = np.asarray(pc.match_substring_regex(texts, r"\p{L}").fill_null(False))
         return struct(
-            lang_pred=pc.if_else(known, pa.array(self.languages).take(bits.argmin(axis=1)), UNDETERMINED),
+            lang_pred=pc.if_else(known, pa.array(self.languages).take(winners), UNDETERMINED),
             score=share * known,
-            entropy=pa.array(least / np.diff(edges), mask=~known),
+            entropy=pa.array(np.add.reduceat(bits[of_winner], first_lanes) / np.diff(edges), mask=~known),
         )
 
-    def _phrases(self, data: np.ndarray, edges: np.ndarray) -> np.ndarray:
-        """The number of phrases of each text in each language."""
-        lane_counts = -(-np.diff(edges) // LANE_BYTES)
-        rows = owners(lane_counts)
-        lane_edges = np.append(edges[rows] + LANE_BYTES * ranges(0, lane_counts), len(data))
+    def _phrases(self, data: np.ndarray, lane_edges: np.ndarray) -> np.ndarray:
+        """The number of phrases of each lane in each language."""
         sizes = np.diff(lane_edges)
         phrases = np.zeros((len(sizes), len(self.languages)), np.int64)
         for part in portions(np.ones_like(sizes), _LANES_AT_ONCE):
@@ -135,7 +143,7 @@ class LanguageModel:
             lanes = np.ascontiguousarray(lanes.T)
             for language, automaton in enumerate(_automata(self.references)):
                 phrases[part, language] = automaton.count_phrases(lanes)
-        return np.add.reduceat(phrases, borders(lane_counts)[:-1])
+        return phrases
 
 
 def fit_languages(examples: DataFrame, passages_per_language: int = 500) -> LanguageModel:
@@ -166,10 +174,10 @@ def fit_languages(examples: DataFrame, passages_per_language: int = 500) -> Lang
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Each document's ``doc_id``, ``lang_pred``, ``score`` (0 to 1) and cross-``entropy`` in bits per byte.
 
-    The whole text is parsed, however long. One that is null or has no letter is ``und`` with score 0 and no
-    entropy, and so is every text if no language was learned. A tie goes to the language with more examples, then to
-    the first by name. Each row is judged by its text alone, whether its id is repeated or null, and other columns
-    are ignored.
+    The whole text is parsed, however long, and the score is the expected share of it that is in that language.
+    A text that is null or has no letter is ``und`` with score 0 and no entropy, and so is every text if no language
+    was learned. A tie goes to the language with more examples, then to the first by name. Each row is judged by its
+    text alone, whether its id is repeated or null, and other columns are ignored.
     """
     predict = text_function(model.predict, "lang_pred string, score double, entropy double", 2**20)
     return id_and_text(documents).select("doc_id", predict("text").alias("found")).select("doc_id", "found.*")
