@@ -8,6 +8,11 @@
    pairs never become rows.
 4. The components of those forests are the classes.
 
+A huge group of near copies would still cost its square. So each set of a large cluster is first compared with the
+most typical one, the *pivot*, and those close to it form a *core* whose pairs need no comparison: the Jaccard
+distance is a metric, so sets within half the allowed distance of the pivot are all linked to each other. Where only
+the classes are wanted, every set that is linked to the pivot joins the core.
+
 No bucket and no number of partners is capped. Words are runs of anything but ASCII white space, compared unchanged.
 """
 
@@ -17,16 +22,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.llm.arrays import borders
 from matinee.llm.components import components, least_connected
 from matinee.llm.minhash import Banding, NgramSets
-from matinee.llm.tasks import groups, id_and_text, map_batches, map_texts, per_key, with_plain_names
+from matinee.llm.tasks import groups, id_and_text, map_batches, map_texts, per_key, text_function, with_plain_names
 from matinee.runtime import materialize, parallelism
 
 _TILE = ["cluster", "low_block", "high_block"]
+_VERIFIED = ["number", "doc_id", "partners", "low"]
+_SETS_PER_BLOCK = 1024
 _ROUNDING = 1e-9
 
 
@@ -52,7 +59,26 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
     Rows with equal id and text are one document; different texts under one id are counted separately and share a
     class. Other columns are ignored.
     """
-    documents = id_and_text(documents)
+    return _classes(id_and_text(documents), similarity, core_similarity=(1 + similarity.threshold) / 2)
+
+
+def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The document with the least id in each of the ``similarity_classes``, with all its columns unchanged.
+
+    If several rows have that id, one of them stays. Rows without an id all stay.
+    """
+    classes = _classes(id_and_text(documents), similarity, similarity.threshold).where("doc_id IS NOT NULL")
+    fates = classes.groupBy("doc_id").agg(F.bool_and(F.expr("doc_id = class_id")).alias("stays"), F.count("*"))
+    fates = materialize(fates.toDF("doc_id", "stays", "rows").where("NOT stays OR rows > 1"))
+    plain, own = with_plain_names(documents, doc_id=F.col("doc_id").cast("long"), rank=F.xxhash64("text"))
+    kept = plain.join(fates.hint("shuffle_hash"), "doc_id", "anti").select(*own)
+    if not fates.where("stays").isEmpty():
+        repeated = plain.join(fates.where("stays"), "doc_id", "semi")
+        kept = kept.union(repeated.groupBy("doc_id").agg(F.min_by(F.struct(*own), "rank").alias("row")).select("row.*"))
+    return kept.toDF(*documents.columns)
+
+
+def _classes(documents: DataFrame, similarity: Similarity, core_similarity: float) -> DataFrame:
     signed = _signed(documents, similarity)
     members = signed.where("doc_id IS NOT NULL AND set_id IS NOT NULL").dropDuplicates(["set_id", "doc_id"])
     sets = materialize(
@@ -64,7 +90,7 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
         # A set's number is fixed once this table is written.
         .select(F.monotonically_increasing_id().alias("number"), "set_id", "first.*", "copies", "bands")
     )
-    verified = materialize(_verified(documents, sets, similarity))
+    verified = materialize(_verified(documents, sets, similarity, core_similarity))
 
     linked = verified.groupBy("number").agg(F.sum("partners").alias("partners"))
     set_facts = sets.join(linked, "number", "left").selectExpr(
@@ -79,22 +105,6 @@ def similarity_classes(documents: DataFrame, similarity: Similarity = Similarity
     )
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The document with the least id in each of the ``similarity_classes``, with all its columns unchanged.
-
-    If several rows have that id, one of them stays. Rows without an id all stay.
-    """
-    classes = similarity_classes(documents, similarity).where("doc_id IS NOT NULL")
-    fates = classes.groupBy("doc_id").agg(F.bool_and(F.expr("doc_id = class_id")).alias("stays"), F.count("*"))
-    fates = materialize(fates.toDF("doc_id", "stays", "rows").where("NOT stays OR rows > 1"))
-    plain, own = with_plain_names(documents, doc_id=F.col("doc_id").cast("long"), rank=F.xxhash64("text"))
-    kept = plain.join(fates.hint("shuffle_hash"), "doc_id", "anti").select(*own)
-    if not fates.where("stays").isEmpty():
-        repeated = plain.join(fates.where("stays"), "doc_id", "semi")
-        kept = kept.union(repeated.groupBy("doc_id").agg(F.min_by(F.struct(*own), "rank").alias("row")).select("row.*"))
-    return kept.toDF(*documents.columns)
-
-
 def _signed(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``set_id`` and ``bands``, which are null for a text without words."""
     banding = Banding.for_recall(similarity.threshold, similarity.recall)
@@ -112,61 +122,92 @@ def _signed(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
     # The variant tells rows with the same id apart when a set's text is fetched again.
     texts = documents.withColumns({"variant": F.hash("text"), "n_bytes": F.octet_length("text")})
-    return materialize(map_texts(texts, sign, "doc_id long, variant int, n_bytes int, set_id binary, bands array<long>"))
+    returns = "doc_id long, variant int, n_bytes int, set_id binary, bands array<long>"
+    return materialize(map_texts(texts, sign, returns))
 
 
-def _verified(documents: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each linked set in each tile: its ``partners`` there, and the least id it is tied to there as ``low``."""
+def _verified(documents: DataFrame, sets: DataFrame, similarity: Similarity, core_similarity: float) -> DataFrame:
+    """For each linked set in each tile or core: its ``partners`` there, and as ``low`` an id that it is tied to."""
     buckets = sets.select("number", F.explode("bands").alias("band"))
     shared = per_key(buckets, "band", F.min("number").alias("low"), F.count("*").alias("sets")).where("sets > 1")
-    candidates = materialize(buckets.join(shared.drop("sets").hint("shuffle_hash"), "band"))
+    candidates = materialize(buckets.join(shared.hint("shuffle_hash"), "band"))
     stars = components(candidates.selectExpr("number AS high", "low").where("high > low").distinct())
-    clustered = stars.union(stars.select("low", "low").distinct()).toDF("number", "cluster")
-    placed = _in_tiles(sets.drop("bands", "set_id").join(clustered, "number"), candidates, similarity.block_bytes)
+    clustered = (
+        candidates.groupBy("number")
+        .agg(F.sum("sets").alias("typicality"))
+        .join(stars.toDF("number", "cluster"), "number", "left")
+        .withColumn("cluster", F.coalesce("cluster", "number"))
+        .join(sets.drop("bands", "set_id"), "number")
+    )
+    texts = documents.withColumn("variant", F.hash("text")).join(clustered.hint("shuffle_hash"), ["doc_id", "variant"])
+    members = materialize(texts.dropDuplicates(["number"]))
 
-    texts = documents.withColumn("variant", F.hash("text")).join(placed.hint("shuffle_hash"), ["doc_id", "variant"])
+    blocked = _in_blocks(members, similarity, core_similarity)
+    block, other = F.col("block"), F.col("other")
     tiles = (
-        map_batches(texts, _once_each, texts.schema.toDDL())
+        members.select("number", "cluster", "doc_id", "copies", "text")
+        .join(_meetings(blocked, candidates), "number")
         .withColumn("other", F.explode("others"))
-        .selectExpr(
-            "cluster", "least(block, other) AS low_block", "greatest(block, other) AS high_block",
-            "block", "number", "doc_id", "copies", "text",
-        )
+        .withColumns({"low_block": F.least(block, other), "high_block": F.greatest(block, other)})
+        .drop("others", "other")
         .repartition(parallelism(documents.sparkSession), *_TILE)
         .sortWithinPartitions(*_TILE)
     )
-    return map_batches(tiles, partial(_verify_tiles, similarity), "number long, doc_id long, partners long, low long")
+    in_tiles = map_batches(tiles, partial(_verify_tiles, similarity), ", ".join(f"{name} long" for name in _VERIFIED))
+    return in_tiles.union(blocked.where("block < 0").selectExpr("number", "doc_id", "core_copies - copies", "pivot_id"))
+
+
+def _in_blocks(members: DataFrame, similarity: Similarity, core_similarity: float) -> DataFrame:
+    """Give each set a ``block`` of its cluster, a negative one if it is in the core."""
+
+    def blocks_for(counts: Column) -> Column:
+        # Counting a least size for every text also bounds the number of sets in a block.
+        weight = F.when(counts, F.greatest("n_bytes", F.lit(similarity.block_bytes // _SETS_PER_BLOCK)))
+        return F.least(F.ceil(F.sum(weight) / similarity.block_bytes), F.count(weight))
+
+    pivot = F.max_by("number", F.struct("typicality", "copies", "doc_id")).alias("number")
+    large = per_key(members, "cluster", pivot, blocks_for(F.lit(True)).alias("blocks")).where("blocks > 1")
+    pivots = members.join(large, "number", "semi").selectExpr("cluster", "doc_id AS pivot_id", "text AS pivot_text")
+    to_pivot = text_function(partial(_similarities, similarity.ngram_words), "double")("text", "pivot_text")
+    cores = members.join(pivots, "cluster").where(to_pivot >= core_similarity).select("number", "pivot_id")
+    facts = materialize(members.drop("text", "typicality").join(cores, "number", "left"))
+
+    in_core, draw = F.col("pivot_id").isNotNull(), F.xxhash64("doc_id", "variant")
+    sizes = per_key(
+        facts,
+        "cluster",
+        blocks_for(in_core).alias("core_blocks"),
+        blocks_for(~in_core).alias("other_blocks"),
+        F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
+    )
+    block = F.when(in_core, -1 - F.pmod(draw, F.col("core_blocks"))).otherwise(F.pmod(draw, F.col("other_blocks")))
+    return materialize(facts.join(sizes, "cluster").withColumn("block", block))
 
 
-def _in_tiles(clustered: DataFrame, candidates: DataFrame, block_bytes: int) -> DataFrame:
-    """Give each set a ``block`` of its cluster, and as ``others`` the blocks that it shares a bucket with."""
-    # Counting a least size for every text also bounds the number of sets in a block.
-    weight = F.sum(F.greatest("n_bytes", F.lit(block_bytes // 1024)))
-    blocks = F.least(F.ceil(weight / block_bytes), F.count("*")).alias("blocks")
-    blocked = materialize(
-        clustered.join(per_key(clustered, "cluster", blocks), "cluster").withColumn(
-            "block", F.pmod(F.xxhash64("doc_id", "variant"), F.col("blocks"))
-        )
-    )
-    buckets = candidates.join(blocked.where("blocks > 1").select("number", "block"), "number")
-    present = per_key(buckets, "band", F.collect_set("block").alias("others"))
+def _meetings(blocked: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each set's ``block``, and as ``others`` those that it shares a bucket with. A core does not meet itself."""
+    block = F.col("block")
+    buckets = candidates.join(blocked.where("core_blocks > 0").select("number", "block"), "number")
+    others = F.collect_set(F.when(block >= 0, block)).alias("others")
     meetings = (
-        buckets.join(present, "band")
-        .select("number", F.explode("others").alias("other"))
+        buckets.join(per_key(buckets, "band", others, F.bool_or(block < 0).alias("has_core")), "band")
         .groupBy("number")
-        .agg(F.collect_set("other").alias("others"))
+        .agg(F.array_distinct(F.flatten(F.collect_set("others"))), F.bool_or("has_core"))
+        .toDF("number", "others", "has_core")
+    )
+    core = "if(has_core AND block >= 0, sequence(-core_blocks, -1L), array())"
+    return blocked.join(meetings, "number", "left").selectExpr(
+        "number", "block", f"coalesce(concat(others, {core}), array(block)) AS others"
     )
-    placed = blocked.join(meetings, "number", "left").withColumn("others", F.coalesce("others", F.array("block")))
-    return placed.drop("blocks", "n_bytes")
 
 
-def _once_each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """Thin out repeated rows, so that a hot one does not flood its tile."""
-    seen = np.empty(0, np.int64)
-    for batch in batches:
-        numbers, first = np.unique(batch["number"], return_index=True)
-        yield dict(zip(batch.column_names, batch.take(first[~np.isin(numbers, seen)]).columns))
-        seen = np.union1d(seen, numbers)
+def _similarities(ngram_words: int, texts: pa.Array, others: pa.Array) -> pa.Array:
+    """The Jaccard similarity of each text with the other one in its row. Both have words."""
+    distinct = others.dictionary_encode()
+    own, theirs = (NgramSets(each, ngram_words).split() for each in (texts, distinct.dictionary))
+    pairs = zip(own, (theirs[number] for number in distinct.indices.to_pylist()))
+    sizes = ((len(np.intersect1d(one, other, assume_unique=True)), len(one) + len(other)) for one, other in pairs)
+    return pa.array([shared / (both - shared) for shared, both in sizes])
 
 
 def _verify_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -181,13 +222,12 @@ def _verify_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) ->
 
 
 def _columns(results: list[np.ndarray]) -> dict:
-    return dict(zip(("number", "doc_id", "partners", "low"), np.hstack(results)))
+    return dict(zip(_VERIFIED, np.hstack(results)))
 
 
 def _verify_tile(similarity: Similarity, tile: pa.RecordBatch) -> np.ndarray:
     numbers, doc_ids, blocks, copies = (tile[name].to_numpy() for name in ("number", "doc_id", "block", "copies"))
-    order = np.unique(numbers, return_index=True)[1]
-    order = order[np.argsort(blocks[order], kind="stable")]
+    order = np.argsort(blocks)
     numbers, doc_ids, copies = numbers[order], doc_ids[order], copies[order]
     sets = NgramSets(tile["text"].take(order), similarity.ngram_words)
 

@@ -65,6 +65,10 @@ class NgramSets:
         self.sizes = np.add.reduceat(is_new, edges[:-1], dtype=np.int64)
         self._starts = borders(self.sizes)[:-1]
 
+    def split(self) -> list[np.ndarray]:
+        """Each set's hashes by themselves."""
+        return np.split(self.hashes, self._starts[1:])
+
     def digests(self) -> tuple[np.ndarray, np.ndarray]:
         """The two halves of a 128-bit digest of each set."""
         return tuple(np.add.reduceat(each, self._starts).view(np.int64) for each in (self.hashes, mix(self.hashes)))

@@ -59,6 +59,25 @@ def test_classes_and_link_counts_equal_those_of_all_pairs(spark, corpus, block_b
     assert collected(found) == in_order((doc_id, *facts) for doc_id, facts in expected.items())
 
 
+def test_removal_keeps_the_same_classes_with_its_wider_cores(spark, corpus):
+    kept = jaccard.drop_near_duplicates(documents(spark, corpus), jaccard.Similarity(block_bytes=8_000))
+    classes = {class_id for class_id, _ in brute_force.similarity_classes(corpus).values()}
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(classes)
+
+
+def test_a_large_group_of_close_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    def refuse_tiles(similarity, batches):
+        if any(map(len, batches)):
+            raise AssertionError("Sets were sent to a tile.")
+        return []
+
+    monkeypatch.setattr(jaccard, "_verify_tiles", refuse_tiles)
+    chance = random.Random(21)
+    original = prose(chance, 300)
+    rows = [(doc_id, " ".join(edited(chance, original, 1))) for doc_id in range(3_000)]
+    assert {row[1:] for row in jaccard.similarity_classes(documents(spark, rows)).collect()} == {(0, 2_999)}
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_and_odd_rows_are_defined(spark):
     words, others = ([f"{letter}{number}" for number in range(54)] for letter in "ab")
     at_threshold = [(1, " ".join(words)), (2, " ".join(words[:44])), (2, " ".join(words[:44]))]
