@@ -1,8 +1,8 @@
 """Identify languages by cross-parsing (Ziv and Merhav, "A Measure of Relative Entropy between Individual
 Sequences", 1993).
 
-A text is cut greedily into the longest phrases that occur in a language's reference text, which a suffix automaton
-of that reference finds in one step per byte. Naming a phrase costs the logarithm of the reference's length, so
+A text is cut greedily into the longest phrases that occur in a language's exemplar text, which a suffix automaton
+of that exemplar finds in one step per byte. Naming a phrase costs the logarithm of the exemplar's length, so
 that cost per byte estimates the cross-entropy, and the language with the least wins.
 
 Texts are compared in lower case, with white space and ASCII other than letters reduced to single spaces.
@@ -39,14 +39,14 @@ _PADDING, _UNSEEN = 0, 1
 
 
 class SuffixAutomaton:
-    """Accepts the substrings of a reference text, and begins a new phrase wherever the next byte would leave them."""
+    """Accepts the substrings of an exemplar text, and begins a new phrase wherever the next byte would leave them."""
 
-    def __init__(self, reference: bytes):
-        alphabet = sorted(set(reference))
+    def __init__(self, exemplar: bytes):
+        alphabet = sorted(set(exemplar))
         width = len(alphabet) + 2
         self._symbols = np.full(256, _UNSEEN, np.uint8)
         self._symbols[[0, *alphabet]] = [_PADDING, *range(2, width)]
-        arcs = _suffix_automaton(self._symbols[list(reference)].tolist())
+        arcs = _suffix_automaton(self._symbols[list(exemplar)].tolist())
 
         # State s < width means that symbol s has just begun a phrase; the automaton's own states follow.
         table = np.tile(np.arange(width, dtype=np.int32), (width + len(arcs), 1))
@@ -95,17 +95,17 @@ def _suffix_automaton(text: list[int]) -> list[dict[int, int]]:
 
 
 @lru_cache(maxsize=1)
-def _automata(references: tuple[bytes, ...]) -> list[SuffixAutomaton]:
+def _automata(exemplars: tuple[bytes, ...]) -> list[SuffixAutomaton]:
     """Each worker builds the automata once, since they are hundreds of times as large as their texts."""
-    return [SuffixAutomaton(reference) for reference in references]
+    return [SuffixAutomaton(exemplar) for exemplar in exemplars]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages, the one with most examples first, and a reference text for each."""
+    """The learned languages, the one with most examples first, and an exemplar text for each."""
 
     languages: tuple[str, ...]
-    references: tuple[bytes, ...]
+    exemplars: tuple[bytes, ...]
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The columns of ``identify_language`` for one batch of texts."""
@@ -118,7 +118,7 @@ class LanguageModel:
         lane_edges = np.append(edges[rows] + LANE_BYTES * ranges(0, lane_counts), len(data))
         sizes = np.diff(lane_edges)
 
-        bits_per_phrase = np.log2([len(reference) + 1 for reference in self.references])
+        bits_per_phrase = np.log2([len(exemplar) + 1 for exemplar in self.exemplars])
         bits = self._phrases(data, lane_edges) * bits_per_phrase
         excess = bits - bits.min(axis=1, keepdims=True)
         winners = np.add.reduceat(np.minimum(excess, _FOREIGN_BITS * sizes[:, None]), first_lanes).argmin(axis=1)
@@ -141,15 +141,15 @@ class LanguageModel:
             lanes = np.zeros(filled.shape, np.uint8)
             lanes[filled] = data[lane_edges[part.start] : lane_edges[part.stop]]
             lanes = np.ascontiguousarray(lanes.T)
-            for language, automaton in enumerate(_automata(self.references)):
+            for language, automaton in enumerate(_automata(self.exemplars)):
                 phrases[part, language] = automaton.count_phrases(lanes)
         return phrases
 
 
 def fit_languages(examples: DataFrame, passages_per_language: int = 500) -> LanguageModel:
-    """Gather a reference text for each value of ``lang`` from the ``text`` of its rows.
+    """Gather an exemplar text for each value of ``lang`` from the ``text`` of its rows.
 
-    The sample is bounded: a reference has at most ``passages_per_language`` passages of 200 characters, drawn from
+    The sample is bounded: an exemplar has at most ``passages_per_language`` passages of 200 characters, drawn from
     as many different documents as there are. At the default, a language's automaton takes some 20 MB per worker.
     Rows without an id, a language or a letter teach nothing, and a repeated id counts once.
     """

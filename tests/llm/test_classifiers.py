@@ -47,15 +47,15 @@ def test_a_sample_is_bounded_per_label_and_does_not_depend_on_partitions(spark):
 
 def test_the_automaton_counts_the_phrases_of_a_greedy_parse():
     chance = random.Random(12)
-    reference = bytes(chance.choices(b"abc", k=300))
-    texts = [bytes(chance.choices(b"aaabbbcccz", k=chance.randrange(60))) for _ in range(200)] + [reference[100:160]]
+    exemplar = bytes(chance.choices(b"abc", k=300))
+    texts = [bytes(chance.choices(b"aaabbbcccz", k=chance.randrange(60))) for _ in range(200)] + [exemplar[100:160]]
 
     def greedy(text):
-        length = max([1, *(size for size in range(len(text) + 1) if text[:size] in reference)])
+        length = max([1, *(size for size in range(len(text) + 1) if text[:size] in exemplar)])
         return 1 + greedy(text[length:]) if text else 0
 
     lanes = np.array([list(text.ljust(60, b"\0")) for text in texts], np.uint8).T.copy()
-    assert language.SuffixAutomaton(reference).count_phrases(lanes).tolist() == list(map(greedy, texts))
+    assert language.SuffixAutomaton(exemplar).count_phrases(lanes).tolist() == list(map(greedy, texts))
 
 
 def test_held_out_texts_get_their_language_even_if_it_has_few_examples(spark):
@@ -64,7 +64,7 @@ def test_held_out_texts_get_their_language_even_if_it_has_few_examples(spark):
     examples = [(n, " ".join(prose(chance, 60, SYLLABLES[name])), name) for n, name in enumerate(taught, 10)]
     examples += [(1, "no language", None), (2, None, "dd"), (3, "123", "dd")]
     model = language.fit_languages(with_clashing_columns(documents(spark, examples, "lang string")), 100)
-    assert model.languages == ("aa", "bb", "cc") and len(model.references[0]) <= 100 * 201 + 1
+    assert model.languages == ("aa", "bb", "cc") and len(model.exemplars[0]) <= 100 * 201 + 1
 
     truth = list(SYLLABLES) * 30
     texts = [" ".join(prose(chance, 12, SYLLABLES[name])).title() for name in truth]
