@@ -100,8 +100,14 @@ class KafkaLog:
         return messages
 
     def stream(self) -> DataFrame:
-        batch_size = str(_BATCH_MESSAGES_PER_TASK * parallelism(self.spark))
-        subscription = {"subscribe": self.topic, "startingOffsets": "earliest", "maxOffsetsPerTrigger": batch_size}
+        tasks = parallelism(self.spark)
+        subscription = {
+            "subscribe": self.topic,
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": str(_BATCH_MESSAGES_PER_TASK * tasks),
+            # A topic has few partitions, and parsing needs all cores.
+            "minPartitions": str(tasks),
+        }
         reader = self.spark.readStream.format("kafka").options(**subscription | self._connection())
         return from_kafka_records(reader.load(), self.avro_schema_id)
 
