@@ -20,7 +20,7 @@ from matinee.operators.skew import HotKeys, with_group_value
 from matinee.runtime import checkpoint, iteration_session, materialize, together
 
 # One split has at most this many branches, and one more for the movies that lean to none of them.
-BRANCHES = 32
+BRANCHES = 16
 
 # Weights and leanings are counted in this many whole parts, so their sums do not depend on the order of rows.
 _PARTS = 2**20
