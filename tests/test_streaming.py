@@ -31,6 +31,14 @@ from tests.support import (
 )
 
 
+@pytest.fixture(scope="module")
+def spark(spark):
+    """A session with few partitions, since every restart of a stream opens a state store for each."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
 class Feed:
     """A folder that a stream watches, and a warehouse that is opened anew for every start."""
 
