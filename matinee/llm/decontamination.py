@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from matinee.llm.arrays import borders, covered, lists, owners, ranges, runs, struct
 from matinee.llm.suffix_array import Matches, SuffixArray
-from matinee.llm.tasks import QuerySet, id_and_text, map_texts, text_function, text_portions
+from matinee.llm.tasks import PORTION_BYTES, QuerySet, id_and_text, map_texts, row_portions, text_function
 from matinee.llm.texts import Words
 
 WINDOW_WORDS = 13
@@ -98,9 +98,7 @@ def _items(benchmark: DataFrame) -> QuerySet:
 
 
 def _item_blocks(items: QuerySet) -> Iterator[pa.RecordBatch]:
-    for block in items.blocks(_ITEMS_PER_BLOCK):
-        for part in text_portions(block["text"]):
-            yield block[part]
+    return row_portions(items.blocks(_ITEMS_PER_BLOCK), PORTION_BYTES)
 
 
 def _report(benchmark: DataFrame, window: int, words_per_hit: int, shard_bytes: int) -> Column:

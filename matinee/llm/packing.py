@@ -19,7 +19,15 @@ from pyspark.sql.types import StructType
 
 from matinee.llm import tokens
 from matinee.llm.arrays import owners, ranges
-from matinee.llm.tasks import buffered, id_and_text, map_texts, ship_package, with_plain_names
+from matinee.llm.tasks import (
+    buffered,
+    id_and_text,
+    map_batches,
+    map_texts,
+    row_portions,
+    ship_package,
+    with_plain_names,
+)
 from matinee.llm.texts import cut
 from matinee.runtime import materialize
 
@@ -29,6 +37,26 @@ SEQUENCE_TOKENS = 4096
 _TASK_SHIFT = 32
 _BUFFERED_BYTES = 32 * 2**20
 
+_PIECE = "doc_id long, piece int, start long, size long, ids binary"
+_PLACE = "bin long, offset long, is_open boolean"
+
+
+@dataclass(frozen=True)
+class Tree:
+    """How underfull bins are merged.
+
+    A bin is final once it is ``full_share`` full. A node has ``fan_in`` children and passes on its ``carry``
+    emptiest bins; the rest are final too, which bounds every node however badly the pieces fit together.
+    """
+
+    full_share: float = 0.99
+    fan_in: int = 64
+    carry: int = 1024
+
+    def __post_init__(self):
+        if self.fan_in < 2 or self.carry < 1 or not 0.5 < self.full_share <= 1:
+            raise ValueError("fan_in must be at least 2, carry at least 1 and full_share above one half.")
+
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Each document's token ids and ``end_id``, cut into pieces of ``capacity`` only if they are more than that.
@@ -37,58 +65,41 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacit
     (little-endian unsigned 32-bit integers). A null or empty text is the end id alone. Every row is encoded,
     whether its ``doc_id`` is repeated or null, and other columns are ignored.
     """
-    encoder = tokens.TokenEncoder(documents.sparkSession, tokenizer_path, end_id)
-
-    def pieces_of(batch: pa.RecordBatch) -> dict:
-        ids, edges = encoder.encode(batch["text"])
-        counts = -(-np.diff(edges) // capacity)
-        rows, piece = owners(counts), ranges(0, counts)
-        piece_edges = np.append(edges[rows] + piece * capacity, len(ids))
-        return {
-            "doc_id": batch["doc_id"].take(rows),
-            "piece": piece,
-            "start": piece * capacity,
-            "length": np.diff(piece_edges),
-            "ids": cut(ids.astype("<u4", copy=False), piece_edges),
-        }
-
-    returns = "doc_id long, piece int, start long, length long, ids binary"
-    return map_texts(id_and_text(documents), pieces_of, returns, tokens.PORTION_BYTES)
-
-
-def pack(
-    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, full_share: float = 0.99, fan_in: int = 64, carry: int = 1024
-) -> DataFrame:
-    """Give each row a ``sequence_id`` and an ``offset``, so that the ``length`` of a sequence's rows fits ``capacity``.
+    encode = partial(_pieces_of, tokens.TokenEncoder(documents.sparkSession, tokenizer_path, end_id), capacity)
+    return map_texts(id_and_text(documents), encode, _PIECE, tokens.PORTION_BYTES).withColumnRenamed("size", "length")
+
 
-    A bin is final once it is ``full_share`` full. A node of the tree has ``fan_in`` children and passes on its
-    ``carry`` emptiest bins; the rest are final too, which bounds every node however badly the rows fit together.
-    At most one sequence of the result is half empty or emptier.
+def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, tree: Tree = Tree()) -> DataFrame:
+    """Give each row a ``sequence_id`` and an ``offset``, so that the ``length`` of a sequence's rows fits ``capacity``.
 
     Every row is placed once, repeated ones too, and equal lengths in their order of arrival. A null length counts
     as 0; one that is negative or over ``capacity`` is an error. Other columns are kept, but earlier ``sequence_id``
-    and ``offset`` columns are replaced. Rows that arrive sorted by length pack better after a ``repartition``.
+    and ``offset`` columns are replaced. At most one sequence is half empty or emptier, and no rows make none. Rows
+    that arrive sorted by length pack better after a ``repartition``.
     """
-    if fan_in < 2 or carry < 1 or not 0.5 < full_share <= 1:
-        raise ValueError("fan_in must be at least 2, carry at least 1 and full_share above one half.")
     ship_package(pieces.sparkSession)
-    rule = _Rule(capacity, full_share, carry)
     pieces = pieces.drop("sequence_id", "offset")
-    items, own = with_plain_names(pieces, size=F.coalesce(F.col("length").cast("long"), F.lit(0)))
-    schema = StructType([*items.schema, *StructType.fromDDL("bin long, offset long, is_open boolean")])
-    placed = materialize(items.mapInArrow(partial(_pack_partition, rule), schema))
-
-    underfull = placed.where("is_open")
-    moves = _merge_bins(underfull.groupBy("bin").agg(F.sum("size").alias("size")), rule, fan_in)
-    result = placed.where("NOT is_open").unionByName(_moved(underfull, moves))
-    return result.select(*own, "bin", "offset").toDF(*pieces.columns, "sequence_id", "offset")
+    items, _ = with_plain_names(pieces, size=F.coalesce(F.col("length").cast("long"), F.lit(0)))
+    schema = StructType([*items.schema, *StructType.fromDDL(_PLACE)])
+    placed = items.mapInArrow(partial(_pack_partition, capacity, tree), schema)
+    return _merge_underfull(placed, capacity, tree).drop("size").toDF(*pieces.columns, "sequence_id", "offset")
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int = SEQUENCE_TOKENS
+    documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int = SEQUENCE_TOKENS, tree: Tree = Tree()
 ) -> DataFrame:
-    """The ``token_pieces`` of the documents, each with the place that ``pack`` gives it."""
-    return pack(token_pieces(documents, tokenizer_path, end_id, capacity), capacity)
+    """The ``token_pieces`` of the documents, each with the place that ``pack`` gives it.
+
+    A task does both in one Python worker, where chaining the two would need the memory of a second.
+    """
+    encode = partial(_pieces_of, tokens.TokenEncoder(documents.sparkSession, tokenizer_path, end_id), capacity)
+
+    def encode_and_pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (pa.record_batch(encode(portion)) for portion in row_portions(batches, tokens.PORTION_BYTES))
+        return _pack_partition(capacity, tree, pieces)
+
+    placed = map_batches(id_and_text(documents), encode_and_pack, f"{_PIECE}, {_PLACE}")
+    return _merge_underfull(placed, capacity, tree).withColumnsRenamed({"size": "length", "bin": "sequence_id"})
 
 
 def sequences(packed: DataFrame) -> DataFrame:
@@ -131,51 +142,66 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
-@dataclass(frozen=True)
-class _Rule:
-    capacity: int
-    full_share: float
-    carry: int
+def _pieces_of(encoder: tokens.TokenEncoder, capacity: int, batch: pa.RecordBatch) -> dict:
+    ids, edges = encoder.encode(batch["text"])
+    counts = -(-np.diff(edges) // capacity)
+    rows, piece = owners(counts), ranges(0, counts)
+    piece_edges = np.append(edges[rows] + piece * capacity, len(ids))
+    return {
+        "doc_id": batch["doc_id"].take(rows),
+        "piece": piece,
+        "start": piece * capacity,
+        "size": np.diff(piece_edges),
+        "ids": cut(ids.astype("<u4", copy=False), piece_edges),
+    }
+
 
-    def place(self, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each item's bin and offset, and whether that bin goes on to the next level."""
-        bins, offsets = best_fit(sizes, self.capacity)
-        fills = np.bincount(bins, weights=sizes)
-        is_open = fills < self.full_share * self.capacity
-        is_open[np.argsort(fills, kind="stable")[self.carry :]] = False
-        return bins, offsets, is_open[bins]
+def _place(sizes: np.ndarray, capacity: int, tree: Tree) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each item's bin and offset, and whether that bin goes on to the next level."""
+    bins, offsets = best_fit(sizes, capacity)
+    fills = np.bincount(bins, weights=sizes)
+    is_open = fills < tree.full_share * capacity
+    is_open[np.argsort(fills, kind="stable")[tree.carry :]] = False
+    return bins, offsets, is_open[bins]
 
 
-def _pack_partition(rule: _Rule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_partition(capacity: int, tree: Tree, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     next_bin = TaskContext.get().partitionId() << _TASK_SHIFT
     for items in buffered(batches, _BUFFERED_BYTES):
-        bins, offsets, is_open = rule.place(items["size"].to_numpy())
+        bins, offsets, is_open = _place(items["size"].to_numpy(), capacity, tree)
         for name, values in (("bin", bins + next_bin), ("offset", offsets), ("is_open", is_open)):
             items = items.append_column(name, pa.array(values))
         next_bin += int(bins.max()) + 1
         yield from items.to_batches()
 
 
-def _merge_bins(bins: DataFrame, rule: _Rule, fan_in: int, tasks_per_child: int = 1) -> DataFrame:
+def _merge_underfull(placed: DataFrame, capacity: int, tree: Tree) -> DataFrame:
+    placed = materialize(placed)
+    underfull = placed.where("is_open")
+    moves = _merge_bins(underfull.groupBy("bin").agg(F.sum("size").alias("size")), capacity, tree)
+    return placed.where("NOT is_open").unionByName(_moved(underfull, moves)).drop("is_open")
+
+
+def _merge_bins(bins: DataFrame, capacity: int, tree: Tree, tasks_per_child: int = 1) -> DataFrame:
     """Pack bins level by level. Returns for each, as ``item``, the final ``bin`` and its ``offset`` there."""
 
     def pack_node(items: pa.Table) -> pa.Table:
         items = items.sort_by("item")
-        merged, offsets, is_open = rule.place(items["size"].to_numpy())
+        merged, offsets, is_open = _place(items["size"].to_numpy(), capacity, tree)
         # A merged bin goes by the number of its first item, so numbers stay unique.
         numbers = items["item"].take(np.unique(merged, return_index=True)[1][merged])
         return pa.table([*items.columns, numbers, offsets, is_open], [*items.column_names, "bin", "offset", "is_open"])
 
-    tasks_per_node = tasks_per_child * fan_in
+    tasks_per_node = tasks_per_child * tree.fan_in
     moves = materialize(
         bins.selectExpr(f"shiftright(bin, {_TASK_SHIFT}) DIV {tasks_per_node} AS node", "bin AS item", "size")
         .groupBy("node")
-        .applyInArrow(pack_node, "node long, item long, size long, bin long, offset long, is_open boolean")
+        .applyInArrow(pack_node, f"node long, item long, size long, {_PLACE}")
     )
     if moves.where("node > 0").isEmpty():
         return moves
     underfull = moves.where("is_open").groupBy("bin").agg(F.sum("size").alias("size"))
-    return _moved(moves, _merge_bins(underfull, rule, fan_in, tasks_per_node))
+    return _moved(moves, _merge_bins(underfull, capacity, tree, tasks_per_node))
 
 
 def _moved(placed: DataFrame, moves: DataFrame) -> DataFrame:

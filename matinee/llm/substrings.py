@@ -73,7 +73,8 @@ def _keyed(documents: DataFrame) -> DataFrame:
 
 
 def _stripped(keyed: DataFrame, window: int) -> DataFrame:
-    strip = text_function(_without_spans, "text string, n_words long, n_removed long")
+    # If Spark knew it to be deterministic, a later filter would run it again in a second Python worker.
+    strip = text_function(_without_spans, "text string, n_words long, n_removed long").asNondeterministic()
     return _with_spans(keyed, _repeats(keyed, window), "left").withColumn("rest", strip("text", "spans"))
 
 

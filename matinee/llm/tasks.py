@@ -109,6 +109,13 @@ def text_portions(texts: pa.Array, portion_bytes: int = PORTION_BYTES) -> Iterat
     return portions(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64), portion_bytes)
 
 
+def row_portions(batches: Iterator[pa.RecordBatch], portion_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a partition in runs of about ``portion_bytes`` of ``text``."""
+    for batch in batches:
+        yield from (batch[part] for part in text_portions(batch["text"], portion_bytes))
+        _release_memory()
+
+
 def buffered(batches: Iterator[pa.RecordBatch], buffer_bytes: int) -> Iterator[pa.Table]:
     """Join consecutive batches into tables of about ``buffer_bytes``, none of them empty."""
     held, held_bytes = [], 0
@@ -133,6 +140,7 @@ def text_function(
     def by_portion(*columns: pa.Array) -> pa.Array:
         parts = text_portions(columns[0], portion_bytes)
         results = [compute(*(column[part] for column in columns)).cast(arrow_type) for part in parts]
+        _release_memory()
         return pa.chunked_array(results, arrow_type).combine_chunks()
 
     return F.arrow_udf(by_portion, spark_type)
@@ -149,6 +157,7 @@ def map_batches(
     def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batches):
             yield pa.record_batch({name: columns[name] for name in schema.names}).cast(schema)
+        _release_memory()
 
     return rows.mapInArrow(converted, spark_schema)
 
@@ -157,13 +166,13 @@ def map_texts(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], dict], returns: str, portion_bytes: int = PORTION_BYTES
 ) -> DataFrame:
     """Replace each portion of rows that have a ``text`` by the rows that ``compute`` makes of it."""
+    return map_batches(rows, lambda batches: map(compute, row_portions(batches, portion_bytes)), returns)
 
-    def by_portion(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            for part in text_portions(batch["text"], portion_bytes):
-                yield compute(batch[part])
 
-    return map_batches(rows, by_portion, returns)
+def _release_memory() -> None:
+    """Hand freed memory back, since a worker outlives its task and would otherwise keep its largest size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 class QuerySet:

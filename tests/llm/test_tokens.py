@@ -90,14 +90,14 @@ def test_only_documents_longer_than_a_sequence_are_cut_and_sequences_hold_their_
 
 def test_underfull_bins_of_many_tasks_meet_in_the_tree(spark):
     quarters = spark.range(0, 16, 1, 16).selectExpr("id", "25 AS length")
-    placed = packing.pack(quarters, capacity=100, fan_in=2).collect()
+    placed = packing.pack(quarters, 100, packing.Tree(fan_in=2)).collect()
     assert sorted(row.id for row in placed) == list(range(16))
     assert fills_of(placed, 100) == [100] * 4
 
 
 def test_bins_that_a_node_does_not_pass_on_are_kept_and_at_most_one_is_half_empty(spark):
     awkward = spark.range(0, 240, 1, 6).selectExpr("if(id % 40 < 3, 45, 60) AS length")
-    fills = fills_of(packing.pack(awkward, capacity=100, fan_in=3, carry=2).collect(), 100)
+    fills = fills_of(packing.pack(awkward, 100, packing.Tree(fan_in=3, carry=2)).collect(), 100)
     assert fills == [60] * 222 + [90] * 9
 
 
