@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from matinee import schemas
 from matinee.functions.times import format_iso_time
-from matinee.jobs import aggregation, end_to_end, exports, loading, publishing, repair
+from matinee.jobs import aggregation, end_to_end, erasure, exports, loading, publishing, repair, routing
 from matinee.jobs.aggregation import REFRESH_INTERVAL_SECONDS, RunSummary
 from matinee.operators import lookups, messages
 from matinee.plans.catalogue import named_queries
@@ -24,7 +24,7 @@ from matinee.sources.database import MetricsDatabase
 from matinee.sources.log import DEFAULT_TOPIC, KafkaLog, MessageLog
 from matinee.sources.table import Batch
 from matinee.sources.warehouse import Warehouse
-from matinee.streaming import dedup, services
+from matinee.streaming import cycle, dedup, services
 from matinee.streaming.runner import DEFAULT_INTERVAL_SECONDS, UNTIL_CAUGHT_UP, Interval
 from matinee.streaming.views import LIVE_VIEWS, LogHealth
 
@@ -74,6 +74,10 @@ class Commands:
         view.start(self._log().stream(), self._interval()).awaitTermination()
         self._deliver(view.read().orderBy("hour_start", ascending=False))
 
+    def route(self) -> None:
+        """Split stored log messages into Avro payloads, JSON values and a quarantine."""
+        routing.split_by_format(self._input(schemas.MESSAGE), self._warehouse, self._batch(), self._options.schema_id)
+
     def load(self) -> None:
         """Add events that were stored elsewhere to the event store and the rollups."""
         events = loading.stamped(inputs.with_event_date(self._input(schemas.EVENT)))
@@ -109,6 +113,18 @@ class Commands:
         for run in islice(runs, 1 if options.once else None):
             _report(run)
 
+    def cycle(self) -> None:
+        """On a timer, take the queued events that arrive in a folder all the way to the serving table."""
+        options = self._options
+        queue = inputs.stream_parquet(self._spark, options.input, schemas.QUEUED_EVENT)
+        for run in islice(cycle.run_periodically(queue, self._warehouse, options.every), 1 if options.once else None):
+            _report(run)
+
+    def erase(self) -> None:
+        """Erase the users in a table from the event store, the rollups and the metrics."""
+        erased = erasure.erase(self._spark.read.parquet(self._options.input), self._warehouse)
+        print(json.dumps({"dates": [{"date": str(day), "erased": count} for day, count in sorted(erased.items())]}))
+
     def repair(self) -> None:
         """Rebuild the rollups and metrics of the dates on which they disagree with the event store."""
         _report(repair.repair(self._warehouse, self._options.dates))
@@ -245,6 +261,8 @@ def _parser() -> ArgumentParser:
     view.add_argument("name", choices=LIVE_VIEWS)
     command(Commands.health, _warehouse_options, _log_options, _timer_options, _result_options)
 
+    route = command(Commands.route, _warehouse_options, _batch_options)
+    route.add_argument("--schema-id", type=int, required=True, help="the registered id of the expected Avro schema")
     command(Commands.load, _warehouse_options, _batch_options)
     append = command(Commands.append, _warehouse_options, _batch_options)
     append.add_argument("--only-new", action="store_true", help="insert only ids that the store lacks")
@@ -259,6 +277,10 @@ def _parser() -> ArgumentParser:
     refresh = command(Commands.refresh, _warehouse_options, _timer_options, _database_options)
     refresh.add_argument("--since", type=date.fromisoformat, default=date.min, help="where the first run begins")
     refresh.set_defaults(every=REFRESH_INTERVAL_SECONDS)
+    queue_cycle = command(Commands.cycle, _warehouse_options, _timer_options, _database_options)
+    queue_cycle.add_argument("input", help="folder to watch")
+    queue_cycle.set_defaults(every=REFRESH_INTERVAL_SECONDS)
+    command(Commands.erase, _warehouse_options, _database_options).add_argument("input", help="table with a user_id")
     repair_dates = command(Commands.repair, _warehouse_options, _database_options)
     repair_dates.add_argument("--dates", nargs="+", type=date.fromisoformat, help="the dates to check (default: all)")
     command(Commands.upsert, _warehouse_options, _database_options).add_argument("input", help="file or folder to read")

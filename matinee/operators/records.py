@@ -78,10 +78,14 @@ def from_records(records: DataFrame) -> DataFrame:
     )
 
 
+def readable(records: DataFrame) -> DataFrame:
+    """``from_records`` with the chart as text."""
+    return from_records(records).withColumn(TOP_MOVIES, chart_text(TOP_MOVIES))
+
+
 def dashboard(records: DataFrame, processed: DataFrame) -> DataFrame:
-    """``from_records`` with the chart as text and each date's event count, from a table of date and count."""
-    values = from_records(records).withColumn(TOP_MOVIES, chart_text(TOP_MOVIES))
-    return processed.toDF("metric_date", "processed").join(values, "metric_date", "right")
+    """The ``readable`` records with each date's event count, from a table of date and count."""
+    return processed.toDF("metric_date", "processed").join(readable(records), "metric_date", "right")
 
 
 def with_headline(records: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from matinee.functions.measures import total
 from matinee.functions.times import utc_date
-from matinee.jobs import exports, loading, publishing
-from matinee.operators import lookups, messages, requests
+from matinee.jobs import exports, loading, publishing, routing
+from matinee.operators import formats, lookups, messages, requests
 from matinee.runtime import on_all_cores
 from matinee.schemas import DATED_EVENT, QUEUED_EVENT
 from matinee.sources import avro, inputs
@@ -45,6 +45,17 @@ def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("log_partition", "log_offset", "outcome", *QUEUED_EVENT.names)
 
 
+def route_log_messages(spark: SparkSession, data_dir: str, schema_id: int = 1) -> DataFrame:
+    """Split a log into Avro payloads, JSON values and a quarantine, and say where each message went."""
+    warehouse = Warehouse.scratch(spark)
+    routing.split_by_format(inputs.event_messages(spark, data_dir), warehouse, Batch("messages"), schema_id)
+    stored = warehouse.unroutable_messages.read().withColumnRenamed("reason", "route")
+    for route, table in ((formats.AVRO, warehouse.avro_payloads), (formats.JSON, warehouse.json_payloads)):
+        stored = stored.unionByName(table.read().withColumn("route", F.lit(route)), allowMissingColumns=True)
+    size = F.octet_length("payload").cast("long").alias("payload_bytes")
+    return stored.select("log_partition", "log_offset", "route", "schema_id", size)
+
+
 def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the time text of the queued events into a UTC second and date."""
     return messages.normalize(inputs.queued_events(spark, data_dir))

@@ -101,6 +101,16 @@ TIMED_MESSAGES = _normalized(CHECKED_MESSAGES)
 
 GOOD_MESSAGES = f"(SELECT * FROM {TIMED_MESSAGES} WHERE outcome = 'ok' AND event_time IS NOT NULL)"
 
+ROUTED_MESSAGES = """
+SELECT log_partition, log_offset, route, schema_id,
+       CASE route WHEN 'avro' THEN size - 5 WHEN 'json' THEN size END AS payload_bytes
+FROM (SELECT *, hex(encode(message_value)) AS digits, strlen(message_value) AS size,
+             CASE WHEN digits LIKE '00%' AND size > 5 THEN CAST('0x' || digits[3:10] AS bigint) END AS schema_id,
+             CASE WHEN schema_id = 1 THEN 'avro' WHEN schema_id IS NOT NULL THEN 'foreign_schema'
+                  WHEN digits LIKE '00%' THEN 'cut_off'
+                  WHEN regexp_matches(digits, '^(20|09|0A|0D)*7B') THEN 'json' ELSE 'unknown' END AS route
+      FROM event_messages)"""
+
 AVRO_EVENTS = f"SELECT * FROM queued_events WHERE event_type IN {_EVENT_TYPES} AND device_type IN {_DEVICE_TYPES}"
 
 _STORABLE_QUEUE = f"SELECT {EVENT_COLUMNS}, event_date FROM ({NORMALIZED_EVENTS}) WHERE event_time IS NOT NULL"

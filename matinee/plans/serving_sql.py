@@ -1,7 +1,7 @@
 """The serving table after each job, in DuckDB SQL."""
 
 from matinee.plans.daily_sql import DAILY_METRICS, EVENTS, daily_metrics_of
-from matinee.plans.ingestion_sql import ACCEPTED_ELEMENTS
+from matinee.plans.ingestion_sql import ACCEPTED_ELEMENTS, APPENDED_STORE, NORMALIZED_EVENTS
 
 _NUMBER = "('BIGINT', 'UBIGINT', 'DOUBLE')"
 
@@ -45,12 +45,21 @@ FROM stored_metrics LEFT JOIN {_WELL_SHAPED} shaped USING (metric_date, metric_n
 LEFT JOIN ({STORED_NUMBERS}) USING (metric_date, metric_name) GROUP BY metric_date)"""
 
 
-def _after_recomputing(condition: str) -> str:
+def _after_recomputing(condition: str, metrics: str = DAILY_METRICS) -> str:
     return f"""
-    WITH fresh AS (SELECT * REPLACE (CAST(dau AS double) AS dau) FROM ({DAILY_METRICS}) WHERE {condition})
+    WITH fresh AS (SELECT * REPLACE (CAST(dau AS double) AS dau) FROM ({metrics}) WHERE {condition})
     SELECT * FROM fresh UNION ALL SELECT * FROM {_STORED_BY_DATE} ANTI JOIN fresh USING (metric_date)"""
 
 
+def _after_refreshing(changed: str, metrics: str = DAILY_METRICS) -> str:
+    return f"""
+    WITH corrected AS (
+        SELECT metric_date, d1 AS new_d1, d7 AS new_d7 FROM ({metrics})
+        WHERE processed > 0 AND (metric_date + 1 IN {changed} OR metric_date + 7 IN {changed}))
+    SELECT * EXCLUDE (new_d1, new_d7) REPLACE (coalesce(new_d1, d1) AS d1, coalesce(new_d7, d7) AS d7)
+    FROM ({_after_recomputing(f"metric_date IN {changed}", metrics)}) FULL JOIN corrected USING (metric_date)"""
+
+
 AFTER_ONE_DATE = f"""
 SELECT * FROM {_STORED_BY_DATE} WHERE metric_date != DATE '2025-03-27'
 UNION ALL
@@ -64,12 +73,21 @@ AFTER_EXPORT = _after_recomputing("processed > 0")
 
 _CHANGED = f"(SELECT event_date FROM {EVENTS} WHERE ingested_at >= TIMESTAMPTZ '2025-04-01 00:00:00+00')"
 
-AFTER_REFRESH = f"""
-WITH corrected AS (
-    SELECT metric_date, d1 AS new_d1, d7 AS new_d7 FROM ({DAILY_METRICS})
-    WHERE processed > 0 AND (metric_date + 1 IN {_CHANGED} OR metric_date + 7 IN {_CHANGED}))
-SELECT * EXCLUDE (new_d1, new_d7) REPLACE (coalesce(new_d1, d1) AS d1, coalesce(new_d7, d7) AS d7)
-FROM ({_after_recomputing(f"metric_date IN {_CHANGED}")}) FULL JOIN corrected USING (metric_date)"""
+AFTER_REFRESH = _after_refreshing(_CHANGED)
+
+_QUEUED_DATES = f"(SELECT event_date FROM ({NORMALIZED_EVENTS}) WHERE event_date IS NOT NULL)"
+
+AFTER_QUEUE = f"""
+SELECT * EXCLUDE (processed) FROM ({_after_refreshing(_QUEUED_DATES, daily_metrics_of(f"({APPENDED_STORE})"))})"""
+
+_IS_ERASED = "user_id IN ('guest', 'kiosk-lobby', 'uptime-probe', '')"
+
+AFTER_ERASURE = f"""
+SELECT metric_date, erased_rows, coalesce(processed, 0) AS processed, coalesce(dau, 0) AS dau,
+       coalesce(avg_watch_time_seconds, 0) AS avg_watch_time_seconds, coalesce(view_conversion, 0) AS view_conversion,
+       coalesce(top_movies, '') AS top_movies, coalesce(d1, 0) AS d1, coalesce(d7, 0) AS d7
+FROM (SELECT event_date AS metric_date, count(*) FILTER ({_IS_ERASED}) AS erased_rows FROM {EVENTS} GROUP BY 1)
+LEFT JOIN ({daily_metrics_of(f"(SELECT * FROM {EVENTS} WHERE NOT {_IS_ERASED})")}) USING (metric_date)"""
 
 AFTER_WRITES = """
 SELECT metric_date, metric_name, metric_value, computed_at

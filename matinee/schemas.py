@@ -1,6 +1,7 @@
 """The vocabulary of viewing events and the schema of each stage. Nothing is ever inferred from data."""
 
 from pyspark.sql.types import (
+    BinaryType,
     DateType,
     IntegerType,
     LongType,
@@ -36,9 +37,11 @@ _NON_TEXT_COLUMNS = {
     "log_offset": LongType(),
     "log_partition": IntegerType(),
     "metric_date": DateType(),
+    "payload": BinaryType(),
     "progress_seconds": IntegerType(),
     "received_at": TimestampType(),
     "request_id": LongType(),
+    "schema_id": LongType(),
     "write_id": LongType(),
 }
 
@@ -64,6 +67,10 @@ MESSAGE = _record("log_offset", "log_partition", "appended_at", "message_key", "
 PUBLISHED_MESSAGE = _record("request_id", "element_index", "issued_id", *MESSAGE.names)
 REJECTED_MESSAGE = _record(*MESSAGE.names, "reason")
 
+_ENVELOPE = ("log_offset", "log_partition", "appended_at", "message_key", "schema_id")
+ROUTED_MESSAGE = _record(*_ENVELOPE, "payload")
+UNROUTABLE_MESSAGE = _record(*_ENVELOPE, "reason").add("message_value", BinaryType())
+
 RECEIPT = _record("event_id", "receipt_status")
 ISSUED_RECEIPT = _record("request_id", "element_index", *RECEIPT.names)
 

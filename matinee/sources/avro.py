@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.avro.functions import from_avro, to_avro
 
+from matinee.operators.formats import HEADER_BYTES
 from matinee.schemas import DEVICE_TYPES, EVENT_TYPES, QUEUED_EVENT, WIRE_EVENT
 
 _ENUMS = {"event_type": ("EventType", EVENT_TYPES), "device_type": ("DeviceType", DEVICE_TYPES)}
 _OPTIONAL = "progress_seconds"
-_HEADER_BYTES = 5
 
 
 def _field(name: str) -> dict:
@@ -54,8 +54,8 @@ def message_from_json(text: Column, schema_id: int) -> Column:
 
 def record_bytes(message: Column, schema_id: int) -> Column:
     """What follows a message's header; null unless that header names this schema."""
-    is_ours = F.substring(message, 1, _HEADER_BYTES) == _header(schema_id)
-    return F.when(is_ours, F.substr(message, F.lit(_HEADER_BYTES + 1)))
+    is_ours = F.substring(message, 1, HEADER_BYTES) == _header(schema_id)
+    return F.when(is_ours, F.substr(message, F.lit(HEADER_BYTES + 1)))
 
 
 def message_to_json(message: Column, schema_id: int) -> Column:
@@ -74,7 +74,7 @@ def has_package(spark: SparkSession) -> bool:
 
 
 def _header(schema_id: int) -> Column:
-    return F.lit(bytes(1) + schema_id.to_bytes(_HEADER_BYTES - 1))
+    return F.lit(bytes(1) + schema_id.to_bytes(HEADER_BYTES - 1))
 
 
 def _format(spark: SparkSession) -> str:

@@ -104,6 +104,16 @@ class Warehouse:
         """Request elements that passed validation on their own."""
         return self.table("valid_elements", schemas.VALID_ELEMENT)
 
+    @cached_property
+    def avro_payloads(self) -> Table:
+        """The framed messages of a mixed log, without their header."""
+        return self.table("routed/avro", schemas.ROUTED_MESSAGE)
+
+    @cached_property
+    def json_payloads(self) -> Table:
+        """The JSON messages of a mixed log."""
+        return self.table("routed/json", schemas.ROUTED_MESSAGE)
+
     @cached_property
     def events(self) -> Table:
         """The event store. It keeps repeats."""
@@ -140,6 +150,11 @@ class Warehouse:
         """Quarantine: messages that hold no storable event, with their place and raw value."""
         return self.table("quarantine/messages", schemas.REJECTED_MESSAGE)
 
+    @cached_property
+    def unroutable_messages(self) -> Table:
+        """Quarantine: messages of no known format or schema, with their place and raw bytes."""
+        return self.table("quarantine/unroutable", schemas.UNROUTABLE_MESSAGE)
+
     @cached_property
     def rejected_events(self) -> Table:
         """Quarantine: wire events that could not be stored or exported."""
@@ -150,7 +165,8 @@ class Warehouse:
         """The tables that can be compacted while the jobs that fill them are running."""
         quarantine = [self.rejected_requests, self.invalid_elements, self.rejected_messages, self.rejected_events]
         unique = [self.unique_events.copies, self.unique_events.corrections]
-        return [self.events, self.receipts, self.answers, self.valid_elements, *unique, *quarantine]
+        routed = [self.avro_payloads, self.json_payloads, self.unroutable_messages]
+        return [self.events, self.receipts, self.answers, self.valid_elements, *unique, *routed, *quarantine]
 
     def dashboard(self) -> DataFrame:
         """The serving table as one row per date, with each date's event count from the rollups."""

@@ -27,6 +27,7 @@ SQL = {
     ingestion.validate_events: ingestion_sql.ELEMENT_VERDICTS,
     ingestion.validate_batches: ingestion_sql.REQUEST_VERDICTS,
     ingestion.decode_events: ingestion_sql.DECODED_MESSAGES,
+    ingestion.route_log_messages: ingestion_sql.ROUTED_MESSAGES,
     ingestion.normalize_events: ingestion_sql.NORMALIZED_EVENTS,
     ingestion.avro_roundtrip: ingestion_sql.AVRO_EVENTS,
     ingestion.event_store_append: ingestion_sql.APPENDED_STORE,
@@ -60,6 +61,8 @@ SQL = {
     serving.scheduled_metrics_refresh: serving_sql.AFTER_REFRESH,
     serving.metrics_relational_export: serving_sql.AFTER_EXPORT,
     serving.requests_to_metrics: serving_sql.METRICS_OF_REQUESTS,
+    serving.queue_to_metrics: serving_sql.AFTER_QUEUE,
+    serving.erase_users: serving_sql.AFTER_ERASURE,
     serving.metrics_upsert: serving_sql.AFTER_WRITES,
     serving.read_stored_metrics: serving_sql.STORED_NUMBERS,
     serving.stored_metrics_drift: serving_sql.DRIFT,
