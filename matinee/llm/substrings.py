@@ -7,10 +7,12 @@ share the whole of it, and a path stands for all its k-mers (Minkin, Pham and Me
 
 1. Consecutive nodes with the same minimizer form a *stretch*. Where all stretches of a minimizer have the same edges,
    no walks meet or part. That rules out most nodes, those inside copies too, at one row for about 15 words.
-2. The other stretches are unfolded. Grouping their nodes finds the junctions, and a join finds every visit to them.
-3. Joined to the texts, consecutive visits give the paths. Each is identified by a cryptographic digest of the words
-   at its coordinates, so the rolling hashes of steps 1 and 2 can never cause a wrong removal.
-4. A path's source is its place in the least ``doc_id``. A join verifies every later walk against that source.
+2. The other stretches are unfolded, each only in the first document that has it. Grouping their nodes finds the
+   junctions, and a join finds the *turns*: the visits that pass a junction otherwise than its first visit does.
+3. From one turn to the next a walk follows a single earlier place, so those paths compact into one span, however
+   many other documents branch off on the way. A join on one of its edges gives that source's coordinates.
+4. Joined to the texts, every span and source gets a cryptographic digest of the words at its coordinates. A span is
+   cut only if a smaller ``doc_id`` has its digest, so the rolling hashes can never cause a wrong removal.
 
 Groups are combined on the map side and adaptive execution splits hot keys in the joins. Only lists that one
 document's length bounds are collected. Words are runs of anything but ASCII white space, compared unchanged.
@@ -22,10 +24,10 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matinee.llm.arrays import borders, covered, mix, owners, ranges, runs, struct, unnested
+from matinee.llm.arrays import borders, covered, owners, ranges, runs, struct, unnested
 from matinee.llm.tasks import id_and_text, map_texts, per_key, text_function, with_plain_names
 from matinee.llm.texts import Words, as_bytes, cut
 from matinee.runtime import materialize
@@ -33,7 +35,8 @@ from matinee.runtime import materialize
 WINDOW_WORDS = 50
 
 # Rows that share an id are told apart by their variant, a hash of the text.
-_ROW = "doc_id long, variant int"
+_SPAN = "doc_id long, variant int, start int, length int"
+_VISIT = f"{_SPAN}, node long, edges long"
 
 
 def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -42,6 +45,16 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFram
     Returns ``doc_id``, ``start`` and ``length`` in words, and the path's first place as ``source_doc_id`` and
     ``source_start``. Spans have ``window`` words or more, and those of consecutive paths overlap.
     """
+    keyed, node_words = _keyed(id_and_text(documents)), window - 1
+    visits = _at_junctions(_unfolded(keyed, _branching_stretches(keyed, node_words), node_words))
+    return _verified(keyed, _walks(visits, node_words)).drop("variant").distinct()
+
+
+def covering_spans(documents: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """The spans that ``strip_repeats`` cuts, each with an earlier place of the same words.
+
+    They have the columns of ``repeated_spans`` and cover the same words, in far fewer rows where paths are short.
+    """
     return _repeats(_keyed(id_and_text(documents)), window).drop("variant").distinct()
 
 
@@ -79,18 +92,66 @@ def _stripped(keyed: DataFrame, window: int) -> DataFrame:
 
 
 def _repeats(keyed: DataFrame, window: int) -> DataFrame:
-    if window < 2:
-        raise ValueError("A window has at least two words.")
     node_words = window - 1
-    walked = f"{_ROW}, start int, length int, node long, edges long"
+    stretches = _branching_stretches(keyed, node_words)
+    earliest = stretches.groupBy("node", "edges").agg(F.min("doc_id").alias("doc_id"))
+    originals = stretches.join(earliest.hint("shuffle_hash"), ["node", "edges", "doc_id"], "semi")
+    inside = _spans_at_turns(_unfolded(keyed, originals, node_words), node_words)
+    return _verified(keyed, _walks(stretches, node_words).unionByName(inside))
+
+
+def _branching_stretches(keyed: DataFrame, node_words: int) -> DataFrame:
+    """The stretches in which walks may meet or part."""
+    if node_words < 1:
+        raise ValueError("A window has at least two words.")
     texts = keyed.select("doc_id", "variant", "text").where("doc_id IS NOT NULL")
-    stretches = materialize(map_texts(texts, partial(_stretches, node_words), walked))
-    nodes = map_texts(_with_spans(keyed, _at_junctions(stretches)), partial(_nodes, node_words), walked)
-    walks = map_texts(
-        _with_spans(keyed, _at_junctions(nodes)),
-        partial(_paths, node_words),
-        f"{_ROW}, start int, length int, path binary",
+    return materialize(_at_junctions(materialize(map_texts(texts, partial(_stretches, node_words), _VISIT))))
+
+
+def _unfolded(keyed: DataFrame, stretches: DataFrame, node_words: int) -> DataFrame:
+    returns = f"{_VISIT}, entering long, leaving long, first int, last int"
+    return map_texts(_with_spans(keyed, stretches), partial(_nodes, node_words), returns)
+
+
+def _walks(visits: DataFrame, node_words: int) -> DataFrame:
+    """The spans through each of a document's ``visits`` and from each to the next, where they hold an edge."""
+    last_node = F.col("start") + F.col("length") - node_words
+    next_node = F.lead("start").over(Window.partitionBy("doc_id", "variant").orderBy("start"))
+    onward = F.struct(last_node.alias("start"), (next_node - last_node + node_words).alias("length"))
+    spans = visits.withColumn("spans", F.array(F.struct("start", "length"), onward))
+    return spans.select("doc_id", "variant", F.inline(F.filter("spans", lambda span: span["length"] > node_words)))
+
+
+def _spans_at_turns(nodes: DataFrame, node_words: int) -> DataFrame:
+    """The spans of a stretch that begin or end at a turn and follow an earlier document, and their places there."""
+    place = "doc_id", "variant", "start"
+    first_edges = F.min(F.struct(*place, "edges"))["edges"].alias("first_edges")
+    junctions = per_key(nodes, "node", first_edges, (F.min("edges") < F.max("edges")).alias("branches"))
+    turns = nodes.join(junctions.where("branches").hint("shuffle_hash"), "node").where("edges != first_edges")
+
+    start, in_order = F.col("start"), Window.partitionBy("doc_id", "variant").orderBy("start")
+    before = F.greatest(F.lag("start").over(in_order), "first")
+    after = F.least(F.lead("start").over(in_order), "last")
+    sides = (
+        F.struct(F.col(edge).alias("edge"), begin.alias("begin"), (end - begin + node_words).alias("length"))
+        for edge, begin, end in (("entering", before, start), ("leaving", start, after))
     )
+    spans = turns.withColumn("sides", F.array(*sides))
+    spans = spans.select(*place, F.inline(F.filter("sides", lambda side: side["length"] > node_words)))
+
+    is_shared = (F.min("doc_id") < F.max("doc_id")).alias("is_shared")
+    edges = nodes.withColumnRenamed("leaving", "edge")
+    sources = per_key(edges, "edge", F.min(F.struct(*place)).alias("source"), is_shared).where("is_shared")
+    # The edge is the first of a span that begins at the turn and the last of one that ends there.
+    source_begin = F.col("source.start") - F.greatest(start - 1 - F.col("begin"), F.lit(0))
+    here = F.struct("doc_id", "variant", F.col("begin").alias("start"))
+    followed = spans.join(sources.hint("shuffle_hash"), "edge").where("source.doc_id < doc_id")
+    return followed.select(F.inline(F.array(here, F.col("source").withField("start", source_begin))), "length")
+
+
+def _verified(keyed: DataFrame, spans: DataFrame) -> DataFrame:
+    """The ``spans`` with the same words as one in a document with a smaller id, and the first such place."""
+    walks = map_texts(_with_spans(keyed, spans), _digests, f"{_SPAN}, path binary")
     # An exact decimal orders places by id and then by start and, unlike a struct, is aggregated by hashing.
     place = F.col("doc_id").cast("decimal(19)") * 2**31 + F.col("start")
     sources = (
@@ -107,8 +168,9 @@ def _repeats(keyed: DataFrame, window: int) -> DataFrame:
 
 
 def _at_junctions(visits: DataFrame) -> DataFrame:
-    """The visits to each ``node`` that is not passed along the same ``edges`` every time."""
-    junctions = per_key(visits, "node", (F.min("edges") < F.max("edges")).alias("branches")).where("branches")
+    """The visits to each ``node`` that is passed along different ``edges``, or where several walks begin or end."""
+    branches = F.expr("min(edges) < max(edges) OR sum(edges & 1) > 1").alias("branches")
+    junctions = per_key(visits, "node", branches).where("branches")
     return visits.join(junctions.hint("shuffle_hash"), "node", "semi")
 
 
@@ -139,13 +201,18 @@ def _stretches(node_words: int, batch: pa.RecordBatch) -> dict:
 
 
 def _nodes(node_words: int, batch: pa.RecordBatch) -> dict:
-    """A visit to every node inside the documents' spans."""
+    """A visit to every node inside the documents' spans, with its two edges and the span's first and last node."""
     words = Words(batch["text"])
-    rows, starts, lengths = unnested(batch["spans"])
+    rows, firsts, lengths = unnested(batch["spans"])
     counts = lengths - node_words + 1
-    starts = ranges(words.first[rows] + starts, counts)
-    nodes = words.fingerprints(starts, starts + node_words)
-    return _visits(batch, words, rows[owners(counts)], starts, np.full(len(starts), node_words), nodes)
+    starts, spans = ranges(words.first[rows] + firsts, counts), owners(counts)
+    ends = starts + node_words
+    return _visits(batch, words, rows[spans], starts, ends - starts, words.fingerprints(starts, ends)) | {
+        "entering": words.fingerprints(np.maximum(starts - 1, words.first[rows[spans]]), ends).view(np.int64),
+        "leaving": words.fingerprints(starts, np.minimum(ends + 1, words.first[rows[spans] + 1])).view(np.int64),
+        "first": firsts[spans],
+        "last": (firsts + counts - 1)[spans],
+    }
 
 
 def _visits(
@@ -154,20 +221,17 @@ def _visits(
     """Visits with a hash of their ``edges``: of the k-mers from the one that enters to the one that leaves."""
     first, end = words.first[rows], words.first[rows + 1]
     edges = words.fingerprints(np.maximum(starts - 1, first), np.minimum(starts + lengths + 1, end))
-    # A document begins and ends by an edge that no other has.
-    is_outer = (starts == first) | (starts + lengths == end)
-    own_edge = mix(mix(batch["doc_id"].to_numpy().view(np.uint64)[rows]) + (starts - first + 1).view(np.uint64))
-    edges += own_edge * is_outer
+    # The lowest bit says that the document begins or ends here.
+    edges = (edges << 1) | (starts == first) | (starts + lengths == end)
     return _places(batch, rows, starts - first, lengths) | {"node": nodes.view(np.int64), "edges": edges.view(np.int64)}
 
 
-def _paths(node_words: int, batch: pa.RecordBatch) -> dict:
-    """The walk from each junction of a document to the next, with a digest of its words."""
+def _digests(batch: pa.RecordBatch) -> dict:
+    """The documents' spans, each with a digest of its words as ``path``."""
     words = Words(batch["text"])
-    rows, starts, _ = unnested(batch["spans"])
-    junctions = np.sort(words.first[rows] + starts)
-    goes_on = rows[1:] == rows[:-1]
-    rows, starts, ends = rows[1:][goes_on], junctions[:-1][goes_on], junctions[1:][goes_on] + node_words
+    rows, starts, lengths = unnested(batch["spans"])
+    starts = words.first[rows] + starts
+    ends = starts + lengths
     nothing, space = pa.array([b"", b" "], pa.large_binary())
     spaced, edges = as_bytes(pc.binary_join_element_wise(words.strings(), nothing, space))
     spelled = (spaced.data[start:end] for start, end in zip(edges[starts].tolist(), edges[ends].tolist()))

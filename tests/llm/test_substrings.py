@@ -51,6 +51,14 @@ def test_a_shared_passage_is_one_path_until_a_third_document_branches_off(spark)
     ]
 
 
+def test_a_much_edited_passage_does_not_cost_a_span_for_every_document_and_edit(spark):
+    passage = [f"w{number}" for number in range(400)]
+    edited = [(place, " ".join([*passage[:place], "edit", *passage[place + 1 :]])) for place in range(50, 350)]
+    table = documents(spark, [(0, " ".join(passage)), *edited])
+    assert [row.n_removed for row in sorted(substrings.strip_repeats(table).collect())] == [0] + [399] * len(edited)
+    assert 4 * substrings.covering_spans(table).count() < substrings.repeated_spans(table).count()
+
+
 def test_removal_keeps_other_columns_and_white_space_and_drops_only_emptied_documents(spark):
     rows = [(1, "a b c a b c"), (2, " x\n\na  b\tc y\n"), (3, "a b c"), (4, None), (5, " "), (6, "a b  x")]
     table = with_clashing_columns(documents(spark, rows))
