@@ -9,6 +9,7 @@ share the whole of it, and a path stands for all its k-mers (Minkin, Pham and Me
    no walks meet or part. That rules out most nodes, those inside copies too, at one row for about 15 words.
 2. The other stretches are unfolded, each only in the first document that has it. Grouping their nodes finds the
    junctions, and a join finds the *turns*: the visits that pass a junction otherwise than its first visit does.
+   A walk round a short loop turns on every lap, so a lap stays folded where equal ones around it cover its words.
 3. From one turn to the next a walk follows a single earlier place, so those paths compact into one span, however
    many other documents branch off on the way. A join on one of its edges gives that source's coordinates.
 4. Joined to the texts, every span and source gets a cryptographic digest of the words at its coordinates. A span is
@@ -130,7 +131,8 @@ def _spans_at_turns(nodes: DataFrame, node_words: int) -> DataFrame:
     turns = nodes.join(junctions.where("branches").hint("shuffle_hash"), "node").where("edges != first_edges")
 
     start, in_order = F.col("start"), Window.partitionBy("doc_id", "variant").orderBy("start")
-    before = F.greatest(F.lag("start").over(in_order), "first")
+    # The span between two turns belongs to the one that it leaves.
+    before = F.when(F.lag("start").over(in_order) >= F.col("first"), start).otherwise(F.col("first"))
     after = F.least(F.lead("start").over(in_order), "last")
     sides = (
         F.struct(F.col(edge).alias("edge"), begin.alias("begin"), (end - begin + node_words).alias("length"))
@@ -201,29 +203,55 @@ def _stretches(node_words: int, batch: pa.RecordBatch) -> dict:
 
 
 def _nodes(node_words: int, batch: pa.RecordBatch) -> dict:
-    """A visit to every node inside the documents' spans, with its two edges and the span's first and last node."""
+    """The visits to the nodes inside the documents' spans, each with its two edges.
+
+    Folded laps part a span into legs, and ``first`` and ``last`` are the nodes at the ends of a visit's leg.
+    """
     words = Words(batch["text"])
     rows, firsts, lengths = unnested(batch["spans"])
     counts = lengths - node_words + 1
-    starts, spans = ranges(words.first[rows] + firsts, counts), owners(counts)
+    rows, places, spans = np.repeat(rows, counts), ranges(firsts, counts), owners(counts)
+    starts = words.first[rows] + places
+    outer = _outer_laps(_edges(words, rows, starts, node_words), spans, places // (node_words + 1))
+    rows, places, spans, starts = rows[outer], places[outer], spans[outer], starts[outer]
+    heads, sizes = runs(spans, places - np.arange(len(places)))
     ends = starts + node_words
-    return _visits(batch, words, rows[spans], starts, ends - starts, words.fingerprints(starts, ends)) | {
-        "entering": words.fingerprints(np.maximum(starts - 1, words.first[rows[spans]]), ends).view(np.int64),
-        "leaving": words.fingerprints(starts, np.minimum(ends + 1, words.first[rows[spans] + 1])).view(np.int64),
-        "first": firsts[spans],
-        "last": (firsts + counts - 1)[spans],
+    return _visits(batch, words, rows, starts, ends - starts, words.fingerprints(starts, ends)) | {
+        "entering": words.fingerprints(np.maximum(starts - 1, words.first[rows]), ends).view(np.int64),
+        "leaving": words.fingerprints(starts, np.minimum(ends + 1, words.first[rows + 1])).view(np.int64),
+        "first": np.repeat(places[heads], sizes),
+        "last": np.repeat(places[heads] + sizes - 1, sizes),
     }
 
 
+def _outer_laps(edges: np.ndarray, spans: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """Whether each visit is the first or the last with its ``edges`` in a window-long block of its span.
+
+    The visits between those two have the same k-mers and reach no other words, so they cannot change what is cut.
+    A whole lap stays on either side of them, and with it a turn, from which the spans of that leg are found.
+    """
+    order = np.argsort(edges, kind="stable")
+    heads, sizes = runs(edges[order], spans[order], blocks[order])
+    outer = np.zeros(len(edges), bool)
+    outer[order[heads]] = outer[order[heads + sizes - 1]] = True
+    return outer
+
+
 def _visits(
     batch: pa.RecordBatch, words: Words, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray, nodes: np.ndarray
 ) -> dict:
-    """Visits with a hash of their ``edges``: of the k-mers from the one that enters to the one that leaves."""
+    """Visits to the ``nodes``, each with its place and its ``edges``."""
+    places = _places(batch, rows, starts - words.first[rows], lengths)
+    return places | {"node": nodes.view(np.int64), "edges": _edges(words, rows, starts, lengths).view(np.int64)}
+
+
+def _edges(words: Words, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    """For each visit, a hash of the k-mers from the one that enters to the one that leaves."""
     first, end = words.first[rows], words.first[rows + 1]
+    begins, ends = starts == first, starts + lengths == end
     edges = words.fingerprints(np.maximum(starts - 1, first), np.minimum(starts + lengths + 1, end))
-    # The lowest bit says that the document begins or ends here.
-    edges = (edges << 1) | (starts == first) | (starts + lengths == end)
-    return _places(batch, rows, starts - first, lengths) | {"node": nodes.view(np.int64), "edges": edges.view(np.int64)}
+    # The lowest bit says that the document begins or ends here. In a loop of one word only the next tells which.
+    return ((edges ^ begins) << 1) | begins | ends
 
 
 def _digests(batch: pa.RecordBatch) -> dict:

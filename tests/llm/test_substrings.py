@@ -59,6 +59,35 @@ def test_a_much_edited_passage_does_not_cost_a_span_for_every_document_and_edit(
     assert 4 * substrings.covering_spans(table).count() < substrings.repeated_spans(table).count()
 
 
+def test_a_looping_passage_does_not_cost_a_span_for_every_lap(spark):
+    # The looping texts are made up for the test.
+    rows = [(number, f"head{number} {'tick tock ' * 300}tail{number}") for number in range(21)]
+    table = documents(spark, rows)
+    assert [row.n_removed for row in sorted(substrings.strip_repeats(table).collect())] == [0] + [600] * 20
+    assert substrings.covering_spans(table).count() <= 20 * 2 * 600 // substrings.WINDOW_WORDS
+
+
+def test_a_text_of_one_repeated_word_is_found_in_a_longer_run_of_it(spark):
+    # The looping texts are made up for the test.
+    stripped = substrings.strip_repeats(documents(spark, [(1, "tick " * 60), (2, "tick " * 50), (3, "tick " * 49)]))
+    assert [row.n_removed for row in sorted(stripped.collect())] == [0, 50, 0]
+
+
+@pytest.mark.parametrize("window", [3, 8, 50])
+def test_loops_lose_the_words_that_a_plain_comparison_removes(spark, window):
+    # Made-up texts that enter and leave a loop anywhere; the earlier ones often hold only a part of one lap.
+    chance, texts = random.Random(window), []
+    for group in range(150):
+        lap = [f"{word}{group}" for word in chance.choices("abc", k=chance.randint(1, chance.choice([3, window])))]
+        for longest in (window + 2, window + len(lap), 3 * window, 6 * window):
+            looped = (lap * 7 * window)[chance.randrange(len(lap)) :][: chance.randint(window - 1, longest)]
+            head, tail = (chance.choices([*lap, f"own{group}"], k=chance.randrange(3)) for _ in range(2))
+            texts.append(" ".join((head + looped + tail) * chance.randint(1, 2)))
+    rows = list(enumerate(texts))
+    found = sorted(substrings.strip_repeats(documents(spark, rows), window).collect())
+    assert [words_of(row.text) for row in found] == list(brute_force.kept_words(rows, window))
+
+
 def test_removal_keeps_other_columns_and_white_space_and_drops_only_emptied_documents(spark):
     rows = [(1, "a b c a b c"), (2, " x\n\na  b\tc y\n"), (3, "a b c"), (4, None), (5, " "), (6, "a b  x")]
     table = with_clashing_columns(documents(spark, rows))
